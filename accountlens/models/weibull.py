@@ -1,0 +1,72 @@
+"""Weibull regression of censored lifetimes by Newton's method.
+
+Each step is one aggregate over the rows, and about six reach full precision. Unlike MLlib's survival regression it
+also notices when the likelihood has no single maximum, instead of returning wherever the search stopped.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_STEPS = 80
+TOLERANCE = 1e-7
+MAX_CONDITION = 1e12
+
+
+def fit_weibull(rows: DataFrame, lifetime: str, ended: str, covariates: Sequence[str]) -> dict[str, float]:
+    """Maximum-likelihood ``shape``, and ``intercept`` and coefficients of ln(scale); empty without a unique maximum.
+
+    The search runs over the shape k and k times the coefficients. In those terms a row's log cumulative hazard is
+    linear and the log-likelihood concave, so a maximum is unique exactly if the steps settle on a curved point.
+    """
+    terms = [F.log(lifetime), F.lit(-1.0), *(-F.col(name).cast("double") for name in covariates)]
+    exposure, events, *event_sums = rows.agg(
+        F.sum(lifetime), F.count_if(ended), *(F.sum(F.when(F.col(ended), term)) for term in terms)
+    ).first()
+    if not events:
+        return {}
+
+    accepted = np.array([1.0, np.log(exposure / events), *np.zeros(len(covariates))])
+    step, best = np.zeros(len(terms)), -np.inf
+    for _ in range(MAX_STEPS):
+        point = accepted + step
+        moments = _hazard_moments(rows, terms, point)
+        likelihood = events * np.log(point[0]) + point @ event_sums - moments[1, 1]
+        if not np.isfinite(moments).all() or likelihood < best - TOLERANCE * events:
+            step /= 2
+            continue
+
+        accepted, best = point, likelihood
+        gradient, curvature = event_sums + moments[1], moments
+        gradient[0] += events / point[0]
+        curvature[0, 0] += events / point[0] ** 2
+        if _is_flat(curvature):
+            return {}
+        step = np.linalg.solve(curvature, gradient)
+        if np.all(np.abs(step) <= TOLERANCE * (1 + np.abs(point))):
+            shape, *scaled = (point + step).tolist()
+            return {"shape": shape} | {name: value / shape for name, value in zip(("intercept", *covariates), scaled)}
+        while point[0] + step[0] <= 0:
+            step /= 2
+    return {}
+
+
+def _hazard_moments(rows: DataFrame, terms: list[Column], point: np.ndarray) -> np.ndarray:
+    """The sum of each row's cumulative hazard times the products of its terms.
+
+    The second term is the constant -1, so the matrix holds the sums for the likelihood and the gradient as well.
+    """
+    hazard = F.exp(sum(term * weight for term, weight in zip(terms, point.tolist())))
+    names = [f"term_{place}" for place in range(len(terms))]
+    upper = np.triu_indices(len(terms))
+    sums = [F.sum(F.col("hazard") * F.col(names[row]) * F.col(names[column])) for row, column in zip(*upper)]
+    moments = np.zeros((len(terms), len(terms)))
+    moments[upper] = moments.T[upper] = rows.select(hazard, *terms).toDF("hazard", *names).agg(*sums).first()
+    return moments
+
+
+def _is_flat(curvature: np.ndarray) -> bool:
+    scale = np.sqrt(np.diag(curvature))
+    return not scale.all() or np.linalg.cond(curvature / np.outer(scale, scale)) > MAX_CONDITION
