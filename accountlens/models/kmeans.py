@@ -69,8 +69,8 @@ def _seeds(points: DataFrame, coordinates: Sequence[str], weight: str, clusters:
     for count in range(clusters):
         rate = F.col(weight) * (_nearest(coordinates, count)[1] if count else 1)
         wait = F.try_divide(-F.log(hash_uniform("start", F.lit(count), *coordinates)), rate)
-        earliest = _against(points, seeds).groupBy("start").agg(*(F.min_by(name, wait) for name in coordinates))
-        drawn = sorted(earliest.dropna().collect())
+        earliest = [F.min_by(name, wait).alias(name) for name in coordinates]
+        drawn = sorted(_against(points, seeds).groupBy("start").agg(*earliest).dropna().collect())
         if not drawn:
             break
         seeds = np.concatenate([seeds, np.array(drawn)[:, np.newaxis, 1:]], axis=1)

@@ -20,18 +20,21 @@ MATCHED_ON = ("region", "industry_id")
 def churn_usage_contrast(spark: SparkSession, source: str) -> DataFrame:
     """Welch's t-test of whether churned and active accounts differ in ln(1 + count) of each kind of usage."""
     extracts = Extracts(spark, source)
-    counts = with_usage(billed_accounts(extracts), extracts).unpivot(
-        "churned", ["projects", "experiments", *FEATURES], "feature", "count"
-    )
-    active, churned = (F.when(F.col("churned") == outcome, F.log1p("count")) for outcome in (False, True))
-    error = F.sqrt(F.var_samp(active) / F.count(active) + F.var_samp(churned) / F.count(churned))
-    return counts.groupBy("feature").agg(
-        F.avg(active).alias("active_mean"),
-        F.avg(churned).alias("churned_mean"),
-        F.stddev_samp(active).alias("active_sd"),
-        F.stddev_samp(churned).alias("churned_sd"),
-        F.try_divide(F.avg(churned) - F.avg(active), error).alias("t_value"),
-    )
+
+    def contrast(feature: str) -> Column:
+        active, churned = (F.when(F.col("churned") == outcome, F.log1p(feature)) for outcome in (False, True))
+        error = F.sqrt(sum(F.stddev_samp(group) ** 2 / F.count(group) for group in (active, churned)))
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.avg(active).alias("active_mean"),
+            F.avg(churned).alias("churned_mean"),
+            F.stddev_samp(active).alias("active_sd"),
+            F.stddev_samp(churned).alias("churned_sd"),
+            F.try_divide(F.avg(churned) - F.avg(active), error).alias("t_value"),
+        )
+
+    contrasts = F.array(*map(contrast, ("projects", "experiments", *FEATURES))).alias("contrasts")
+    return with_usage(billed_accounts(extracts), extracts).agg(contrasts).select(F.inline("contrasts"))
 
 
 def feature_set_churn_lift(spark: SparkSession, source: str) -> DataFrame:
