@@ -23,6 +23,11 @@ def holds(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_present(*columns: str) -> Column:
+    """None of ``columns`` is null. Unlike ``dropna``, this is pushed down to the scan."""
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+
+
 def _like_any(text: Column, patterns: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.like(pattern) for pattern in patterns), F.lit(False))
 

@@ -7,6 +7,7 @@ from accountlens.functions.dates import time_slot
 from accountlens.operators.changes import as_upserts, compare, latest_per_key, newer_than
 from accountlens.operators.joins import lookup, union_all
 from accountlens.operators.running import Running, Span, with_running
+from accountlens.operators.skew import per_key
 from accountlens.plans.billing import CHANGE_ORDER, PLAN_AND_STATE, latest_changes
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
@@ -64,16 +65,20 @@ def customer_history(spark: SparkSession, source: str, *, output: str | None = N
 
 def validity_periods(changes: DataFrame) -> DataFrame:
     """One row per run of a customer's changes with the same plan and state. A deletion ends a run and starts none."""
+    return per_key(changes.drop("received_at"), "customer_id", _periods)
+
+
+def _periods(changes: DataFrame, hot: bool) -> DataFrame:
     effective = latest_per_key(changes, ["customer_id", "changed_at"], ["change_id"]).select(
         "customer_id", "changed_at", F.when(~F.col("is_deleted"), F.struct(*PLAN_AND_STATE)).alias("terms")
     )
-    timeline = (["customer_id"], ["changed_at"], time_slot("changed_at"))
-    previous = Running(F.max, F.struct("changed_at", "terms"), Span.BEFORE)
-    turns = with_running(effective, *timeline, previous=previous).where(~F.col("terms").eqNullSafe(F.col("previous.terms")))
+    timeline = (["customer_id"], ["changed_at"], time_slot("changed_at") if hot else None)
+    followed = with_running(effective, *timeline, previous=Running(F.max, F.struct("changed_at", "terms"), Span.BEFORE))
+    turns = followed.where(~F.col("terms").eqNullSafe(F.col("previous.terms"))).drop("previous")
 
     opens_period = F.col("terms").isNotNull()
     periods = with_running(
-        materialize(turns.drop("previous")),
+        materialize(turns) if hot else turns,
         *timeline,
         keep=opens_period,
         version=Running(F.sum, opens_period.cast("int"), Span.THROUGH),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COPY = "_copy"
 COPIES_PER_CHUNK = 4096
 
 
@@ -36,10 +37,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times, which must be at least once.
+    """Each row ``copies`` times, which must be at least once, with the copies numbered in the column ``COPY``.
 
     The copies are first cut into chunks and dealt out, so that no task writes all those of a popular row.
     """
-    chunks = rows.withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))))
-    in_chunk = F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_CHUNK)))
-    return spread(chunks).withColumn("_copy", F.explode(in_chunk)).drop("_left", "_copy")
+    chunks = rows.withColumn("_last", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))))
+    in_chunk = F.sequence(F.greatest(F.col("_last") - COPIES_PER_CHUNK, F.lit(0)) + 1, "_last")
+    return spread(chunks).withColumn(COPY, F.explode(in_chunk)).drop("_last")

@@ -56,24 +56,24 @@ def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     keep: Column | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """Add ``aggregates`` over each group of ``keys``, taken in ascending ``order`` with nulls first.
 
-    ``order`` must be unique within a group. ``block`` cuts the groups: it must not be null and must never fall as
-    ``order`` rises. With ``keep``, all rows feed the aggregates but only those that pass it are returned.
+    ``order`` must be unique within a group. ``block`` cuts the groups: it must never fall as ``order`` rises.
+    Without it, each group is one plain window, which is right for groups that are known to be small.
+    With ``keep``, all rows feed the aggregates but only those that pass it are returned.
     """
+    values = {name: aggregate.value for name, aggregate in aggregates.items()}
+    staged = rows.withColumns({"_keep": F.lit(True) if keep is None else keep, **values})
+    if block is None:
+        windows = {name: each.function(name).over(_window(keys, order, each.span)) for name, each in aggregates.items()}
+        return staged.withColumns(windows).where("_keep").drop("_keep")
+
     cell = ["_group", "_block"]
-    staged = rows.withColumns(
-        {
-            "_group": F.struct(*keys) if keys else F.lit(0),
-            "_block": block,
-            "_keep": F.lit(True) if keep is None else keep,
-            **{name: aggregate.value for name, aggregate in aggregates.items()},
-        }
-    )
+    staged = staged.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_block": F.coalesce(block, F.lit(0))})
     other_blocks = {Span.THROUGH: Span.BEFORE, Span.ONWARD: Span.AFTER}
     inside, summaries, outside, combined = {}, [], [], {}
     for name, aggregate in aggregates.items():

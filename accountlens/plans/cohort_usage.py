@@ -5,16 +5,18 @@ row once more for each of them: k and k squared times, with repeated rows counti
 be cubic for a widely shared number, so the multiplicities are carried as weights on per-project sums.
 """
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS
-from accountlens.functions.dates import days
 from accountlens.operators.joins import lookup
-from accountlens.operators.running import Running, Span
-from accountlens.plans.experiments import web_project_rows
-from accountlens.plans.timelines import usage_as_of
+from accountlens.plans.experiments import hot_projects, started, web_project_rows
+from accountlens.plans.timelines import JUST_AFTER, Timelines, count_between
 from accountlens.sources.extracts import Extracts
+from accountlens.sources.schemas import EXPERIMENTS
 
 # The reports' names for the counts of experiments that use each feature.
 FEATURE_COLUMNS = {
@@ -35,9 +37,9 @@ def number_holders(cohort: DataFrame, *by: str) -> DataFrame:
 
 def held_projects(cohort: DataFrame, extracts: Extracts) -> DataFrame:
     """One row per account number of the cohort and web project under it, summing up the project's ``copies``."""
-    projects = (
-        web_project_rows(extracts)
-        .groupBy("account_number", "project_id")
+    return (
+        lookup(web_project_rows(extracts), number_holders(cohort), "account_number", "inner")
+        .groupBy("account_number", "holders", "project_id")
         .agg(
             F.count("*").alias("copies"),
             F.count_if(F.col("project_status") == "Active").alias("active_copies"),
@@ -46,7 +48,6 @@ def held_projects(cohort: DataFrame, extracts: Extracts) -> DataFrame:
             F.sum("usage_cumulative").alias("usage_cumulative"),
         )
     )
-    return lookup(projects, number_holders(cohort), "account_number", "inner")
 
 
 def number_totals(held: DataFrame, activity: DataFrame) -> DataFrame:
@@ -74,18 +75,16 @@ def number_totals(held: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def age_buckets(endings: DataFrame, listed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Add ``BUCKET_COLUMNS`` to distinct rows of ``account_number`` and ``end_date``: experiments by age at the end.
-
-    An experiment is older than n whole days if it was created n + 1 days before the end or earlier, so each bucket
-    is the difference between two running counts. Rows without an end date are left out.
-    """
-    limits = [F.col("end_date") - days(edge * AGE_BUCKET_DAYS + 1) for edge in range(AGE_BUCKETS + 1)]
-    edges = endings.select("*", F.posexplode(F.array(*limits)).alias("edge", "at"))
-    counts = usage_as_of(edges, listed, experiments, older=Running(F.sum, F.lit(1), Span.THROUGH))
-    older = [F.coalesce(F.max(F.when(F.col("edge") == edge, F.col("older"))), F.lit(0)) for edge in range(len(limits))]
+def age_buckets(cohort: DataFrame, held: DataFrame, extracts: Extracts) -> DataFrame:
+    """``BUCKET_COLUMNS`` per account number: its experiments by their age at the end date of each of its holders."""
+    # An experiment is older than n whole days if it was created n + 1 days before the end, or earlier.
+    edges = [JUST_AFTER - timedelta(days=edge * AGE_BUCKET_DAYS + 1) for edge in range(AGE_BUCKETS + 1)]
+    buckets = {name: count_between(since, until) for name, (until, since) in zip(BUCKET_COLUMNS, pairwise(edges))}
+    holders = F.col("holders")
+    listed = held.withColumn("copies", holders * F.col("copies"))
     return (
-        lookup(edges, counts, ["account_number", "at"], "inner")
-        .groupBy(*endings.columns)
-        .agg(*((older[edge] - older[edge + 1]).alias(name) for edge, name in enumerate(BUCKET_COLUMNS)))
+        Timelines(listed, started(extracts[EXPERIMENTS]), hot_projects(extracts))
+        .around(number_holders(cohort, "end_date").withColumnRenamed("end_date", "at"), **buckets)
+        .groupBy("account_number")
+        .agg(*(F.sum(holders * F.col(name)).alias(name) for name in BUCKET_COLUMNS))
     )

@@ -1,70 +1,138 @@
-"""An account number's experiments as they stood at given moments."""
+"""An account number's experiments as they stood at given moments, such as its renewals.
 
-from dataclasses import replace
+Pairing each moment with each experiment is the cheapest plan for nearly all numbers, but quadratic for a few. So each
+listing of a project under a number takes one of three routes, all of them exact:
+
+* As a rule, the number's few moments are attached to the project and tested against its experiments.
+* If the number has many moments, its experiments and moments are laid on one timeline, which is swept once.
+* If the project is listed under many numbers, their moments are laid on the project's timeline instead.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup
-from accountlens.operators.running import Running, as_of
+from accountlens.functions.predicates import all_present
+from accountlens.operators.joins import lookup, union_all
+from accountlens.operators.running import Running, Span, as_of
+from accountlens.operators.skew import SALT, frequent_keys, salted, salted_join, split_off
+
+MAX_PAIRED_MOMENTS = 32
+MAX_PAIRED_NUMBERS = 8
+
+# Offsets from a moment: the moment itself, and the next time that a timestamp can hold.
+NOW = timedelta(0)
+JUST_AFTER = timedelta(microseconds=1)
+
+
+class Measure(NamedTuple):
+    """An aggregate of the experiments created from ``since`` to just before ``until``, both offsets from a moment."""
+
+    function: Callable[[Column | str], Column]
+    column: str
+    since: timedelta | None
+    until: timedelta | None
 
-MAX_NUMBERS_PER_COPIED_PROJECT = 8
 
+def count_between(since: timedelta | None, until: timedelta) -> Measure:
+    """How many experiments were created in a period, which may reach back without limit."""
+    return Measure(F.sum, "copies", since, until)
 
-def usage_as_of(moments: DataFrame, listed: DataFrame, experiments: DataFrame, **aggregates: Running) -> DataFrame:
-    """For each distinct ``account_number`` and ``at`` of ``moments``, aggregate its experiments before or after then.
 
-    ``listed`` pairs numbers with projects; if it has a ``copies`` column, sums count each experiment that many times.
-    Moments without a number or a time and experiments without ``created`` are left out.
+def latest_before(column: str, until: timedelta) -> Measure:
+    """The greatest ``column`` among the experiments created before ``until``."""
+    return Measure(F.max, column, None, until)
 
-    One number may be asked about at very many moments and one project may be listed under very many numbers, so
-    moments are never paired with experiments. A project with few numbers puts its experiments on their timelines;
-    for a widely listed one, the moments are put on the project's timeline instead.
+
+def earliest_from(column: str, since: timedelta) -> Measure:
+    """The least ``column`` among the experiments created at ``since`` or later."""
+    return Measure(F.min, column, since, None)
+
+
+class Timelines:
+    """The dated ``experiments`` of the account numbers that ``listed`` pairs with projects.
+
+    If ``listed`` has a ``copies`` column, each experiment counts that many times.
     """
-    moments = moments.select("account_number", "at").dropna()
-    events = experiments.where(F.col("created").isNotNull())
-    if "copies" not in listed.columns:
-        listed = listed.withColumn("copies", F.lit(1))
-    numbers = listed.groupBy("project_id").count()
-    widely_listed = numbers.where(F.col("count") > MAX_NUMBERS_PER_COPIED_PROJECT).select("project_id")
-    if widely_listed.isEmpty():
-        return _on_number_timelines(moments, listed, events, aggregates)
-
-    few, many = (lookup(listed, widely_listed, "project_id", how) for how in ("left_anti", "left_semi"))
-    shared_events = lookup(events, widely_listed, "project_id", "left_semi")
-    return (
-        _on_number_timelines(moments, few, events, aggregates)
-        .unionByName(_on_project_timelines(moments, many, shared_events, aggregates))
-        .groupBy("account_number", "at")
-        .agg(*(aggregate.function(name).alias(name) for name, aggregate in aggregates.items()))
-    )
-
-
-def _weighted(aggregate: Running, value: Column) -> Column:
-    return value * F.col("copies") if aggregate.function is F.sum else value
-
-
-def _on_number_timelines(
-    moments: DataFrame, listed: DataFrame, events: DataFrame, aggregates: dict[str, Running]
-) -> DataFrame:
-    # Outside the range of a number's moments the exact time makes no difference. Moving such experiments to the
-    # edge of the range lets each task sum them into two rows per number before the shuffle.
-    margin = F.lit(timedelta(microseconds=1))
-    ranges = moments.groupBy("account_number").agg(
-        (F.min("at") - margin).alias("_earliest"), (F.max("at") + margin).alias("_latest")
-    )
-    owned = events.join(lookup(listed, ranges, "account_number", "inner"), "project_id")
-    placed = owned.withColumn("at", F.least(F.greatest("created", "_earliest"), "_latest"))
-    weighted = {name: replace(each, value=_weighted(each, each.value)) for name, each in aggregates.items()}
-    return as_of(moments, placed, "account_number", "at", **weighted)
-
-
-def _on_project_timelines(
-    moments: DataFrame, listed: DataFrame, events: DataFrame, aggregates: dict[str, Running]
-) -> DataFrame:
-    asked = moments.distinct().join(listed, "account_number")
-    answers = as_of(asked, events.withColumn("at", F.col("created")), "project_id", "at", **aggregates)
-    return lookup(asked, answers, ["project_id", "at"]).select(
-        "account_number", "at", *(_weighted(each, F.col(name)).alias(name) for name, each in aggregates.items())
-    )
+
+    def __init__(self, listed: DataFrame, experiments: DataFrame, hot_projects: DataFrame | None) -> None:
+        listed = listed if "copies" in listed.columns else _counted_once(listed)
+        self._listed = listed.select("account_number", "project_id", "copies")
+        self._experiments = experiments.where(F.col("created").isNotNull())
+        self._hot_projects = hot_projects
+        self._shared_projects = frequent_keys(listed, "project_id", MAX_PAIRED_NUMBERS)
+
+    def around(self, moments: DataFrame, **measures: Measure) -> DataFrame:
+        """Add ``measures`` to the distinct rows of ``moments``, which have an ``account_number`` and a time ``at``.
+
+        Counts are 0 and the others null if there is no such experiment, no number or no time.
+        """
+        needed = sorted({"created", *(measure.column for measure in measures.values())} - {"copies"})
+        experiments = self._experiments.select("project_id", *needed)
+        timed = moments.where(all_present("account_number", "at"))
+        busy_numbers = frequent_keys(timed, "account_number", MAX_PAIRED_MOMENTS)
+        few_moments, many_moments = split_off(timed, busy_numbers, "account_number")
+        own, shared = split_off(self._listed, self._shared_projects, "project_id")
+
+        parts = [self._paired(few_moments, own, experiments, measures)]
+        if many_moments is not None:
+            busy = lookup(own, busy_numbers, "account_number", "left_semi")
+            events = salted_join(experiments, busy, "project_id", self._hot_projects)
+            parts.append(_swept(_counted_once(many_moments), events, "account_number", measures))
+        if shared is not None:
+            events = lookup(experiments, self._shared_projects, "project_id", "left_semi")
+            parts.append(_swept(timed.join(shared, "account_number"), _counted_once(events), "project_id", measures))
+
+        return (
+            union_all([moments, *(part.select(*moments.columns, *measures) for part in parts)])
+            .groupBy(*moments.columns)
+            .agg(*(measure.function(name).alias(name) for name, measure in measures.items()))
+            .fillna(0, [name for name, measure in measures.items() if measure.function is F.sum])
+        )
+
+    def _paired(
+        self, moments: DataFrame, listed: DataFrame, experiments: DataFrame, measures: dict[str, Measure]
+    ) -> DataFrame:
+        """The measures, found by testing each of a project's experiments against each of its few moments."""
+        ends = {offset: f"_end_{place}" for place, offset in enumerate(_offsets(measures))}
+        asked = lookup(listed, moments, "account_number", "inner")
+        bounded = asked.withColumns({name: F.col("at") + offset for offset, name in ends.items()})
+
+        def aggregate(measure: Measure) -> Column:
+            begun = F.lit(True) if measure.since is None else F.col("created") >= F.col(ends[measure.since])
+            ended = F.lit(False) if measure.until is None else F.col("created") >= F.col(ends[measure.until])
+            return measure.function(F.when(begun & ~ended, F.col(measure.column)))
+
+        return (
+            salted_join(experiments, bounded, "project_id", self._hot_projects)
+            .groupBy(*moments.columns)
+            .agg(*(aggregate(measure).alias(name) for name, measure in measures.items()))
+        )
+
+
+def _counted_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1))
+
+
+def _offsets(measures: dict[str, Measure]) -> list[timedelta]:
+    return sorted({end for measure in measures.values() for end in (measure.since, measure.until)} - {None})
+
+
+def _swept(moments: DataFrame, events: DataFrame, key: str, measures: dict[str, Measure]) -> DataFrame:
+    """What each end of a period adds to each moment: a count is the running count at its end less that at its start."""
+    offset = F.col("_offset")
+    ends = moments.withColumn("_offset", F.explode(F.lit(_offsets(measures))))
+    ends = ends.withColumn("created", F.col("at") + offset)
+
+    sweeps, values = {}, {}
+    for name, (function, column, since, until) in measures.items():
+        sweep = f"_{function.__name__}_{column}"
+        sweeps[sweep] = Running(function, F.col(column), Span.ONWARD if until is None else Span.BEFORE)
+        if function is F.sum:
+            values[name] = F.col(sweep) * F.col("copies") * F.when(offset == until, 1).when(offset == since, -1)
+        else:
+            values[name] = F.when(offset == (since if until is None else until), F.col(sweep))
+    return lookup(ends, as_of(ends, events, key, "created", **sweeps), [key, "created"]).withColumns(values)

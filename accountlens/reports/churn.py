@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from accountlens.config import DEFAULT_RULES, DEFAULT_TOP_CODES, REPORT_TIME, CohortRules, TopCodes
 from accountlens.functions.dates import calendar_months
 from accountlens.functions.numbers import amount_text, monthly_rate, top_code
-from accountlens.operators.joins import lookup, repeat_rows
+from accountlens.operators.joins import COPY, lookup, repeat_rows
 from accountlens.plans.accounts import ACTIVE, CHURN
-from accountlens.plans.cohort_usage import (
-    BUCKET_COLUMNS,
-    FEATURE_COLUMNS,
-    age_buckets,
-    held_projects,
-    number_holders,
-    number_totals,
-)
+from accountlens.plans.cohort_usage import BUCKET_COLUMNS, FEATURE_COLUMNS, age_buckets, held_projects, number_totals
 from accountlens.plans.cohorts import territory_cohort
 from accountlens.plans.experiments import project_counts, started
 from accountlens.sources.extracts import Extracts
@@ -34,7 +27,7 @@ def churn_features(
 ) -> DataFrame:
     """The churn report's rows before top-coding, with numeric revenue and every project metric filled in."""
     extracts = Extracts(spark, source)
-    return _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts)
+    return _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts).drop(COPY)
 
 
 def churn_report(
@@ -52,7 +45,9 @@ def churn_report(
     """
     extracts = Extracts(spark, source)
     coded = _top_coded(_account_features(extracts, rules, report_time), top_codes)
-    return _repeat_per_billing_row(coded, extracts).orderBy(*map(F.asc_nulls_last, ("status", "account_name", "age")))
+    # The last two keys make the order total, so the sort can part any run of equal names or of copies.
+    order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
+    return _repeat_per_billing_row(coded, extracts).orderBy(*order).drop(COPY)
 
 
 def churn_feature_histograms(
@@ -82,16 +77,8 @@ def _account_features(extracts: Extracts, rules: CohortRules, report_time: datet
     """One row of features per row of the territory's cohort."""
     cohort = materialize(territory_cohort(extracts, rules, report_time))
     held = materialize(held_projects(cohort, extracts))
-    experiments = started(extracts[EXPERIMENTS])
-    holders = F.col("holders")
-    buckets = (
-        age_buckets(number_holders(cohort, "end_date"), held, experiments)
-        .groupBy("account_number")
-        .agg(*(F.sum(holders * F.col(name)).alias(name) for name in BUCKET_COLUMNS))
-        .join(number_holders(cohort), "account_number")
-        .select("account_number", *((holders * F.col(name)).alias(name) for name in BUCKET_COLUMNS))
-    )
-    per_number = number_totals(held, project_counts(experiments)).join(buckets, "account_number", "left")
+    totals = number_totals(held, project_counts(started(extracts[EXPERIMENTS])))
+    per_number = totals.join(age_buckets(cohort, held, extracts), "account_number")
 
     experiment_totals = ["number_of_active_experiments", *FEATURE_COLUMNS.values(), *BUCKET_COLUMNS]
     project_totals = [PROJECTS_COLUMN, "number_of_active_web_projects"]

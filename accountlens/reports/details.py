@@ -9,6 +9,7 @@ from accountlens.config import AGE_BUCKET_DAYS, DEFAULT_RULES, REPORT_TIME, Coho
 from accountlens.functions.dates import micros_between, whole_days
 from accountlens.functions.predicates import is_started, is_web_project
 from accountlens.operators.joins import lookup, repeat_rows
+from accountlens.operators.skew import hot_keys, salted_join
 from accountlens.plans.cohort_usage import held_projects, number_holders
 from accountlens.plans.cohorts import territory_cohort
 from accountlens.sources.extracts import Extracts
@@ -21,7 +22,7 @@ def cohort_projects(spark: SparkSession, source: str, *, rules: CohortRules = DE
     extracts = Extracts(spark, source)
     holders = number_holders(territory_cohort(extracts, rules, REPORT_TIME)).toDF("admin_account_id", "holders")
     held = lookup(extracts[PROJECTS].where(is_web_project()), holders, "admin_account_id", "inner")
-    return repeat_rows(held, F.col("holders")).drop("holders")
+    return repeat_rows(held, F.col("holders")).select(*COLUMNS[PROJECTS])
 
 
 def cohort_experiments(
@@ -41,7 +42,8 @@ def cohort_experiments(
             (F.col("copies") * F.col("holders") * F.col("ending_holders")).alias("copies"),
         )
     )
-    counted = extracts[EXPERIMENTS].where(is_started()).join(viewpoints, "account_id")
+    experiments = extracts[EXPERIMENTS].where(is_started())
+    counted = salted_join(experiments, viewpoints, "account_id", hot_keys(experiments, "account_id"))
     return repeat_rows(counted, F.col("copies")).select(
         *COLUMNS[EXPERIMENTS],
         micros_between("created_gae", "end_date").alias("age_micros"),

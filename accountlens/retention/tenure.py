@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from accountlens.config import REPORT_TIME
 from accountlens.functions.dates import calendar_months, moment, time_slot, whole_days
-from accountlens.functions.predicates import holds, is_loss, is_win
-from accountlens.operators.running import Running, Span, as_of, with_running
+from accountlens.functions.predicates import all_present, holds, is_loss, is_win
+from accountlens.operators.running import Running, Span, with_running
+from accountlens.operators.skew import per_key
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.lifetimes import account_dates
 from accountlens.sources.extracts import Extracts
@@ -47,26 +48,35 @@ def subscription_spells(spark: SparkSession, source: str) -> DataFrame:
     A win opens a spell unless one is open, and the next later loss closes it. All wins that are followed by the same
     loss thus belong to one spell, which finds the spells without walking through an account's events.
     """
-    opportunities = Extracts(spark, source)[OPPORTUNITIES]
-    wins = opportunities.where(is_win()).select("account_id", F.col("subscription_start_date").alias("at")).dropna()
-    losses = opportunities.where(is_loss()).select("account_id", F.col("close_date").alias("at")).dropna()
+    happened = F.when(is_win(), F.col("subscription_start_date")).otherwise(F.col("close_date"))
+    events = (
+        Extracts(spark, source)[OPPORTUNITIES]
+        .where(is_win() | is_loss())
+        .select("account_id", happened.alias("at"), holds(is_win()).alias("won"))
+        .where(all_present("account_id", "at"))
+    )
+    return per_key(events, "account_id", _spells)
+
+
+def _spells(events: DataFrame, hot: bool) -> DataFrame:
+    won, at = F.col("won"), F.col("at")
+    timeline = (["account_id"], ["at"], time_slot(at) if hot else None)
+    moments = events.groupBy("account_id", at).agg(F.bool_or(won).alias("won"), F.bool_or(~won).alias("lost"))
     spells = (
-        as_of(wins, losses, "account_id", "at", end_date=Running(F.min, F.col("at"), Span.AFTER))
+        with_running(moments, *timeline, keep=won, end_date=Running(F.min, F.when(F.col("lost"), at), Span.AFTER))
         .groupBy("account_id", "end_date")
-        .agg(F.min("at").alias("start_date"))
+        .agg(F.min(at).alias("at"))
     )
     numbered = with_running(
         spells,
-        ["account_id"],
-        ["start_date"],
-        time_slot("start_date"),
+        *timeline,
         spell=Running(F.sum, F.lit(1), Span.THROUGH),
         previous_end=Running(F.max, F.col("end_date"), Span.BEFORE),
     )
     return numbered.select(
         "account_id",
         F.col("spell").cast("int"),
-        "start_date",
+        at.alias("start_date"),
         "end_date",
-        whole_days("previous_end", "start_date").alias("days_away"),
+        whole_days("previous_end", at).alias("days_away"),
     )

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from accountlens.functions.dates import days, period_start, whole_days
 from accountlens.functions.predicates import FEATURES
 from accountlens.operators.joins import lookup
-from accountlens.operators.running import Running, Span
+from accountlens.operators.skew import hot_keys
 from accountlens.plans.accounts import crm_accounts, with_owner, with_vertical
 from accountlens.plans.experiments import listings, number_counts, project_counts, started
-from accountlens.plans.timelines import usage_as_of
+from accountlens.plans.timelines import JUST_AFTER, Timelines, earliest_from
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.scratch import materialize
@@ -64,22 +64,19 @@ def multivariate_adoption_funnel(spark: SparkSession, source: str) -> DataFrame:
     listed = materialize(listings(extracts))
     plain_tests = project_counts(started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "ab")))
     multivariate_tests = started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "multivariate"))
-
-    def with_next_test(funnel: DataFrame, after: str, step: str) -> DataFrame:
-        funnel = materialize(funnel)
-        moments = funnel.withColumn("at", F.col(after))
-        found = usage_as_of(moments, listed, multivariate_tests, next=Running(F.min, F.col("created"), Span.AFTER))
-        return funnel.join(found.select("account_number", F.col("next").alias(step)), "account_number", "left")
+    timelines = Timelines(listed, multivariate_tests, hot_keys(multivariate_tests, "project_id"))
+    next_test = earliest_from("created", JUST_AFTER)
 
     entries = (
         lookup(listed, plain_tests, "project_id", "inner")
         .groupBy("account_number")
-        .agg(F.min("first_created").alias("entered_at"))
+        .agg(F.min("first_created").alias("at"))
         .dropna()
     )
-    tries = with_next_test(entries, "entered_at", "tried_at")
+    tries = timelines.around(materialize(entries), tried_at=next_test).toDF("account_number", "entered_at", "at")
     return (
-        with_next_test(tries, "tried_at", "repeated_at")
+        timelines.around(materialize(tries), repeated_at=next_test)
+        .withColumnRenamed("at", "tried_at")
         .groupBy(period_start("entered_at", "quarter").alias("quarter"))
         .agg(
             F.count("*").alias("entered"),

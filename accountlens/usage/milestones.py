@@ -1,21 +1,22 @@
 """Usage around the moments that matter to an account: its first contract and its renewals."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.functions.dates import days, whole_days
+from accountlens.functions.dates import whole_days
 from accountlens.functions.predicates import is_closed_lost, is_closed_won, is_renewal
 from accountlens.operators.joins import lookup
-from accountlens.operators.running import Running, Span
 from accountlens.plans.accounts import crm_accounts
-from accountlens.plans.experiments import distinct_experiments, listings
+from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
 from accountlens.plans.lifetimes import account_dates
-from accountlens.plans.timelines import usage_as_of
+from accountlens.plans.timelines import NOW, Timelines, count_between, earliest_from, latest_before
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import OPPORTUNITIES
 from accountlens.sources.scratch import materialize
 
-LOOKBACK_DAYS = 93
+LOOKBACK = timedelta(days=93)
 
 
 def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
@@ -27,17 +28,14 @@ def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("start_date").isNotNull())
         .select("account_id", "account_number", F.col("start_date").alias("at"))
     )
-    usage = usage_as_of(
-        starts,
-        listings(extracts),
-        distinct_experiments(extracts),
-        trials=Running(F.sum, F.lit(1), Span.BEFORE),
-        first=Running(F.min, F.struct("created", "experiment_id"), Span.ONWARD),
+    experiments = distinct_experiments(extracts).withColumn("arrival", F.struct("created", "experiment_id"))
+    usage = Timelines(listings(extracts), experiments, hot_projects(extracts)).around(
+        starts, trial_experiments=count_between(None, NOW), first=earliest_from("arrival", NOW)
     )
-    return lookup(starts, usage, ["account_number", "at"]).select(
+    return usage.select(
         "account_id",
         F.col("at").alias("start_date"),
-        F.coalesce("trials", F.lit(0)).alias("trial_experiments"),
+        "trial_experiments",
         F.col("first.experiment_id").alias("first_experiment_id"),
         F.col("first.created").alias("first_created"),
         whole_days("at", "first.created").alias("days_to_first"),
@@ -50,28 +48,14 @@ def usage_before_renewal(spark: SparkSession, source: str) -> DataFrame:
     decisions = (
         extracts[OPPORTUNITIES]
         .where(is_renewal() & (is_closed_won() | is_closed_lost()) & F.col("close_date").isNotNull())
-        .groupBy("account_id", "close_date")
+        .groupBy("account_id", F.col("close_date").alias("at"))
         .agg(F.bool_or(is_closed_won()).alias("renewed"))
     )
     numbers = crm_accounts(extracts).select("account_id", "account_number")
-    renewals = materialize(lookup(decisions, numbers, "account_id", "inner"))
-
-    limits = [F.col("close_date") - days(periods * LOOKBACK_DAYS) for periods in range(3)]
-    edges = renewals.select("*", F.posexplode(F.array(*limits)).alias("edge", "at"))
-    usage = usage_as_of(
-        edges,
-        listings(extracts),
-        distinct_experiments(extracts),
-        so_far=Running(F.sum, F.lit(1), Span.BEFORE),
-        last_created=Running(F.max, F.col("created"), Span.BEFORE),
-    )
-    so_far = [F.coalesce(F.max(F.when(F.col("edge") == edge, F.col("so_far"))), F.lit(0)) for edge in range(3)]
-    return (
-        lookup(edges, usage, ["account_number", "at"])
-        .groupBy(*decisions.columns)
-        .agg(
-            (so_far[0] - so_far[1]).alias("recent_experiments"),
-            (so_far[1] - so_far[2]).alias("earlier_experiments"),
-            F.max("last_created").alias("last_created"),
-        )
+    usage = Timelines(listings(extracts), distinct_experiments(extracts), hot_projects(extracts)).around(
+        materialize(lookup(decisions, numbers, "account_id", "inner")),
+        recent_experiments=count_between(-LOOKBACK, NOW),
+        earlier_experiments=count_between(-2 * LOOKBACK, -LOOKBACK),
+        last_created=latest_before("created", NOW),
     )
+    return usage.drop("account_number").withColumnRenamed("at", "close_date")
