@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.predicates import all_present
 from accountlens.operators.joins import lookup, union_all
 from accountlens.operators.running import Running, Span, as_of
-from accountlens.operators.skew import SALT, frequent_keys, salted, salted_join, split_off
+from accountlens.operators.skew import frequent_keys, salted_join, split_off
 
 MAX_PAIRED_MOMENTS = 32
 MAX_PAIRED_NUMBERS = 8
