@@ -1,12 +1,14 @@
 """Business settings: the report time, who belongs to a cohort, and where features are top-coded."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import datetime
 
 # The moment at which the extracts were cut. Like every timestamp in them it has no zone and means UTC.
 REPORT_TIME = datetime(2025, 6, 30, 12)
 
-# Billing state codes: 1 is active, 4 is overdue but still active, 2 is churned.
+# Billing state codes. An overdue customer still counts as paying.
+STATE_NAMES = {1: "active", 2: "churned", 3: "trial", 4: "overdue", 5: "paused"}
 PAYING_STATES = (1, 4)
 CHURNED_STATES = (2,)
 
@@ -14,6 +16,9 @@ CHURNED_STATES = (2,)
 AGE_BUCKETS = 6
 AGE_BUCKET_DAYS = 31
 
+# A customer that creates more experiments than this is a heavy user.
+MAX_LIGHT_EXPERIMENTS_PER_MONTH = 3
+
 
 @dataclass(frozen=True)
 class Territory:
@@ -49,3 +54,19 @@ class TopCodes:
 
 DEFAULT_RULES = CohortRules()
 DEFAULT_TOP_CODES = TopCodes()
+
+
+def load_rules(path: str) -> CohortRules:
+    """The rules in the ``[cohort]`` and ``[territory]`` tables of a TOML file, with defaults for what is left out."""
+    return CohortRules(**_settings(path, "cohort"), territory=Territory(**_settings(path, "territory")))
+
+
+def load_top_codes(path: str) -> TopCodes:
+    """The limits in the ``[top_codes]`` table of a TOML file, with defaults for what is left out."""
+    return TopCodes(**_settings(path, "top_codes"))
+
+
+def _settings(path: str, table: str) -> dict[str, object]:
+    with open(path, "rb") as file:
+        values = tomllib.load(file).get(table, {})
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}

@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountlens.config import REPORT_TIME
 from accountlens.functions.dates import moment, whole_days
 from accountlens.functions.predicates import is_started
+from accountlens.operators.skew import merge_lane
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
 
+KIND = ("status", "experiment_type")
 AGE_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
 
 # With this many counters a count is off by less than 0.03% of the rows. Reporting from 0.15% thus finds every project
 # with 0.2% and none with less than 0.1%; fewer than 1,000 projects can reach that mark, so the list is never cut.
@@ -22,17 +22,27 @@ HEAVY_SHARE = 0.0015
 MAX_HEAVY_PROJECTS = 1000
 
 
-def approx_experiment_age_quantiles(spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME) -> DataFrame:
-    """Approximate quantiles of the age in days of started experiments, by status and type."""
-    quantiles = F.percentile_approx("age", list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+def approx_experiment_age_quantiles(
+    spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME
+) -> DataFrame:
+    """Quantiles of the age of started experiments to the whole day, by status and type.
+
+    The summary is a histogram with one bin per day. The calendar limits its size, and it merges by plain addition.
+    """
+    age = whole_days("created_gae", moment(report_time)).alias("age")
+    kind = Window.partitionBy(*KIND)
+    histogram = (
         Extracts(spark, source)[EXPERIMENTS]
         .where(is_started() & F.col("created_gae").isNotNull())
-        .select("experiment_id", "status", "experiment_type", whole_days("created_gae", moment(report_time)).alias("age"))
-        .distinct()
-        .groupBy("status", "experiment_type")
-        .agg(F.count("*").alias("experiments"), *(quantiles[place].alias(name) for place, name in enumerate(AGE_QUANTILES)))
+        .groupBy(*KIND, age)
+        .agg(F.count_distinct("experiment_id").alias("count"))
+        .withColumns({"reached": F.sum("count").over(kind.orderBy("age")), "experiments": F.sum("count").over(kind)})
+    )
+    quantiles = (
+        F.min(F.when(F.col("reached") >= F.col("experiments") * fraction, F.col("age"))).alias(name)
+        for name, fraction in AGE_QUANTILES.items()
     )
+    return histogram.groupBy(*KIND, "experiments").agg(*quantiles)
 
 
 def approx_heavy_projects(spark: SparkSession, source: str) -> DataFrame:
@@ -40,13 +50,17 @@ def approx_heavy_projects(spark: SparkSession, source: str) -> DataFrame:
 
     A frequent-items sketch per year finds them in one scan, without shuffling a count for every project.
     """
-    frequent = F.call_function("approx_top_k", F.col("account_id"), F.lit(MAX_HEAVY_PROJECTS), F.lit(TRACKED_PROJECTS))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("account_id"), F.lit(TRACKED_PROJECTS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_PROJECTS))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(MAX_HEAVY_PROJECTS))
     return (
         Extracts(spark, source)[EXPERIMENTS]
         .where(F.col("created_gae").isNotNull())
-        .groupBy(F.year("created_gae").alias("year"))
-        .agg(F.count("*").alias("year_rows"), frequent.alias("frequent"))
-        .select("year", "year_rows", F.inline("frequent").alias("account_id", "estimated_rows"))
+        .groupBy(F.year("created_gae").alias("year"), merge_lane())
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("year")
+        .agg(F.sum("rows").alias("year_rows"), merged.alias("sketch"))
+        .select("year", "year_rows", F.inline(frequent).alias("account_id", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("year_rows") * HEAVY_SHARE)
         .select("year", "account_id", "year_rows", "estimated_rows")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import period_start
+from accountlens.operators.skew import merge_lane
 from accountlens.plans.experiments import started
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
@@ -31,10 +32,10 @@ def approx_active_projects(spark: SparkSession, source: str, *, output: str | No
     """
     table = stored_sketches(spark, output_folder(spark, output))
     table.replace(monthly_sketches(Extracts(spark, source)))
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start("month", grain).alias("period_start")) for grain in GRAINS]
+    periods = F.array(*(F.struct(F.lit(grain), period_start("month", grain)) for grain in GRAINS))
     return (
         table.read()
-        .select(F.inline(F.array(*periods)), "sketch")
+        .select(F.inline(periods).alias("grain", "period_start"), "sketch")
         .groupBy("grain", "period_start")
         .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch", LOG_SKETCH_SIZE)).alias("projects"))
     )
@@ -73,6 +74,8 @@ def monthly_sketches(extracts: Extracts) -> DataFrame:
     return (
         started(extracts[EXPERIMENTS])
         .where(F.col("created").isNotNull())
-        .groupBy(period_start("created", "month").alias("month"))
+        .groupBy(period_start("created", "month").alias("month"), merge_lane())
         .agg(F.theta_sketch_agg("project_id", LOG_SKETCH_SIZE).alias("sketch"))
+        .groupBy("month")
+        .agg(F.theta_union_agg("sketch", LOG_SKETCH_SIZE).alias("sketch"))
     )

@@ -3,7 +3,7 @@
 Nothing here passes through a zoned timestamp, so results do not depend on the session's time zone.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ def _column(value: ColumnOrName) -> Column:
 
 
 def moment(value: date | datetime) -> Column:
-    """A literal timestamp without a zone; a date stands for its midnight."""
+    """A literal timestamp without a zone. A date stands for its midnight, and a time with a zone is taken to UTC."""
+    if isinstance(value, datetime) and value.tzinfo:
+        value = value.astimezone(UTC).replace(tzinfo=None)
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 

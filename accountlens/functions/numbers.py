@@ -35,6 +35,11 @@ def money_total(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
 
 
+def sum_where(condition: Column, column: str) -> Column:
+    """Aggregate: the sum of ``column`` over the rows that pass ``condition``, 0 if none of the group's rows does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def monthly_rate(count: Column, months: Column) -> Column:
     """``count`` per month, rounded to a whole number with halves to even; 0 if ``months`` is 0 or unknown."""
     return F.coalesce(F.bround(F.try_divide(count, months)), F.lit(0.0))

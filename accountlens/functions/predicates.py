@@ -1,13 +1,13 @@
 """The business vocabulary as tests on rows of the extracts. Text compares exactly, case included."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from accountlens.config import CHURNED_STATES, PAYING_STATES, CohortRules
+from accountlens.config import CHURNED_STATES, PAYING_STATES, CohortRules, Territory
 
 # Product features, each with the experiment column in which its name appears as a value.
 FEATURES = {
@@ -28,6 +28,12 @@ def all_present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
+def first_that_holds(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first of ``conditions`` that is true."""
+    names = (F.when(condition, name) for name, condition in conditions.items())
+    return F.coalesce(*names, F.lit(otherwise).cast("string"))
+
+
 def _like_any(text: Column, patterns: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.like(pattern) for pattern in patterns), F.lit(False))
 
@@ -48,6 +54,11 @@ def is_flagged_subscriber() -> Column:
     return holds(F.col("recurly_subscriber") == "Y")
 
 
+def has_territory_role(territory: Territory) -> Column:
+    """A member of staff in one of the territory's roles."""
+    return holds(F.col("user_role_id").isin(*territory.role_ids))
+
+
 def is_success_manager() -> Column:
     """A team row that assigns a customer success manager."""
     return F.col("team_member_role") == "Customer Success Manager"

@@ -55,7 +55,8 @@ def churn_exposure_hops(spark: SparkSession, source: str) -> DataFrame:
         )
         .distinct()
     )
-    accounts = billed_accounts(extracts).withColumn("node", node(ACCOUNT_NODE, "account_id"))
+    accounts = materialize(billed_accounts(extracts).select("account_id", "churned"))
+    accounts = accounts.withColumn("node", node(ACCOUNT_NODE, "account_id"))
     return (
         accounts.where(~F.col("churned"))
         .join(nearest_sources(edges, accounts.where("churned")), "node")
@@ -72,6 +73,7 @@ def shared_codes(extracts: Extracts) -> DataFrame:
     accounts = extracts[ACCOUNTS]
     own = accounts.select("account_id", F.explode(F.array("account_number", "recurly_account_code")).alias("code"))
     subscribed = lookup(extracts[SUBSCRIPTIONS], accounts.select("account_id").distinct(), "account_id", "left_semi")
-    held = own.union(subscribed.select("account_id", "account_code")).where(F.col("code") != "").distinct()
+    mentions = own.union(subscribed.select("account_id", "account_code"))
+    held = materialize(mentions.where(F.col("code") != "").distinct())
     codes = held.groupBy("code").agg(F.count("*").alias("holders"), F.min("account_id").alias("first_holder"))
     return lookup(held, codes.where(F.col("holders") > 1), "code", "inner")

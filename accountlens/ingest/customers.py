@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.functions.dates import time_slot
-from accountlens.operators.changes import as_upserts, compare, latest_per_key, newer_than
-from accountlens.operators.joins import lookup, union_all
-from accountlens.operators.running import Running, Span, with_running
-from accountlens.operators.skew import per_key
-from accountlens.plans.billing import CHANGE_ORDER, PLAN_AND_STATE, latest_changes
+from accountlens.operators.changes import as_upserts, compare, newer_than
+from accountlens.operators.joins import lookup, with_columns_of
+from accountlens.plans.billing import CHANGE_ORDER, PLAN_AND_STATE, latest_changes, runs_of
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from accountlens.sources.scratch import materialize, output_folder
@@ -35,7 +32,8 @@ def customer_upsert(spark: SparkSession, source: str, *, output: str | None = No
     table = merged_customers(spark, output_folder(spark, output))
     latest = latest_changes(extracts[CUSTOMER_CHANGES])
     if not table.exists():
-        table.replace(union_all([extracts[CUSTOMERS].distinct().withColumn("is_deleted", F.lit(False)), latest.limit(0)]))
+        originals = extracts[CUSTOMERS].distinct().withColumn("is_deleted", F.lit(False))
+        table.replace(with_columns_of(originals, latest))
     applied = table.read().select("customer_id", *CHANGE_ORDER).dropna()
     table.upsert(newer_than(latest, applied, table.keys, CHANGE_ORDER))
     return table.read().where(~F.col("is_deleted")).select("customer_id", *PLAN_AND_STATE, "change_id", "changed_at")
@@ -65,30 +63,6 @@ def customer_history(spark: SparkSession, source: str, *, output: str | None = N
 
 def validity_periods(changes: DataFrame) -> DataFrame:
     """One row per run of a customer's changes with the same plan and state. A deletion ends a run and starts none."""
-    return per_key(changes.drop("received_at"), "customer_id", _periods)
-
-
-def _periods(changes: DataFrame, hot: bool) -> DataFrame:
-    effective = latest_per_key(changes, ["customer_id", "changed_at"], ["change_id"]).select(
-        "customer_id", "changed_at", F.when(~F.col("is_deleted"), F.struct(*PLAN_AND_STATE)).alias("terms")
-    )
-    timeline = (["customer_id"], ["changed_at"], time_slot("changed_at") if hot else None)
-    followed = with_running(effective, *timeline, previous=Running(F.max, F.struct("changed_at", "terms"), Span.BEFORE))
-    turns = followed.where(~F.col("terms").eqNullSafe(F.col("previous.terms"))).drop("previous")
-
-    opens_period = F.col("terms").isNotNull()
-    periods = with_running(
-        materialize(turns) if hot else turns,
-        *timeline,
-        keep=opens_period,
-        version=Running(F.sum, opens_period.cast("int"), Span.THROUGH),
-        valid_to=Running(F.min, F.col("changed_at"), Span.AFTER),
-    )
-    return periods.select(
-        "customer_id",
-        "version",
-        "terms.*",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
-    )
+    runs = runs_of(changes, F.when(~F.col("is_deleted"), F.struct(*PLAN_AND_STATE)))
+    is_current = F.col("valid_to").isNull().alias("is_current")
+    return runs.select("customer_id", "version", "value.*", "valid_from", "valid_to", is_current)

@@ -8,7 +8,8 @@ WITH split AS (
         WHEN regexp_full_match(field[1] || ' ' || field[2], '[0-9]{1,18} [0-9]{1,18}') IS NOT TRUE THEN 'bad_id'
         WHEN NOT regexp_full_match(field[7], '-?[0-9]+([.][0-9]+)?') THEN 'bad_number'
         WHEN NOT regexp_matches(field[10], '^[0-9]{4}-') OR field[10] < '0001' THEN 'bad_time'
-        WHEN strftime(try_cast(field[10] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') IS DISTINCT FROM field[10] THEN 'bad_time'
+        WHEN strftime(try_cast(field[10] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S.%f') IS DISTINCT FROM field[10]
+            THEN 'bad_time'
         ELSE 'ok'
     END AS verdict
     FROM split

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from accountlens.ingest.lines import FIELDS, OK, parse_lines
 from accountlens.operators.changes import latest_per_key, newer_than
-from accountlens.operators.joins import union_all
+from accountlens.operators.joins import union_all, with_columns_of
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENT_LINES, EXPERIMENTS
 from accountlens.sources.scratch import output_folder
@@ -61,7 +61,7 @@ def experiment_upsert(spark: SparkSession, source: str, *, output: str | None =
     lines = parse_lines(extracts[EXPERIMENT_LINES]).where(F.col("verdict") == OK).select(*FIELDS, *LINE_ORDER)
     if not table.exists():
         originals = extracts[EXPERIMENTS].distinct().withColumn("outcome", F.lit("kept"))
-        table.replace(union_all([originals, lines.limit(0)]))
+        table.replace(with_columns_of(originals, lines))
 
     stored = table.read().select("experiment_id", *LINE_ORDER, "outcome")
     newer = newer_than(latest_per_key(lines, table.keys, LINE_ORDER), stored, table.keys, LINE_ORDER)

@@ -30,8 +30,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     typed = {name: F.when(F.col("verdict") == OK, field[name].try_cast(FIELDS[name])) for name in FIELDS}
-    split = lines.withColumn("_parts", F.split("raw_line", "\t"))
-    return split.withColumn("verdict", verdict).withColumns(typed).drop("_parts")
+    split = lines.withColumn("_parts", _computed_once(F.split("raw_line", "\t")))
+    return split.withColumn("verdict", _computed_once(verdict)).withColumns(typed).drop("_parts")
+
+
+def _computed_once(value: Column) -> Column:
+    """Spark copies a column's expression into every filter that uses it, but not one that a generator produced."""
+    return F.explode(F.array(value))
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -50,9 +50,12 @@ def churn_driver_model(spark: SparkSession, source: str) -> DataFrame:
 def time_to_churn_model(spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME) -> DataFrame:
     """A Weibull fit of account lifetimes on success-manager coverage and revenue; current customers are censored."""
     extracts = Extracts(spark, source)
-    accounts = with_csm_flag(observed_lifetimes(extracts, report_time).join(crm_accounts(extracts), "account_id"), extracts)
-    observations = accounts.select(
-        (F.col("days") + 1).alias("lifetime"), "churned", "has_csm", F.log1p(F.greatest("mrr", F.lit(0))).alias("log_mrr")
+    accounts = observed_lifetimes(extracts, report_time).join(crm_accounts(extracts), "account_id")
+    observations = with_csm_flag(accounts, extracts).select(
+        (F.col("days") + 1).alias("lifetime"),
+        "churned",
+        "has_csm",
+        F.log1p(F.greatest("mrr", F.lit(0))).alias("log_mrr"),
     )
     estimates = fit_weibull(materialize(observations), "lifetime", "churned", ["has_csm", "log_mrr"])
     return small_table(spark, estimates.items(), "term string, estimate double")

@@ -7,8 +7,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accountlens.config import REPORT_TIME
+from accountlens.config import MAX_LIGHT_EXPERIMENTS_PER_MONTH, REPORT_TIME
 from accountlens.functions.dates import moment, months_apart, period_start
+from accountlens.functions.numbers import sum_where
 from accountlens.plans.experiments import monthly_counts
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.scratch import materialize
@@ -19,7 +20,6 @@ FORECAST_PENALTY = 0.001
 
 TIERS = ("idle", "light", "heavy")
 IDLE, LIGHT, HEAVY = range(len(TIERS))
-MAX_LIGHT_EXPERIMENTS = 3
 
 
 def usage_forecast(spark: SparkSession, source: str, *, first_month: date = date(2025, 4, 1)) -> DataFrame:
@@ -54,7 +54,8 @@ def usage_tier_projection(
     This is a Markov chain whose transition matrix is pooled over all pairs of consecutive months up to the report's.
     """
     last_month = period_start(moment(report_time), "month")
-    counts = monthly_counts(Extracts(spark, source), F.col("created") < F.add_months(last_month, 1).cast("timestamp_ntz"))
+    next_month = F.add_months(last_month, 1).cast("timestamp_ntz")
+    counts = monthly_counts(Extracts(spark, source), F.col("created") < next_month)
     tiers = range(len(TIERS))
 
     def month_later(members: Column, _: Column) -> Column:
@@ -69,12 +70,12 @@ def usage_tier_projection(
 
 
 def _history(counts: DataFrame, first_month: date) -> DataFrame:
-    """Each number's record before ``first_month`` and before the quarter ahead of it, with what ``actual``ly followed."""
+    """Each number's record as of ``first_month`` and as of a quarter earlier, with the ``actual`` next quarter."""
     months_ago = F.col("months_ago")
     is_past = months_ago > 0
 
     def experiments(when: Column) -> Column:
-        return F.sum(F.when(when, F.col("experiments")).otherwise(0))
+        return sum_where(when, "experiments")
 
     return (
         counts.withColumn("quarters_back", F.explode(F.lit([0, 1])))
@@ -97,7 +98,7 @@ def _tier_chain(counts: DataFrame, last_month: Column) -> DataFrame:
     Idle months have no rows. They are counted from the gap between a busy month and the next, or the last month.
     """
     months = Window.partitionBy("account_number").orderBy("month")
-    tier = F.when(F.col("experiments") > MAX_LIGHT_EXPERIMENTS, HEAVY).otherwise(LIGHT)
+    tier = F.when(F.col("experiments") > MAX_LIGHT_EXPERIMENTS_PER_MONTH, HEAVY).otherwise(LIGHT)
     stretches = counts.select(
         tier.alias("first"),
         F.lead(tier, default=IDLE).over(months).alias("last"),

@@ -1,7 +1,7 @@
 -- A least-squares line of ln(mrr) on ln(1 + experiments) within each industry.
 -- uses: numbered_accounts, account_usage
 WITH paying AS (
-    SELECT account_id, industry_id, monthly_recurring_revenue AS mrr, experiments, ln(mrr) AS y, ln(1 + experiments) AS x
+    SELECT *, monthly_recurring_revenue AS mrr, ln(mrr) AS y, ln(1 + experiments) AS x
     FROM numbered_accounts
     JOIN account_usage USING (account_id)
     WHERE monthly_recurring_revenue > 0

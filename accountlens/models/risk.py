@@ -90,7 +90,8 @@ def churn_explanations(
     else:
         model = fit_risk_model(materialize(customers_at(extracts, TRAINING_CUTOFF)))
     customers = with_risk(materialize(customers_at(extracts, report_time)), model)
-    mean_risk, *means = customers.agg(F.avg("risk"), *(F.avg(F.log1p(name)) for name in RISK_FEATURES)).fillna(0).first()
+    averages = customers.agg(F.avg("risk"), *(F.avg(F.log1p(name)) for name in RISK_FEATURES))
+    mean_risk, *means = averages.fillna(0).first()
     weights = model.coefficients.toArray().tolist() if model else [0.0] * len(RISK_FEATURES)
 
     effects = [

@@ -5,7 +5,7 @@ WITH RECURSIVE calendar AS (
     FROM monthly_counts
     GROUP BY number
 ), history AS (
-    SELECT number, month, CASE WHEN experiments > 3 THEN 'heavy' WHEN experiments > 0 THEN 'light' ELSE 'idle' END AS tier
+    SELECT number, month, if(experiments IS NULL, 'idle', if(experiments > 3, 'heavy', 'light')) AS tier
     FROM calendar
     LEFT JOIN monthly_counts USING (number, month)
 ), chances AS (

@@ -19,13 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz et al., "In-database connected component analysis"). In each pass every
     node merges into whichever of itself and its neighbours has the smallest hash. The graph shrinks by a constant
-    factor whatever its shape, so even a long chain takes a logarithmic number of ever cheaper passes.
+    factor whatever its shape, so even a long chain takes a logarithmic number of ever cheaper passes. In every other
+    pass a node with one neighbour merges into that, which collapses a star of any size at once.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.store(_simplified(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        merged = _merge_targets(edges, seed=len(merges))
+        merged = scratch.store(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
         for end in ("node", "neighbour"):
             edges = lookup(edges, merged.toDF(end, "component"), end).drop(end).withColumnRenamed("component", end)
@@ -56,7 +57,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         with scratch:
             scratch = Scratch(spark)
             arcs = scratch.store(_relaxed(arcs))
-    return arcs.where(F.col("best").isNotNull()).groupBy("node").agg(F.min("best").alias("best")).select("node", "best.*")
+    reached = arcs.where(F.col("best").isNotNull())
+    return reached.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.*")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -76,13 +78,15 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id"))
 
-    target = F.least(ranked("node"), F.min(ranked("neighbour")))
+    may_stay = (F.count("*") > 1) | F.lit(seed % 2 == 0)
+    target = F.least(F.when(may_stay, ranked("node")), F.min(ranked("neighbour")))
     return _both_ways(edges).groupBy("node").agg(target["id"].alias("component"))
 
 
 def _route(first_step: Column, last_step: Column, end: Column, length: Column) -> Column:
     """A path, known by the node that follows its start, the node that precedes its end, its end and its length."""
-    return F.struct(first_step.alias("first_step"), last_step.alias("last_step"), end.alias("end"), length.alias("length"))
+    steps = first_step.alias("first_step"), last_step.alias("last_step")
+    return F.struct(*steps, end.alias("end"), length.alias("length"))
 
 
 def _relaxed(arcs: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Add the columns that only ``other`` has, filled with nulls."""
+    missing = (field for field in other.schema if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out evenly ahead of a step that makes much work of each, however few bytes they are now."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

@@ -73,7 +73,9 @@ def with_running(
         return staged.withColumns(windows).where("_keep").drop("_keep")
 
     cell = ["_group", "_block"]
-    staged = staged.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_block": F.coalesce(block, F.lit(0))})
+    # Keys that cannot be null spare the join its filters, so both branches share the shuffles that made the rows.
+    group = F.struct(*keys) if keys else F.lit(0)
+    staged = staged.withColumns({"_group": group, "_block": F.coalesce(block, F.lit(0))})
     other_blocks = {Span.THROUGH: Span.BEFORE, Span.ONWARD: Span.AFTER}
     inside, summaries, outside, combined = {}, [], [], {}
     for name, aggregate in aggregates.items():

@@ -5,7 +5,7 @@ The keys that are found choose a route and nothing else: every row is processed,
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup
@@ -15,6 +15,8 @@ from accountlens.sources.scratch import materialize
 MAX_KEY_ROWS = 100_000
 PROBED_SHARE = 0.01
 
+MERGE_LANES = 512
+
 
 def frequent_keys(rows: DataFrame, key: str, limit: float) -> DataFrame | None:
     """The non-null keys with more than ``limit`` rows and how many ``shares`` of that size they fill, if any.
@@ -62,3 +64,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | No
     dealt = rows.join(hot, key, "left").withColumn("_salt", salt).drop("shares")
     copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(copied, [key, "_salt"]).drop("_salt", "shares")
+
+
+def merge_lane() -> Column:
+    """An extra grouping key for a first stage of merging sketches, so that no task merges those of all the others."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_LANES)).alias("_lane")

@@ -1,10 +1,14 @@
 """The billing change feed and what it does to the customer dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.functions.dates import time_slot
 from accountlens.operators.changes import latest_per_key
 from accountlens.operators.joins import lookup
+from accountlens.operators.running import Running, Span, with_running
+from accountlens.operators.skew import per_key
+from accountlens.sources.scratch import materialize
 
 PLAN_AND_STATE = ("current_subscription_id", "current_subscription_state_id")
 # Changes arrive in any order. They take effect in the order of their times, and at equal times of their ids.
@@ -21,3 +25,35 @@ def customers_after(customers: DataFrame, changes: DataFrame) -> DataFrame:
     latest = latest_changes(changes)
     unchanged = lookup(customers, latest, "customer_id", "left_anti")
     return unchanged.unionByName(latest.where(~F.col("is_deleted")).select(*customers.columns))
+
+
+def runs_of(changes: DataFrame, value: Column) -> DataFrame:
+    """One row per run of a customer's changes with the same ``value``; a null value ends a run and starts none.
+
+    Runs are numbered as ``version`` and last from ``valid_from`` to ``valid_to``, when the ``next_value`` took over.
+    Of the changes at one time, only the last counts.
+    """
+    return per_key(changes.select("customer_id", *CHANGE_ORDER, value.alias("value")), "customer_id", _runs)
+
+
+def _runs(changes: DataFrame, hot: bool) -> DataFrame:
+    effective = latest_per_key(changes, ["customer_id", "changed_at"], ["change_id"]).drop("change_id")
+    timeline = (["customer_id"], ["changed_at"], time_slot("changed_at") if hot else None)
+    value, change = F.col("value"), F.struct("changed_at", "value")
+    followed = with_running(effective, *timeline, previous=Running(F.max, change, Span.BEFORE))
+    turns = followed.where(~value.eqNullSafe(F.col("previous.value"))).drop("previous")
+    runs = with_running(
+        materialize(turns) if hot else turns,
+        *timeline,
+        keep=value.isNotNull(),
+        version=Running(F.sum, value.isNotNull().cast("int"), Span.THROUGH),
+        following=Running(F.min, change, Span.AFTER),
+    )
+    return runs.select(
+        "customer_id",
+        "version",
+        value,
+        F.col("changed_at").alias("valid_from"),
+        F.col("following.changed_at").alias("valid_to"),
+        F.col("following.value").alias("next_value"),
+    )

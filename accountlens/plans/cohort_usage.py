@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS
 from accountlens.operators.joins import lookup
 from accountlens.plans.experiments import hot_projects, started, web_project_rows
-from accountlens.plans.timelines import JUST_AFTER, Timelines, count_between
+from accountlens.plans.timelines import JUST_AFTER, Measure, Timelines, count_between
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
 
@@ -75,16 +75,20 @@ def number_totals(held: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
+def bucket_measures() -> dict[str, Measure]:
+    """The ``BUCKET_COLUMNS`` as counts of the experiments created in successive periods before a moment."""
+    # An experiment is older than n whole days if it was created n + 1 days before the moment, or earlier.
+    edges = [JUST_AFTER - timedelta(days=edge * AGE_BUCKET_DAYS + 1) for edge in range(AGE_BUCKETS + 1)]
+    return {name: count_between(since, until) for name, (until, since) in zip(BUCKET_COLUMNS, pairwise(edges))}
+
+
 def age_buckets(cohort: DataFrame, held: DataFrame, extracts: Extracts) -> DataFrame:
     """``BUCKET_COLUMNS`` per account number: its experiments by their age at the end date of each of its holders."""
-    # An experiment is older than n whole days if it was created n + 1 days before the end, or earlier.
-    edges = [JUST_AFTER - timedelta(days=edge * AGE_BUCKET_DAYS + 1) for edge in range(AGE_BUCKETS + 1)]
-    buckets = {name: count_between(since, until) for name, (until, since) in zip(BUCKET_COLUMNS, pairwise(edges))}
     holders = F.col("holders")
     listed = held.withColumn("copies", holders * F.col("copies"))
     return (
         Timelines(listed, started(extracts[EXPERIMENTS]), hot_projects(extracts))
-        .around(number_holders(cohort, "end_date").withColumnRenamed("end_date", "at"), **buckets)
+        .around(number_holders(cohort, "end_date").withColumnRenamed("end_date", "at"), **bucket_measures())
         .groupBy("account_number")
         .agg(*(F.sum(holders * F.col(name)).alias(name) for name in BUCKET_COLUMNS))
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.config import CohortRules, Territory
@@ -10,6 +10,7 @@ from accountlens.functions.dates import moment
 from accountlens.functions.numbers import whole_amount
 from accountlens.functions.predicates import (
     has_covered_plan_code,
+    has_territory_role,
     holds,
     is_external_customer,
     is_flagged_subscriber,
@@ -28,6 +29,17 @@ from accountlens.plans.lifetimes import account_dates
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMERS, OPPORTUNITIES, PLANS, USERS
 
+COHORT_COLUMNS = (
+    "account_id",
+    "account_name",
+    "user_name",
+    "status",
+    "account_number",
+    "start_date",
+    "end_date",
+    "vertical",
+    "mrr",
+)
 RULE_FLAGS = (
     "billed_active",
     "billed_churned",
@@ -39,6 +51,16 @@ RULE_FLAGS = (
 )
 
 
+def is_active() -> Column:
+    """An account whose ``RULE_FLAGS`` show it as a subscriber, by billing or by the CRM's flag."""
+    return F.col("billed_active") | F.col("flagged_subscriber")
+
+
+def in_territory() -> Column:
+    """An account whose ``RULE_FLAGS`` put it into the territory, by its team or by its owner."""
+    return F.col("emea_team") | F.col("emea_owner")
+
+
 def rule_flags(extracts: Extracts, rules: CohortRules) -> DataFrame:
     """Every account with ``RULE_FLAGS``, the verdict of each cohort rule taken alone."""
     accounts = account_rows(extracts).withColumns(
@@ -49,7 +71,7 @@ def rule_flags(extracts: Extracts, rules: CohortRules) -> DataFrame:
 
 def worldwide_cohort(extracts: Extracts, rules: CohortRules, report_time: datetime) -> DataFrame:
     """The active accounts of all territories: the population of the usage report."""
-    members = _candidates(extracts, rules).where(F.col("billed_active") | F.col("flagged_subscriber"))
+    members = _candidates(extracts, rules).where(is_active())
     return _describe(members.withColumn("status", F.lit(ACTIVE)), extracts, report_time)
 
 
@@ -58,18 +80,21 @@ def territory_cohort(extracts: Extracts, rules: CohortRules, report_time: dateti
 
     Both come from one pass over the extracts. An account that qualifies as both has a row for each.
     """
-    statuses = F.array(
-        F.when(F.col("billed_active") | F.col("flagged_subscriber"), ACTIVE), F.when(F.col("billed_churned"), CHURN)
-    )
+    statuses = F.array(F.when(is_active(), ACTIVE), F.when(F.col("billed_churned"), CHURN))
     members = (
         _with_territory_flags(_candidates(extracts, rules), extracts, rules.territory)
-        .where(F.col("emea_team") | F.col("emea_owner"))
+        .where(in_territory())
         .withColumn("status", F.explode(statuses))
         .where(F.col("status").isNotNull())
     )
     return _describe(members, extracts, report_time)
 
 
+def with_number_as_record(rows: DataFrame) -> DataFrame:
+    """Put the whole cohort row into ``account_number`` as one record, for consumers that expect it there."""
+    return rows.withColumn("account_number", F.struct(*COHORT_COLUMNS))
+
+
 def _candidates(extracts: Extracts, rules: CohortRules) -> DataFrame:
     eligible = account_rows(extracts).where(has_covered_plan_code(rules) & is_external_customer(rules))
     return _with_billing_flags(eligible, extracts, rules)
@@ -96,7 +121,7 @@ def _with_billing_flags(accounts: DataFrame, extracts: Extracts, rules: CohortRu
 
 def _with_territory_flags(accounts: DataFrame, extracts: Extracts, territory: Territory) -> DataFrame:
     """Add the two ways into the territory: through a success manager's team row, or through its own owner."""
-    has_role = holds(F.col("user_role_id").isin(*territory.role_ids))
+    has_role = has_territory_role(territory)
     teams = (
         success_managers(extracts)
         .join(extracts[USERS], "user_id", "left")
@@ -112,16 +137,11 @@ def _with_territory_flags(accounts: DataFrame, extracts: Extracts, territory: Te
 
 
 def _describe(members: DataFrame, extracts: Extracts, report_time: datetime) -> DataFrame:
-    """The nine columns of a cohort row. An active account's time runs until the report's."""
+    """The ``COHORT_COLUMNS`` of each member. An active account's time runs until the report's."""
     dated = members.join(account_dates(extracts[OPPORTUNITIES]), "account_id", "left")
-    return with_vertical(dated, extracts).select(
-        "account_id",
-        "account_name",
-        "user_name",
-        "status",
-        "account_number",
-        "start_date",
-        F.when(F.col("status") == ACTIVE, moment(report_time)).otherwise(F.col("end_date")).alias("end_date"),
-        "vertical",
-        whole_amount(F.col("mrr")).alias("mrr"),
+    end_date = F.when(F.col("status") == ACTIVE, moment(report_time)).otherwise(F.col("end_date"))
+    return (
+        with_vertical(dated, extracts)
+        .withColumns({"end_date": end_date, "mrr": whole_amount(F.col("mrr"))})
+        .select(*COHORT_COLUMNS)
     )

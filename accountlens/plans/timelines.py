@@ -19,6 +19,8 @@ from accountlens.functions.predicates import all_present
 from accountlens.operators.joins import lookup, union_all
 from accountlens.operators.running import Running, Span, as_of
 from accountlens.operators.skew import frequent_keys, salted_join, split_off
+from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
+from accountlens.sources.extracts import Extracts
 
 MAX_PAIRED_MOMENTS = 32
 MAX_PAIRED_NUMBERS = 8
@@ -113,6 +115,11 @@ class Timelines:
         )
 
 
+def distinct_timelines(extracts: Extracts) -> Timelines:
+    """The timelines of all account numbers, with each started experiment of their web projects once."""
+    return Timelines(listings(extracts), distinct_experiments(extracts), hot_projects(extracts))
+
+
 def _counted_once(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copies", F.lit(1))
 

@@ -1,11 +1,25 @@
-"""Profiles of the extracts' columns and keys."""
+"""Profiles of the extracts' columns and keys, and of the change feed's delays."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accountlens.functions.dates import whole_days
+from accountlens.functions.numbers import sum_where
 from accountlens.operators.joins import union_all
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import ACCOUNTS, CUSTOMERS, EXPERIMENTS, PROJECTS, REPORT_TABLES, SUBSCRIPTIONS
+from accountlens.sources.literals import small_table
+from accountlens.sources.schemas import (
+    ACCOUNTS,
+    COLUMNS,
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    EXPERIMENTS,
+    PROJECTS,
+    REPORT_TABLES,
+    SUBSCRIPTIONS,
+)
 
 # The column that ought to identify a row of each table.
 KEYS = {
@@ -23,41 +37,66 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     Blank text is empty, only spaces, or the word ``null``. Fails if a table or column is missing or mistyped.
     """
     extracts = Extracts(spark, source).check()
-    return union_all(_profile(extracts[table]).select(F.lit(table).alias("table_name"), "*") for table in REPORT_TABLES)
+    columns = [(table, column) for table in REPORT_TABLES for column in COLUMNS[table]]
+    cells_by_type = defaultdict(list)
+    for place, (table, column) in enumerate(columns):
+        cells = extracts[table].select(F.lit(place).alias("place"), F.col(column).alias("value"))
+        cells_by_type[COLUMNS[table][column]].append(cells)
+
+    places = [(place, *names) for place, names in enumerate(columns)]
+    return (
+        small_table(spark, places, "place int, table_name string, column_name string")
+        .join(union_all(_profile(union_all(cells)) for cells in cells_by_type.values()), "place", "left")
+        .fillna(0)
+        .drop("place")
+    )
 
 
 def source_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Keys that occur more than once, and whether their rows are exact copies or conflicting versions."""
     extracts = Extracts(spark, source)
-    return union_all(
-        _repeated_keys(extracts[table], key).select(F.lit(table).alias("table_name"), "*") for table, key in KEYS.items()
+    return union_all(_repeated_keys(extracts[table], table, key) for table, key in KEYS.items())
+
+
+def change_feed_lateness(spark: SparkSession, source: str) -> DataFrame:
+    """Billing changes by the whole days that they took to arrive: how long to wait until figures are final."""
+    by_delay = Window.orderBy("days_late")
+    whole = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = F.count_distinct("change_id")
+    return (
+        Extracts(spark, source)[CUSTOMER_CHANGES]
+        .groupBy(whole_days("changed_at", "received_at").alias("days_late"))
+        .agg(changes.alias("changes"), (F.count("*") - changes).alias("redeliveries"))
+        # The windows see one row per day of delay, however many changes there are.
+        .withColumn("share_arrived", F.sum("changes").over(by_delay) / F.sum("changes").over(whole))
     )
 
 
-def _profile(rows: DataFrame) -> DataFrame:
-    profiles = []
-    for name, data_type in rows.dtypes:
-        value = F.col(name)
-        blank = (F.trim(value) == "") | (value == "null") if data_type == "string" else F.lit(False)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.count_if(blank).alias("blank_count"),
-                F.count_distinct(value).alias("distinct_count"),
-            )
+def _profile(cells: DataFrame) -> DataFrame:
+    """The counts for each ``place``. Columns of one type share a shuffle, which carries one narrow row per value."""
+    value = F.col("value")
+    is_blank = (F.trim(value) == "") | (value == "null") if dict(cells.dtypes)["value"] == "string" else F.lit(False)
+    return (
+        cells.groupBy("place", value)
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_where(value.isNull(), "count").alias("null_count"),
+            sum_where(is_blank, "count").alias("blank_count"),
+            F.count(value).alias("distinct_count"),
         )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
 
 
-def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+def _repeated_keys(rows: DataFrame, table: str, key: str) -> DataFrame:
     versions = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).count()
     return (
         versions.groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
         .where(F.col("row_count") > 1)
         .select(
+            F.lit(table).alias("table_name"),
             F.col(key).cast("string").alias("key_value"),
             "row_count",
             "version_count",

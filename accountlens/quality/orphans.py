@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup, union_all
 from accountlens.plans.accounts import account_rows
 from accountlens.sources.extracts import Extracts
+from accountlens.sources.literals import small_table
 from accountlens.sources.schemas import (
     ACCOUNTS,
     COLUMNS,
@@ -24,8 +25,6 @@ from accountlens.sources.schemas import (
 from accountlens.sources.scratch import materialize, output_folder
 from accountlens.sources.tables import Table
 
-LINK_COLUMNS = ("child_table", "child_column")
-
 
 class Link(NamedTuple):
     """A column whose values should all occur in a column of another table."""
@@ -35,10 +34,6 @@ class Link(NamedTuple):
     parent_table: str
     parent_column: str
 
-    def labels(self) -> list[Column]:
-        """The two columns that name this link in results."""
-        return [F.lit(self.child_table).alias("child_table"), F.lit(self.child_column).alias("child_column")]
-
 
 LINKS = (
     Link(ACCOUNTS, "owner_id", USERS, "user_id"),
@@ -61,54 +56,57 @@ def source_reference_audit(spark: SparkSession, source: str, *, output: str | No
     """
     extracts = Extracts(spark, source)
     tally = materialize(_tally(extracts))
-    _quarantine(spark, output_folder(spark, output)).replace(union_all(_orphans(extracts, link, tally) for link in LINKS))
+    orphans = union_all(_orphans(extracts, link, tally) for link in LINKS)
+    _quarantine(spark, output_folder(spark, output)).replace(orphans)
 
     rows = F.col("rows")
-    totals = tally.groupBy(*LINK_COLUMNS).agg(
+    totals = tally.groupBy("link").agg(
         F.sum(rows).alias("row_count"),
         F.sum(F.when(F.col("is_null"), rows)).alias("null_rows"),
         F.sum(F.when(F.col("orphan_key").isNotNull(), rows)).alias("orphan_rows"),
         F.count("orphan_key").alias("orphan_keys"),
     )
-    every_link = spark.range(1).select(F.inline(F.array(*(F.struct(*link.labels()) for link in LINKS))))
-    return every_link.join(totals, list(LINK_COLUMNS), "left").fillna(0)
+    names = [(place, link.child_table, link.child_column) for place, link in enumerate(LINKS)]
+    links = small_table(spark, names, "link int, child_table string, child_column string")
+    return links.join(totals, "link", "left").fillna(0).drop("link")
 
 
 def quarantined_orphans(spark: SparkSession, output: str, child_table: str, child_column: str) -> DataFrame:
     """The rows of ``child_table`` that the last audit set aside because of ``child_column``."""
     rows = _quarantine(spark, output).read()
-    return rows.where(_is_link(child_table, child_column)).select(f"{child_table}.*")
+    of_link = (F.col("child_table") == child_table) & (F.col("child_column") == child_column)
+    return rows.where(of_link).select(f"{child_table}.*")
 
 
 def _quarantine(spark: SparkSession, output: str) -> Table:
     """One folder per link. Each orphan is a typed record in the column that is named after its table."""
-    return Table(spark, f"{output}/quarantined_orphans", partition_by=LINK_COLUMNS)
-
-
-def _is_link(child_table: str, child_column: str) -> Column:
-    return (F.col("child_table") == child_table) & (F.col("child_column") == child_column)
+    return Table(spark, f"{output}/quarantined_orphans", partition_by=["child_table", "child_column"])
 
 
 def _tally(extracts: Extracts) -> DataFrame:
     """Child ``rows`` per link: one count for each orphaned key, one for null and one for all that have a parent."""
     parents = {link.parent_table: extracts[link.parent_table] for link in LINKS} | {ACCOUNTS: account_rows(extracts)}
-    mentions = union_all(
-        rows.select(*link.labels(), F.col(column).cast("string").alias("key"), F.lit(is_parent).alias("is_parent"))
-        for link in LINKS
-        for rows, column, is_parent in (
-            (extracts[link.child_table], link.child_column, False),
-            (parents[link.parent_table], link.parent_column, True),
-        )
-    )
-    keys = mentions.groupBy(*LINK_COLUMNS, "key").agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent")
+
+    def mentions(rows: DataFrame, column: str, link: Link, is_parent: bool) -> DataFrame:
+        keys = rows.select(F.lit(LINKS.index(link)), F.col(column).cast("string"), F.lit(is_parent))
+        return keys.toDF("link", "key", "is_parent")
+
+    as_children = [mentions(extracts[link.child_table], link.child_column, link, False) for link in LINKS]
+    as_parents = [mentions(parents[link.parent_table], link.parent_column, link, True) for link in LINKS]
+    key = F.col("key")
+    return (
+        union_all(as_children + as_parents)
+        .groupBy("link", key)
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("has_parent"))
+        .groupBy("link", F.when(~F.col("has_parent"), key).alias("orphan_key"), key.isNull().alias("is_null"))
+        .agg(F.sum("rows").alias("rows"))
     )
-    orphan_key = F.when(~F.col("has_parent"), F.col("key")).alias("orphan_key")
-    return keys.groupBy(*LINK_COLUMNS, orphan_key, F.col("key").isNull().alias("is_null")).agg(F.sum("rows").alias("rows"))
 
 
 def _orphans(extracts: Extracts, link: Link, tally: DataFrame) -> DataFrame:
     table, column = link.child_table, link.child_column
-    keys = tally.where(_is_link(table, column) & F.col("orphan_key").isNotNull())
+    keys = tally.where((F.col("link") == LINKS.index(link)) & F.col("orphan_key").isNotNull())
     typed_keys = keys.select(F.col("orphan_key").try_cast(COLUMNS[table][column]).alias(column))
-    return lookup(extracts[table], typed_keys, column, "left_semi").select(*link.labels(), F.struct("*").alias(table))
+    return lookup(extracts[table], typed_keys, column, "left_semi").select(
+        F.lit(table).alias("child_table"), F.lit(column).alias("child_column"), F.struct("*").alias(table)
+    )

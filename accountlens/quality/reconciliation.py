@@ -10,6 +10,7 @@ from accountlens.plans.cohort_usage import number_holders
 from accountlens.plans.experiments import distinct_experiments, listings, project_counts, started, web_project_rows
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMERS, EXPERIMENTS
+from accountlens.sources.scratch import materialize
 
 
 def crm_billing_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -68,14 +69,37 @@ def shared_number_inflation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def contested_projects(spark: SparkSession, source: str) -> DataFrame:
+    """Web projects listed under several account numbers, whose experiments every total by number counts repeatedly."""
+    extracts = Extracts(spark, source)
+    contested = materialize(
+        listings(extracts)
+        .groupBy("project_id")
+        .agg(
+            F.count("*").alias("account_numbers"),
+            F.min("account_number").alias("first_number"),
+            F.max("account_number").alias("last_number"),
+        )
+        .where(F.col("account_numbers") > 1)
+    )
+    counts = (
+        lookup(started(extracts[EXPERIMENTS]), contested.select("project_id"), "project_id", "left_semi")
+        .groupBy("project_id")
+        .agg(F.count_distinct("experiment_id").alias("experiments"))
+    )
+    overcount = F.col("experiments") * (F.col("account_numbers") - 1)
+    return contested.join(counts, "project_id", "left").fillna(0).withColumn("overcounted_experiments", overcount)
+
+
 def unbilled_usage(spark: SparkSession, source: str) -> DataFrame:
     """Account numbers with running experiments but no paying billing customer behind them.
 
     A number is billed if it is a paying customer's code itself, or if an account with that number pays.
     """
     extracts = Extracts(spark, source)
+    per_project = project_counts(distinct_experiments(extracts, F.col("running")))
     running = (
-        lookup(listings(extracts), project_counts(distinct_experiments(extracts, F.col("running"))), "project_id", "inner")
+        lookup(listings(extracts), per_project, "project_id", "inner")
         .groupBy("account_number")
         .agg(
             F.sum("experiments").alias("running_experiments"),
@@ -83,7 +107,7 @@ def unbilled_usage(spark: SparkSession, source: str) -> DataFrame:
             F.max("last_created").alias("last_created"),
         )
     )
-    paying_codes = extracts[CUSTOMERS].where(is_paying()).select(F.col("customer_id").alias("account_number")).distinct()
+    paying_codes = extracts[CUSTOMERS].where(is_paying()).select("customer_id").toDF("account_number").distinct()
     crm_numbers = (
         crm_accounts(extracts)
         .join(account_billing(extracts), "account_id", "left")

@@ -1,7 +1,11 @@
 -- True and inflated counts for each number that several accounts hold.
 -- uses: numbered_accounts
 WITH shared AS (
-    SELECT number, count(*) AS holders FROM numbered_accounts WHERE number IS NOT NULL GROUP BY number HAVING holders > 1
+    SELECT number, count(*) AS holders
+    FROM numbered_accounts
+    WHERE number IS NOT NULL
+    GROUP BY number
+    HAVING holders > 1
 ), web_rows AS (
     SELECT admin_account_id, account_id FROM cust_gae_account WHERE project_platforms = 'web'
 ), hits AS (

@@ -10,9 +10,17 @@ from accountlens.functions.dates import calendar_months
 from accountlens.functions.numbers import amount_text, monthly_rate, top_code
 from accountlens.operators.joins import COPY, lookup, repeat_rows
 from accountlens.plans.accounts import ACTIVE, CHURN
-from accountlens.plans.cohort_usage import BUCKET_COLUMNS, FEATURE_COLUMNS, age_buckets, held_projects, number_totals
-from accountlens.plans.cohorts import territory_cohort
-from accountlens.plans.experiments import project_counts, started
+from accountlens.plans.cohort_usage import (
+    BUCKET_COLUMNS,
+    FEATURE_COLUMNS,
+    age_buckets,
+    bucket_measures,
+    held_projects,
+    number_totals,
+)
+from accountlens.plans.cohorts import territory_cohort, with_number_as_record
+from accountlens.plans.experiments import project_counts, started, with_usage
+from accountlens.plans.timelines import distinct_timelines
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMERS, EXPERIMENTS
 from accountlens.sources.scratch import materialize
@@ -37,14 +45,16 @@ def churn_report(
     report_time: datetime = REPORT_TIME,
     rules: CohortRules = DEFAULT_RULES,
     top_codes: TopCodes = DEFAULT_TOP_CODES,
+    number_as_record: bool = False,
 ) -> DataFrame:
     """Top-coded tenure, project and experiment features of each active or churned account of the territory.
 
     Rows are sorted by status, name and age. Two project metrics are switched off and always 1; ``churn_features``
-    has their values.
+    has their values. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
     extracts = Extracts(spark, source)
-    coded = _top_coded(_account_features(extracts, rules, report_time), top_codes)
+    features = _account_features(extracts, rules, report_time)
+    coded = _top_coded(with_number_as_record(features) if number_as_record else features, top_codes)
     # The last two keys make the order total, so the sort can part any run of equal names or of copies.
     order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
     return _repeat_per_billing_row(coded, extracts).orderBy(*order).drop(COPY)
@@ -60,7 +70,7 @@ def churn_feature_histograms(
 ) -> DataFrame:
     """Active and churned accounts, and the churn rate, at each value of the churn report's top-coded features."""
     coded = _top_coded(_account_features(Extracts(spark, source), rules, report_time), top_codes)
-    features = [F.col(name).cast("bigint").alias(name) for name in (PROJECTS_COLUMN, RATE_COLUMN, *BUCKET_COLUMNS)]
+    features = [F.col(name).cast("bigint").alias(name) for name in _count_limits(top_codes)]
     churned = F.count_if(F.col("status") == CHURN)
     return (
         coded.unpivot("status", features, "feature", "feature_value")
@@ -73,6 +83,64 @@ def churn_feature_histograms(
     )
 
 
+def top_code_impact(
+    spark: SparkSession,
+    source: str,
+    *,
+    report_time: datetime = REPORT_TIME,
+    rules: CohortRules = DEFAULT_RULES,
+    top_codes: TopCodes = DEFAULT_TOP_CODES,
+) -> DataFrame:
+    """How many accounts each limit of the churn report lumps together, and how far that pulls the mean down."""
+    limits = {"mrr": top_codes.mrr, **_count_limits(top_codes)}
+    features = [
+        F.struct(F.lit(name).alias("feature"), F.lit(limit).alias("top_code_limit"), F.col(name).cast("double"))
+        for name, limit in limits.items()
+    ]
+    value, limit = F.col("value"), F.col("top_code_limit")
+    return (
+        _account_features(Extracts(spark, source), rules, report_time)
+        .select("status", F.inline(F.array(*features)).alias("feature", "top_code_limit", "value"))
+        .where(value.isNotNull())
+        .groupBy("feature", "status", limit)
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(value > limit).alias("top_coded_accounts"),
+            F.max(value).alias("largest"),
+            F.avg(value).alias("true_mean"),
+            F.avg(F.least(value, limit)).alias("limited_mean"),
+        )
+    )
+
+
+def churn_features_distinct(
+    spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
+    """The churn report's counts with every account, project and experiment taken once, for fair comparisons.
+
+    Sharing a number inflates nothing here, and experiments are aged against the account's own end date alone.
+    """
+    extracts = Extracts(spark, source)
+    cohort = materialize(territory_cohort(extracts, rules, report_time))
+    endings = cohort.select("account_id", "status", "account_number", F.col("end_date").alias("at"))
+    buckets = distinct_timelines(extracts).around(endings, **bucket_measures()).drop("account_number")
+    return (
+        with_usage(cohort, extracts)
+        .join(buckets, ["account_id", "status"])
+        .withColumn("age", calendar_months("start_date", "end_date").cast("double"))
+        .select(
+            *cohort.columns,
+            "age",
+            F.col("projects").alias(PROJECTS_COLUMN),
+            F.col("experiments").alias("number_of_experiments"),
+            monthly_rate(F.col("experiments"), F.col("age")).alias(RATE_COLUMN),
+            F.col("running").alias("number_of_active_experiments"),
+            *(F.col(feature).alias(name) for feature, name in FEATURE_COLUMNS.items()),
+            *BUCKET_COLUMNS,
+        )
+    )
+
+
 def _account_features(extracts: Extracts, rules: CohortRules, report_time: datetime) -> DataFrame:
     """One row of features per row of the territory's cohort."""
     cohort = materialize(territory_cohort(extracts, rules, report_time))
@@ -100,13 +168,16 @@ def _account_features(extracts: Extracts, rules: CohortRules, report_time: datet
     )
 
 
+def _count_limits(limits: TopCodes) -> dict[str, int]:
+    return {RATE_COLUMN: limits.monthly_rate} | dict.fromkeys((PROJECTS_COLUMN, *BUCKET_COLUMNS), limits.count)
+
+
 def _top_coded(features: DataFrame, limits: TopCodes) -> DataFrame:
     mrr = F.col("mrr")
     return features.withColumns(
         {
             "mrr": F.when(mrr > limits.mrr, limits.mrr_label).otherwise(amount_text(mrr)),
-            RATE_COLUMN: top_code(F.col(RATE_COLUMN), limits.monthly_rate),
-            **{name: top_code(F.col(name), limits.count) for name in (PROJECTS_COLUMN, *BUCKET_COLUMNS)},
+            **{name: top_code(F.col(name), limit) for name, limit in _count_limits(limits).items()},
             **{name: F.lit(1) for name in SWITCHED_OFF_COLUMNS},
         }
     )

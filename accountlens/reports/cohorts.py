@@ -1,14 +1,19 @@
 """The reports' populations, and why each account is in or out of them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_RULES, REPORT_TIME, CohortRules
+from accountlens.functions.dates import moment
 from accountlens.plans.accounts import CHURN
-from accountlens.plans.cohorts import RULE_FLAGS, rule_flags, territory_cohort, worldwide_cohort
+from accountlens.plans.billing import customers_after
+from accountlens.plans.cohorts import RULE_FLAGS, rule_flags, territory_cohort, with_number_as_record, worldwide_cohort
 from accountlens.sources.extracts import Extracts
+from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
+
+MONTH_LATER = REPORT_TIME + timedelta(days=31)
 
 
 def active_cohort(
@@ -25,6 +30,15 @@ def emea_cohort(
     return territory_cohort(Extracts(spark, source), rules, report_time)
 
 
+def emea_cohort_as_of(
+    spark: SparkSession, source: str, *, as_of: datetime = MONTH_LATER, rules: CohortRules = DEFAULT_RULES
+) -> DataFrame:
+    """The territory's cohort with billing as it stood at a later moment, rebuilt from the change feed."""
+    extracts = Extracts(spark, source)
+    changes = extracts[CUSTOMER_CHANGES].where(F.col("changed_at") <= moment(as_of))
+    return territory_cohort(extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], changes)), rules, as_of)
+
+
 def churn_cohort(spark: SparkSession, source: str, *, rules: CohortRules = DEFAULT_RULES) -> DataFrame:
     """The churned accounts of the territory, with the dates on which they started and were lost."""
     return emea_cohort(spark, source, rules=rules).where(F.col("status") == CHURN)
@@ -35,7 +49,7 @@ def cohort_records(
 ) -> DataFrame:
     """Each active account's whole cohort row as one record, for consumers that expect it in ``account_number``."""
     cohort = active_cohort(spark, source, report_time=report_time, rules=rules)
-    return cohort.select("account_id", F.struct("*").alias("account_number"))
+    return with_number_as_record(cohort).select("account_id", "account_number")
 
 
 def cohort_rule_flags(spark: SparkSession, source: str, *, rules: CohortRules = DEFAULT_RULES) -> DataFrame:

@@ -41,7 +41,8 @@ def run_reports(
     for name, report in REPORTS.items():
         table = published_report(spark, folder, name, report_time)
         table.replace(report(spark, source, report_time=report_time, rules=rules))
-        published.append(table.read().select(F.lit(name).alias("report"), "status", "account_id", "number_of_experiments"))
+        rows = table.read().select("status", "account_id", "number_of_experiments")
+        published.append(rows.withColumn("report", F.lit(name)))
     return (
         union_all(published)
         .groupBy("report", "status", moment(report_time).alias("report_time"))

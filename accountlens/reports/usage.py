@@ -10,7 +10,7 @@ from accountlens.operators.changes import as_upserts, compare
 from accountlens.operators.joins import lookup
 from accountlens.plans.billing import customers_after
 from accountlens.plans.cohort_usage import FEATURE_COLUMNS, held_projects, number_totals
-from accountlens.plans.cohorts import worldwide_cohort
+from accountlens.plans.cohorts import with_number_as_record, worldwide_cohort
 from accountlens.plans.experiments import project_counts, started
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, EXPERIMENTS
@@ -19,11 +19,21 @@ from accountlens.sources.tables import KeyedTable
 
 
 def usage_report(
-    spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, rules: CohortRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    *,
+    report_time: datetime = REPORT_TIME,
+    rules: CohortRules = DEFAULT_RULES,
+    number_as_record: bool = False,
 ) -> DataFrame:
-    """Started, conditional, manual, multivariate and multipage experiments of each active account worldwide."""
+    """Started, conditional, manual, multivariate and multipage experiments of each active account worldwide.
+
+    With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
+    """
     extracts = Extracts(spark, source)
-    return _usage_rows(extracts, project_counts(started(extracts[EXPERIMENTS])), rules, report_time)
+    cohort = worldwide_cohort(extracts, rules, report_time)
+    rows = _with_counts(cohort, project_counts(started(extracts[EXPERIMENTS])), extracts)
+    return (with_number_as_record(rows) if number_as_record else rows).drop("mrr")
 
 
 def usage_report_refresh(
@@ -43,11 +53,14 @@ def usage_report_refresh(
     extracts = Extracts(spark, source)
     stored = stored_usage_report(spark, output_folder(spark, output))
     activity = materialize(project_counts(started(extracts[EXPERIMENTS])).drop("first_created", "last_created"))
-    if not stored.exists():
-        stored.replace(_usage_rows(extracts, activity, rules, report_time))
 
+    def report_on(tables: Extracts) -> DataFrame:
+        return _with_counts(worldwide_cohort(tables, rules, report_time), activity, tables).drop("mrr")
+
+    if not stored.exists():
+        stored.replace(report_on(extracts))
     changed = extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], extracts[CUSTOMER_CHANGES]))
-    comparison = materialize(compare(stored.read(), _usage_rows(changed, activity, rules, report_time), stored.keys))
+    comparison = materialize(compare(stored.read(), report_on(changed), stored.keys))
     upserts = as_upserts(comparison, stored.keys)
     if not upserts.isEmpty():
         stored.upsert(upserts)
@@ -64,8 +77,8 @@ def stored_usage_report(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current_usage_report", ["account_id"])
 
 
-def _usage_rows(extracts: Extracts, activity: DataFrame, rules: CohortRules, report_time: datetime) -> DataFrame:
-    cohort = materialize(worldwide_cohort(extracts, rules, report_time).drop("mrr"))
+def _with_counts(members: DataFrame, activity: DataFrame, extracts: Extracts) -> DataFrame:
+    cohort = materialize(members)
     counts = ["number_of_experiments", *FEATURE_COLUMNS.values()]
     totals = number_totals(held_projects(cohort, extracts), activity).select("account_number", *counts)
     return lookup(cohort, totals, "account_number").fillna(0, counts)

@@ -9,7 +9,10 @@ WITH holders AS (
     JOIN cust_gae_experiment USING (account_id)
     WHERE project_platforms = 'web' AND status <> 'Not started'
 ), on_projects AS (
-    SELECT number AS account_number, sum(weight) AS experiments FROM listings JOIN hits USING (project_id) GROUP BY number
+    SELECT number AS account_number, sum(weight) AS experiments
+    FROM listings
+    JOIN hits USING (project_id)
+    GROUP BY number
 ), under_number AS (
     SELECT
         account_number,

@@ -4,9 +4,11 @@ from accountlens.retention.comparisons import churn_usage_contrast, feature_set_
 from accountlens.retention.curves import mrr_bridge_monthly, retention_triangle, survival_curve
 from accountlens.retention.rollups import churn_rate_cube, csm_portfolio, loss_reason_ranking
 from accountlens.retention.tenure import account_tenure, subscription_spells
+from accountlens.retention.transitions import billing_state_transitions, renewal_rate_by_usage
 
 __all__ = [
     "account_tenure",
+    "billing_state_transitions",
     "churn_rate_cube",
     "churn_usage_contrast",
     "csm_portfolio",
@@ -14,6 +16,7 @@ __all__ = [
     "loss_reason_ranking",
     "matched_controls",
     "mrr_bridge_monthly",
+    "renewal_rate_by_usage",
     "retention_triangle",
     "subscription_spells",
     "survival_curve",

@@ -17,6 +17,7 @@ WITH counts AS (
 )
 SELECT
     * EXCLUDE (active_count, churned_count),
-    (churned_mean - active_mean) / nullif(sqrt(active_sd ** 2 / active_count + churned_sd ** 2 / churned_count), 0) AS t_value
-FROM (VALUES ('projects'), ('experiments'), ('multivariate'), ('multipage'), ('conditional'), ('manual')) AS kinds(feature)
+    (churned_mean - active_mean)
+        / nullif(sqrt(active_sd ** 2 / active_count + churned_sd ** 2 / churned_count), 0) AS t_value
+FROM unnest(['projects', 'experiments', 'multivariate', 'multipage', 'conditional', 'manual']) AS kinds(feature)
 LEFT JOIN moments USING (feature)

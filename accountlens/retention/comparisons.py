@@ -84,12 +84,11 @@ def matched_controls(spark: SparkSession, source: str) -> DataFrame:
         below=Running(F.max, candidate, Span.THROUGH),
         above=Running(F.min, candidate, Span.ONWARD),
     )
-    nearest = F.least(
-        *(
-            F.when(side.isNotNull(), F.struct(F.abs(side["mrr"] - mrr).alias("gap"), side["id"].alias("id"), side["mrr"].alias("mrr")))
-            for side in (F.col("below"), F.col("above"))
-        )
-    )
-    controls = neighbours.select(*MATCHED_ON, mrr, nearest["id"].alias("control_id"), nearest["mrr"].alias("control_mrr"))
-    matched = lookup(accounts.where("churned"), controls, [*MATCHED_ON, "mrr"])
-    return matched.select("account_id", "mrr", "control_id", "control_mrr")
+
+    def offer(side: Column) -> Column:
+        gap = F.abs(side["mrr"] - mrr).alias("gap")
+        return F.when(side.isNotNull(), F.struct(gap, side["id"].alias("control_id"), side["mrr"].alias("control_mrr")))
+
+    nearest = F.least(offer(F.col("below")), offer(F.col("above"))).alias("nearest")
+    matched = lookup(accounts.where("churned"), neighbours.select(*MATCHED_ON, mrr, nearest), [*MATCHED_ON, "mrr"])
+    return matched.select("account_id", "mrr", "nearest.control_id", "nearest.control_mrr")

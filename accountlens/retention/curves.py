@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from accountlens.config import REPORT_TIME
 from accountlens.functions.dates import moment, months_apart, period_start
-from accountlens.functions.numbers import money_total
+from accountlens.functions.numbers import money_total, sum_where
 from accountlens.operators.series import fill_months
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.lifetimes import lifetimes, observed_lifetimes
@@ -34,7 +34,7 @@ def retention_triangle(spark: SparkSession, source: str, *, report_time: datetim
     return (
         cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), horizon)))
         .groupBy("start_month", "months_since")
-        .agg(F.sum("count").alias("accounts"), F.sum(F.when(still_there, F.col("count")).otherwise(0)).alias("retained"))
+        .agg(F.sum("count").alias("accounts"), sum_where(still_there, "count").alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("accounts"))
     )
 

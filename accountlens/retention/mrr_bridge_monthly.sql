@@ -8,7 +8,8 @@ WITH spans AS (
     FROM lifetimes
     JOIN numbered_accounts USING (account_id)
 ), calendar AS (
-    SELECT unnest(generate_series(min(started), max(coalesce(ended, started)), INTERVAL 1 MONTH))::DATE AS month FROM spans
+    SELECT unnest(generate_series(min(started), max(coalesce(ended, started)), INTERVAL 1 MONTH))::DATE AS month
+    FROM spans
 )
 SELECT
     month,

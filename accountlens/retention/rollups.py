@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import period_start
-from accountlens.functions.numbers import money_total
-from accountlens.functions.predicates import is_loss
+from accountlens.functions.numbers import money_total, sum_where
+from accountlens.functions.predicates import all_present, is_loss
 from accountlens.operators.joins import lookup
 from accountlens.plans.accounts import billed_accounts, success_managers, with_csm_flag, with_vertical
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import OPPORTUNITIES, USERS
+from accountlens.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("region", "vertical", "has_csm")
 
@@ -28,7 +29,7 @@ def churn_rate_cube(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("accounts"), F.sum("mrr").alias("mrr"))
     )
     churned = F.col("churned")
-    churned_accounts = F.sum(F.when(churned, F.col("accounts")).otherwise(0))
+    churned_accounts = sum_where(churned, "accounts")
     totals = {
         "accounts": F.sum("accounts"),
         "churned_accounts": churned_accounts,
@@ -54,8 +55,8 @@ def csm_portfolio(spark: SparkSession, source: str) -> DataFrame:
         "active_accounts": F.count_if(~churned),
         "churned_accounts": F.count_if(churned),
         "owned_accounts": F.count_if(F.col("owner_id") == F.col("user_id")),
-        "active_mrr": F.sum(F.when(~churned, F.col("share")).otherwise(0.0)),
-        "churned_mrr": F.sum(F.when(churned, F.col("share")).otherwise(0.0)),
+        "active_mrr": sum_where(~churned, "share"),
+        "churned_mrr": sum_where(churned, "share"),
     }
     return (
         lookup(assignments, accounts.select("account_id", "owner_id", churned, share), "account_id", "inner")
@@ -75,16 +76,17 @@ def loss_reason_ranking(spark: SparkSession, source: str) -> DataFrame:
     tidied = F.translate(F.trim("lost_reason"), ascii_uppercase, ascii_lowercase)
     losses = (
         Extracts(spark, source)[OPPORTUNITIES]
-        .where(is_loss())
-        .dropna(subset=["account_id", "close_date"])
+        .where(is_loss() & all_present("account_id", "close_date"))
         .select(
             period_start("close_date", "quarter").alias("quarter"),
             F.coalesce(F.nullif(tidied, F.lit("")), F.lit("unknown")).alias("reason"),
             "account_id",
         )
     )
-    reasons = losses.groupBy("quarter", "reason").agg(F.count_distinct("account_id").alias("accounts"))
-    quarters = losses.groupBy("quarter").agg(F.count_distinct("account_id").alias("lost_accounts"))
+    per_reason_and_in_all = losses.groupingSets([["quarter", "reason"], ["quarter"]], "quarter", "reason")
+    counts = materialize(per_reason_and_in_all.agg(F.count_distinct("account_id").alias("accounts")))
+    reasons = counts.where(F.col("reason").isNotNull())
+    quarters = counts.where(F.col("reason").isNull()).select("quarter", F.col("accounts").alias("lost_accounts"))
 
     down_to_here = F.sum("count").over(Window.partitionBy("quarter").orderBy(F.desc("accounts")))
     ranks = (

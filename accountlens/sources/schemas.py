@@ -66,7 +66,12 @@ COLUMNS: dict[str, dict[str, str]] = {
         "experiment_type": "string",
         "created_gae": "timestamp_ntz",
     },
-    EXPERIMENT_LINES: {"line_id": "bigint", "file_name": "string", "exported_at": "timestamp_ntz", "raw_line": "string"},
+    EXPERIMENT_LINES: {
+        "line_id": "bigint",
+        "file_name": "string",
+        "exported_at": "timestamp_ntz",
+        "raw_line": "string",
+    },
     CUSTOMER_CHANGES: {
         "change_id": "bigint",
         "customer_id": "string",

@@ -14,8 +14,9 @@ from accountlens.plans.billing import PLAN_AND_STATE, latest_changes
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, SUBSCRIPTIONS
 from accountlens.sources.scratch import Scratch, materialize
 from accountlens.sources.tables import KeyedTable, Table
-from accountlens.streaming.feeds import BATCHES, Feed
+from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
 
+ALERT_COLUMNS = ("change_id", "account_id", "customer_id", "changed_at", "user_name", "mrr")
 RETURN_WITHIN_DAYS = 31
 
 
@@ -38,11 +39,11 @@ def stream_churn_alerts(
     recipients = materialize(lookup(codes.dropna().distinct(), owners, "account_id", "inner"))
 
     def alert(changes: DataFrame, batch_id: int) -> None:
-        addressed = lookup(changes, recipients, "customer_id")
-        alerts.append(addressed.select("change_id", "account_id", "customer_id", "changed_at", "user_name", "mrr"), batch_id)
+        alerts.append(lookup(changes, recipients, "customer_id").select(*ALERT_COLUMNS), batch_id)
 
-    churns = feed.stream(CUSTOMER_CHANGES, batches).where(~F.col("is_deleted") & is_churned() & is_on_covered_plan(rules))
-    feed.run(churns.dropDuplicates(["change_id"]), feed.as_batch_job(alert))
+    is_alarming = ~F.col("is_deleted") & is_churned() & is_on_covered_plan(rules)
+    churns = feed.stream(CUSTOMER_CHANGES, batches).where(is_alarming).select("change_id", "customer_id", "changed_at")
+    feed.run(first_arrivals(churns, "change_id"), feed.as_batch_job(alert))
     return alerts.read()
 
 
@@ -126,9 +127,10 @@ def _with_nearby(changes: DataFrame, stored: DataFrame) -> DataFrame:
     reach = changes.groupBy("customer_id").agg(
         (F.min("changed_at") - window).alias("earliest"), (F.max("changed_at") + window).alias("latest")
     )
-    near = lookup(stored, reach, "customer_id", "inner").where(F.col("changed_at").between(F.col("earliest"), F.col("latest")))
-    both = near.select(*stored.columns, F.lit(False).alias("is_new")).unionByName(changes)
-    return latest_per_key(both.withColumn("is_stored", ~F.col("is_new")), ["change_id"], ["is_stored"]).drop("is_stored")
+    in_reach = F.col("changed_at").between(F.col("earliest"), F.col("latest"))
+    near = lookup(stored, reach, "customer_id", "inner").where(in_reach).select(*stored.columns)
+    both = near.withColumn("is_new", F.lit(False)).unionByName(changes).withColumn("is_stored", ~F.col("is_new"))
+    return latest_per_key(both, ["change_id"], ["is_stored"]).drop("is_stored")
 
 
 def _matched(changes: DataFrame) -> DataFrame:

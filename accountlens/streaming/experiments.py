@@ -9,7 +9,7 @@ from accountlens.plans.experiments import listings, project_counts, started, sum
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.scratch import materialize
 from accountlens.sources.tables import KeyedTable
-from accountlens.streaming.feeds import BATCHES, Feed
+from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
 
 COUNTERS = {"experiments": "number_of_experiments", **FEATURE_COLUMNS}
 # Spark counts windows from 1 January 1970, a Thursday.
@@ -36,7 +36,7 @@ def stream_usage_counters(
             totals = totals.join(before, "account_number", "left").withColumns(sums).drop("before")
         counters.upsert(totals, batch_id)
 
-    feed.run(started(feed.stream(EXPERIMENTS, batches)).dropDuplicates(["experiment_id"]), feed.as_batch_job(count))
+    feed.run(first_arrivals(started(feed.stream(EXPERIMENTS, batches)), "experiment_id"), feed.as_batch_job(count))
     return counters.read()
 
 
@@ -46,11 +46,13 @@ def stream_weekly_experiments(
     """Keep counts of started experiments by type over four-week windows of creation time, one from every Monday."""
     feed = Feed(spark, source, output, "weekly_experiments")
     windows = KeyedTable(spark, f"{feed.folder}/windows", ["window_start", "experiment_type"])
-    counts = (
+    arrivals = (
         feed.stream(EXPERIMENTS, batches)
         .where(is_started() & F.col("created_gae").isNotNull())
         .select("experiment_id", "created_gae", "experiment_type", is_running().alias("running"))
-        .dropDuplicates(["experiment_id"])
+    )
+    counts = (
+        first_arrivals(arrivals, "experiment_id")
         .groupBy(F.window("created_gae", "28 days", "7 days", MONDAY_OFFSET), "experiment_type")
         .agg(F.count("*").alias("experiments"), F.count_if("running").alias("running_experiments"))
         .select(

@@ -4,6 +4,8 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.sources.extracts import Extracts
@@ -12,7 +14,9 @@ from accountlens.sources.schemas import schema_of
 from accountlens.sources.scratch import Scratch, output_folder
 from accountlens.sources.tables import Table, staging_path
 
+# A backlog is worked off in about this many batches, or in more if they would exceed the number of files.
 BATCHES = 3
+MAX_FILES_PER_BATCH = 4096
 
 # Without a watermark state only grows, so it is kept on disk. A session's own settings take precedence.
 STATE_SETTINGS = {
@@ -49,8 +53,8 @@ class Feed:
             files = len(self.extracts[table].inputFiles())
         else:
             path, files = self._cut(self.extracts[table], version, batches)
-        reader = self.spark.readStream.schema(schema_of(table))
-        return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
+        per_batch = min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH)
+        return self.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", per_batch).parquet(path)
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass each batch of new or updated rows to ``handle`` with its id, until all that has arrived is processed."""
@@ -86,6 +90,20 @@ class Feed:
         return pattern, len(self.spark.read.schema(rows.schema).parquet(pattern).inputFiles())
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The rows of ``stream`` whose ``key`` has not been seen before, however long ago.
+
+    On a stream ``dropDuplicates`` sends every copy to the task that keeps the key's state. Thinning the copies out
+    ahead of that shuffle keeps a flood of them off that task.
+    """
+
+    def thinned(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(pc.index_in(pc.unique(chunk[key]), chunk[key]))
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

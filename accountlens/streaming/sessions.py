@@ -15,7 +15,7 @@ from accountlens.operators.changes import REMOVED
 from accountlens.operators.joins import lookup
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.tables import KeyedTable
-from accountlens.streaming.feeds import BATCHES, Feed
+from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
 
 MAX_PAUSE = timedelta(minutes=30)
 SESSION_KEY = ("account_id", "session_start")
@@ -38,9 +38,8 @@ def stream_editing_sessions(
         feed.stream(EXPERIMENTS, batches)
         .where(F.col("created_gae").isNotNull())
         .select("experiment_id", "account_id", "created_gae", uses_feature("multivariate").alias("multivariate"))
-        .dropDuplicates(["experiment_id"])
     )
-    feed.run(arrivals.drop("experiment_id"), feed.as_batch_job(extend))
+    feed.run(first_arrivals(arrivals, "experiment_id").drop("experiment_id"), feed.as_batch_job(extend))
     return sessions.read()
 
 

@@ -5,18 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.config import AGE_BUCKET_DAYS
 from accountlens.functions.dates import whole_days
 from accountlens.functions.predicates import is_closed_lost, is_closed_won, is_renewal
 from accountlens.operators.joins import lookup
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
 from accountlens.plans.lifetimes import account_dates
-from accountlens.plans.timelines import NOW, Timelines, count_between, earliest_from, latest_before
+from accountlens.plans.timelines import NOW, Timelines, count_between, distinct_timelines, earliest_from, latest_before
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import OPPORTUNITIES
 from accountlens.sources.scratch import materialize
 
-LOOKBACK = timedelta(days=93)
+LOOKBACK_MONTHS = 3
+LOOKBACK = timedelta(days=LOOKBACK_MONTHS * AGE_BUCKET_DAYS)
 
 
 def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +54,7 @@ def usage_before_renewal(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.bool_or(is_closed_won()).alias("renewed"))
     )
     numbers = crm_accounts(extracts).select("account_id", "account_number")
-    usage = Timelines(listings(extracts), distinct_experiments(extracts), hot_projects(extracts)).around(
+    usage = distinct_timelines(extracts).around(
         materialize(lookup(decisions, numbers, "account_id", "inner")),
         recent_experiments=count_between(-LOOKBACK, NOW),
         earlier_experiments=count_between(-2 * LOOKBACK, -LOOKBACK),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS
 from accountlens.functions.dates import moment
-from accountlens.functions.numbers import age_bucket
+from accountlens.functions.numbers import age_bucket, sum_where
 from accountlens.operators.joins import lookup
 from accountlens.plans.experiments import distinct_experiments, listings
 from accountlens.sources.extracts import Extracts
@@ -88,9 +88,6 @@ def age_snapshots(extracts: Extracts, dates: Sequence[date]) -> DataFrame:
         .groupBy("snapshot_date", "account_number")
         .agg(
             F.sum("count").alias("experiments"),
-            *(
-                F.sum(F.when(F.col("bucket") == number, F.col("count")).otherwise(0)).alias(name)
-                for number, name in BUCKETS.items()
-            ),
+            *(sum_where(F.col("bucket") == number, "count").alias(name) for number, name in BUCKETS.items()),
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS, REPORT_TIME
 from accountlens.functions.dates import days, moment
+from accountlens.functions.numbers import sum_where
 from accountlens.operators.joins import lookup
 from accountlens.operators.running import with_position
 from accountlens.operators.series import fill_months
@@ -59,12 +60,7 @@ def rolling_active_accounts(spark: SparkSession, source: str) -> DataFrame:
         .count()
         .withColumn("days_since", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
         .groupBy(F.date_add("day", since).alias("day"))
-        .agg(
-            *(
-                F.sum(F.when(since < length, F.col("count")).otherwise(0)).alias(name)
-                for name, length in ACTIVITY_WINDOWS.items()
-            )
-        )
+        .agg(*(sum_where(since < length, "count").alias(name) for name, length in ACTIVITY_WINDOWS.items()))
     )
 
 
@@ -82,7 +78,8 @@ def usage_drop_alerts(spark: SparkSession, source: str, *, report_time: datetime
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
     threshold = F.greatest(F.col("recent_experiments") * DROP_FACTOR, F.lit(MIN_EARLIER_EXPERIMENTS))
-    dropped = sum_by_number(per_project, listings(extracts), list(counts)).where(F.col("earlier_experiments") >= threshold)
+    paces = sum_by_number(per_project, listings(extracts), list(counts))
+    dropped = paces.where(F.col("earlier_experiments") >= threshold)
     alerts = lookup(billed_accounts(extracts).where(~F.col("churned")), dropped, "account_number", "inner")
     columns = ["account_id", "owner_id", "mrr", *counts]
     mrr = F.col("mrr")

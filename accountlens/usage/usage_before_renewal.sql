@@ -4,7 +4,9 @@ WITH renewals AS (
     SELECT account_id, number, close_date, bool_or(stage_name = 'Closed Won') AS renewed
     FROM cust_sf_opportunity
     JOIN numbered_accounts USING (account_id)
-    WHERE contains(opportunity_type, 'enewal') AND stage_name IN ('Closed Won', 'Closed Lost') AND close_date IS NOT NULL
+    WHERE contains(opportunity_type, 'enewal')
+        AND stage_name IN ('Closed Won', 'Closed Lost')
+        AND close_date IS NOT NULL
     GROUP BY ALL
 )
 SELECT

@@ -25,7 +25,7 @@ ANCHORS = [
     datetime(2018, 11, 4, 0, 30),
 ]
 DAYS_BACK = [-40, -1, 0, 0, 0, 1, 2, 30, 31, 32, 62, 63, 93, 94, 124, 186, 187, 366]
-NUDGES = [timedelta(microseconds=step) for step in (0, 0, 0, -1, 1)] + [timedelta(minutes=step) for step in (30, 60, 75)]
+NUDGES = [timedelta(seconds=step) for step in (0, 0, 0, -1e-6, 1e-6, 1800, 3600, 4500)]
 FAR_TIMES = [datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2031, 3, 1)]
 # Deliberately corrupted fields of the nightly files, by position.
 BAD_FIELDS = {
@@ -62,13 +62,13 @@ def messy_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
     dice = _Dice(seed)
     accounts = [f"{'aA'[number % 2]}{number // 2}" for number in range(size)]
     codes = [*(f"N{number}" for number in range(size * 2 // 3)), "", " N1", "n1"]
-    projects = range(size)
+    projects, exported = range(size), range(size * 14, size * 16)
     tables = {
         **_crm(dice, accounts, codes),
         **_billing(dice, codes),
         schemas.PROJECTS: dice.with_copies([_project(dice, projects, codes) for _ in range(size * 2)]),
         schemas.EXPERIMENTS: dice.with_copies([_experiment(dice, number, projects) for number in range(size * 15)]),
-        schemas.EXPERIMENT_LINES: [_line(dice, number, range(size * 14, size * 16), projects) for number in range(size * 4)],
+        schemas.EXPERIMENT_LINES: [_line(dice, number, exported, projects) for number in range(size * 4)],
     }
     return {table: [dict(zip(schemas.COLUMNS[table], row)) for row in rows] for table, rows in tables.items()}
 
