@@ -2,13 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import REPORT_TIME
-from accountlens.models.weibull import fit_weibull
+from accountlens.models.likelihood import fit_logistic, fit_weibull
 from accountlens.plans.accounts import billed_accounts, crm_accounts, with_csm_flag
 from accountlens.plans.experiments import with_usage
 from accountlens.plans.lifetimes import observed_lifetimes
@@ -16,14 +14,13 @@ from accountlens.sources.extracts import Extracts
 from accountlens.sources.literals import small_table
 from accountlens.sources.scratch import materialize
 
-# MLlib adds half of this times the sum of squared coefficients to the mean log loss.
-RIDGE_PENALTY = 0.01
+RIDGE_PENALTY = 0.005
 
 
 def churn_driver_model(spark: SparkSession, source: str) -> DataFrame:
     """Coefficients of a ridge logistic regression of churn on projects, experiments, multivariate use and coverage.
 
-    Accounts with equal terms are fitted as one weighted row. There are no coefficients unless both outcomes occur.
+    The terms are not scaled. There are no coefficients unless both outcomes occur.
     """
     extracts = Extracts(spark, source)
     terms = {
@@ -32,19 +29,9 @@ def churn_driver_model(spark: SparkSession, source: str) -> DataFrame:
         "multivariate": F.col("multivariate") > 0,
         "has_csm": F.col("has_csm"),
     }
-    profiles = materialize(
-        with_usage(with_csm_flag(billed_accounts(extracts), extracts), extracts)
-        .groupBy(F.col("churned").cast("double").alias("label"), *(term.alias(name) for name, term in terms.items()))
-        .count()
-    )
-    coefficients = []
-    if profiles.agg(F.min("label") < F.max("label")).first()[0]:
-        regression = LogisticRegression(
-            regParam=RIDGE_PENALTY, standardization=False, weightCol="count", tol=1e-13, maxIter=500
-        )
-        model = regression.fit(VectorAssembler(inputCols=list(terms), outputCol="features").transform(profiles))
-        coefficients = [("intercept", model.intercept), *zip(terms, model.coefficients.toArray().tolist())]
-    return small_table(spark, coefficients, "term string, coefficient double")
+    accounts = with_usage(with_csm_flag(billed_accounts(extracts), extracts), extracts).withColumns(terms)
+    coefficients = fit_logistic(materialize(accounts.select("churned", *terms)), "churned", list(terms), RIDGE_PENALTY)
+    return small_table(spark, coefficients.items(), "term string, coefficient double")
 
 
 def time_to_churn_model(spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME) -> DataFrame:

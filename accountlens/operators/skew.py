@@ -15,17 +15,23 @@ from accountlens.sources.scratch import materialize
 MAX_KEY_ROWS = 100_000
 PROBED_SHARE = 0.01
 
+# Salts that happen to fall to the same task pile up there. Many small ones even that out.
+SALTS_PER_SHARE = 8
+MAX_KEYS_IN_MEMORY = 10_000
 MERGE_LANES = 512
 
 
 def frequent_keys(rows: DataFrame, key: str, limit: float) -> DataFrame | None:
     """The non-null keys with more than ``limit`` rows and how many ``shares`` of that size they fill, if any.
 
-    They are written down, so Spark knows their size and broadcasts them only if that is small.
+    A list that proves to be short is kept in memory and broadcast. A longer one is written down, whole.
     """
     shares = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / limit).alias("shares"))
-    found = materialize(shares.where(F.col("shares") > 1))
-    return None if found.isEmpty() else found
+    found = shares.where(F.col("shares") > 1)
+    first = found.limit(MAX_KEYS_IN_MEMORY + 1).toArrow()
+    if first.num_rows > MAX_KEYS_IN_MEMORY:
+        return materialize(found)
+    return F.broadcast(rows.sparkSession.createDataFrame(first)) if first.num_rows else None
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
@@ -54,15 +60,15 @@ def per_key(rows: DataFrame, key: str, work: Callable[[DataFrame, bool], DataFra
 def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """An inner join in which the ``rows`` of each of the ``hot_keys`` are dealt out over many tasks.
 
-    Only those keys' rows of ``table`` are copied, once for each share.
+    Only those keys' rows of ``table`` are copied, once for each salt.
     """
     if hot is None:
         return rows.join(table, key)
-    shares = F.coalesce("shares", F.lit(1))
+    salts = F.coalesce(F.col("shares") * SALTS_PER_SHARE, F.lit(1))
     # The task's number parts even exact copies. Unlike a random number it is the same when a task is retried.
-    salt = F.when(shares > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shares)).otherwise(0)
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     dealt = rows.join(hot, key, "left").withColumn("_salt", salt).drop("shares")
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"]).drop("_salt", "shares")
 
 

@@ -53,11 +53,11 @@ def churn_report(
     has their values. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
     extracts = Extracts(spark, source)
-    features = _account_features(extracts, rules, report_time)
+    features = _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts)
     coded = _top_coded(with_number_as_record(features) if number_as_record else features, top_codes)
     # The last two keys make the order total, so the sort can part any run of equal names or of copies.
     order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
-    return _repeat_per_billing_row(coded, extracts).orderBy(*order).drop(COPY)
+    return coded.orderBy(*order).drop(COPY)
 
 
 def churn_feature_histograms(

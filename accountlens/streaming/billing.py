@@ -43,7 +43,7 @@ def stream_churn_alerts(
 
     is_alarming = ~F.col("is_deleted") & is_churned() & is_on_covered_plan(rules)
     churns = feed.stream(CUSTOMER_CHANGES, batches).where(is_alarming).select("change_id", "customer_id", "changed_at")
-    feed.run(first_arrivals(churns, "change_id"), feed.as_batch_job(alert))
+    feed.run(first_arrivals(churns, "change_id"), alert)
     return alerts.read()
 
 
@@ -75,7 +75,7 @@ def stream_plan_state_counts(
 
     placed.replace(feed.extracts[CUSTOMERS].distinct(), 0)
     counts.replace(total(weighted(placed.read(), 1)), 0)
-    feed.run(latest_changes(feed.stream(CUSTOMER_CHANGES, batches)), feed.as_batch_job(move))
+    feed.run(latest_changes(feed.stream(CUSTOMER_CHANGES, batches)), move)
     return counts.read()
 
 

@@ -36,7 +36,7 @@ def stream_usage_counters(
             totals = totals.join(before, "account_number", "left").withColumns(sums).drop("before")
         counters.upsert(totals, batch_id)
 
-    feed.run(first_arrivals(started(feed.stream(EXPERIMENTS, batches)), "experiment_id"), feed.as_batch_job(count))
+    feed.run(first_arrivals(started(feed.stream(EXPERIMENTS, batches)), "experiment_id"), count)
     return counters.read()
 
 

@@ -57,27 +57,23 @@ class Feed:
         return self.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", per_batch).parquet(path)
 
     def run(self, stream: DataFrame, handle: BatchHandler) -> None:
-        """Pass each batch of new or updated rows to ``handle`` with its id, until all that has arrived is processed."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-        with _default_settings(self.spark, STATE_SETTINGS):
-            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    def as_batch_job(self, handle: BatchHandler) -> BatchHandler:
-        """Give ``handle`` each batch as a written table in the job's own session.
+        """Pass each batch of new or updated rows to ``handle`` with its id, until all that has arrived is processed.
 
-        It can then read the batch several times, and its joins get adaptive execution, which splits hot keys and
-        which Spark turns off inside a stateful stream.
+        The batch is written down first. That commits the stream's state even if ``handle`` skips a replayed batch,
+        lets it read the rows several times, and gives its joins adaptive execution, which stateful streams lack.
         """
 
-        def stored(batch: DataFrame, batch_id: int) -> None:
+        def handle_stored(batch: DataFrame, batch_id: int) -> None:
             with Scratch(self.spark) as scratch:
                 handle(scratch.store(batch), batch_id)
 
-        return stored
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored).trigger(availableNow=True)
+        with _default_settings(self.spark, STATE_SETTINGS):
+            query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _cut(self, rows: DataFrame, version: int, parts: int) -> tuple[str, int]:
         """Copy each version of a file once, in its own order; return the pattern of the copies and their number."""

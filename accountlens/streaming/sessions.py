@@ -39,7 +39,7 @@ def stream_editing_sessions(
         .where(F.col("created_gae").isNotNull())
         .select("experiment_id", "account_id", "created_gae", uses_feature("multivariate").alias("multivariate"))
     )
-    feed.run(first_arrivals(arrivals, "experiment_id").drop("experiment_id"), feed.as_batch_job(extend))
+    feed.run(first_arrivals(arrivals, "experiment_id").drop("experiment_id"), extend)
     return sessions.read()
 
 

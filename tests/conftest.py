@@ -16,6 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Any join that would pair all rows with all others fails.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, so that any result which depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.ui.showConsoleProgress": "false",

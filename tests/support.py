@@ -3,15 +3,19 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.definitions import sql_definitions
 from accountlens.sources.schemas import COLUMNS
+from accountlens.sources.tables import Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -54,18 +58,19 @@ def defined(source: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as tuples in ascending order with nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _table(result)
     table = (table.select(columns) if columns else table).flatten()
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, _rounded(value)) for value in row])
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows, in any order; fractions may differ by rounding errors."""
-    found = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, wanted = _table(actual), _table(expected)
     assert _types(found) == _types(wanted), f"columns are {_types(found)}, expected {_types(wanted)}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, expected {wanted.num_rows}"
+    if _sorted_columns(found) == _sorted_columns(wanted):
+        return
     for row, other in zip(rows_of(found), rows_of(wanted)):
         assert row == other or all(map(_close, row, other)), f"found {row}, expected {other}"
 
@@ -86,6 +91,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stopped_after(commits: int) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, as soon as it has published that many commits."""
+    publish, done = Table.publish, count(1)
+
+    def publish_then_stop(*args, **kwargs) -> str:
+        if commits:
+            path = publish(*args, **kwargs)
+            if next(done) < commits:
+                return path
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(Table, "publish", publish_then_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def _sorted_columns(table: pa.Table) -> list[pa.ChunkedArray]:
+    flat = table.flatten()
+    return flat.sort_by([(name, "ascending") for name in flat.column_names]).columns
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.flatten().schema]
 
