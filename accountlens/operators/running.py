@@ -62,20 +62,31 @@ def with_running(
 ) -> DataFrame:
     """Add ``aggregates`` over each group of ``keys``, taken in ascending ``order`` with nulls first.
 
-    ``order`` must be unique within a group. ``block`` cuts the groups: it must never fall as ``order`` rises.
-    Without it, each group is one plain window, which is right for groups that are known to be small.
+    ``order`` must be unique within a group. ``block`` cuts the groups: it must not be null and must never fall as
+    ``order`` rises. Without it, each group is one plain window, which is right for groups that are known to be small.
     With ``keep``, all rows feed the aggregates but only those that pass it are returned.
     """
     values = {name: aggregate.value for name, aggregate in aggregates.items()}
     staged = rows.withColumns({"_keep": F.lit(True) if keep is None else keep, **values})
     if block is None:
         windows = {name: each.function(name).over(_window(keys, order, each.span)) for name, each in aggregates.items()}
-        return staged.withColumns(windows).where("_keep").drop("_keep")
+        result = staged.withColumns(windows).where("_keep")
+    else:
+        result = _in_blocks(staged, keys, order, block, aggregates)
+    return result.select(*dict.fromkeys([*rows.columns, *aggregates]))
+
 
+def _in_blocks(
+    staged: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, aggregates: dict[str, Running]
+) -> DataFrame:
+    """Combine a window inside each block with what the group's other blocks carry into it."""
     cell = ["_group", "_block"]
-    # Keys that cannot be null spare the join its filters, so both branches share the shuffles that made the rows.
+    # Two branches read these rows, and share the shuffles that made them only if their plans come out the same.
+    # So the keys cannot be null, which spares the join its filters, and the values come last, where windows put them.
     group = F.struct(*keys) if keys else F.lit(0)
-    staged = staged.withColumns({"_group": group, "_block": F.coalesce(block, F.lit(0))})
+    others = [column for column in staged.columns if column not in aggregates]
+    rows = staged.select(*others, group.alias("_group"), F.coalesce(block, F.lit(0)).alias("_block"), *aggregates)
+
     other_blocks = {Span.THROUGH: Span.BEFORE, Span.ONWARD: Span.AFTER}
     inside, summaries, outside, combined = {}, [], [], {}
     for name, aggregate in aggregates.items():
@@ -88,10 +99,9 @@ def with_running(
             inside[name] = total.over(_window(cell, order, span))
             combined[name] = aggregate.combine(F.col(name), F.col(carried))
 
-    blocks = staged.groupBy(*cell).agg(F.bool_or("_keep").alias("_keep"), *summaries)
+    blocks = rows.groupBy(*cell).agg(F.bool_or("_keep").alias("_keep"), *summaries)
     carry = blocks.select(*cell, "_keep", *outside).where("_keep").drop("_keep")
-    result = staged.withColumns(inside).where("_keep").join(carry, cell).withColumns(combined)
-    return result.select(*dict.fromkeys([*rows.columns, *aggregates]))
+    return rows.withColumns(inside).where("_keep").join(carry, cell).withColumns(combined)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], **aggregates: Running) -> DataFrame:

@@ -5,9 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from accountlens import reports, retention
+from accountlens.operators.running import Running, Span, as_of
 from accountlens.sources.extracts import Extracts
+from accountlens.sources.schemas import CUSTOMER_CHANGES
 from accountlens.usage.snapshots import age_snapshots
 
 
@@ -44,3 +47,16 @@ def test_snapshots_push_their_dates_into_the_scan(spark, sample, plan_of):
 def test_spells_of_ordinary_accounts_take_one_shuffle(spark, sample, plan_of):
     plan = plan_of(retention.subscription_spells(spark, sample))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_a_sweep_builds_its_timeline_once(spark, sample, capsys):
+    changes = Extracts(spark, sample)[CUSTOMER_CHANGES]
+    sweeps = {
+        "so_far": Running(F.sum, F.lit(1), Span.BEFORE),
+        "next_change": Running(F.min, F.col("change_id"), Span.ONWARD),
+    }
+    result = as_of(changes.where("is_deleted"), changes, "customer_id", "changed_at", **sweeps)
+    result.collect()
+    result.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("Union") == 1
