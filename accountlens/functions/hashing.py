@@ -1,4 +1,4 @@
-"""Randomness from hashes: the same rows draw the same values on every run, however they are partitioned or retried."""
+"""Fingerprints and random draws from hashes: the same for the same rows, however they are partitioned or retried."""
 
 import math
 from itertools import accumulate
@@ -25,3 +25,9 @@ def poisson_draw(uniform: Column) -> Column:
     """Turn a uniform number into a draw from the Poisson distribution with mean 1."""
     limits = accumulate(math.exp(-1) / math.factorial(count) for count in range(MAX_POISSON_DRAW))
     return sum((uniform > limit).cast("int") for limit in limits)
+
+
+def fingerprint(*columns: str) -> list[Column]:
+    """128 bits that tell rows apart as well as ``columns`` do. Hashes skip nulls, so their places are hashed too."""
+    parts = [*columns, *map(F.isnull, columns)]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in range(2)]

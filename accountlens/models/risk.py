@@ -5,13 +5,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import REPORT_TIME
 from accountlens.functions.hashing import hash_bucket
 from accountlens.models.evaluation import area_under_roc
-from accountlens.models.risk_features import RISK_FEATURES, customers_at
+from accountlens.models.risk_features import RISK_FEATURES, THEMES, customers_at
 from accountlens.operators.joins import union_all
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.literals import small_table
@@ -80,9 +80,11 @@ def churn_explanations(
 ) -> DataFrame:
     """For each current customer at high risk of churn, the few features that raise its score most.
 
-    High means ``risk_factor`` times the mean risk. The model is linear in the log odds, so a feature's ``contribution``
-    is exact: its coefficient times the account's distance from the ``typical_value``. The model is the one that
-    ``churn_risk_scores`` saved in ``model_folder``, or else is fitted anew.
+    High means ``risk_factor`` times the mean risk. The model is linear in the log odds, so a feature adds exactly its
+    coefficient times the account's distance from the typical customer. Features of one ``theme`` would repeat each
+    other, so they make one reason: their joint ``contribution``, with the strongest ``feature`` as evidence.
+
+    The model is the one that ``churn_risk_scores`` saved in ``model_folder``, or else is fitted anew.
     """
     extracts = Extracts(spark, source)
     if model_folder:
@@ -94,25 +96,34 @@ def churn_explanations(
     mean_risk, *means = averages.fillna(0).first()
     weights = model.coefficients.toArray().tolist() if model else [0.0] * len(RISK_FEATURES)
 
-    effects = [
-        F.struct(
-            ((F.log1p(name) - mean) * weight).alias("contribution"),
+    effects = {
+        name: F.struct(
+            ((F.log1p(name) - mean) * weight).alias("size"),
             F.lit(name).alias("feature"),
             F.col(name).alias("value"),
             F.expm1(F.lit(mean)).alias("typical_value"),
         )
         for name, mean, weight in zip(RISK_FEATURES, means, weights)
-    ]
-    strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, reasons)
+    }
+
+    def reason(theme: str) -> Column:
+        parts = [effects[name] for name in THEMES[theme]]
+        contribution = sum(part["size"] for part in parts).alias("contribution")
+        return F.struct(contribution, F.lit(theme).alias("theme"), F.array_max(F.array(*parts)).alias("evidence"))
+
+    strongest = F.slice(F.sort_array(F.array(*map(reason, THEMES)), asc=False), 1, reasons)
     return (
         customers.where(F.col("risk") >= mean_risk * risk_factor)
-        .select("account_id", "risk", F.posexplode(strongest).alias("place", "effect"))
-        .where(F.col("effect.contribution") > 0)
+        .select("*", F.posexplode(strongest).alias("place", "reason"))
+        .where(F.col("reason.contribution") > 0)
         .select(
             "account_id",
+            "owner_id",
             "risk",
             (F.col("place") + 1).alias("reason_rank"),
-            *(f"effect.{part}" for part in ("feature", "value", "typical_value", "contribution")),
+            "reason.theme",
+            "reason.contribution",
+            *(f"reason.evidence.{part}" for part in ("feature", "value", "typical_value")),
         )
     )
 

@@ -16,7 +16,14 @@ from accountlens.sources.schemas import OPPORTUNITIES
 
 RECENT_DAYS = {f"experiments_last_{length}_days": length for length in (31, 93, 186, 365)}
 FEATURE_USES = {f"{feature}_experiments": feature for feature in FEATURES}
-RISK_FEATURES = ("tenure_days", "idle_days", *RECENT_DAYS, *FEATURE_USES)
+# The features, grouped by the story that they tell about an account.
+THEMES = {
+    "tenure": ("tenure_days",),
+    "activity": ("idle_days", *RECENT_DAYS),
+    "activation_modes": ("conditional_experiments", "manual_experiments"),
+    "experiment_types": ("multivariate_experiments", "multipage_experiments"),
+}
+RISK_FEATURES = tuple(feature for features in THEMES.values() for feature in features)
 
 
 def customers_at(extracts: Extracts, cutoff: datetime) -> DataFrame:
@@ -48,6 +55,7 @@ def customers_at(extracts: Extracts, cutoff: datetime) -> DataFrame:
         .fillna(0, list(counted))
         .select(
             "account_id",
+            "owner_id",
             holds(F.col("first_loss") < now + F.make_ym_interval(F.lit(1))).alias("churned"),
             whole_days("start_date", now).alias("tenure_days"),
             whole_days(F.coalesce("last_created", "start_date"), now).alias("idle_days"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import whole_days
+from accountlens.functions.hashing import fingerprint
 from accountlens.functions.numbers import sum_where
 from accountlens.operators.joins import union_all
 from accountlens.sources.extracts import Extracts
@@ -90,7 +91,8 @@ def _profile(cells: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, table: str, key: str) -> DataFrame:
-    versions = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).count()
+    """Versions are told apart by their fingerprints, so the wide rows themselves are never shuffled."""
+    versions = rows.where(F.col(key).isNotNull()).groupBy(key, *fingerprint(*rows.columns)).count()
     return (
         versions.groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))

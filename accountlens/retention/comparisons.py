@@ -21,15 +21,19 @@ def churn_usage_contrast(spark: SparkSession, source: str) -> DataFrame:
     """Welch's t-test of whether churned and active accounts differ in ln(1 + count) of each kind of usage."""
     extracts = Extracts(spark, source)
 
+    def deviation(values: Column) -> Column:
+        # Merging the tasks' moments leaves a rounding error where equal values should give exactly 0.
+        return F.stddev_samp(values) * (F.min(values) < F.max(values)).cast("int")
+
     def contrast(feature: str) -> Column:
         active, churned = (F.when(F.col("churned") == outcome, F.log1p(feature)) for outcome in (False, True))
-        error = F.sqrt(sum(F.stddev_samp(group) ** 2 / F.count(group) for group in (active, churned)))
+        error = F.sqrt(sum(deviation(group) ** 2 / F.count(group) for group in (active, churned)))
         return F.struct(
             F.lit(feature).alias("feature"),
             F.avg(active).alias("active_mean"),
             F.avg(churned).alias("churned_mean"),
-            F.stddev_samp(active).alias("active_sd"),
-            F.stddev_samp(churned).alias("churned_sd"),
+            deviation(active).alias("active_sd"),
+            deviation(churned).alias("churned_sd"),
             F.try_divide(F.avg(churned) - F.avg(active), error).alias("t_value"),
         )
 

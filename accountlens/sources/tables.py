@@ -1,7 +1,7 @@
 """Publishing results as Parquet so that a stop or a rerun never shows readers half a table or doubled rows.
 
-A table is a folder of numbered commits such as ``00000000-full`` and ``00000001-part``. Spark writes each commit
-under a hidden name, and one rename makes it visible. The table's rows are those of the latest full commit and of
+A table is a Parquet folder with partitions such as ``commit=00000000-full`` and ``commit=00000001-part``. Spark writes
+each under a hidden name, and one rename makes it visible. The table's rows are those of the latest full commit and of
 the partial ones after it. Nothing published is ever changed or removed, so a reader is never cut off by a writer.
 
 Like Spark's streaming checkpoints, this needs a file system with atomic renames and one writer at a time.
@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.operators.changes import REMOVED, latest_per_key
-from accountlens.operators.joins import lookup, union_all
+from accountlens.operators.joins import lookup
 from accountlens.sources.folders import list_names, move_into_place
 
-COMMIT_NAME = re.compile(r"(\d+)-(full|part)")
+COMMIT_NAME = re.compile(r"commit=(\d+)-(full|part)")
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Commit(NamedTuple):
@@ -70,7 +71,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands; later commits do not affect the returned DataFrame."""
-        return union_all(self.spark.read.parquet(commit.path) for commit in self.current())
+        return self._scan(self.current()).drop("commit")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -91,10 +92,13 @@ class Table:
     def publish(self, staged: str, number: int | None = None, *, full: bool = True) -> str:
         """Turn a folder that the caller has finished writing into a commit, and return its path."""
         number = self.next_number() if number is None else number
-        target = f"{self.path}/{number:08d}-{'full' if full else 'part'}"
+        target = f"{self.path}/commit={number:08d}-{'full' if full else 'part'}"
         move_into_place(self.spark, staged, target)
         return target
 
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*(commit.path for commit in commits))
+
     def _write(self, rows: DataFrame, number: int | None, *, full: bool) -> None:
         if number is not None and number < self.next_number():
             return
@@ -104,7 +108,8 @@ class Table:
             rows.hint("rebalance", *self.partition_by).write.parquet(staged, partitionBy=self.partition_by)
             if not any("=" in name for name in list_names(self.spark, staged)):
                 # Without rows a partitioned write leaves no file from which readers could take the schema.
-                rows.limit(0).write.parquet(staged, mode="append")
+                folder = "/".join([staged, *(f"{column}={NULL_PARTITION}" for column in self.partition_by)])
+                rows.limit(0).drop(*self.partition_by).write.parquet(folder)
         else:
             rows.write.parquet(staged)
         self.publish(staged, number, full=full)
@@ -124,7 +129,17 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The table with all updates applied."""
-        return self._merge(*(self.spark.read.parquet(commit.path) for commit in self.current()))
+        first, *updates = self.current()
+        base = self._scan([first]).drop("commit")
+        if not updates:
+            return base
+        changes = self._scan(updates)
+        latest = latest_per_key(changes, self.keys, ["commit"]) if len(updates) > 1 else changes
+        return self._merge(base, latest.drop("commit"))
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``. If those are few, the table is scanned but not shuffled."""
+        return lookup(self.read(), rows.select(*self.keys), self.keys, "left_semi")
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Let each row of ``changes`` replace the rows of its key, or remove them if its ``REMOVED`` flag is set."""
@@ -137,14 +152,8 @@ class KeyedTable(Table):
         else:
             self.append(changes, number)
 
-    def _merge(self, base: DataFrame, *updates: DataFrame) -> DataFrame:
-        if not updates:
-            return base
-        changes = union_all(update.withColumn("_update", F.lit(place)) for place, update in enumerate(updates))
-        untouched = lookup(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(updates) > 1:
-            changes = latest_per_key(changes, self.keys, ["_update"])
-        return untouched.unionByName(_surviving(changes.drop("_update")))
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return lookup(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(_surviving(changes))
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ def stream_churn_alerts(
     recipients = materialize(lookup(codes.dropna().distinct(), owners, "account_id", "inner"))
 
     def alert(changes: DataFrame, batch_id: int) -> None:
-        alerts.append(lookup(changes, recipients, "customer_id").select(*ALERT_COLUMNS), batch_id)
+        # Unlike an outer join, an inner one can broadcast a small batch and split a code with very many accounts.
+        addressed = lookup(recipients, changes, "customer_id", "inner")
+        unaddressed = changes.join(addressed.select("change_id").distinct(), "change_id", "left_anti")
+        alerts.append(union_all([addressed, unaddressed]).select(*ALERT_COLUMNS), batch_id)
 
     is_alarming = ~F.col("is_deleted") & is_churned() & is_on_covered_plan(rules)
     churns = feed.stream(CUSTOMER_CHANGES, batches).where(is_alarming).select("change_id", "customer_id", "changed_at")
@@ -67,7 +70,7 @@ def stream_plan_state_counts(
         return sums.where(F.col("customers") > 0)
 
     def move(latest: DataFrame, batch_id: int) -> None:
-        leaving = lookup(placed.read(), latest.select("customer_id"), "customer_id", "left_semi")
+        leaving = placed.read_keys(latest)
         arriving = latest.where(~F.col("is_deleted"))
         # The counts go first: should the batch be replayed before they are stored, the old places are still there.
         counts.replace(total(counts.read(), weighted(leaving, -1), weighted(arriving, 1)), batch_id + 1)

@@ -7,7 +7,7 @@ from accountlens.functions.predicates import is_running, is_started
 from accountlens.plans.cohort_usage import FEATURE_COLUMNS
 from accountlens.plans.experiments import listings, project_counts, started, sum_by_number
 from accountlens.sources.schemas import EXPERIMENTS
-from accountlens.sources.scratch import materialize
+from accountlens.sources.scratch import Scratch, materialize
 from accountlens.sources.tables import KeyedTable
 from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
 
@@ -29,12 +29,9 @@ def stream_usage_counters(
     listed = materialize(listings(feed.extracts))
 
     def count(experiments: DataFrame, batch_id: int) -> None:
-        totals = sum_by_number(project_counts(experiments), listed, list(COUNTERS)).withColumnsRenamed(COUNTERS)
-        if counters.exists():
-            before = counters.read().select("account_number", F.struct(*COUNTERS.values()).alias("before"))
-            sums = {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in COUNTERS.values()}
-            totals = totals.join(before, "account_number", "left").withColumns(sums).drop("before")
-        counters.upsert(totals, batch_id)
+        with Scratch(spark) as scratch:
+            added = sum_by_number(project_counts(experiments), listed, list(COUNTERS)).withColumnsRenamed(COUNTERS)
+            counters.upsert(_added_to(counters, scratch.store(added)) if counters.exists() else added, batch_id)
 
     feed.run(first_arrivals(started(feed.stream(EXPERIMENTS, batches)), "experiment_id"), count)
     return counters.read()
@@ -65,3 +62,8 @@ def stream_weekly_experiments(
     )
     feed.run(counts, windows.upsert)
     return windows.read()
+
+
+def _added_to(counters: KeyedTable, added: DataFrame) -> DataFrame:
+    both = added.unionByName(counters.read_keys(added))
+    return both.groupBy(*counters.keys).agg(*(F.sum(name).alias(name) for name in COUNTERS.values()))

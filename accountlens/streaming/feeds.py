@@ -82,7 +82,7 @@ class Feed:
             staged = staging_path(copies.path)
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(staged)
             copies.publish(staged, version, full=False)
-        pattern = f"{copies.path}/*-part"
+        pattern = f"{copies.path}/commit=*"
         return pattern, len(self.spark.read.schema(rows.schema).parquet(pattern).inputFiles())
 
 

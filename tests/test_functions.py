@@ -124,3 +124,9 @@ def test_poisson_draws_have_mean_and_variance_one(spark):
     draw = hashing.poisson_draw(F.col("chance"))
     chances = spark.range(200_000).select(hashing.hash_uniform("id").alias("chance"))
     assert tuple(chances.agg(F.avg(draw), F.var_pop(draw)).first()) == pytest.approx((1, 1), abs=0.02)
+
+
+def test_fingerprints_tell_where_nulls_and_boundaries_lie(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    twice = spark.createDataFrame(rows * 2, "one string, other string")
+    assert twice.select(*hashing.fingerprint("one", "other")).distinct().count() == len(rows)

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from accountlens import models
-from accountlens.models.risk import TRAINING_CUTOFF, stored_risk_metrics
-from accountlens.models.risk_features import RISK_FEATURES, customers_at
+from accountlens.config import REPORT_TIME
+from accountlens.models.risk import TRAINING_CUTOFF, load_risk_model, stored_risk_metrics
+from accountlens.models.risk_features import RISK_FEATURES, THEMES, customers_at
 from accountlens.models.segments import SHARES, stored_segments
 from accountlens.sources import schemas
 from accountlens.sources.extracts import Extracts
@@ -221,3 +222,13 @@ def test_a_saved_model_explains_the_riskiest_accounts(spark, sample, trained):
     for _, account in reasons.sort_values("reason_rank").groupby("account_id"):
         assert list(account.reason_rank) == [1, 2, 3][: len(account)]
         assert account.contribution.is_monotonic_decreasing
+        assert account.theme.is_unique
+
+
+def test_contributions_are_shares_of_the_log_odds(spark, sample, trained):
+    customers = customers_at(Extracts(spark, sample), REPORT_TIME).toPandas().set_index("account_id")
+    logs = np.log1p(customers[list(RISK_FEATURES)])
+    effects = (logs - logs.mean()) * load_risk_model(spark, trained[1]).coefficients.toArray()
+    for reason in models.churn_explanations(spark, sample, model_folder=trained[1]).collect():
+        own = effects.loc[reason.account_id, list(THEMES[reason.theme])]
+        assert (reason.contribution, reason.feature) == (pytest.approx(own.sum()), own.idxmax())

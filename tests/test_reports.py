@@ -193,3 +193,17 @@ def test_exported_files_are_plain_csv_in_position_order(spark, messy, output):
     expected = rows_of(defined(messy, "account_list_export"), "position", "account_name")
     assert len(files) > 1
     assert rows == [(position, name or "") for position, name in expected]
+
+
+def test_awkward_names_survive_the_export(spark, extracts_of):
+    names = [None, "", " ", '"', '""', '\\"', "\\N", "\r", "\n", "a\rb", "\t", ",", "#"]
+    names += ["\0", "a\0b", "\ufeffx", "\u2028"]
+    accounts = [{"account_id": f"A{number}", "account_name": name} for number, name in enumerate(names)]
+    source = extracts_of(
+        {
+            schemas.ACCOUNTS: accounts,
+            schemas.SUBSCRIPTIONS: [account | {"account_code": "C"} for account in accounts],
+            schemas.CUSTOMERS: [billing_row("C", state=1)],
+        }
+    )
+    assert_same(reports.account_list_export(spark, source), defined(source, "account_list_export"))

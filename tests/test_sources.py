@@ -62,6 +62,14 @@ def test_a_numbered_commit_is_written_once(spark, output):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_partitioned_table_may_have_empty_commits(spark, output):
+    table = Table(spark, output, partition_by=["parity"])
+    for count in (0, 2, 0):
+        table.append(spark.range(count).withColumn("parity", F.col("id") % 2))
+        assert table.read().columns == ["id", "parity"]
+    assert rows_of(table.read()) == [(0, 0), (1, 1)]
+
+
 def test_updates_replace_remove_and_are_folded_together(spark, output):
     table = KeyedTable(spark, output, ["key"], max_parts=2)
     updates = [{"a": 1, "b": 1, None: 1}, {"a": 2, "c": 2}, {"a": None, None: 3}, {"b": None}, {"a": 5, "z": None}]
