@@ -9,7 +9,7 @@ from datetime import date, datetime
 from accountlens.catalog import JOBS
 from accountlens.config import CohortRules, TopCodes, load_rules, load_top_codes
 from accountlens.session import build_session
-from accountlens.sources.extracts import ExtractError
+from accountlens.sources.extracts import ExtractError, Extracts
 
 # For each type of keyword argument, how its text is read and what the help calls it.
 OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
@@ -45,8 +45,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, source, folder = (options.pop(key) for key in ("job", "source", "save"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("accountlens").setLevel(logging.INFO)
+    spark = build_session(f"accountlens {name}")
     try:
-        result = JOBS[name](build_session(f"accountlens {name}"), source, **options)
+        # Spark would read a missing column as nulls, and the job would quietly give wrong figures.
+        extracts = Extracts(spark, source)
+        extracts.check(extracts.present())
+        result = JOBS[name](spark, source, **options)
     except ExtractError as error:
         raise SystemExit(f"accountlens: {error}") from error
     if folder:

@@ -1,14 +1,13 @@
-"""Where usage is heading, for each customer and for all of them."""
+"""Where each customer's usage is heading."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import MAX_LIGHT_EXPERIMENTS_PER_MONTH, REPORT_TIME
-from accountlens.functions.dates import moment, months_apart, period_start
+from accountlens.functions.dates import months_apart
 from accountlens.functions.numbers import sum_where
 from accountlens.plans.experiments import monthly_counts
 from accountlens.sources.extracts import Extracts
@@ -18,9 +17,6 @@ QUARTER_MONTHS = 3
 TRAILING_MONTHS = {"previous_month": 1, "previous_quarter": 3, "previous_half": 6, "previous_year": 12}
 FORECAST_PENALTY = 0.001
 
-TIERS = ("idle", "light", "heavy")
-IDLE, LIGHT, HEAVY = range(len(TIERS))
-
 
 def usage_forecast(spark: SparkSession, source: str, *, first_month: date = date(2025, 4, 1)) -> DataFrame:
     """Forecast each account number's experiments in the three months from ``first_month``, beside what happened.
@@ -46,29 +42,6 @@ def usage_forecast(spark: SparkSession, source: str, *, first_month: date = date
     return forecasts.select("account_number", "previous_quarter", "actual", "forecast")
 
 
-def usage_tier_projection(
-    spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, months: int = 24
-) -> DataFrame:
-    """How many account numbers will be idle, light or heavy users in the coming months, if they move as they have.
-
-    This is a Markov chain whose transition matrix is pooled over all pairs of consecutive months up to the report's.
-    """
-    last_month = period_start(moment(report_time), "month")
-    next_month = F.add_months(last_month, 1).cast("timestamp_ntz")
-    counts = monthly_counts(Extracts(spark, source), F.col("created") < next_month)
-    tiers = range(len(TIERS))
-
-    def month_later(members: Column, _: Column) -> Column:
-        return F.array(*(sum(members[old] * F.col("transitions")[old][new] for old in tiers) for new in tiers))
-
-    members = F.aggregate(F.array_repeat(F.lit(0), F.col("months_ahead")), F.col("members"), month_later)
-    return (
-        _tier_chain(counts, last_month)
-        .withColumn("months_ahead", F.explode(F.sequence(F.lit(0), F.lit(months))))
-        .select("months_ahead", F.inline(F.arrays_zip(F.lit(list(TIERS)), members)).alias("tier", "expected_accounts"))
-    )
-
-
 def _history(counts: DataFrame, first_month: date) -> DataFrame:
     """Each number's record as of ``first_month`` and as of a quarter earlier, with the ``actual`` next quarter."""
     months_ago = F.col("months_ago")
@@ -90,36 +63,3 @@ def _history(counts: DataFrame, first_month: date) -> DataFrame:
         )
         .where(F.col("so_far") > 0)
     )
-
-
-def _tier_chain(counts: DataFrame, last_month: Column) -> DataFrame:
-    """One row with the tiers' ``members`` in the last month and the matrix of ``transitions`` between them.
-
-    Idle months have no rows. They are counted from the gap between a busy month and the next, or the last month.
-    """
-    months = Window.partitionBy("account_number").orderBy("month")
-    tier = F.when(F.col("experiments") > MAX_LIGHT_EXPERIMENTS_PER_MONTH, HEAVY).otherwise(LIGHT)
-    stretches = counts.select(
-        tier.alias("first"),
-        F.lead(tier, default=IDLE).over(months).alias("last"),
-        months_apart("month", F.coalesce(F.lead("month").over(months), last_month)).alias("gap"),
-        F.lead("month").over(months).isNull().alias("is_latest"),
-    )
-    first, last, gap = F.col("first"), F.col("last"), F.col("gap")
-
-    def moves(old: int, new: int) -> Column:
-        if old != IDLE:
-            return F.count_if((first == old) & (F.when(gap == 1, last).when(gap > 1, IDLE) == new))
-        staying_idle = F.sum(F.greatest(gap - 2, F.lit(0))) if new == IDLE else 0
-        return F.count_if((gap > 1) & (last == new)) + staying_idle
-
-    def chances(old: int) -> Column:
-        row = [moves(old, new) for new in tiers]
-        return F.array(*(F.coalesce(F.try_divide(row[new], sum(row)), F.lit(float(old == new))) for new in tiers))
-
-    tiers = range(len(TIERS))
-    present = F.when(F.col("is_latest"), F.when(gap == 0, first).otherwise(IDLE))
-    return stretches.agg(
-        F.array(*(F.count_if(present == each) for each in tiers)).cast("array<double>").alias("members"),
-        F.array(*map(chances, tiers)).alias("transitions"),
-    )

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from accountlens.sources.folders import list_names
 from accountlens.sources.schemas import COLUMNS, REPORT_TABLES, schema_of
 
 
@@ -33,6 +34,11 @@ class Extracts:
         """Where ``table`` is stored."""
         return f"{self.folder}/{table}.parquet"
 
+    def present(self) -> list[str]:
+        """The tables that the folder holds."""
+        names = list_names(self.spark, self.folder)
+        return [table for table in COLUMNS if f"{table}.parquet" in names]
+
     def with_table(self, table: str, rows: DataFrame) -> "Extracts":
         """The same extracts with ``rows`` standing in for one table."""
         return replace(self, substitutes={**self.substitutes, table: rows})

@@ -1,12 +1,14 @@
 """A handful of values, such as fitted coefficients, as a DataFrame."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Like ``createDataFrame``, but as literals: Spark knows the size and need not start Python workers to read it."""
-    records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+def small_table(spark: SparkSession, rows: Collection[Sequence], schema: str) -> DataFrame:
+    """``createDataFrame`` by way of Arrow, so that Spark knows the size and needs no Python workers to read it."""
+    names = StructType.fromDDL(schema).names
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)

@@ -68,7 +68,9 @@ class Feed:
                 handle(scratch.store(batch), batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored).trigger(availableNow=True)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        # Each state partition is a database of its own, so Spark's default of 200 suits few clusters.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _default_settings(self.spark, STATE_SETTINGS | partitions):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()

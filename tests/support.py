@@ -61,7 +61,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = _table(result)
     table = (table.select(columns) if columns else table).flatten()
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: [(value is not None, _rounded(value)) for value in row])
+    return sorted(rows, key=lambda row: list(map(_sort_key, row)))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -120,8 +120,10 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.flatten().schema]
 
 
-def _rounded(value):
-    return round(value, 6) if isinstance(value, float) else value
+def _sort_key(value) -> tuple:
+    if isinstance(value, float):
+        return (2,) if math.isnan(value) else (1, round(value, 6))
+    return (0,) if value is None else (1, value)
 
 
 def _close(one, other) -> bool:

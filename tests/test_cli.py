@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from accountlens import cli, reports
@@ -50,6 +52,13 @@ def test_limits_that_a_file_leaves_out_keep_their_defaults(settings_file):
     assert load_top_codes(settings_file) == TopCodes(count=5)
 
 
-def test_faulty_extracts_end_the_run_with_a_message(tmp_path):
+def test_faulty_extracts_end_the_run_with_a_message(extracts_of):
+    source = extracts_of({})
+    pq.write_table(pa.table({"industry_id": ["I1"]}), f"{source}/dim_industry.parquet")
+    with pytest.raises(SystemExit, match="dim_industry.industry_name is missing"):
+        cli.main(["active_cohort", source])
+
+
+def test_missing_extracts_end_a_report_run_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="cust_sf_account cannot be read"):
         cli.main(["run_reports", str(tmp_path)])
