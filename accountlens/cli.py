@@ -4,20 +4,26 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from accountlens.catalog import JOBS
 from accountlens.config import CohortRules, TopCodes, load_rules, load_top_codes
 from accountlens.session import build_session
 from accountlens.sources.extracts import ExtractError, Extracts
 
+
+def timestamp(text: str) -> datetime:
+    """A time in ISO format, or the present time in UTC for ``now``."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0) if text == "now" else datetime.fromisoformat(text)
+
+
 # For each type of keyword argument, how its text is read and what the help calls it.
 OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     int: (int, "N"),
     float: (float, "X"),
     str | None: (str, "FOLDER"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
-    datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM"),
+    datetime: (timestamp, "YYYY-MM-DDTHH:MM|now"),
     CohortRules: (load_rules, "TOML_FILE"),
     TopCodes: (load_top_codes, "TOML_FILE"),
 }

@@ -6,7 +6,8 @@ the same points always give the same clusters. Only centres and their sums leave
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,31 +24,33 @@ MIN_IMPROVEMENT = 1e-3
 CENTRE_DECIMALS = 12
 
 
+class Step(NamedTuple):
+    """One start's ``centres``, the squared ``error`` that they leave, and the ``means`` of their clusters."""
+
+    centres: np.ndarray
+    error: float
+    means: np.ndarray
+
+
 def fit_centres(points: DataFrame, coordinates: Sequence[str], weight: str, clusters: int) -> np.ndarray:
     """The sorted centres of the best clustering found. Each has a point; there are fewer only if the points are."""
     centres = _seeds(points, coordinates, weight, clusters)
     if centres.shape[1] < clusters:
         return np.unique(centres[0], axis=0)
 
-    cluster, distance = _nearest(coordinates, clusters)
-    sums = [F.sum(F.col(weight) * value) for value in (F.lit(1), distance, *map(F.col, coordinates))]
     best, least_error = centres[0], np.inf
     for passes in range(1, MAX_PASSES + 1):
-        totals = np.zeros((len(centres), clusters, len(sums)))
-        for start, number, *values in _against(points, centres).groupBy("start", cluster).agg(*sums).collect():
-            totals[start, number] = values
-        errors = totals[:, :, 1].sum(axis=1).astype(np.float32)
-        ranking = [start for start in np.argsort(errors, kind="stable") if totals[start, :, 0].all()]
-        if not ranking:
+        steps = sorted(_lloyd_steps(points, coordinates, weight, centres), key=lambda step: step.error)
+        if not steps:
             break
-        settled = errors[ranking[0]] >= least_error * (1 - MIN_IMPROVEMENT)
-        if errors[ranking[0]] < least_error:
-            best, least_error = centres[ranking[0]], errors[ranking[0]]
+        settled = steps[0].error >= least_error * (1 - MIN_IMPROVEMENT)
+        if steps[0].error < least_error:
+            best, least_error = steps[0].centres, steps[0].error
         if passes >= PASSES_FOR_ALL:
             if settled:
                 break
-            ranking = ranking[: (len(ranking) + 1) // 2]
-        centres = np.round(totals[ranking, :, 2:] / totals[ranking, :, :1], CENTRE_DECIMALS)
+            steps = steps[: (len(steps) + 1) // 2]
+        centres = np.array([step.means for step in steps])
     return np.unique(best, axis=0)
 
 
@@ -59,6 +62,19 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str], centres: np.ndar
     return _against(points, centres[np.newaxis]).select(*points.columns, cluster.alias(name))
 
 
+def _lloyd_steps(points: DataFrame, coordinates: Sequence[str], weight: str, starts: np.ndarray) -> Iterator[Step]:
+    """One pass over the points for all ``starts``; a start that leaves a cluster empty drops out."""
+    cluster, distance = _nearest(coordinates, starts.shape[1])
+    sums = [F.sum(F.col(weight) * value) for value in (F.lit(1), distance, *map(F.col, coordinates))]
+    totals = np.zeros((*starts.shape[:2], len(sums)))
+    for start, number, *values in _against(points, starts).groupBy("start", cluster).agg(*sums).collect():
+        totals[start, number] = values
+    for centres, total in zip(starts, totals):
+        sizes, errors, positions = np.split(total, [1, 2], axis=1)
+        if sizes.all():
+            yield Step(centres, np.float32(errors.sum()), np.round(positions / sizes, CENTRE_DECIMALS))
+
+
 def _seeds(points: DataFrame, coordinates: Sequence[str], weight: str, clusters: int) -> np.ndarray:
     """k-means++ seeds, indexed by start, cluster and coordinate.
 

@@ -37,9 +37,14 @@ def with_columns_of(rows: DataFrame, other: DataFrame) -> DataFrame:
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session shares a shuffle out to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal ``rows`` out evenly ahead of a step that makes much work of each, however few bytes they are now."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows))
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup
+from accountlens.operators.joins import lookup, shuffle_partitions
 from accountlens.sources.scratch import materialize
 
 # The most rows of one key that a task is expected to sort or join, and the share of rows looked at to tell.
@@ -16,7 +16,8 @@ MAX_KEY_ROWS = 100_000
 PROBED_SHARE = 0.01
 
 # Salts that happen to fall to the same task pile up there. Many small ones even that out.
-SALTS_PER_SHARE = 8
+SALTS_PER_TASK = 8
+
 MAX_KEYS_IN_MEMORY = 10_000
 MERGE_LANES = 512
 
@@ -64,7 +65,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame | No
     """
     if hot is None:
         return rows.join(table, key)
-    salts = F.coalesce(F.col("shares") * SALTS_PER_SHARE, F.lit(1))
+    tasks = F.least("shares", F.lit(shuffle_partitions(rows)))
+    salts = F.when(F.col("shares").isNotNull(), tasks * SALTS_PER_TASK).otherwise(1)
     # The task's number parts even exact copies. Unlike a random number it is the same when a task is retried.
     salt = F.when(salts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)).otherwise(0)
     dealt = rows.join(hot, key, "left").withColumn("_salt", salt).drop("shares")

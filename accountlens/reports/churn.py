@@ -46,15 +46,18 @@ def churn_report(
     rules: CohortRules = DEFAULT_RULES,
     top_codes: TopCodes = DEFAULT_TOP_CODES,
     number_as_record: bool = False,
+    all_metrics: bool = False,
 ) -> DataFrame:
     """Top-coded tenure, project and experiment features of each active or churned account of the territory.
 
-    Rows are sorted by status, name and age. Two project metrics are switched off and always 1; ``churn_features``
-    has their values. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
+    Rows are sorted by status, name and age. Active web projects and cumulative usage are switched off, and always 1,
+    unless ``all_metrics`` is set. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
     extracts = Extracts(spark, source)
     features = _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts)
     coded = _top_coded(with_number_as_record(features) if number_as_record else features, top_codes)
+    if not all_metrics:
+        coded = coded.withColumns(dict.fromkeys(SWITCHED_OFF_COLUMNS, F.lit(1)))
     # The last two keys make the order total, so the sort can part any run of equal names or of copies.
     order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
     return coded.orderBy(*order).drop(COPY)
@@ -178,7 +181,6 @@ def _top_coded(features: DataFrame, limits: TopCodes) -> DataFrame:
         {
             "mrr": F.when(mrr > limits.mrr, limits.mrr_label).otherwise(amount_text(mrr)),
             **{name: top_code(F.col(name), limit) for name, limit in _count_limits(limits).items()},
-            **{name: F.lit(1) for name in SWITCHED_OFF_COLUMNS},
         }
     )
 

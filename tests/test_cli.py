@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -48,6 +48,11 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, messy, output, set
     assert_same(spark.read.parquet(output), expected)
 
 
+def test_the_report_time_can_be_now():
+    options = cli.build_parser().parse_args(["churn_report", "extracts", "--report-time", "now"])
+    assert abs(options.report_time.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
+
+
 def test_limits_that_a_file_leaves_out_keep_their_defaults(settings_file):
     assert load_top_codes(settings_file) == TopCodes(count=5)
 

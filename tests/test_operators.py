@@ -118,6 +118,11 @@ def test_a_salted_join_loses_nothing_and_spreads_the_hot_key(spark, lopsided):
     assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 2
 
 
+def test_a_key_of_any_size_gets_no_more_salts_than_the_tasks_can_use(spark, lopsided):
+    enormous = spark.createDataFrame([(0, 10**12)], "key bigint, shares bigint")
+    assert skew.salted_join(lopsided, spark.range(1).toDF("key"), "key", enormous).count() == 10_000
+
+
 def test_work_per_key_sees_every_row_once(lopsided):
     counted = skew.per_key(lopsided, "key", lambda rows, hot: rows.groupBy(F.lit(hot).alias("hot")).count())
     assert rows_of(counted) == [(False, 20_000), (True, 10_000)]

@@ -78,10 +78,12 @@ def test_two_holders_double_projects_and_quadruple_experiments(spark, shared_num
         assert [row[f"number_of_active_experiments_{bucket}"] for bucket in range(1, 7)] == [4, 0, 2, 0, 0, 0]
 
 
-def test_report_time_and_limits_are_parameters(spark, shared_number):
-    later = datetime(2026, 10, 1)
-    kept, _ = reports.churn_report(spark, shared_number, report_time=later, top_codes=TopCodes(count=0)).collect()
+def test_report_time_limits_and_metrics_are_parameters(spark, shared_number):
+    later, limits = datetime(2026, 10, 1), TopCodes(count=0)
+    report = reports.churn_report(spark, shared_number, report_time=later, top_codes=limits, all_metrics=True)
+    kept, _ = report.collect()
     assert (kept.end_date, kept.age, kept.number_of_web_projects) == (later, 24, 1)
+    assert (kept.number_of_active_web_projects, kept.usage_cumulative) == (0, None)
 
 
 @pytest.mark.parametrize(("report", "cohort"), [("churn_report", "emea_cohort"), ("usage_report", "active_cohort")])
