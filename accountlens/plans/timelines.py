@@ -10,6 +10,8 @@ listing of a project under a number takes one of three routes, all of them exact
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -103,15 +105,17 @@ class Timelines:
         asked = lookup(listed, moments, "account_number", "inner")
         bounded = asked.withColumns({name: F.col("at") + offset for offset, name in ends.items()})
 
-        def aggregate(measure: Measure) -> Column:
+        def in_period(measure: Measure) -> Column:
             begun = F.lit(True) if measure.since is None else F.col("created") >= F.col(ends[measure.since])
             ended = F.lit(False) if measure.until is None else F.col("created") >= F.col(ends[measure.until])
-            return measure.function(F.when(begun & ~ended, F.col(measure.column)))
+            return begun & ~ended
 
+        values = {name: F.when(in_period(measure), F.col(measure.column)) for name, measure in measures.items()}
         return (
             salted_join(experiments, bounded, "project_id", self._hot_projects)
+            .where(reduce(or_, map(in_period, measures.values())))
             .groupBy(*moments.columns)
-            .agg(*(aggregate(measure).alias(name) for name, measure in measures.items()))
+            .agg(*(measure.function(values[name]).alias(name) for name, measure in measures.items()))
         )
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.operators.changes import REMOVED, latest_per_key
+from accountlens.operators.changes import REMOVED
 from accountlens.operators.joins import lookup
 from accountlens.sources.folders import list_names, move_into_place
 
@@ -134,8 +134,11 @@ class KeyedTable(Table):
         if not updates:
             return base
         changes = self._scan(updates)
-        latest = latest_per_key(changes, self.keys, ["commit"]) if len(updates) > 1 else changes
-        return self._merge(base, latest.drop("commit"))
+        if len(updates) > 1:
+            numbered = changes.withColumn("commit", F.substring_index("commit", "-", 1).cast("bigint"))
+            values = changes.drop("commit", *self.keys).columns
+            changes = numbered.groupBy(*self.keys).agg(*(F.max_by(name, "commit").alias(name) for name in values))
+        return self._merge(base, changes.drop("commit"))
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``. If those are few, the table is scanned but not shuffled."""
