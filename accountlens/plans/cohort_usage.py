@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS
 from accountlens.operators.joins import lookup
-from accountlens.plans.experiments import hot_projects, started, web_project_rows
+from accountlens.plans.experiments import COUNTS, hot_projects, project_counts, started, web_project_rows
 from accountlens.plans.timelines import JUST_AFTER, Measure, Timelines, count_between
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
@@ -50,8 +50,13 @@ def held_projects(cohort: DataFrame, extracts: Extracts) -> DataFrame:
     )
 
 
+def project_activity(extracts: Extracts) -> DataFrame:
+    """``COUNTS`` of each project's started experiment rows, repeats included. They do not depend on any cohort."""
+    return project_counts(started(extracts[EXPERIMENTS])).select("project_id", *COUNTS)
+
+
 def number_totals(held: DataFrame, activity: DataFrame) -> DataFrame:
-    """The reports' project and experiment figures per account number, from ``held_projects`` and ``project_counts``.
+    """The reports' figures per account number, from ``held_projects`` and ``project_activity``.
 
     ``number_of_experiments`` differs from the other counts: it takes everything counted on the number's projects,
     also under other numbers that list them.

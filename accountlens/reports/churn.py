@@ -17,12 +17,13 @@ from accountlens.plans.cohort_usage import (
     bucket_measures,
     held_projects,
     number_totals,
+    project_activity,
 )
 from accountlens.plans.cohorts import territory_cohort, with_number_as_record
-from accountlens.plans.experiments import project_counts, started, with_usage
+from accountlens.plans.experiments import with_usage
 from accountlens.plans.timelines import distinct_timelines
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import CUSTOMERS, EXPERIMENTS
+from accountlens.sources.schemas import CUSTOMERS
 from accountlens.sources.scratch import materialize
 
 PROJECTS_COLUMN = "number_of_web_projects"
@@ -35,7 +36,7 @@ def churn_features(
 ) -> DataFrame:
     """The churn report's rows before top-coding, with numeric revenue and every project metric filled in."""
     extracts = Extracts(spark, source)
-    return _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts).drop(COPY)
+    return _repeat_per_billing_row(account_features(extracts, rules, report_time), extracts).drop(COPY)
 
 
 def churn_report(
@@ -54,13 +55,8 @@ def churn_report(
     unless ``all_metrics`` is set. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
     extracts = Extracts(spark, source)
-    features = _repeat_per_billing_row(_account_features(extracts, rules, report_time), extracts)
-    coded = _top_coded(with_number_as_record(features) if number_as_record else features, top_codes)
-    if not all_metrics:
-        coded = coded.withColumns(dict.fromkeys(SWITCHED_OFF_COLUMNS, F.lit(1)))
-    # The last two keys make the order total, so the sort can part any run of equal names or of copies.
-    order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
-    return coded.orderBy(*order).drop(COPY)
+    features = account_features(extracts, rules, report_time)
+    return as_churn_report(features, extracts, top_codes, number_as_record=number_as_record, all_metrics=all_metrics)
 
 
 def churn_feature_histograms(
@@ -72,7 +68,7 @@ def churn_feature_histograms(
     top_codes: TopCodes = DEFAULT_TOP_CODES,
 ) -> DataFrame:
     """Active and churned accounts, and the churn rate, at each value of the churn report's top-coded features."""
-    coded = _top_coded(_account_features(Extracts(spark, source), rules, report_time), top_codes)
+    coded = _top_coded(account_features(Extracts(spark, source), rules, report_time), top_codes)
     features = [F.col(name).cast("bigint").alias(name) for name in _count_limits(top_codes)]
     churned = F.count_if(F.col("status") == CHURN)
     return (
@@ -102,7 +98,7 @@ def top_code_impact(
     ]
     value, limit = F.col("value"), F.col("top_code_limit")
     return (
-        _account_features(Extracts(spark, source), rules, report_time)
+        account_features(Extracts(spark, source), rules, report_time)
         .select("status", F.inline(F.array(*features)).alias("feature", "top_code_limit", "value"))
         .where(value.isNotNull())
         .groupBy("feature", "status", limit)
@@ -144,11 +140,13 @@ def churn_features_distinct(
     )
 
 
-def _account_features(extracts: Extracts, rules: CohortRules, report_time: datetime) -> DataFrame:
-    """One row of features per row of the territory's cohort."""
+def account_features(
+    extracts: Extracts, rules: CohortRules, report_time: datetime, activity: DataFrame | None = None
+) -> DataFrame:
+    """One row of features per row of the territory's cohort; a caller that has ``project_activity`` may pass it in."""
     cohort = materialize(territory_cohort(extracts, rules, report_time))
     held = materialize(held_projects(cohort, extracts))
-    totals = number_totals(held, project_counts(started(extracts[EXPERIMENTS])))
+    totals = number_totals(held, project_activity(extracts) if activity is None else activity)
     per_number = totals.join(age_buckets(cohort, held, extracts), "account_number")
 
     experiment_totals = ["number_of_active_experiments", *FEATURE_COLUMNS.values(), *BUCKET_COLUMNS]
@@ -171,6 +169,24 @@ def _account_features(extracts: Extracts, rules: CohortRules, report_time: datet
     )
 
 
+def as_churn_report(
+    features: DataFrame,
+    extracts: Extracts,
+    top_codes: TopCodes,
+    *,
+    number_as_record: bool = False,
+    all_metrics: bool = False,
+) -> DataFrame:
+    """Repeat, top-code and sort ``account_features`` the way that ``churn_report`` shows them."""
+    repeated = _repeat_per_billing_row(features, extracts)
+    coded = _top_coded(with_number_as_record(repeated) if number_as_record else repeated, top_codes)
+    if not all_metrics:
+        coded = coded.withColumns(dict.fromkeys(SWITCHED_OFF_COLUMNS, F.lit(1)))
+    # The last two keys make the order total, so the sort can part any run of equal names or of copies.
+    order = map(F.asc_nulls_last, ("status", "account_name", "age", "account_id", COPY))
+    return coded.orderBy(*order).drop(COPY)
+
+
 def _count_limits(limits: TopCodes) -> dict[str, int]:
     return {RATE_COLUMN: limits.monthly_rate} | dict.fromkeys((PROJECTS_COLUMN, *BUCKET_COLUMNS), limits.count)
 

@@ -5,20 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import DEFAULT_RULES, REPORT_TIME, CohortRules
+from accountlens.config import DEFAULT_RULES, DEFAULT_TOP_CODES, REPORT_TIME, CohortRules, TopCodes
 from accountlens.functions.dates import moment
 from accountlens.operators.joins import union_all
-from accountlens.reports.churn import churn_report
-from accountlens.reports.usage import usage_report
+from accountlens.plans.cohort_usage import project_activity
+from accountlens.reports.churn import account_features, as_churn_report
+from accountlens.reports.usage import usage_rows
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.scratch import output_folder
+from accountlens.sources.scratch import materialize, output_folder
 from accountlens.sources.tables import Table
 
-REPORTS = {"churn_report": churn_report, "usage_report": usage_report}
-
 
 def published_report(spark: SparkSession, output: str, report: str, report_time: datetime = REPORT_TIME) -> Table:
-    """The table in ``output`` that holds one of ``REPORTS`` for one report time."""
+    """The table in ``output`` that holds ``churn_report`` or ``usage_report`` for one report time."""
     return Table(spark, f"{output}/{report}/{report_time.isoformat().replace(':', '')}")
 
 
@@ -29,20 +28,27 @@ def run_reports(
     output: str | None = None,
     report_time: datetime = REPORT_TIME,
     rules: CohortRules = DEFAULT_RULES,
+    top_codes: TopCodes = DEFAULT_TOP_CODES,
 ) -> DataFrame:
     """Check the extracts, publish both reports for one report time, and summarise what was published.
 
     Nothing is written if an extract is faulty. Each report appears all at once and supersedes only an earlier one
     of the same report time, so a run that stopped is finished by starting it again.
     """
-    Extracts(spark, source).check()
+    extracts = Extracts(spark, source).check()
+    activity = materialize(project_activity(extracts))
+    reports = {
+        "churn_report": as_churn_report(account_features(extracts, rules, report_time, activity), extracts, top_codes),
+        "usage_report": usage_rows(extracts, rules, report_time, activity),
+    }
+
     folder = output_folder(spark, output)
     published = []
-    for name, report in REPORTS.items():
+    for name, rows in reports.items():
         table = published_report(spark, folder, name, report_time)
-        table.replace(report(spark, source, report_time=report_time, rules=rules))
-        rows = table.read().select("status", "account_id", "number_of_experiments")
-        published.append(rows.withColumn("report", F.lit(name)))
+        table.replace(rows)
+        stored = table.read().select("status", "account_id", "number_of_experiments")
+        published.append(stored.withColumn("report", F.lit(name)))
     return (
         union_all(published)
         .groupBy("report", "status", moment(report_time).alias("report_time"))

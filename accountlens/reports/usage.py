@@ -9,11 +9,10 @@ from accountlens.config import DEFAULT_RULES, REPORT_TIME, CohortRules
 from accountlens.operators.changes import as_upserts, compare
 from accountlens.operators.joins import lookup
 from accountlens.plans.billing import customers_after
-from accountlens.plans.cohort_usage import FEATURE_COLUMNS, held_projects, number_totals
+from accountlens.plans.cohort_usage import FEATURE_COLUMNS, held_projects, number_totals, project_activity
 from accountlens.plans.cohorts import with_number_as_record, worldwide_cohort
-from accountlens.plans.experiments import project_counts, started
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, EXPERIMENTS
+from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from accountlens.sources.scratch import materialize, output_folder
 from accountlens.sources.tables import KeyedTable
 
@@ -31,9 +30,7 @@ def usage_report(
     With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
     extracts = Extracts(spark, source)
-    cohort = worldwide_cohort(extracts, rules, report_time)
-    rows = _with_counts(cohort, project_counts(started(extracts[EXPERIMENTS])), extracts)
-    return (with_number_as_record(rows) if number_as_record else rows).drop("mrr")
+    return usage_rows(extracts, rules, report_time, project_activity(extracts), number_as_record=number_as_record)
 
 
 def usage_report_refresh(
@@ -46,21 +43,20 @@ def usage_report_refresh(
 ) -> DataFrame:
     """Bring the stored usage report up to date with the billing feed, and tell which accounts came, went or changed.
 
+    The feed must hold all changes since the customer extract was cut.
+
     If ``output`` holds no report yet, the one from before the feed is stored first. Only accounts that differ are
     written, so the same feed applied again writes nothing. Billing changes cannot alter a project's experiments,
     so these are counted once for both states of the report.
     """
     extracts = Extracts(spark, source)
     stored = stored_usage_report(spark, output_folder(spark, output))
-    activity = materialize(project_counts(started(extracts[EXPERIMENTS])).drop("first_created", "last_created"))
-
-    def report_on(tables: Extracts) -> DataFrame:
-        return _with_counts(worldwide_cohort(tables, rules, report_time), activity, tables).drop("mrr")
-
+    activity = materialize(project_activity(extracts))
     if not stored.exists():
-        stored.replace(report_on(extracts))
+        stored.replace(usage_rows(extracts, rules, report_time, activity))
+
     changed = extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], extracts[CUSTOMER_CHANGES]))
-    comparison = materialize(compare(stored.read(), report_on(changed), stored.keys))
+    comparison = materialize(compare(stored.read(), usage_rows(changed, rules, report_time, activity), stored.keys))
     upserts = as_upserts(comparison, stored.keys)
     if not upserts.isEmpty():
         stored.upsert(upserts)
@@ -77,8 +73,17 @@ def stored_usage_report(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/current_usage_report", ["account_id"])
 
 
-def _with_counts(members: DataFrame, activity: DataFrame, extracts: Extracts) -> DataFrame:
-    cohort = materialize(members)
+def usage_rows(
+    extracts: Extracts,
+    rules: CohortRules,
+    report_time: datetime,
+    activity: DataFrame,
+    *,
+    number_as_record: bool = False,
+) -> DataFrame:
+    """The rows of the usage report, given the ``project_activity``."""
+    cohort = materialize(worldwide_cohort(extracts, rules, report_time))
     counts = ["number_of_experiments", *FEATURE_COLUMNS.values()]
     totals = number_totals(held_projects(cohort, extracts), activity).select("account_number", *counts)
-    return lookup(cohort, totals, "account_number").fillna(0, counts)
+    rows = lookup(cohort, totals, "account_number").fillna(0, counts)
+    return (with_number_as_record(rows) if number_as_record else rows).drop("mrr")
