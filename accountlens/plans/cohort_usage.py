@@ -88,7 +88,7 @@ def bucket_measures() -> dict[str, Measure]:
 
 
 def age_buckets(cohort: DataFrame, held: DataFrame, extracts: Extracts) -> DataFrame:
-    """``BUCKET_COLUMNS`` per account number: its experiments by their age at the end date of each of its holders."""
+    """``BUCKET_COLUMNS`` for every number in the cohort: its experiments by age at each of its holders' end dates."""
     holders = F.col("holders")
     listed = held.withColumn("copies", holders * F.col("copies"))
     return (

@@ -35,8 +35,7 @@ def churn_features(
     spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, rules: CohortRules = DEFAULT_RULES
 ) -> DataFrame:
     """The churn report's rows before top-coding, with numeric revenue and every project metric filled in."""
-    extracts = Extracts(spark, source)
-    return _repeat_per_billing_row(account_features(extracts, rules, report_time), extracts).drop(COPY)
+    return _repeat_per_billing_row(account_features(Extracts(spark, source), rules, report_time)).drop(COPY)
 
 
 def churn_report(
@@ -54,9 +53,8 @@ def churn_report(
     Rows are sorted by status, name and age. Active web projects and cumulative usage are switched off, and always 1,
     unless ``all_metrics`` is set. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
-    extracts = Extracts(spark, source)
-    features = account_features(extracts, rules, report_time)
-    return as_churn_report(features, extracts, top_codes, number_as_record=number_as_record, all_metrics=all_metrics)
+    features = account_features(Extracts(spark, source), rules, report_time)
+    return as_churn_report(features, top_codes, number_as_record=number_as_record, all_metrics=all_metrics)
 
 
 def churn_feature_histograms(
@@ -143,11 +141,18 @@ def churn_features_distinct(
 def account_features(
     extracts: Extracts, rules: CohortRules, report_time: datetime, activity: DataFrame | None = None
 ) -> DataFrame:
-    """One row of features per row of the territory's cohort; a caller that has ``project_activity`` may pass it in."""
+    """One row of features per row of the territory's cohort, and its ``billing_rows`` if there are several.
+
+    A caller that has the ``project_activity`` already may pass it in.
+    """
     cohort = materialize(territory_cohort(extracts, rules, report_time))
     held = materialize(held_projects(cohort, extracts))
     totals = number_totals(held, project_activity(extracts) if activity is None else activity)
-    per_number = totals.join(age_buckets(cohort, held, extracts), "account_number")
+    per_number = (
+        age_buckets(cohort, held, extracts)
+        .join(totals, "account_number", "left")
+        .join(_repeated_billing_codes(extracts), "account_number", "left")
+    )
 
     experiment_totals = ["number_of_active_experiments", *FEATURE_COLUMNS.values(), *BUCKET_COLUMNS]
     project_totals = [PROJECTS_COLUMN, "number_of_active_web_projects"]
@@ -165,20 +170,16 @@ def account_features(
             "number_of_experiments",
             monthly_rate(F.col("number_of_experiments"), F.col("age")).alias(RATE_COLUMN),
             *experiment_totals,
+            "billing_rows",
         )
     )
 
 
 def as_churn_report(
-    features: DataFrame,
-    extracts: Extracts,
-    top_codes: TopCodes,
-    *,
-    number_as_record: bool = False,
-    all_metrics: bool = False,
+    features: DataFrame, top_codes: TopCodes, *, number_as_record: bool = False, all_metrics: bool = False
 ) -> DataFrame:
     """Repeat, top-code and sort ``account_features`` the way that ``churn_report`` shows them."""
-    repeated = _repeat_per_billing_row(features, extracts)
+    repeated = _repeat_per_billing_row(features)
     coded = _top_coded(with_number_as_record(repeated) if number_as_record else repeated, top_codes)
     if not all_metrics:
         coded = coded.withColumns(dict.fromkeys(SWITCHED_OFF_COLUMNS, F.lit(1)))
@@ -201,13 +202,11 @@ def _top_coded(features: DataFrame, limits: TopCodes) -> DataFrame:
     )
 
 
-def _repeat_per_billing_row(features: DataFrame, extracts: Extracts) -> DataFrame:
+def _repeated_billing_codes(extracts: Extracts) -> DataFrame:
+    codes = extracts[CUSTOMERS].groupBy("customer_id").count().toDF("account_number", "billing_rows")
+    return codes.where(F.col("billing_rows") > 1)
+
+
+def _repeat_per_billing_row(features: DataFrame) -> DataFrame:
     """The report lists an account once for every billing row that has its number as code, and at least once."""
-    repeated = (
-        extracts[CUSTOMERS]
-        .groupBy(F.col("customer_id").alias("account_number"))
-        .agg(F.count("customer_id").alias("billing_rows"))
-        .where(F.col("billing_rows") > 1)
-    )
-    counted = lookup(features, repeated, "account_number")
-    return repeat_rows(counted, F.coalesce("billing_rows", F.lit(1))).drop("billing_rows")
+    return repeat_rows(features, F.coalesce("billing_rows", F.lit(1))).drop("billing_rows")

@@ -38,7 +38,7 @@ def run_reports(
     extracts = Extracts(spark, source).check()
     activity = materialize(project_activity(extracts))
     reports = {
-        "churn_report": as_churn_report(account_features(extracts, rules, report_time, activity), extracts, top_codes),
+        "churn_report": as_churn_report(account_features(extracts, rules, report_time, activity), top_codes),
         "usage_report": usage_rows(extracts, rules, report_time, activity),
     }
 
