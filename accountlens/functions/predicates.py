@@ -89,6 +89,11 @@ def is_closed_lost() -> Column:
     return F.col("stage_name") == "Closed Lost"
 
 
+def is_open() -> Column:
+    """An opportunity in one of the stages before a decision."""
+    return F.col("stage_name").isin("Prospecting", "Proposal", "Negotiation")
+
+
 def is_renewal() -> Column:
     """An opportunity of any of the renewal types."""
     return F.col("opportunity_type").contains("enewal")

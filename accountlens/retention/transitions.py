@@ -1,15 +1,14 @@
-"""The steps that lead up to a loss: billing states that slip, and usage that fades before a renewal."""
+"""The billing states that customers pass through on the way to a loss, and back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import MAX_LIGHT_EXPERIMENTS_PER_MONTH, STATE_NAMES
+from accountlens.config import STATE_NAMES
 from accountlens.functions.dates import whole_days
 from accountlens.functions.predicates import first_that_holds
 from accountlens.plans.billing import runs_of
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMER_CHANGES
-from accountlens.usage.milestones import LOOKBACK_MONTHS, usage_before_renewal
 
 
 def billing_state_transitions(spark: SparkSession, source: str) -> DataFrame:
@@ -26,18 +25,3 @@ def billing_state_transitions(spark: SparkSession, source: str) -> DataFrame:
             F.avg(whole_days("valid_from", "valid_to")).alias("mean_days_before"),
         )
     )
-
-
-def renewal_rate_by_usage(spark: SparkSession, source: str) -> DataFrame:
-    """The share of renewals that were won, by the account's tier of usage in each of the two periods before."""
-
-    def tier(experiments: str) -> Column:
-        most_light = MAX_LIGHT_EXPERIMENTS_PER_MONTH * LOOKBACK_MONTHS
-        return first_that_holds({"idle": F.col(experiments) == 0, "light": F.col(experiments) <= most_light}, "heavy")
-
-    return (
-        usage_before_renewal(spark, source)
-        .groupBy(tier("earlier_experiments").alias("earlier_usage"), tier("recent_experiments").alias("recent_usage"))
-        .agg(F.count("*").alias("renewals"), F.count_if("renewed").alias("won"))
-        .withColumn("renewal_rate", F.col("won") / F.col("renewals"))
-    )

@@ -1,25 +1,18 @@
 """Usage around the moments that matter to an account: its first contract and its renewals."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import AGE_BUCKET_DAYS
 from accountlens.functions.dates import whole_days
-from accountlens.functions.predicates import is_closed_lost, is_closed_won, is_renewal
-from accountlens.operators.joins import lookup
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
 from accountlens.plans.lifetimes import account_dates
-from accountlens.plans.timelines import NOW, Timelines, count_between, distinct_timelines, earliest_from, latest_before
+from accountlens.plans.renewals import renewal_decisions, with_prior_usage
+from accountlens.plans.timelines import NOW, Timelines, count_between, earliest_from
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import OPPORTUNITIES
 from accountlens.sources.scratch import materialize
 
-LOOKBACK_MONTHS = 3
-LOOKBACK = timedelta(days=LOOKBACK_MONTHS * AGE_BUCKET_DAYS)
-
 
 def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
     """How long after its first contract each account created an experiment, and how many it tried before signing."""
@@ -47,17 +40,4 @@ def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
 def usage_before_renewal(spark: SparkSession, source: str) -> DataFrame:
     """For each won or lost renewal, the account's experiments in the 93 days before it and the 93 before those."""
     extracts = Extracts(spark, source)
-    decisions = (
-        extracts[OPPORTUNITIES]
-        .where(is_renewal() & (is_closed_won() | is_closed_lost()) & F.col("close_date").isNotNull())
-        .groupBy("account_id", F.col("close_date").alias("at"))
-        .agg(F.bool_or(is_closed_won()).alias("renewed"))
-    )
-    numbers = crm_accounts(extracts).select("account_id", "account_number")
-    usage = distinct_timelines(extracts).around(
-        materialize(lookup(decisions, numbers, "account_id", "inner")),
-        recent_experiments=count_between(-LOOKBACK, NOW),
-        earlier_experiments=count_between(-2 * LOOKBACK, -LOOKBACK),
-        last_created=latest_before("created", NOW),
-    )
-    return usage.drop("account_number").withColumnRenamed("at", "close_date")
+    return with_prior_usage(renewal_decisions(extracts), extracts).withColumnRenamed("at", "close_date")

@@ -104,6 +104,11 @@ def _crm(dice: _Dice, accounts: list[str], codes: list[str]) -> dict[str, list[t
             dice.pick("Voluntary", "Gap churn"),
         )
 
+    open_renewals = [
+        (account_id, None, "Proposal", None, "Renewal", REPORT_TIME + timedelta(days=days_ahead), None, None)
+        for place, account_id in enumerate([*mentioned, None])
+        for days_ahead in (place % 4 - 2, place % 7 - 4)
+    ]
     roles = ("Customer Success Manager", "Account Executive", "customer success manager")
     return {
         schemas.ACCOUNTS: dice.with_copies(list(map(account, accounts))),
@@ -115,7 +120,7 @@ def _crm(dice: _Dice, accounts: list[str], codes: list[str]) -> dict[str, list[t
         schemas.SUBSCRIPTIONS: dice.with_copies(
             [(dice.pick(*mentioned), dice.pick(*codes[::-1], "unlisted"), dice.pick(*accounts)) for _ in accounts * 2]
         ),
-        schemas.OPPORTUNITIES: dice.with_copies([opportunity() for _ in accounts * 8]),
+        schemas.OPPORTUNITIES: dice.with_copies([opportunity() for _ in accounts * 8]) + open_renewals,
     }
 
 
