@@ -42,9 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` with a path to one of ``sources``, the least ``distance`` and the smallest ``source`` at it.
 
-    ``edges`` are distinct and have a positive ``length``; ``sources`` has each ``node`` once. In each pass every node
-    learns of the best source known at the far end of each of its edges. An edge that ends in the middle of a chain is
-    also extended by the one leading on from there, so chains are crossed in a logarithmic number of passes.
+    ``edges`` are distinct and have a positive ``length``; ``sources`` has each ``node`` once. A node starts with one
+    route along each of its edges, and in each pass learns of the best source known at the far end of every route.
+    A route with a single way onward is then extended by it, and one with none is finished. This is tree contraction
+    (Miller and Reif): chains, however long and branched, are crossed in a logarithmic number of passes.
     """
     spark = edges.sparkSession
     itself = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
@@ -90,22 +91,27 @@ def _route(first_step: Column, last_step: Column, end: Column, length: Column) -
 
 
 def _relaxed(arcs: DataFrame) -> DataFrame:
-    in_chain = F.count("*") == 2
+    """One pass. A finished route is null; its row stays, to keep what it found."""
     ends = arcs.groupBy(F.col("node").alias("end")).agg(
         F.min("best").alias("known"),
-        F.when(in_chain, F.min("route")).alias("one_way"),
-        F.when(in_chain, F.max("route")).alias("other_way"),
+        # At most one way leads back, so with more than two there are several onward and they need not be known.
+        F.when(F.count("route") <= 2, F.array_distinct(F.array(F.min("route"), F.max("route")))).alias("ways"),
     )
     route, known = F.col("route"), F.col("known")
     offer = F.struct((known["distance"] + route["length"]).alias("distance"), known["source"].alias("source"))
-    best = F.least("best", F.when(known.isNotNull(), offer))
+    best = F.least("best", F.when(route.isNotNull() & known.isNotNull(), offer))
 
-    leads_back = F.col("one_way.first_step") == route["last_step"]
-    onward = F.when(leads_back, F.col("other_way")).otherwise(F.col("one_way"))
+    ways_onward = F.filter("ways", lambda way: way["first_step"] != route["last_step"])
+    choices, onward = F.array_size("ways_onward"), F.get("ways_onward", 0)
     extended = _route(route["first_step"], onward["last_step"], onward["end"], route["length"] + onward["length"])
-    return lookup(arcs.withColumn("end", route["end"]), ends, "end").select(
-        "node",
-        F.when(onward.isNotNull() & (route["length"] < MAX_SHORTCUT), extended).otherwise(route).alias("route"),
-        best.alias("best"),
-        (~best.eqNullSafe(F.col("best"))).alias("improved"),
+    next_route = F.when(choices == 0, None).when((choices == 1) & (route["length"] < MAX_SHORTCUT), extended)
+    return (
+        lookup(arcs.withColumn("end", F.coalesce(route["end"], "node")), ends, "end")
+        .withColumn("ways_onward", ways_onward)
+        .select(
+            "node",
+            next_route.otherwise(route).alias("route"),
+            best.alias("best"),
+            (~best.eqNullSafe(F.col("best"))).alias("improved"),
+        )
     )

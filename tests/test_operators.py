@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from accountlens.operators import joins, skew
 from accountlens.operators.graphs import connected_components, nearest_sources
 from accountlens.operators.percentiles import exact_percentiles
 from accountlens.operators.running import Running, Span, with_position, with_running
+from accountlens.sources.scratch import Scratch
 from tests.support import rows_of, session_settings
 
 FUNCTIONS = {F.sum: sum, F.min: min, F.max: max}
@@ -151,11 +153,22 @@ def test_connected_components(spark):
     assert len(set(found.values())) == len(set(smallest.values()))
 
 
-def test_nearest_sources(spark):
-    edges = [(one, other, 1 + (one + other) % 2) for one, other in tangled_edges()]
-    sources = list({edges[place][0] for place in (0, 200, 305, 330, 540, 560)})
+def assert_nearest(spark, edges: list[tuple[int, int, int]], sources: list[int]) -> None:
     found = nearest_sources(
         spark.createDataFrame(edges, "node int, neighbour int, length int"),
         spark.createDataFrame([(source,) for source in sources], "node int"),
     )
     assert {node: (distance, source) for node, distance, source in rows_of(found)} == relaxed(edges, sources)
+
+
+def test_nearest_sources(spark):
+    edges = [(one, other, 1 + (one + other) % 2) for one, other in tangled_edges()]
+    assert_nearest(spark, edges, list({edges[place][0] for place in (0, 200, 305, 330, 540, 560)}))
+
+
+def test_a_long_branching_chain_is_crossed_in_few_passes(spark):
+    dice = random.Random(3)
+    tree = [(dice.randrange(max(0, node - 4), node), node, 1) for node in range(1, 2000)]
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as passes:
+        assert_nearest(spark, tree, [0])
+    assert passes.call_count < 25
