@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from accountlens import streaming
 from accountlens.sources.schemas import CUSTOMER_CHANGES, EXPERIMENTS, OPPORTUNITIES
+from accountlens.streaming.feeds import first_arrivals
 from tests.messy import messy_tables
 from tests.support import assert_same, defined, stopped_after, write_rows
 
@@ -50,3 +52,10 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, messy, ou
         dates = streaming.stream_account_dates(spark, messy, output=output, batches=2)
         assert finished_batches(output) == 2
     assert_same(dates, defined(messy, "stream_account_dates"))
+
+
+def test_a_flood_of_copies_is_thinned_without_losing_any_key(spark):
+    neighbours = 2**62 + F.col("id") % 25_000
+    key = F.when(F.col("id") % 3 == 0, 2**62).when(F.col("id") % 1000 > 0, neighbours)
+    rows = spark.range(90_000, numPartitions=2).select(key.alias("key"))
+    assert_same(first_arrivals(rows, "key"), rows.distinct())
