@@ -23,3 +23,8 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """Start or reuse a session. Without ``master``, the cluster is the one that ``spark-submit`` names."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process instead of on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

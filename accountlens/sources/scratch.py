@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accountlens.session import is_local
 from accountlens.sources.folders import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-"))
     return context.getCheckpointDir()

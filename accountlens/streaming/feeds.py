@@ -8,13 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from accountlens.session import is_local
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.folders import file_version
 from accountlens.sources.schemas import schema_of
 from accountlens.sources.scratch import Scratch, output_folder
 from accountlens.sources.tables import Table, staging_path
 
-# A backlog is worked off in about this many batches, or in more if they would exceed the number of files.
+# A backlog is worked off in about this many batches, or in more if each would otherwise get too many files.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 4096
 
@@ -68,9 +69,9 @@ class Feed:
                 handle(scratch.store(batch), batch_id)
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_stored).trigger(availableNow=True)
-        # Each state partition is a database of its own, so Spark's default of 200 suits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _default_settings(self.spark, STATE_SETTINGS | partitions):
+        # Each state partition is a database of its own, and Spark's default of 200 is too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _default_settings(self.spark, STATE_SETTINGS | (one_per_core if is_local(self.spark) else {})):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
