@@ -6,6 +6,7 @@ from datetime import datetime
 
 # The moment at which the extracts were cut. Like every timestamp in them it has no zone and means UTC.
 REPORT_TIME = datetime(2025, 6, 30, 12)
+REPORT_MONTH = REPORT_TIME.date().replace(day=1)
 
 # Billing state codes. An overdue customer still counts as paying.
 STATE_NAMES = {1: "active", 2: "churned", 3: "trial", 4: "overdue", 5: "paused"}

@@ -15,11 +15,14 @@ def _column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_utc(time: datetime) -> datetime:
+    """``time`` without a zone; one that has a zone is first taken to UTC."""
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
 def moment(value: date | datetime) -> Column:
     """A literal timestamp without a zone. A date stands for its midnight, and a time with a zone is taken to UTC."""
-    if isinstance(value, datetime) and value.tzinfo:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit((as_utc(value) if isinstance(value, datetime) else value).isoformat()).cast("timestamp_ntz")
 
 
 def days(count: int) -> Column:
@@ -43,6 +46,16 @@ def period_start(time: ColumnOrName, period: str) -> Column:
     return F.trunc(_column(time).cast("date"), period)
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """The calendar month in which ``time`` lies, counted from January of the year 0."""
+    return F.year(time) * 12 + F.month(time) - 1
+
+
+def month_start(number: ColumnOrName) -> Column:
+    """The first day of the month with this ``month_number``."""
+    return F.make_date(F.floor(_column(number) / 12), _column(number) % 12 + 1, F.lit(1))
+
+
 def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     """How many month boundaries lie between two dates or timestamps, whatever their days."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)

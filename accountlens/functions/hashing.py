@@ -1,9 +1,10 @@
 """Fingerprints and random draws from hashes: the same for the same rows, however they are partitioned or retried."""
 
+import hashlib
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIFORM_STEPS = 2**52
@@ -31,3 +32,11 @@ def fingerprint(*columns: str) -> list[Column]:
     """128 bits that tell rows apart as well as ``columns`` do. Hashes skip nulls, so their places are hashed too."""
     parts = [*columns, *map(F.isnull, columns)]
     return [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in range(2)]
+
+
+def content_digest(rows: DataFrame) -> tuple[int, str]:
+    """The number of ``rows``, and a text that is the same exactly if the rows are, in whatever order."""
+    halves = rows.select(*fingerprint(*rows.columns))
+    totals = (F.sum(F.col(half).cast("decimal(28)")) for half in halves.columns)
+    count, *sums = halves.agg(F.count("*"), *totals).first()
+    return count, hashlib.sha256(f"{rows.dtypes} {count} {sums}".encode()).hexdigest()

@@ -12,6 +12,7 @@ PROJECTS = "cust_gae_account"
 EXPERIMENTS = "cust_gae_experiment"
 EXPERIMENT_LINES = "cust_gae_experiment_delta"
 CUSTOMER_CHANGES = "dim_customer_change"
+REVENUE_ENTRIES = "cust_sf_account_mrr"
 
 COLUMNS: dict[str, dict[str, str]] = {
     ACCOUNTS: {
@@ -81,10 +82,17 @@ COLUMNS: dict[str, dict[str, str]] = {
         "changed_at": "timestamp_ntz",
         "received_at": "timestamp_ntz",
     },
+    REVENUE_ENTRIES: {
+        "entry_id": "bigint",
+        "account_id": "string",
+        "revenue_month": "timestamp_ntz",
+        "amount": "decimal(18,2)",
+        "recorded_at": "timestamp_ntz",
+    },
 }
 
 FEEDS = (EXPERIMENT_LINES, CUSTOMER_CHANGES)
-REPORT_TABLES = tuple(table for table in COLUMNS if table not in FEEDS)
+REPORT_TABLES = tuple(table for table in COLUMNS if table not in (*FEEDS, REVENUE_ENTRIES))
 
 
 def schema_of(table: str) -> str:

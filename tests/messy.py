@@ -69,6 +69,7 @@ def messy_tables(seed: int, size: int = 120) -> dict[str, list[dict]]:
         schemas.PROJECTS: dice.with_copies([_project(dice, projects, codes) for _ in range(size * 2)]),
         schemas.EXPERIMENTS: dice.with_copies([_experiment(dice, number, projects) for number in range(size * 15)]),
         schemas.EXPERIMENT_LINES: [_line(dice, number, exported, projects) for number in range(size * 4)],
+        schemas.REVENUE_ENTRIES: dice.with_copies([_entry(dice, number, accounts) for number in range(size * 50)]),
     }
     return {table: [dict(zip(schemas.COLUMNS[table], row)) for row in rows] for table, rows in tables.items()}
 
@@ -167,6 +168,13 @@ def _experiment(dice: _Dice, experiment_id: int, projects: range) -> tuple:
     )
 
 
+def _entry(dice: _Dice, entry_id: int, accounts: list[str]) -> tuple:
+    month = dice.time() - timedelta(days=31 * dice.choice([0, 1, 2, 12, 25]))
+    amount = dice.pick(*map(Decimal, dice.sample(AMOUNTS, 3)))
+    recorded_at = month.replace(day=1, hour=0, minute=0, second=0, microsecond=0) + timedelta(days=dice.choice([9, 70]))
+    return entry_id, dice.pick(*accounts, "unlisted"), dice.maybe(month, 0.03), amount, recorded_at
+
+
 def _line(dice: _Dice, line_id: int, experiment_ids: range, projects: range) -> tuple:
     def text(value) -> str:
         if value is None:

@@ -1,6 +1,7 @@
 """Writing extracts for tests, and comparing results."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -26,6 +27,18 @@ ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
+# One task per shuffle partition and no broadcasts, as with large inputs.
+AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANAGER = "Customer Success Manager"
+
+
+def subscriber(account_id: str, **columns) -> dict:
+    """An account that is active and in the territory unless ``columns`` say otherwise."""
+    return {"account_id": account_id, "recurly_subscriber": "Y", "owner_id": "U7", "region": "EMEA"} | columns
+
+
+def billing_row(code: str, state: int | None, plan: int = 14) -> dict:
+    return {"customer_id": code, "current_subscription_id": plan, "current_subscription_state_id": state}
 
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
@@ -107,6 +120,37 @@ def stopped_after(commits: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.range(0).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    before = latest()
+    yield plans
+    executions = map(store.execution, range(before + 1, latest()))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows that each of its stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    written += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def _table(result: DataFrame | pa.Table) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 
