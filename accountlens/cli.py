@@ -28,6 +28,9 @@ OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
     TopCodes: (load_top_codes, "TOML_FILE"),
 }
 
+# A scheduled run that fell back on the default would supersede the report of that old time.
+REQUIRED_OPTIONS = {("run_reports", "report_time")}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
@@ -41,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder, as Parquet")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+                _add_option(command, parameter, required=(name, parameter.name) in REQUIRED_OPTIONS)
     return parser
 
 
@@ -53,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("accountlens").setLevel(logging.INFO)
     spark = build_session(f"accountlens {name}")
     try:
-        # Spark would read a missing column as nulls, and the job would quietly give wrong figures.
+        # A job would stop at the first fault that it meets, perhaps after hours. This names them all at once.
         extracts = Extracts(spark, source)
         extracts.check(extracts.present())
         result = JOBS[name](spark, source, **options)
@@ -65,10 +68,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, *, required: bool) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:
         reader, label = OPTION_TYPES[parameter.annotation]
-        command.add_argument(flag, type=reader, metavar=label, default=parameter.default, help="default: %(default)s")
+        fallback = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(flag, type=reader, metavar=label, **fallback)

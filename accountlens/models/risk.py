@@ -16,7 +16,7 @@ from accountlens.operators.joins import union_all
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.literals import small_table
 from accountlens.sources.scratch import materialize, output_folder
-from accountlens.sources.tables import Table, staging_path
+from accountlens.sources.tables import Table, staging
 
 logger = logging.getLogger(__name__)
 
@@ -60,9 +60,9 @@ def churn_risk_scores(
     model = fit_risk_model(customers)
     if model:
         saved = stored_risk_model(spark, folder)
-        staged = staging_path(saved.path)
-        model.save(staged)
-        saved.publish(staged)
+        with staging(spark, saved.path) as staged:
+            model.save(staged)
+            saved.publish(staged)
     area = area_under_roc(scores, "risk", "churned")
     logger.info("held-out area under the ROC curve: %s", area)
     stored_risk_metrics(spark, folder).replace(small_table(spark, [(area,)], "held_out_auc double"))

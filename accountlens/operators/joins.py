@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPY = "_copy"
+MAX_COPIES_IN_PLACE = 256
 COPIES_PER_CHUNK = 4096
 
 
@@ -47,11 +48,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows))
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row ``copies`` times, which must be at least once, with the copies numbered in the column ``COPY``.
+def repeat_in_place(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times, which must be at least once but not often, numbered in the column ``COPY``."""
+    return rows.withColumn(COPY, F.explode(F.sequence(F.lit(1), copies)))
 
-    The copies are first cut into chunks and dealt out, so that no task writes all those of a popular row.
-    """
+
+def repeat_spread(rows: DataFrame, copies: Column) -> DataFrame:
+    """``repeat_in_place`` for many copies. They are cut into chunks and dealt out, so that no task writes them all."""
     chunks = rows.withColumn("_last", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))))
     in_chunk = F.sequence(F.greatest(F.col("_last") - COPIES_PER_CHUNK, F.lit(0)) + 1, "_last")
     return spread(chunks).withColumn(COPY, F.explode(in_chunk)).drop("_last")
+
+
+def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
+    """Each row ``copies`` times, shuffling only those with many. ``rows`` are read twice and should be cheap."""
+    few = copies <= MAX_COPIES_IN_PLACE
+    return repeat_in_place(rows.where(few), copies).unionByName(repeat_spread(rows.where(~few), copies))

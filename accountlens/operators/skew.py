@@ -22,12 +22,14 @@ MAX_KEYS_IN_MEMORY = 10_000
 MERGE_LANES = 512
 
 
-def frequent_keys(rows: DataFrame, key: str, limit: float) -> DataFrame | None:
+def frequent_keys(rows: DataFrame, key: str, limit: float, weight: str | None = None) -> DataFrame | None:
     """The non-null keys with more than ``limit`` rows and how many ``shares`` of that size they fill, if any.
 
-    A list that proves to be short is kept in memory and broadcast. A longer one is written down, whole.
+    A row counts ``weight`` times if that column is given. A list that proves to be short is kept in memory and
+    broadcast. A longer one is written down, whole.
     """
-    shares = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(F.count("*") / limit).alias("shares"))
+    size = F.count("*") if weight is None else F.sum(weight)
+    shares = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.ceil(size / limit).alias("shares"))
     found = shares.where(F.col("shares") > 1)
     first = found.limit(MAX_KEYS_IN_MEMORY + 1).toArrow()
     if first.num_rows > MAX_KEYS_IN_MEMORY:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from accountlens.config import AGE_BUCKET_DAYS, AGE_BUCKETS
 from accountlens.operators.joins import lookup
-from accountlens.plans.experiments import COUNTS, hot_projects, project_counts, started, web_project_rows
+from accountlens.plans.experiments import COUNTS, project_counts, started, web_project_rows
 from accountlens.plans.timelines import JUST_AFTER, Measure, Timelines, count_between
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS
@@ -87,12 +87,12 @@ def bucket_measures() -> dict[str, Measure]:
     return {name: count_between(since, until) for name, (until, since) in zip(BUCKET_COLUMNS, pairwise(edges))}
 
 
-def age_buckets(cohort: DataFrame, held: DataFrame, extracts: Extracts) -> DataFrame:
+def age_buckets(cohort: DataFrame, held: DataFrame, experiments: DataFrame) -> DataFrame:
     """``BUCKET_COLUMNS`` for every number in the cohort: its experiments by age at each of its holders' end dates."""
     holders = F.col("holders")
     listed = held.withColumn("copies", holders * F.col("copies"))
     return (
-        Timelines(listed, started(extracts[EXPERIMENTS]), hot_projects(extracts))
+        Timelines(listed, experiments)
         .around(number_holders(cohort, "end_date").withColumnRenamed("end_date", "at"), **bucket_measures())
         .groupBy("account_number")
         .agg(*(F.sum(holders * F.col(name)).alias(name) for name in BUCKET_COLUMNS))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from accountlens.functions.dates import period_start
 from accountlens.functions.predicates import FEATURES, all_present, is_running, is_started, is_web_project, uses_feature
 from accountlens.operators.joins import lookup
-from accountlens.operators.skew import hot_keys
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS, PROJECTS
 
@@ -37,11 +36,6 @@ def distinct_experiments(extracts: Extracts, where: Column | None = None) -> Dat
     return (rows if where is None else rows.where(where)).dropDuplicates(["experiment_id"])
 
 
-def hot_projects(extracts: Extracts) -> DataFrame | None:
-    """The projects with too many started experiments for one task, if there are any."""
-    return hot_keys(started(extracts[EXPERIMENTS]), "project_id")
-
-
 def web_project_rows(extracts: Extracts) -> DataFrame:
     """The rows of web projects that name an account number, with the keys renamed to what they mean."""
     rows = extracts[PROJECTS].where(is_web_project() & all_present("account_id", "admin_account_id"))

@@ -1,11 +1,9 @@
 """An account number's experiments as they stood at given moments, such as its renewals.
 
-Pairing each moment with each experiment is the cheapest plan for nearly all numbers, but quadratic for a few. So each
-listing of a project under a number takes one of three routes, all of them exact:
-
-* As a rule, the number's few moments are attached to the project and tested against its experiments.
-* If the number has many moments, its experiments and moments are laid on one timeline, which is swept once.
-* If the project is listed under many numbers, their moments are laid on the project's timeline instead.
+Testing each of a project's experiments against the moments of the numbers that list it is the cheapest plan as long as
+those moments are few. Where they are not, experiments and moments are laid on one timeline, which is swept once. Each
+listing then moves whichever side is smaller: the project's experiments to the number's timeline, or the number's
+moments to the project's. All routes are exact.
 """
 
 from collections.abc import Callable
@@ -20,12 +18,14 @@ from pyspark.sql import functions as F
 from accountlens.functions.predicates import all_present
 from accountlens.operators.joins import lookup, union_all
 from accountlens.operators.running import Running, Span, as_of
-from accountlens.operators.skew import frequent_keys, salted_join, split_off
-from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
+from accountlens.operators.skew import frequent_keys, hot_keys, salted_join, split_off
+from accountlens.plans.experiments import listings, started
 from accountlens.sources.extracts import Extracts
+from accountlens.sources.schemas import EXPERIMENTS
+from accountlens.sources.scratch import materialize
 
+# The most moments, over all the numbers that list its project, against which an experiment is tested.
 MAX_PAIRED_MOMENTS = 32
-MAX_PAIRED_NUMBERS = 8
 
 # Offsets from a moment: the moment itself, and the next time that a timestamp can hold.
 NOW = timedelta(0)
@@ -59,15 +59,16 @@ def earliest_from(column: str, since: timedelta) -> Measure:
 class Timelines:
     """The dated ``experiments`` of the account numbers that ``listed`` pairs with projects.
 
-    If ``listed`` has a ``copies`` column, each experiment counts that many times.
+    If ``listed`` has a ``copies`` column, each experiment counts that many times. With ``distinct``, rows that share
+    an ``experiment_id`` are one experiment.
     """
 
-    def __init__(self, listed: DataFrame, experiments: DataFrame, hot_projects: DataFrame | None) -> None:
+    def __init__(self, listed: DataFrame, experiments: DataFrame, *, distinct: bool = False) -> None:
         listed = listed if "copies" in listed.columns else _counted_once(listed)
         self._listed = listed.select("account_number", "project_id", "copies")
-        self._experiments = experiments.where(F.col("created").isNotNull())
-        self._hot_projects = hot_projects
-        self._shared_projects = frequent_keys(listed, "project_id", MAX_PAIRED_NUMBERS)
+        self._rows = experiments.where(F.col("created").isNotNull())
+        self._experiments = self._rows.dropDuplicates(["experiment_id"]) if distinct else self._rows
+        self._hot_projects = hot_keys(experiments, "project_id")
 
     def around(self, moments: DataFrame, **measures: Measure) -> DataFrame:
         """Add ``measures`` to the distinct rows of ``moments``, which have an ``account_number`` and a time ``at``.
@@ -77,18 +78,15 @@ class Timelines:
         needed = sorted({"created", *(measure.column for measure in measures.values())} - {"copies"})
         experiments = self._experiments.select("project_id", *needed)
         timed = moments.where(all_present("account_number", "at"))
-        busy_numbers = frequent_keys(timed, "account_number", MAX_PAIRED_MOMENTS)
-        few_moments, many_moments = split_off(timed, busy_numbers, "account_number")
-        own, shared = split_off(self._listed, self._shared_projects, "project_id")
-
-        parts = [self._paired(few_moments, own, experiments, measures)]
-        if many_moments is not None:
-            busy = lookup(own, busy_numbers, "account_number", "left_semi")
-            events = salted_join(experiments, busy, "project_id", self._hot_projects)
-            parts.append(_swept(_counted_once(many_moments), events, "account_number", measures))
-        if shared is not None:
-            events = lookup(experiments, self._shared_projects, "project_id", "left_semi")
-            parts.append(_swept(timed.join(shared, "account_number"), _counted_once(events), "project_id", measures))
+        counts = timed.groupBy("account_number").agg(F.count("*").alias("moments"))
+        asked = lookup(self._listed, counts, "account_number", "inner")
+        crowded = frequent_keys(asked, "project_id", MAX_PAIRED_MOMENTS, weight="moments")
+
+        parts = [self._paired(timed, split_off(self._listed, crowded, "project_id")[0], experiments, measures)]
+        if crowded is not None:
+            readers, feeders = self._routes(asked, crowded, len(_offsets(measures)))
+            events = salted_join(experiments, feeders, "project_id", self._hot_projects)
+            parts.append(_swept(timed.join(readers, "account_number"), events, "timeline", measures))
 
         return (
             union_all([moments, *(part.select(*moments.columns, *measures) for part in parts)])
@@ -97,6 +95,20 @@ class Timelines:
             .fillna(0, [name for name, measure in measures.items() if measure.function is F.sum])
         )
 
+    def _routes(self, asked: DataFrame, crowded: DataFrame, rows_per_moment: int) -> tuple[DataFrame, DataFrame]:
+        """For the listings of ``crowded`` projects: the timelines that each number reads and each project feeds."""
+        sizes = lookup(self._rows, crowded, "project_id", "left_semi").groupBy("project_id").count()
+        moves_experiments = F.col("count") <= F.col("moments") * rows_per_moment
+        routed = materialize(lookup(asked, sizes, "project_id", "inner"))
+        owner = F.when(moves_experiments, F.col("account_number")), F.when(~moves_experiments, F.col("project_id"))
+        routed = routed.withColumn("timeline", F.struct(*owner))
+
+        def side(key: str, moves: Column) -> DataFrame:
+            at_home = _counted_once(routed.where(~moves).select(key, "timeline").distinct())
+            return routed.where(moves).select(key, "timeline", "copies").unionByName(at_home)
+
+        return side("account_number", ~moves_experiments), side("project_id", moves_experiments)
+
     def _paired(
         self, moments: DataFrame, listed: DataFrame, experiments: DataFrame, measures: dict[str, Measure]
     ) -> DataFrame:
@@ -121,7 +133,7 @@ class Timelines:
 
 def distinct_timelines(extracts: Extracts) -> Timelines:
     """The timelines of all account numbers, with each started experiment of their web projects once."""
-    return Timelines(listings(extracts), distinct_experiments(extracts), hot_projects(extracts))
+    return Timelines(listings(extracts), started(extracts[EXPERIMENTS]), distinct=True)
 
 
 def _counted_once(rows: DataFrame) -> DataFrame:

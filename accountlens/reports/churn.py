@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from accountlens.config import DEFAULT_RULES, DEFAULT_TOP_CODES, REPORT_TIME, CohortRules, TopCodes
 from accountlens.functions.dates import calendar_months
 from accountlens.functions.numbers import amount_text, monthly_rate, top_code
-from accountlens.operators.joins import COPY, lookup, repeat_rows
+from accountlens.operators.joins import COPY, MAX_COPIES_IN_PLACE, lookup, repeat_in_place, repeat_rows
 from accountlens.plans.accounts import ACTIVE, CHURN
 from accountlens.plans.cohort_usage import (
     BUCKET_COLUMNS,
@@ -17,13 +17,12 @@ from accountlens.plans.cohort_usage import (
     bucket_measures,
     held_projects,
     number_totals,
-    project_activity,
 )
 from accountlens.plans.cohorts import territory_cohort, with_number_as_record
-from accountlens.plans.experiments import with_usage
+from accountlens.plans.experiments import project_counts, started, with_usage
 from accountlens.plans.timelines import distinct_timelines
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import CUSTOMERS
+from accountlens.sources.schemas import CUSTOMERS, EXPERIMENTS
 from accountlens.sources.scratch import materialize
 
 PROJECTS_COLUMN = "number_of_web_projects"
@@ -35,7 +34,8 @@ def churn_features(
     spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, rules: CohortRules = DEFAULT_RULES
 ) -> DataFrame:
     """The churn report's rows before top-coding, with numeric revenue and every project metric filled in."""
-    return _repeat_per_billing_row(account_features(Extracts(spark, source), rules, report_time)).drop(COPY)
+    extracts = Extracts(spark, source)
+    return _repeat_per_billing_row(account_features(extracts, rules, report_time), extracts).drop(COPY)
 
 
 def churn_report(
@@ -53,8 +53,9 @@ def churn_report(
     Rows are sorted by status, name and age. Active web projects and cumulative usage are switched off, and always 1,
     unless ``all_metrics`` is set. With ``number_as_record``, ``account_number`` holds the account's whole cohort row.
     """
-    features = account_features(Extracts(spark, source), rules, report_time)
-    return as_churn_report(features, top_codes, number_as_record=number_as_record, all_metrics=all_metrics)
+    extracts = Extracts(spark, source)
+    features = account_features(extracts, rules, report_time)
+    return as_churn_report(features, extracts, top_codes, number_as_record=number_as_record, all_metrics=all_metrics)
 
 
 def churn_feature_histograms(
@@ -88,16 +89,20 @@ def top_code_impact(
     rules: CohortRules = DEFAULT_RULES,
     top_codes: TopCodes = DEFAULT_TOP_CODES,
 ) -> DataFrame:
-    """How many accounts each limit of the churn report lumps together, and how far that pulls the mean down."""
-    limits = {"mrr": top_codes.mrr, **_count_limits(top_codes)}
-    features = [
-        F.struct(F.lit(name).alias("feature"), F.lit(limit).alias("top_code_limit"), F.col(name).cast("double"))
-        for name, limit in limits.items()
-    ]
+    """How many accounts each limit of the churn report lumps together, and how far that pulls the mean down.
+
+    ``limited_mean`` is the mean of the values as the report writes them, with each account once per status.
+    """
+    limits = _count_limits(top_codes)
+    shown = {name: top_code(F.col(name), limit) for name, limit in limits.items()}
+    limits["mrr"] = top_codes.mrr
+    shown["mrr"] = F.when(F.col("mrr") > top_codes.mrr, float(top_codes.mrr_label)).otherwise(F.col("mrr"))
+    record = "struct<feature string, top_code_limit int, value double, shown double>"
+    features = [F.struct(F.lit(name), F.lit(limits[name]), name, shown[name]).cast(record) for name in limits]
     value, limit = F.col("value"), F.col("top_code_limit")
     return (
         account_features(Extracts(spark, source), rules, report_time)
-        .select("status", F.inline(F.array(*features)).alias("feature", "top_code_limit", "value"))
+        .select("status", F.inline(F.array(*features)))
         .where(value.isNotNull())
         .groupBy("feature", "status", limit)
         .agg(
@@ -105,7 +110,7 @@ def top_code_impact(
             F.count_if(value > limit).alias("top_coded_accounts"),
             F.max(value).alias("largest"),
             F.avg(value).alias("true_mean"),
-            F.avg(F.least(value, limit)).alias("limited_mean"),
+            F.avg("shown").alias("limited_mean"),
         )
     )
 
@@ -138,18 +143,18 @@ def churn_features_distinct(
     )
 
 
-def account_features(
-    extracts: Extracts, rules: CohortRules, report_time: datetime, activity: DataFrame | None = None
-) -> DataFrame:
+def account_features(extracts: Extracts, rules: CohortRules, report_time: datetime) -> DataFrame:
     """One row of features per row of the territory's cohort, and its ``billing_rows`` if there are several.
 
-    A caller that has the ``project_activity`` already may pass it in.
+    The experiments are read once. Only a time and a few flags of those in the cohort's projects are kept.
     """
     cohort = materialize(territory_cohort(extracts, rules, report_time))
     held = materialize(held_projects(cohort, extracts))
-    totals = number_totals(held, project_activity(extracts) if activity is None else activity)
+    narrowed = started(extracts[EXPERIMENTS]).drop("experiment_id")
+    experiments = materialize(lookup(narrowed, held.select("project_id"), "project_id", "left_semi"))
+    totals = number_totals(held, project_counts(experiments))
     per_number = (
-        age_buckets(cohort, held, extracts)
+        age_buckets(cohort, held, experiments)
         .join(totals, "account_number", "left")
         .join(_repeated_billing_codes(extracts), "account_number", "left")
     )
@@ -176,10 +181,15 @@ def account_features(
 
 
 def as_churn_report(
-    features: DataFrame, top_codes: TopCodes, *, number_as_record: bool = False, all_metrics: bool = False
+    features: DataFrame,
+    extracts: Extracts,
+    top_codes: TopCodes,
+    *,
+    number_as_record: bool = False,
+    all_metrics: bool = False,
 ) -> DataFrame:
     """Repeat, top-code and sort ``account_features`` the way that ``churn_report`` shows them."""
-    repeated = _repeat_per_billing_row(features)
+    repeated = _repeat_per_billing_row(features, extracts)
     coded = _top_coded(with_number_as_record(repeated) if number_as_record else repeated, top_codes)
     if not all_metrics:
         coded = coded.withColumns(dict.fromkeys(SWITCHED_OFF_COLUMNS, F.lit(1)))
@@ -207,6 +217,9 @@ def _repeated_billing_codes(extracts: Extracts) -> DataFrame:
     return codes.where(F.col("billing_rows") > 1)
 
 
-def _repeat_per_billing_row(features: DataFrame) -> DataFrame:
+def _repeat_per_billing_row(features: DataFrame, extracts: Extracts) -> DataFrame:
     """The report lists an account once for every billing row that has its number as code, and at least once."""
-    return repeat_rows(features, F.coalesce("billing_rows", F.lit(1))).drop("billing_rows")
+    copies = F.coalesce("billing_rows", F.lit(1))
+    if _repeated_billing_codes(extracts).where(copies > MAX_COPIES_IN_PLACE).isEmpty():
+        return repeat_in_place(features, copies).drop("billing_rows")
+    return repeat_rows(materialize(features), copies).drop("billing_rows")

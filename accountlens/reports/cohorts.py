@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_RULES, REPORT_TIME, CohortRules
-from accountlens.functions.dates import moment
+from accountlens.functions.dates import as_utc, moment
 from accountlens.plans.accounts import CHURN
 from accountlens.plans.billing import customers_after
 from accountlens.plans.cohorts import RULE_FLAGS, rule_flags, territory_cohort, with_number_as_record, worldwide_cohort
@@ -31,9 +31,19 @@ def emea_cohort(
 
 
 def emea_cohort_as_of(
-    spark: SparkSession, source: str, *, as_of: datetime = MONTH_LATER, rules: CohortRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = MONTH_LATER,
+    extract_time: datetime = REPORT_TIME,
+    rules: CohortRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The territory's cohort with billing as it stood at a later moment, rebuilt from the change feed."""
+    """The territory's cohort with billing as it stood at a later moment, rebuilt from the change feed.
+
+    The feed cannot be undone, so ``as_of`` must not lie before ``extract_time``, when the customer extract was cut.
+    """
+    if as_utc(as_of) < as_utc(extract_time):
+        raise ValueError(f"billing as of {as_of} cannot be rebuilt from an extract of {extract_time}")
     extracts = Extracts(spark, source)
     changes = extracts[CUSTOMER_CHANGES].where(F.col("changed_at") <= moment(as_of))
     return territory_cohort(extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], changes)), rules, as_of)

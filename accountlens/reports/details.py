@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from accountlens.config import AGE_BUCKET_DAYS, DEFAULT_RULES, REPORT_TIME, CohortRules
 from accountlens.functions.dates import micros_between, whole_days
 from accountlens.functions.predicates import is_started, is_web_project
-from accountlens.operators.joins import lookup, repeat_rows
+from accountlens.operators.joins import COPY, MAX_COPIES_IN_PLACE, lookup, repeat_in_place, repeat_rows, repeat_spread
+from accountlens.operators.running import with_position
 from accountlens.operators.skew import hot_keys, salted_join
 from accountlens.plans.cohort_usage import held_projects, number_holders
 from accountlens.plans.cohorts import territory_cohort
@@ -21,32 +22,37 @@ def cohort_projects(spark: SparkSession, source: str, *, rules: CohortRules = DE
     """The web projects of the territory's cohort, each row once per cohort row that holds its account number."""
     extracts = Extracts(spark, source)
     holders = number_holders(territory_cohort(extracts, rules, REPORT_TIME)).toDF("admin_account_id", "holders")
-    held = lookup(extracts[PROJECTS].where(is_web_project()), holders, "admin_account_id", "inner")
+    held = lookup(extracts[PROJECTS].where(is_web_project()), materialize(holders), "admin_account_id", "inner")
     return repeat_rows(held, F.col("holders")).select(*COLUMNS[PROJECTS])
 
 
 def cohort_experiments(
     spark: SparkSession, source: str, *, report_time: datetime = REPORT_TIME, rules: CohortRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The started experiments of the territory's cohort, aged against the end date of each row that counts them."""
+    """The started experiments of the territory's cohort, aged against the end date of each row that counts them.
+
+    Most experiments get a few rows, which are made where the join leaves them. Those under a widely held number can
+    get millions from very few bytes, so they are dealt out over all tasks each time that they are multiplied.
+    """
     extracts = Extracts(spark, source)
     cohort = materialize(territory_cohort(extracts, rules, report_time).select("account_number", "end_date"))
-    endings = number_holders(cohort, "end_date").withColumnRenamed("holders", "ending_holders")
-    viewpoints = (
-        held_projects(cohort, extracts)
-        .join(endings, "account_number")
-        .select(
-            F.col("project_id").alias("account_id"),
-            F.col("account_number").alias("admin_account_id"),
-            "end_date",
-            (F.col("copies") * F.col("holders") * F.col("ending_holders")).alias("copies"),
-        )
-    )
+    holders, copies = F.col("holders"), F.col("copies")
+    held = held_projects(cohort, extracts).withColumnRenamed("project_id", "account_id")
+    held = materialize(held.select("account_id", "account_number", holders, (copies * holders).alias("copies")))
     experiments = extracts[EXPERIMENTS].where(is_started())
-    counted = salted_join(experiments, viewpoints, "account_id", hot_keys(experiments, "account_id"))
-    return repeat_rows(counted, F.col("copies")).select(
+    hot, is_modest = hot_keys(experiments, "account_id"), copies * holders <= MAX_COPIES_IN_PLACE
+
+    viewpoints = held.where(is_modest).drop("holders").join(number_holders(cohort, "end_date"), "account_number")
+    rows = repeat_in_place(salted_join(experiments, viewpoints, "account_id", hot), copies * holders)
+    if not held.where(~is_modest).isEmpty():
+        sharing = lookup(cohort, held.where(~is_modest).select("account_number").distinct(), "account_number", "inner")
+        numbered = with_position(sharing, ["account_number"], [F.col("end_date"), F.monotonically_increasing_id()])
+        per_holder = repeat_spread(salted_join(experiments, held.where(~is_modest), "account_id", hot), holders)
+        dated = lookup(per_holder, numbered.withColumnRenamed("position", COPY), ["account_number", COPY])
+        rows = rows.unionByName(repeat_spread(dated, copies))
+    return rows.select(
         *COLUMNS[EXPERIMENTS],
         micros_between("created_gae", "end_date").alias("age_micros"),
         (whole_days("created_gae", "end_date") / AGE_BUCKET_DAYS).alias("age_in_months"),
-        "admin_account_id",
+        F.col("account_number").alias("admin_account_id"),
     )

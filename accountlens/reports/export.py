@@ -10,7 +10,7 @@ from accountlens.operators.running import with_position
 from accountlens.plans.accounts import ACTIVE, CHURN, billed_accounts
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.scratch import output_folder
-from accountlens.sources.tables import Table, staging_path
+from accountlens.sources.tables import Table, staging
 
 LIST_SCHEMA = "position bigint, account_id string, status string, account_name string, mrr decimal(18,0)"
 CSV_OPTIONS = {
@@ -39,9 +39,9 @@ def account_list_export(spark: SparkSession, source: str, *, output: str | None
     numbered = with_position(accounts, [], [F.col("status"), name.isNull(), name, F.col("account_id")])
 
     table = Table(spark, f"{output_folder(spark, output)}/account_list")
-    staged = staging_path(table.path)
-    numbered.select("position", *accounts.columns).orderBy("position").write.options(**CSV_OPTIONS).csv(staged)
-    return read_account_list(spark, table.publish(staged))
+    with staging(spark, table.path) as staged:
+        numbered.select("position", *accounts.columns).orderBy("position").write.options(**CSV_OPTIONS).csv(staged)
+        return read_account_list(spark, table.publish(staged))
 
 
 def read_account_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,13 @@ from accountlens.plans.cohort_usage import project_activity
 from accountlens.reports.churn import account_features, as_churn_report
 from accountlens.reports.usage import usage_rows
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.scratch import materialize, output_folder
-from accountlens.sources.tables import Table
+from accountlens.sources.scratch import output_folder
+from accountlens.sources.tables import Table, time_folder
 
 
 def published_report(spark: SparkSession, output: str, report: str, report_time: datetime = REPORT_TIME) -> Table:
     """The table in ``output`` that holds ``churn_report`` or ``usage_report`` for one report time."""
-    return Table(spark, f"{output}/{report}/{report_time.isoformat().replace(':', '')}")
+    return Table(spark, f"{output}/{report}/{time_folder(report_time)}")
 
 
 def run_reports(
@@ -33,13 +33,12 @@ def run_reports(
     """Check the extracts, publish both reports for one report time, and summarise what was published.
 
     Nothing is written if an extract is faulty. Each report appears all at once and supersedes only an earlier one
-    of the same report time, so a run that stopped is finished by starting it again.
+    of the same report time, and only if it differs, so a run that stopped is finished by starting it again.
     """
     extracts = Extracts(spark, source).check()
-    activity = materialize(project_activity(extracts))
     reports = {
-        "churn_report": as_churn_report(account_features(extracts, rules, report_time, activity), top_codes),
-        "usage_report": usage_rows(extracts, rules, report_time, activity),
+        "churn_report": as_churn_report(account_features(extracts, rules, report_time), extracts, top_codes),
+        "usage_report": usage_rows(extracts, rules, report_time, project_activity(extracts)),
     }
 
     folder = output_folder(spark, output)

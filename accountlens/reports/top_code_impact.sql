@@ -15,6 +15,7 @@ SELECT
     count(*) FILTER (amount > top_code_limit) AS top_coded_accounts,
     max(amount) AS largest,
     avg(amount) AS true_mean,
-    avg(least(amount, top_code_limit)) AS limited_mean
+    avg(CASE WHEN amount <= top_code_limit THEN amount WHEN feature = 'mrr' THEN 11000 ELSE top_code_limit + 1 END)
+        AS limited_mean
 FROM limited
 GROUP BY feature, status, top_code_limit

@@ -14,7 +14,7 @@ from accountlens.plans.cohorts import with_number_as_record, worldwide_cohort
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
 from accountlens.sources.scratch import materialize, output_folder
-from accountlens.sources.tables import KeyedTable
+from accountlens.sources.tables import KeyedTable, time_folder
 
 
 def usage_report(
@@ -45,22 +45,21 @@ def usage_report_refresh(
 
     The feed must hold all changes since the customer extract was cut.
 
-    If ``output`` holds no report yet, the one from before the feed is stored first. Only accounts that differ are
-    written, so the same feed applied again writes nothing. Billing changes cannot alter a project's experiments,
-    so these are counted once for both states of the report.
+    The result compares the report before the feed with the one after it, whatever is stored, so a run that is repeated
+    or restarted returns the same rows. If ``output`` holds no report for this time yet, the earlier one is stored
+    first. Only accounts that differ from the stored ones are written. Billing changes cannot alter a project's
+    experiments, so these are counted once for both states of the report.
     """
     extracts = Extracts(spark, source)
-    stored = stored_usage_report(spark, output_folder(spark, output))
+    changed = extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], extracts[CUSTOMER_CHANGES]))
     activity = materialize(project_activity(extracts))
-    if not stored.exists():
-        stored.replace(usage_rows(extracts, rules, report_time, activity))
+    old, new = (materialize(usage_rows(state, rules, report_time, activity)) for state in (extracts, changed))
 
-    changed = extracts.with_table(CUSTOMERS, customers_after(extracts[CUSTOMERS], extracts[CUSTOMER_CHANGES]))
-    comparison = materialize(compare(stored.read(), usage_rows(changed, rules, report_time, activity), stored.keys))
-    upserts = as_upserts(comparison, stored.keys)
-    if not upserts.isEmpty():
-        stored.upsert(upserts)
-    return comparison.select(
+    stored = stored_usage_report(spark, output_folder(spark, output), report_time)
+    if not stored.exists():
+        stored.replace(old)
+    stored.upsert(as_upserts(compare(stored.read(), new, stored.keys), stored.keys))
+    return compare(old, new, stored.keys).select(
         "account_id",
         "outcome",
         F.col("old.number_of_experiments").alias("old_experiments"),
@@ -68,9 +67,9 @@ def usage_report_refresh(
     )
 
 
-def stored_usage_report(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``usage_report_refresh`` keeps in ``output``."""
-    return KeyedTable(spark, f"{output}/current_usage_report", ["account_id"])
+def stored_usage_report(spark: SparkSession, output: str, report_time: datetime = REPORT_TIME) -> KeyedTable:
+    """The table that ``usage_report_refresh`` keeps in ``output`` for one report time."""
+    return KeyedTable(spark, f"{output}/current_usage_report/{time_folder(report_time)}", ["account_id"])
 
 
 def usage_rows(

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.sources.folders import list_names
+from accountlens.sources.folders import footer_has, list_names
 from accountlens.sources.schemas import COLUMNS, REPORT_TABLES, schema_of
 
 
@@ -18,17 +19,25 @@ class ExtractError(ValueError):
 class Extracts:
     """The extracts in ``folder``, each a Parquet file or folder named ``<table>.parquet``.
 
-    ``extracts[table]`` is the table with its declared schema, repeated rows and all.
+    ``extracts[table]`` is the table with its declared schema, repeated rows and all. Spark would read a missing column
+    as nulls, so a table that lacks one raises an ``ExtractError`` on first use.
     """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    _used: set[str] = field(default_factory=set, repr=False, compare=False)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.substitutes:
             return self.substitutes[table].select(*COLUMNS[table])
-        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+        rows = self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+        if table not in self._used:
+            # Only the full check knows the columns that are folder names, so it has the last word.
+            if not all(footer_has(self.spark, file, COLUMNS[table]) for file in islice(rows._jdf.inputFiles(), 1)):
+                self.check([table])
+            self._used.add(table)
+        return rows
 
     def path(self, table: str) -> str:
         """Where ``table`` is stored."""

@@ -1,11 +1,13 @@
 """Folder operations on whichever file system Spark itself would use for a path."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,8 +30,25 @@ def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not rename {staged} to {target}")
 
 
-def file_version(spark: SparkSession, path: str) -> int | None:
-    """A number that rises whenever the file at ``path`` is replaced; none if ``path`` is a folder."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file rather than a folder."""
     file_system, location = resolve(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getModificationTime() if status.isFile() else None
+    return file_system.getFileStatus(location).isFile()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and any above it."""
+    file_system, location = resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def footer_has(spark: SparkSession, file: str, columns: Iterable[str]) -> bool:
+    """Whether the Parquet file at the URI ``file`` has all ``columns``. Unlike inferring a schema, this runs no job."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(file))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return all(map(schema.containsField, columns))
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

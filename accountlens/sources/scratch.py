@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from accountlens.sources.folders import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -19,14 +24,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-"))
+    made = f"file://{tempfile.mkdtemp(prefix='accountlens-')}"
+    file_system, location = resolve(spark, made)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
 class Scratch:
     """A new, uniquely named folder inside the shared one.
 
-    It is removed when the application ends or, used as a context manager, when the block does.
+    It is removed when the application or the ``scratch_scope`` ends or, used as a context manager, when the block does.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -35,6 +43,8 @@ class Scratch:
         self._file_system, self._made = resolve(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
+        if scope := _scope.get():
+            scope.callback(self.discard)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -48,12 +58,27 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def everything(self, like: DataFrame) -> DataFrame:
+        """All that has been stored here so far, which must have the columns of ``like``."""
+        return self.spark.read.schema(like.schema).parquet(self.path, recursiveFileLookup=True)
+
     def discard(self) -> None:
         """Remove the folder now; whatever was stored in it must not be read again."""
         self._file_system.delete(self._made, True)
         self._file_system.cancelDeleteOnExit(self._made)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch space that the block takes when it ends, so that a long session does not pile it up.
+
+    Results made inside must be written or collected inside.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a result that several steps read.
 

@@ -4,22 +4,29 @@ A table is a Parquet folder with partitions such as ``commit=00000000-full`` and
 each under a hidden name, and one rename makes it visible. The table's rows are those of the latest full commit and of
 the partial ones after it. Nothing published is ever changed or removed, so a reader is never cut off by a writer.
 
+A plain read of the folder is right until a commit replaces or updates earlier rows. From that one on, the partitions
+are named ``revision=...``, so that Spark refuses a plain read instead of mixing versions.
+
 Like Spark's streaming checkpoints, this needs a file system with atomic renames and one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.functions.hashing import content_digest
 from accountlens.operators.changes import REMOVED
 from accountlens.operators.joins import lookup
-from accountlens.sources.folders import list_names, move_into_place
+from accountlens.sources.folders import list_names, move_into_place, resolve
 
-COMMIT_NAME = re.compile(r"commit=(\d+)-(full|part)")
+COMMIT_NAME = re.compile(r"(?:commit|revision)=(\d+)-(full|part)")
+STAGING = "_staging-"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,16 +38,27 @@ class Commit(NamedTuple):
     path: str
 
 
-def staging_path(folder: str) -> str:
-    """A new path inside ``folder`` that readers do not look at."""
-    return f"{folder}/_staging-{uuid.uuid4().hex}"
+def time_folder(time: datetime) -> str:
+    """The name of the folder that keeps the tables of one report time apart from the others."""
+    return time.isoformat().replace(":", "")
+
+
+@contextmanager
+def staging(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path inside ``folder`` that readers do not look at. What the block leaves unpublished there is removed."""
+    path = f"{folder}/{STAGING}{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, made = resolve(spark, path)
+        file_system.delete(made, True)
 
 
 class Table:
     """A published table that is replaced as a whole or appended to.
 
     Writers may pass the ``number`` of the commit, such as a stream's batch id. If the table has reached that number
-    already, the write is a repeat and is skipped.
+    already, the write is a repeat and is skipped. Without a number, a write that would change nothing is skipped.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -61,6 +79,12 @@ class Table:
         start = max((place for place, commit in enumerate(commits) if commit.full), default=0)
         return commits[start:]
 
+    def expirable(self) -> list[str]:
+        """The superseded commits, and what killed writers have left, for a retention policy to remove between runs."""
+        superseded = self.commits()[: -len(self.current())] if self.exists() else []
+        abandoned = (name for name in list_names(self.spark, self.path) if name.startswith(STAGING))
+        return [*(commit.path for commit in superseded), *(f"{self.path}/{name}" for name in abandoned)]
+
     def next_number(self) -> int:
         """The number that the next commit gets."""
         return max((commit.number for commit in self.commits()), default=-1) + 1
@@ -82,8 +106,10 @@ class Table:
         self._write(rows, number, full=False)
 
     def missing(self, rows: DataFrame, key: str) -> DataFrame:
-        """The ``rows`` whose ``key`` is not in the table yet."""
-        return rows.join(self.read(), key, "left_anti") if self.exists() else rows
+        """The ``rows`` whose ``key`` is not in the table yet. If they are few, it is scanned but not shuffled."""
+        if not self.exists():
+            return rows
+        return rows.join(self.read().select(key).join(rows, key, "left_semi"), key, "left_anti")
 
     def append_missing(self, rows: DataFrame, key: str) -> None:
         """Add the ``rows`` whose ``key`` is not in the table yet, so that adding them again changes nothing."""
@@ -91,28 +117,46 @@ class Table:
 
     def publish(self, staged: str, number: int | None = None, *, full: bool = True) -> str:
         """Turn a folder that the caller has finished writing into a commit, and return its path."""
+        commits = self.commits()
         number = self.next_number() if number is None else number
-        target = f"{self.path}/commit={number:08d}-{'full' if full else 'part'}"
+        revises = commits and (self._revises(full) or commits[-1].path.startswith(f"{self.path}/revision="))
+        target = f"{self.path}/{'revision' if revises else 'commit'}={number:08d}-{'full' if full else 'part'}"
         move_into_place(self.spark, staged, target)
         return target
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.option("basePath", self.path).parquet(*(commit.path for commit in commits))
+        rows = self.spark.read.option("basePath", self.path).parquet(*(commit.path for commit in commits))
+        return rows.withColumnRenamed("revision", "commit")
 
     def _write(self, rows: DataFrame, number: int | None, *, full: bool) -> None:
         if number is not None and number < self.next_number():
             return
-        staged = staging_path(self.path)
-        if self.partition_by:
-            # Rebalancing gathers each small partition into one file and spreads a large one over many tasks.
-            rows.hint("rebalance", *self.partition_by).write.parquet(staged, partitionBy=self.partition_by)
-            if not any("=" in name for name in list_names(self.spark, staged)):
-                # Without rows a partitioned write leaves no file from which readers could take the schema.
-                folder = "/".join([staged, *(f"{column}={NULL_PARTITION}" for column in self.partition_by)])
-                rows.limit(0).drop(*self.partition_by).write.parquet(folder)
-        else:
-            rows.write.parquet(staged)
-        self.publish(staged, number, full=full)
+        with staging(self.spark, self.path) as staged:
+            # Updates by key are always read whole, so partitions would only cut them into small files.
+            if self.partition_by and (full or not self._revises(full)):
+                self._write_partitions(rows, staged)
+            else:
+                rows.write.parquet(staged)
+            if number is not None or self._is_changed_by(staged, full):
+                self.publish(staged, number, full=full)
+
+    def _write_partitions(self, rows: DataFrame, staged: str) -> None:
+        # Rebalancing gathers each small partition into one file and spreads a large one over many tasks.
+        rows.hint("rebalance", *self.partition_by).write.parquet(staged, partitionBy=self.partition_by)
+        if not any("=" in name for name in list_names(self.spark, staged)):
+            # Without rows a partitioned write leaves no file from which readers could take the schema.
+            folder = "/".join([staged, *(f"{column}={NULL_PARTITION}" for column in self.partition_by)])
+            rows.limit(0).drop(*self.partition_by).write.parquet(folder)
+
+    def _is_changed_by(self, staged: str, full: bool) -> bool:
+        if not self.exists():
+            return True
+        written = self.spark.read.option("basePath", staged).parquet(f"{staged}/[^_.]*")
+        return content_digest(written) != content_digest(self.read()) if full else not written.isEmpty()
+
+    def _revises(self, full: bool) -> bool:
+        """Whether a commit of this kind overrides earlier rows."""
+        return full
 
 
 class KeyedTable(Table):
@@ -122,8 +166,10 @@ class KeyedTable(Table):
     a full commit, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16, partition_by: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
         self.max_parts = max_parts
 
@@ -155,6 +201,9 @@ class KeyedTable(Table):
         else:
             self.append(changes, number)
 
+    def _revises(self, full: bool) -> bool:
+        return True
+
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return lookup(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(_surviving(changes))
 

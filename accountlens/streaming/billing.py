@@ -1,10 +1,12 @@
 """Following the billing change feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import DEFAULT_RULES, CohortRules
-from accountlens.functions.dates import days
+from accountlens.functions.dates import month_number
 from accountlens.functions.predicates import is_churned, is_on_covered_plan, is_paying
 from accountlens.operators.changes import REMOVED, latest_per_key
 from accountlens.operators.joins import lookup, union_all
@@ -14,10 +16,10 @@ from accountlens.plans.billing import PLAN_AND_STATE, latest_changes
 from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS, SUBSCRIPTIONS
 from accountlens.sources.scratch import Scratch, materialize
 from accountlens.sources.tables import KeyedTable, Table
-from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
+from accountlens.streaming.feeds import BATCHES, Feed, months_within
 
 ALERT_COLUMNS = ("change_id", "account_id", "customer_id", "changed_at", "user_name", "mrr")
-RETURN_WITHIN_DAYS = 31
+RETURN_WITHIN = timedelta(days=31)
 
 
 def stream_churn_alerts(
@@ -46,7 +48,7 @@ def stream_churn_alerts(
 
     is_alarming = ~F.col("is_deleted") & is_churned() & is_on_covered_plan(rules)
     churns = feed.stream(CUSTOMER_CHANGES, batches).where(is_alarming).select("change_id", "customer_id", "changed_at")
-    feed.run(first_arrivals(churns, "change_id"), alert)
+    feed.run(churns.dropDuplicates(["change_id"]), alert)
     return alerts.read()
 
 
@@ -91,12 +93,15 @@ def stream_reactivations(
     every return; instead each batch sweeps the stretch of its customers' timelines that it can affect.
     """
     feed = Feed(spark, source, output, "reactivations")
-    turns = KeyedTable(spark, f"{feed.folder}/cancellations_and_returns", ["change_id"])
+    turns = KeyedTable(spark, f"{feed.folder}/cancellations_and_returns", ["change_id"], partition_by=["month"])
 
     def match(changes: DataFrame, batch_id: int) -> None:
+        nearby = changes.distinct()
+        if turns.exists():
+            months = months_within(changes, "changed_at", RETURN_WITHIN)
+            nearby = _with_nearby(changes, turns.read().where(F.col("month").isin(months)).drop("month"))
         with Scratch(spark) as scratch:
-            nearby = _with_nearby(changes, turns.read()) if turns.exists() else changes.distinct()
-            turns.upsert(_matched(scratch.store(nearby)), batch_id)
+            turns.upsert(_matched(scratch.store(nearby)).withColumn("month", month_number("changed_at")), batch_id)
 
     arrivals = (
         feed.stream(CUSTOMER_CHANGES, batches)
@@ -126,9 +131,8 @@ def stream_reactivations(
 
 def _with_nearby(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """New changes and the stored ones near enough to match them. A change that comes again keeps its stored row."""
-    window = days(RETURN_WITHIN_DAYS)
     reach = changes.groupBy("customer_id").agg(
-        (F.min("changed_at") - window).alias("earliest"), (F.max("changed_at") + window).alias("latest")
+        (F.min("changed_at") - RETURN_WITHIN).alias("earliest"), (F.max("changed_at") + RETURN_WITHIN).alias("latest")
     )
     in_reach = F.col("changed_at").between(F.col("earliest"), F.col("latest"))
     near = lookup(stored, reach, "customer_id", "inner").where(in_reach).select(*stored.columns)
@@ -141,7 +145,7 @@ def _matched(changes: DataFrame) -> DataFrame:
     next_return = Running(F.min, F.struct("changed_at", "change_id"), Span.AFTER)
     is_return = F.col("is_return")
     found = as_of(changes.where(~is_return), changes.where(is_return), "customer_id", "changed_at", found=next_return)
-    in_time = ~is_return & (F.col("found.changed_at") <= F.col("changed_at") + days(RETURN_WITHIN_DAYS))
+    in_time = ~is_return & (F.col("found.changed_at") <= F.col("changed_at") + RETURN_WITHIN)
     first_return = F.least("first_return", F.when(in_time, F.col("found")))
     return (
         lookup(changes, found, ["customer_id", "changed_at"])

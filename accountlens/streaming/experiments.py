@@ -9,7 +9,7 @@ from accountlens.plans.experiments import listings, project_counts, started, sum
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.scratch import Scratch, materialize
 from accountlens.sources.tables import KeyedTable
-from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
+from accountlens.streaming.feeds import BATCHES, Feed
 
 COUNTERS = {"experiments": "number_of_experiments", **FEATURE_COLUMNS}
 # Spark counts windows from 1 January 1970, a Thursday.
@@ -33,7 +33,7 @@ def stream_usage_counters(
             added = sum_by_number(project_counts(experiments), listed, list(COUNTERS)).withColumnsRenamed(COUNTERS)
             counters.upsert(_added_to(counters, scratch.store(added)) if counters.exists() else added, batch_id)
 
-    feed.run(first_arrivals(started(feed.stream(EXPERIMENTS, batches)), "experiment_id"), count)
+    feed.run(started(feed.stream(EXPERIMENTS, batches)).dropDuplicates(["experiment_id"]), count)
     return counters.read()
 
 
@@ -49,7 +49,7 @@ def stream_weekly_experiments(
         .select("experiment_id", "created_gae", "experiment_type", is_running().alias("running"))
     )
     counts = (
-        first_arrivals(arrivals, "experiment_id")
+        arrivals.dropDuplicates(["experiment_id"])
         .groupBy(F.window("created_gae", "28 days", "7 days", MONDAY_OFFSET), "experiment_type")
         .agg(F.count("*").alias("experiments"), F.count_if("running").alias("running_experiments"))
         .select(

@@ -3,17 +3,19 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from accountlens.functions.dates import month_number
+from accountlens.functions.hashing import content_digest
 from accountlens.session import is_local
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.folders import file_version
+from accountlens.sources.folders import is_file, list_names, make_folder
 from accountlens.sources.schemas import schema_of
 from accountlens.sources.scratch import Scratch, output_folder
-from accountlens.sources.tables import Table, staging_path
+from accountlens.sources.tables import Table, staging
 
 # A backlog is worked off in about this many batches, or in more if each would otherwise get too many files.
 BATCHES = 3
@@ -48,12 +50,8 @@ class Feed:
 
         A folder is followed in place. A single file cannot be read in parts, so it is first cut into several.
         """
-        path = self.extracts.path(table)
-        version = file_version(self.spark, path)
-        if version is None:
-            files = len(self.extracts[table].inputFiles())
-        else:
-            path, files = self._cut(self.extracts[table], version, batches)
+        path, rows = self.extracts.path(table), self.extracts[table]
+        path, files = self._cut(rows, batches) if is_file(self.spark, path) else (path, len(rows.inputFiles()))
         per_batch = min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH)
         return self.spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", per_batch).parquet(path)
 
@@ -78,29 +76,27 @@ class Feed:
         finally:
             query.stop()
 
-    def _cut(self, rows: DataFrame, version: int, parts: int) -> tuple[str, int]:
-        """Copy each version of a file once, in its own order; return the pattern of the copies and their number."""
+    def _cut(self, rows: DataFrame, parts: int) -> tuple[str, int]:
+        """Copy each delivery of a file once, in its own order; return the pattern of the copies and their number.
+
+        A delivery is known by its content, since a file may be replaced by one with the same or an earlier time.
+        """
         copies = Table(self.spark, f"{self.folder}/arrivals")
-        if version >= copies.next_number():
-            staged = staging_path(copies.path)
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(staged)
-            copies.publish(staged, version, full=False)
+        count, digest = content_digest(rows)
+        receipt = f"_delivery-{digest}"
+        if not copies.exists() or receipt not in list_names(self.spark, copies.commits()[-1].path):
+            with staging(self.spark, copies.path) as staged:
+                rows.write.option("maxRecordsPerFile", math.ceil(count / parts)).parquet(staged)
+                make_folder(self.spark, f"{staged}/{receipt}")
+                copies.publish(staged, full=False)
         pattern = f"{copies.path}/commit=*"
         return pattern, len(self.spark.read.schema(rows.schema).parquet(pattern).inputFiles())
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The rows of ``stream`` whose ``key`` has not been seen before, however long ago.
-
-    On a stream ``dropDuplicates`` sends every copy to the task that keeps the key's state. Thinning the copies out
-    ahead of that shuffle keeps a flood of them off that task.
-    """
-
-    def thinned(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(pc.index_in(pc.unique(chunk[key]), chunk[key]))
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+def months_within(batch: DataFrame, time: str, reach: timedelta) -> list[int]:
+    """The numbers of the months that come within ``reach`` of a ``time`` in ``batch``, to prune a stored history."""
+    months = F.sequence(month_number(F.col(time) - reach), month_number(F.col(time) + reach))
+    return [month for (month,) in batch.select(F.explode(months)).distinct().collect()]
 
 
 @contextmanager

@@ -9,16 +9,18 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accountlens.functions.dates import time_slot
+from accountlens.functions.dates import month_number, time_slot
 from accountlens.functions.predicates import holds, uses_feature
 from accountlens.operators.changes import REMOVED
 from accountlens.operators.joins import lookup
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.tables import KeyedTable
-from accountlens.streaming.feeds import BATCHES, Feed, first_arrivals
+from accountlens.streaming.feeds import BATCHES, Feed, months_within
 
 MAX_PAUSE = timedelta(minutes=30)
 SESSION_KEY = ("account_id", "session_start")
+# Sessions are stored by month. The few that cross into another lie in this partition, which every batch reads.
+SEVERAL_MONTHS = -1
 
 
 def stream_editing_sessions(
@@ -26,21 +28,25 @@ def stream_editing_sessions(
 ) -> DataFrame:
     """Group each project's arriving experiments into working sessions; a late one may join two sessions into one."""
     feed = Feed(spark, source, output, "editing_sessions")
-    sessions = KeyedTable(spark, f"{feed.folder}/sessions", SESSION_KEY)
+    sessions = KeyedTable(spark, f"{feed.folder}/sessions", SESSION_KEY, partition_by=["month"])
+    first_month, last_month = month_number("session_start"), month_number("session_end")
+    month = F.when(first_month == last_month, first_month).otherwise(SEVERAL_MONTHS)
 
     def extend(experiments: DataFrame, batch_id: int) -> None:
         pieces = _pieces(experiments).withColumn("is_new", F.lit(True))
         if sessions.exists():
-            pieces = pieces.unionByName(_within_reach(sessions.read(), experiments).withColumn("is_new", F.lit(False)))
-        sessions.upsert(_merged(pieces), batch_id)
+            months = months_within(experiments, "created_gae", MAX_PAUSE)
+            stored = sessions.read().where(F.col("month").isin(SEVERAL_MONTHS, *months)).drop("month")
+            pieces = pieces.unionByName(_within_reach(stored, experiments).withColumn("is_new", F.lit(False)))
+        sessions.upsert(_merged(pieces).withColumn("month", month), batch_id)
 
     arrivals = (
         feed.stream(EXPERIMENTS, batches)
         .where(F.col("created_gae").isNotNull())
         .select("experiment_id", "account_id", "created_gae", uses_feature("multivariate").alias("multivariate"))
     )
-    feed.run(first_arrivals(arrivals, "experiment_id").drop("experiment_id"), extend)
-    return sessions.read()
+    feed.run(arrivals.dropDuplicates(["experiment_id"]).drop("experiment_id"), extend)
+    return sessions.read().drop("month")
 
 
 def _pieces(experiments: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from accountlens.functions.dates import days, period_start, whole_days
 from accountlens.functions.predicates import FEATURES
 from accountlens.operators.joins import lookup
-from accountlens.operators.skew import hot_keys
 from accountlens.plans.accounts import crm_accounts, with_owner, with_vertical
 from accountlens.plans.experiments import listings, number_counts, project_counts, started
 from accountlens.plans.timelines import JUST_AFTER, Timelines, earliest_from
@@ -64,7 +63,7 @@ def multivariate_adoption_funnel(spark: SparkSession, source: str) -> DataFrame:
     listed = materialize(listings(extracts))
     plain_tests = project_counts(started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "ab")))
     multivariate_tests = started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "multivariate"))
-    timelines = Timelines(listed, multivariate_tests, hot_keys(multivariate_tests, "project_id"))
+    timelines = Timelines(listed, multivariate_tests)
     next_test = earliest_from("created", JUST_AFTER)
 
     entries = (

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.dates import whole_days
 from accountlens.plans.accounts import crm_accounts
-from accountlens.plans.experiments import distinct_experiments, hot_projects, listings
+from accountlens.plans.experiments import listings, started
 from accountlens.plans.lifetimes import account_dates
 from accountlens.plans.renewals import renewal_decisions, with_prior_usage
 from accountlens.plans.timelines import NOW, Timelines, count_between, earliest_from
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import OPPORTUNITIES
+from accountlens.sources.schemas import EXPERIMENTS, OPPORTUNITIES
 from accountlens.sources.scratch import materialize
 
 
@@ -23,8 +23,8 @@ def time_to_first_experiment(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("start_date").isNotNull())
         .select("account_id", "account_number", F.col("start_date").alias("at"))
     )
-    experiments = distinct_experiments(extracts).withColumn("arrival", F.struct("created", "experiment_id"))
-    usage = Timelines(listings(extracts), experiments, hot_projects(extracts)).around(
+    experiments = started(extracts[EXPERIMENTS]).withColumn("arrival", F.struct("created", "experiment_id"))
+    usage = Timelines(listings(extracts), experiments, distinct=True).around(
         starts, trial_experiments=count_between(None, NOW), first=earliest_from("arrival", NOW)
     )
     return usage.select(

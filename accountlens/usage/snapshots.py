@@ -15,7 +15,7 @@ from accountlens.plans.experiments import distinct_experiments, listings
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.folders import list_names
 from accountlens.sources.scratch import output_folder
-from accountlens.sources.tables import Table, staging_path
+from accountlens.sources.tables import Table, staging
 
 BUCKETS = {bucket: f"bucket_{bucket}" for bucket in range(1, AGE_BUCKETS + 1)}
 
@@ -48,14 +48,15 @@ def usage_snapshot_backfill(
     pending = [day for day in dates if redo or not tables[day].exists()]
 
     for some_dates in batched(pending, dates_per_pass):
-        snapshots, staged = age_snapshots(extracts, some_dates), staging_path(folder)
-        snapshots.withColumn("folder", F.col("snapshot_date")).write.parquet(staged, partitionBy="folder")
-        written = list_names(spark, staged)
-        for day in some_dates:
-            if f"folder={day}" in written:
-                tables[day].publish(f"{staged}/folder={day}")
-            else:
-                tables[day].replace(snapshots.limit(0))
+        snapshots = age_snapshots(extracts, some_dates)
+        with staging(spark, tables[some_dates[0]].path) as staged:
+            snapshots.withColumn("folder", F.col("snapshot_date")).write.parquet(staged, partitionBy="folder")
+            written = list_names(spark, staged)
+            for day in some_dates:
+                if f"folder={day}" in written:
+                    tables[day].publish(f"{staged}/folder={day}")
+                else:
+                    tables[day].replace(snapshots.limit(0))
     return spark.read.parquet(*(table.current()[-1].path for table in tables.values()))
 
 

@@ -66,4 +66,10 @@ def test_faulty_extracts_end_the_run_with_a_message(extracts_of):
 
 def test_missing_extracts_end_a_report_run_with_a_message(tmp_path):
     with pytest.raises(SystemExit, match="cust_sf_account cannot be read"):
-        cli.main(["run_reports", str(tmp_path)])
+        cli.main(["run_reports", str(tmp_path), "--report-time", "now"])
+
+
+def test_a_report_run_must_name_its_time(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run_reports", "extracts"])
+    assert "required: --report-time" in capsys.readouterr().err

@@ -16,21 +16,20 @@ from accountlens.reports.usage import stored_usage_report
 from accountlens.sources import schemas
 from accountlens.sources.extracts import ExtractError
 from tests.messy import messy_tables
-from tests.support import assert_same, defined, rows_of, session_settings, stopped_after
+from tests.support import (
+    MANAGER,
+    assert_same,
+    billing_row,
+    defined,
+    rows_of,
+    session_settings,
+    stopped_after,
+    subscriber,
+)
 
-MANAGER = "Customer Success Manager"
 LOST_AT = datetime(2025, 5, 1)
 
 
-def subscriber(account_id: str, **columns) -> dict:
-    """An account that is active and in the territory unless ``columns`` say otherwise."""
-    return {"account_id": account_id, "recurly_subscriber": "Y", "owner_id": "U7", "region": "EMEA"} | columns
-
-
-def billing_row(code: str, state: int, plan: int = 14) -> dict:
-    return {"customer_id": code, "current_subscription_id": plan, "current_subscription_state_id": state}
-
-
 @pytest.fixture
 def shared_number(extracts_of) -> str:
     """An active and a churned account whose one number has one web project with three started experiments."""
@@ -129,13 +128,18 @@ def test_the_ways_into_a_territory(spark, extracts_of):
 
 
 def test_a_later_cohort_sees_only_the_changes_until_then(spark, extracts_of):
-    tables, as_of = messy_tables(seed=2), datetime(2025, 4, 1)
+    tables, as_of = messy_tables(seed=2), REPORT_TIME + timedelta(hours=1)
     earlier = [change for change in tables[schemas.CUSTOMER_CHANGES] if change["changed_at"] <= as_of]
     customers = defined(extracts_of(tables | {schemas.CUSTOMER_CHANGES: earlier}), "customer_upsert").to_pylist()
     expected = reports.emea_cohort(spark, extracts_of(tables | {schemas.CUSTOMERS: customers}), report_time=as_of)
     assert_same(reports.emea_cohort_as_of(spark, extracts_of(tables), as_of=as_of), expected)
 
 
+def test_a_cohort_from_before_the_extract_is_refused(spark, messy):
+    with pytest.raises(ValueError, match="cannot be rebuilt"):
+        reports.emea_cohort_as_of(spark, messy, as_of=REPORT_TIME - timedelta(seconds=1))
+
+
 def test_the_churn_report_is_sorted_with_nulls_last(spark, messy):
     rows = reports.churn_report(spark, messy).collect()
     keys = [[(value is None, value) for value in (row.status, row.account_name, row.age)] for row in rows]
@@ -162,6 +166,20 @@ def test_a_stopped_run_is_finished_by_the_next_and_other_report_times_stay(spark
     assert rows_of(earlier.read()) == [(0,)]
 
 
+def test_a_plain_read_of_a_report_gives_one_version_or_fails(spark, shared_number, output):
+    table = published_report(spark, output, "churn_report")
+    for _ in range(2):
+        reports.run_reports(spark, shared_number, output=output)
+        assert_same(spark.read.parquet(table.path).drop("commit"), defined(shared_number, "churn_report"))
+    assert table.expirable() == []
+
+    reports.run_reports(spark, shared_number, output=output, top_codes=TopCodes(count=0))
+    with pytest.raises(Exception, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
+        spark.read.parquet(table.path)
+    assert rows_of(table.read(), "number_of_web_projects") == [(1,), (1,)]
+    assert table.expirable() == [table.commits()[0].path]
+
+
 def test_a_refresh_stores_the_new_report_and_tells_what_changed(spark, extracts_of, output):
     tables = messy_tables(seed=3)
     source = extracts_of(tables)
@@ -174,13 +192,16 @@ def test_a_refresh_stores_the_new_report_and_tells_what_changed(spark, extracts_
         outcome = "added" if not one else "removed" if not other else "same" if one == other else "changed"
         return account, outcome, *(row and row["number_of_experiments"] for row in (one, other))
 
+    with stopped_after(2):
+        reports.usage_report_refresh(spark, source, output=output)
     outcomes = rows_of(reports.usage_report_refresh(spark, source, output=output))
     assert outcomes == list(map(expected, sorted(old | new)))
     assert {row[1] for row in outcomes} == {"added", "removed", "same", "changed"}
 
     stored = stored_usage_report(spark, output)
     commits = stored.commits()
-    reports.usage_report_refresh(spark, source, output=output)
+    assert rows_of(reports.usage_report_refresh(spark, source, output=output)) == outcomes
+    reports.usage_report_refresh(spark, source, output=output, report_time=datetime(2025, 7, 31))
     assert stored.commits() == commits
     assert_same(stored.read(), defined(after, "usage_report"))
 

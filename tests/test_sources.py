@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from accountlens.operators.changes import REMOVED
 from accountlens.quality import source_column_profile, source_reference_audit
 from accountlens.quality.orphans import quarantined_orphans
+from accountlens.reports import usage_report
 from accountlens.sources.extracts import ExtractError, Extracts
-from accountlens.sources.schemas import COLUMNS, PLANS, USERS
-from accountlens.sources.scratch import Scratch, shared_folder
+from accountlens.sources.schemas import COLUMNS, EXPERIMENTS, PLANS, USERS
+from accountlens.sources.scratch import Scratch, scratch_scope, shared_folder
 from accountlens.sources.tables import KeyedTable, Table
-from tests.support import rows_of, stopped_after
+from accountlens.streaming import stream_usage_counters
+from tests.support import rows_of, stopped_after, write_extracts
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -33,6 +35,21 @@ def test_every_missing_or_mistyped_column_is_named(spark, extracts_of):
     assert f"{USERS}.user_role_id is missing" in str(failure.value)
 
 
+def test_a_job_called_from_python_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    source = write_extracts(tmp_path / "with space", {})
+    path = f"{source}/{EXPERIMENTS}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns("status"), path)
+    for job in (usage_report, stream_usage_counters):
+        with pytest.raises(ExtractError, match=f"{EXPERIMENTS}.status is missing"):
+            job(spark, source)
+
+
+def test_a_column_may_be_a_folder_name(spark, tmp_path):
+    users = spark.createDataFrame([("U1", "Ada", "R1")], list(COLUMNS[USERS]))
+    users.write.parquet(f"{tmp_path}/{USERS}.parquet", partitionBy="user_role_id")
+    assert rows_of(Extracts(spark, str(tmp_path))[USERS]) == rows_of(users)
+
+
 def test_orphans_are_quarantined_whole(spark, messy, output):
     audit = source_reference_audit(spark, messy, output=output)
     for table, column, orphan_rows in rows_of(audit, "child_table", "child_column", "orphan_rows"):
@@ -55,6 +72,19 @@ def test_readers_keep_their_version_and_never_see_an_unfinished_one(spark, outpu
     assert rows_of(opened) == [(0,), (1,)]
 
 
+def test_writes_that_change_nothing_or_fail_leave_nothing_behind(spark, output):
+    table = Table(spark, output)
+    table.replace(spark.range(3))
+    table.replace(spark.range(2, -1, -1))
+    table.append(spark.range(0))
+    with stopped_after(0):
+        table.append(spark.range(5))
+    assert [path.name for path in Path(output).iterdir()] == ["commit=00000000-full"]
+
+    Path(output, "_staging-of-a-killed-writer").mkdir()
+    assert table.expirable() == [f"{output}/_staging-of-a-killed-writer"]
+
+
 def test_a_numbered_commit_is_written_once(spark, output):
     table = Table(spark, output)
     for number in (0, 0, 1, 0, 1):
@@ -91,6 +121,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert Path(neighbour.path).exists()
 
 
+def test_a_scope_frees_the_scratch_space_taken_inside_it(spark):
+    before = Scratch(spark)
+    with scratch_scope():
+        inside = Scratch(spark)
+    assert [Path(each.path).exists() for each in (before, inside, Scratch(spark))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

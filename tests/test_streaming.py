@@ -1,15 +1,16 @@
 """Streams that are stopped, restarted and fed more."""
 
+import os
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from accountlens import streaming
 from accountlens.sources.schemas import CUSTOMER_CHANGES, EXPERIMENTS, OPPORTUNITIES
-from accountlens.streaming.feeds import first_arrivals
 from tests.messy import messy_tables
-from tests.support import assert_same, defined, stopped_after, write_rows
+from tests.support import assert_same, defined, executed_plans, rows_of, stopped_after, write_rows
 
 FEEDS = {
     "stream_account_dates": OPPORTUNITIES,
@@ -54,8 +55,24 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, messy, ou
     assert_same(dates, defined(messy, "stream_account_dates"))
 
 
-def test_a_flood_of_copies_is_thinned_without_losing_any_key(spark):
-    neighbours = 2**62 + F.col("id") % 25_000
-    key = F.when(F.col("id") % 3 == 0, 2**62).when(F.col("id") % 1000 > 0, neighbours)
-    rows = spark.range(90_000, numPartitions=2).select(key.alias("key"))
-    assert_same(first_arrivals(rows, "key"), rows.distinct())
+def test_a_replaced_file_is_read_whatever_its_time(spark, extracts_of, output):
+    source = extracts_of({})
+    path = Path(source, f"{OPPORTUNITIES}.parquet")
+    for accounts, modified in (("a", 1000), ("b", 1000), ("bcd", 0)):
+        write_rows(path, OPPORTUNITIES, [{"account_id": account, "stage_name": "Cancelled"} for account in accounts])
+        os.utime(path, (modified, modified))
+        dates = streaming.stream_account_dates(spark, source, output=output, batches=1)
+    assert rows_of(dates, "account_id") == [("a",), ("b",), ("c",), ("d",)]
+
+
+def test_a_batch_reads_only_the_months_of_history_within_its_reach(spark, extracts_of, output):
+    def sessions_after(*times: datetime):
+        rows = [{"experiment_id": int(f"{time:%m%d%H%M}"), "account_id": 1, "created_gae": time} for time in times]
+        return streaming.stream_editing_sessions(spark, extracts_of({EXPERIMENTS: rows}), output=output, batches=1)
+
+    sessions_after(datetime(2025, 1, 10), datetime(2025, 4, 30, 23, 50))
+    with executed_plans(spark) as plans:
+        sessions = sessions_after(datetime(2025, 5, 1, 0, 10))
+    assert rows_of(sessions, "experiments") == [(1,), (2,)]
+    scans = [step for plan in plans for step in plan.split("\n\n") if re.search("Location.*sessions/commit=", step)]
+    assert scans and all(re.search(r"PartitionFilters: .*IN \(-1,2430[34],2430[34]\)", scan) for scan in scans)
