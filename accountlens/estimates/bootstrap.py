@@ -3,45 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.functions.hashing import hash_bucket, hash_uniform, poisson_draw
+from accountlens.functions.hashing import hash_uniform, poisson_draw
 from accountlens.operators.joins import spread
 from accountlens.plans.accounts import billed_accounts
 from accountlens.sources.extracts import Extracts
 
 REPLICATES = 1000
-BUCKETS_PER_REGION = 4096
 INTERVAL = {"low": 0.025, "high": 0.975}
 
 
 def churned_mrr_intervals(spark: SparkSession, source: str) -> DataFrame:
     """The churned share of revenue in each region, with a 95% bootstrap interval.
 
-    This is the Poisson bootstrap over buckets (Chamandy et al., "Estimating Uncertainty for Massive Data Streams").
-    Accounts are summed into a fixed number of random buckets, and each replicate gives each bucket a Poisson weight.
-    The resampling therefore costs the same for a billion accounts as for some thousands.
+    This is the Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data Streams"). Each replicate
+    gives each account a weight of its own, drawn from a hash. Tasks sum the weighted revenue as they draw, so only one
+    row per region and replicate leaves them.
     """
     # Whole cents add up exactly even as doubles, so the order of the rows cannot move the result.
     cents = (F.col("mrr") * 100).cast("double")
-    buckets = (
+    accounts = (
         billed_accounts(Extracts(spark, source))
         .where(F.col("mrr") > 0)
-        .groupBy("region", hash_bucket(BUCKETS_PER_REGION, "account_id").alias("bucket"))
-        .agg(
-            F.count("*").alias("accounts"),
-            F.sum(cents).alias("revenue"),
-            F.sum(F.when(F.col("churned"), cents).otherwise(0)).alias("lost"),
+        .select(
+            "region",
+            F.xxhash64("account_id").alias("seed"),
+            cents.alias("revenue"),
+            F.when(F.col("churned"), cents).otherwise(0).alias("lost"),
         )
     )
     is_original = F.col("replicate") == 0
     weight = F.col("weight")
     replicates = (
-        spread(buckets)
+        spread(accounts)
         .withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(REPLICATES))))
-        .withColumn("chance", hash_uniform("bucket", "replicate"))
+        .withColumn("chance", hash_uniform("seed", "replicate"))
         .withColumn("weight", F.when(is_original, 1).otherwise(poisson_draw(F.col("chance"))))
         .groupBy("region", "replicate")
         .agg(
-            F.sum("accounts").alias("accounts"),
+            F.count("*").alias("accounts"),
             F.try_divide(F.sum(weight * F.col("lost")), F.sum(weight * F.col("revenue"))).alias("share"),
         )
     )

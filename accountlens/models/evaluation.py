@@ -1,18 +1,19 @@
 """Measuring how good scores are."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_BINS = 1000
+from accountlens.operators.running import Running, Span, with_position
 
 
-def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
-    """The chance that a row with the outcome scores higher than one without; none unless both occur.
+def area_under_roc(rows: DataFrame, score: str, outcome: str) -> float | None:
+    """The exact chance that a row with the outcome scores higher than one without; none unless both occur.
 
-    Probabilities are compared in thousandths, so that only a histogram has to be gathered. Ties count half.
+    Ties count half.
     """
-    bins = rows.groupBy(F.floor(F.col(probability) * SCORE_BINS)).agg(F.count_if(outcome), F.count_if(~F.col(outcome)))
-    _, positives, negatives = np.array(sorted(bins.collect()), dtype=float).reshape(-1, 3).T
-    pairs = positives.sum() * negatives.sum()
-    return float(positives @ (np.cumsum(negatives) - negatives / 2) / pairs) if pairs else None
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
+    tallies = F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    through = Running(F.sum, negatives, Span.THROUGH)
+    ranked = with_position(rows.groupBy(score).agg(*tallies), [], [F.col(score)], negatives_through=through)
+    wins = F.sum(positives * (F.col("negatives_through") - negatives / 2))
+    return ranked.agg(F.try_divide(wins, F.sum(positives) * F.sum(negatives))).first()[0]

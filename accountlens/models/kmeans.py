@@ -5,6 +5,7 @@ are partitioned. Here every pass over the points advances all starts, and seeds
 the same points always give the same clusters. Only centres and their sums leave the executors.
 """
 
+import itertools
 import json
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from accountlens.functions.hashing import hash_uniform
 STARTS = 32
 # After this many passes only the better half of the starts goes on to each next one.
 PASSES_FOR_ALL = 3
-MAX_PASSES = 50
+# The passes end when one lowers the error by less than this share. Clusterings are finite in number, so one will.
 MIN_IMPROVEMENT = 1e-3
 # Rounding hides the last bits of sums, which depend on the order of the rows.
 CENTRE_DECIMALS = 12
@@ -39,7 +40,7 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], weight: str, clus
         return np.unique(centres[0], axis=0)
 
     best, least_error = centres[0], np.inf
-    for passes in range(1, MAX_PASSES + 1):
+    for passes in itertools.count(1):
         steps = sorted(_lloyd_steps(points, coordinates, weight, centres), key=lambda step: step.error)
         if not steps:
             break

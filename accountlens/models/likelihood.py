@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 MAX_STEPS = 80
 TOLERANCE = 1e-7
 MAX_CONDITION = 1e12
+# A step this long that gains so little shows a likelihood which only levels off towards infinity.
+LONG_STEP = 0.1
+NO_GAIN = 1e-10
 
 # A concave function at one point: its value, its first derivatives and its negated second derivatives.
 Derivatives = tuple[float, np.ndarray, np.ndarray]
@@ -91,7 +94,10 @@ def _summed(
 
 
 def _maximise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> list[float]:
-    """Where a concave ``objective`` is greatest; empty unless the steps settle on a point at which it is curved."""
+    """Where a concave ``objective`` is greatest; empty if it is flat in some direction or rises for ever.
+
+    Running out of steps proves neither, and is an error.
+    """
     point, step, best = start, np.zeros(len(start)), -np.inf
     for _ in range(MAX_STEPS):
         value, gradient, curvature = objective(point + step)
@@ -99,11 +105,13 @@ def _maximise(objective: Callable[[np.ndarray], Derivatives], start: np.ndarray)
             step = step / 2
             continue
         if _is_flat(curvature):
-            break
+            return []
         point, step, best = point + step, np.linalg.solve(curvature, gradient), value
         if np.all(np.abs(step) <= TOLERANCE * (1 + np.abs(point))):
             return (point + step).tolist()
-    return []
+        if np.abs(step).max() >= LONG_STEP and gradient @ step <= NO_GAIN:
+            return []
+    raise ArithmeticError(f"the fit has not settled after {MAX_STEPS} steps")
 
 
 def _is_flat(curvature: np.ndarray) -> bool:

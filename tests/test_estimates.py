@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,8 @@ import pytest
 from accountlens import estimates
 from accountlens.config import REPORT_TIME
 from accountlens.estimates.projects import stored_sketches
-from tests.support import defined, query, rows_of, session_settings
+from accountlens.sources import schemas
+from tests.support import billing_row, defined, query, rows_of, session_settings
 
 PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 STARTED = "FROM cust_gae_experiment WHERE status <> 'Not started' AND created_gae IS NOT NULL"
@@ -93,6 +95,19 @@ def test_intervals_agree_with_resampling_the_accounts(spark, source):
             assert 0.94 <= np.mean(shares < high) <= 0.995
 
 
+def test_two_dominant_accounts_are_drawn_independently(spark, extracts_of):
+    names = [f"A{number}" for number in range(400)]
+    churned = {*names[::5], "A133"}
+    revenue = dict.fromkeys(names, Decimal(100)) | dict.fromkeys(["A133", "A142"], Decimal(1_000_000))
+    tables = {
+        schemas.ACCOUNTS: [{"account_id": name, "monthly_recurring_revenue": revenue[name]} for name in names],
+        schemas.SUBSCRIPTIONS: [{"account_id": name, "account_code": name} for name in names],
+        schemas.CUSTOMERS: [billing_row(name, 2 if name in churned else 1) for name in names],
+    }
+    interval = estimates.churned_mrr_intervals(spark, extracts_of(tables)).first()
+    assert 0.002 <= interval.low <= 0.004 and 0.984 <= interval.high <= 0.992
+
+
 @pytest.mark.parametrize("job", [estimates.approx_active_projects, estimates.churned_mrr_intervals])
 def test_estimates_do_not_depend_on_partitioning(spark, large_sample, job):
     usual = rows_of(job(spark, large_sample))

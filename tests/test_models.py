@@ -10,6 +10,7 @@ import pytest
 
 from accountlens import models
 from accountlens.config import REPORT_TIME
+from accountlens.models import likelihood
 from accountlens.models.risk import TRAINING_CUTOFF, load_risk_model, stored_risk_metrics
 from accountlens.models.risk_features import RISK_FEATURES, THEMES, customers_at
 from accountlens.models.segments import SHARES, stored_segments
@@ -95,13 +96,13 @@ def test_lifetime_estimates_maximise_the_likelihood(spark, source):
     accounts = accounts_with(source, "observed_lifetimes", "numbered_accounts")
     revenue = accounts.monthly_recurring_revenue.astype(float).fillna(0).clip(lower=0)
 
-    def likelihood(shape: float, intercept: float, has_csm: float, log_mrr: float) -> float:
+    def log_likelihood(shape: float, intercept: float, has_csm: float, log_mrr: float) -> float:
         scaled = np.log(accounts.days + 1) - intercept - has_csm * accounts.has_csm - log_mrr * np.log1p(revenue)
         return (accounts.churned * (np.log(shape) + shape * scaled) - np.exp(shape * scaled)).sum()
 
     found = dict(rows_of(models.time_to_churn_model(spark, source)))
     nearby = [found | {term: value + step} for term, value in found.items() for step in (-1e-5, 1e-5)]
-    assert likelihood(**found) > max(likelihood(**other) for other in nearby)
+    assert log_likelihood(**found) > max(log_likelihood(**other) for other in nearby)
 
 
 @pytest.mark.parametrize("flaw", ["no_managers", "equal_revenue", "managed_accounts_never_leave"])
@@ -120,6 +121,12 @@ def test_lifetimes_without_a_unique_maximum_give_no_estimates(spark, extracts_of
     assert models.time_to_churn_model(spark, extracts_of(tables | flaws[flaw])).isEmpty()
 
 
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, messy, monkeypatch):
+    monkeypatch.setattr(likelihood, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        models.time_to_churn_model(spark, messy)
+
+
 def test_segments_are_near_the_best_and_their_means_are_stored(spark, source, output):
     numbers = models.usage_segments(spark, source, output=output).toPandas()
     counts = defined(source, "stream_usage_counters").to_pandas().merge(numbers, on="account_number", how="outer")
@@ -211,7 +218,7 @@ def test_held_out_risk_is_calibrated_and_ranks_churners_higher(spark, trained):
     area = (scores.risk.rank()[scores.churned].sum() - churned * (churned + 1) / 2) / (churned * stayed)
     assert area >= 0.62
     assert scores.risk.mean() == pytest.approx(scores.churned.mean(), rel=0.05)
-    assert stored_risk_metrics(spark, folder).read().first().held_out_auc == pytest.approx(area, abs=0.002)
+    assert stored_risk_metrics(spark, folder).read().first().held_out_auc == pytest.approx(area, abs=1e-12)
 
 
 def test_a_saved_model_explains_the_riskiest_accounts(spark, sample, trained):
