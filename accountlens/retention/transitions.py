@@ -1,27 +1,39 @@
 """The billing states that customers pass through on the way to a loss, and back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.config import STATE_NAMES
-from accountlens.functions.dates import whole_days
+from accountlens.functions.dates import moment, whole_days
 from accountlens.functions.predicates import first_that_holds
+from accountlens.operators.joins import union_all
 from accountlens.plans.billing import runs_of
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import CUSTOMER_CHANGES
+from accountlens.sources.schemas import CUSTOMER_CHANGES, CUSTOMERS
 
 
 def billing_state_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """How often customers in the change feed moved from each billing state to each other, and after how many days."""
+    """How often customers in the change feed moved from each billing state to each other, and after how many days.
+
+    A customer starts in the state that the customer extract gives it, or as ``conflicting`` if its rows there disagree.
+    How long it had been in that state is unknown, so its first move is left out of the mean. A customer that the
+    extract lacks starts with its first change.
+    """
+    extracts, outset = Extracts(spark, source), moment(datetime.min)
     named = {name: F.col("current_subscription_state_id") == code for code, name in STATE_NAMES.items()}
-    state = first_that_holds({"deleted": F.col("is_deleted"), **named}, "unknown")
+    state = first_that_holds(named, "unknown")
+    agreed = F.when(F.min(state) == F.max(state), F.min(state)).otherwise("conflicting")
+    opening = extracts[CUSTOMERS].groupBy("customer_id").agg(agreed.alias("state"), outset.alias("changed_at"))
+    changes = extracts[CUSTOMER_CHANGES].withColumn("state", F.when(F.col("is_deleted"), "deleted").otherwise(state))
     return (
-        runs_of(Extracts(spark, source)[CUSTOMER_CHANGES], state)
+        runs_of(union_all([opening, changes]), F.col("state"))
         .where(F.col("valid_to").isNotNull())
         .groupBy(F.col("value").alias("from_state"), F.col("next_value").alias("to_state"))
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("customer_id").alias("customers"),
-            F.avg(whole_days("valid_from", "valid_to")).alias("mean_days_before"),
+            F.avg(whole_days(F.nullif("valid_from", outset), "valid_to")).alias("mean_days_before"),
         )
     )
