@@ -30,11 +30,11 @@ def customer_upsert(spark: SparkSession, source: str, *, output: str | None = No
     """
     extracts = Extracts(spark, source)
     table = merged_customers(spark, output_folder(spark, output))
-    latest = latest_changes(extracts[CUSTOMER_CHANGES])
+    latest = materialize(latest_changes(extracts[CUSTOMER_CHANGES]))
     if not table.exists():
         originals = extracts[CUSTOMERS].distinct().withColumn("is_deleted", F.lit(False))
         table.replace(with_columns_of(originals, latest))
-    applied = table.read().select("customer_id", *CHANGE_ORDER).dropna()
+    applied = table.read_keys(latest).select("customer_id", *CHANGE_ORDER).dropna()
     table.upsert(newer_than(latest, applied, table.keys, CHANGE_ORDER))
     return table.read().where(~F.col("is_deleted")).select("customer_id", *PLAN_AND_STATE, "change_id", "changed_at")
 

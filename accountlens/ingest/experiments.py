@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from accountlens.ingest.lines import FIELDS, OK, parse_lines
 from accountlens.operators.changes import latest_per_key, newer_than
-from accountlens.operators.joins import union_all, with_columns_of
+from accountlens.operators.joins import lookup, union_all, with_columns_of
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENT_LINES, EXPERIMENTS
-from accountlens.sources.scratch import output_folder
+from accountlens.sources.scratch import materialize, output_folder
 from accountlens.sources.tables import KeyedTable, Table
 
 # Files arrive in any order. A later export wins, and within one export a later line.
@@ -37,11 +37,11 @@ def experiment_delta_load(spark: SparkSession, source: str, *, output: str | Non
     that stopped between them is completed by the next.
     """
     lines = Extracts(spark, source)[EXPERIMENT_LINES]
-    parsed = parse_lines(lines)
+    good = F.col("verdict") == OK
+    parsed = materialize(parse_lines(lines).withColumn("raw_line", F.when(~good, F.col("raw_line"))))
     folder = output_folder(spark, output)
     loaded, quarantine = loaded_lines(spark, folder), quarantined_lines(spark, folder)
 
-    good = F.col("verdict") == OK
     export_day = F.col("exported_at").cast("date").alias("export_day")
     loaded.append_missing(parsed.where(good).select("file_name", *LINE_ORDER, *FIELDS, export_day), "line_id")
     quarantine.append_missing(parsed.where(~good).select(*lines.columns, "verdict"), "line_id")
@@ -60,11 +60,19 @@ def experiment_upsert(spark: SparkSession, source: str, *, output: str | None =
     table = merged_experiments(spark, output_folder(spark, output))
     lines = parse_lines(extracts[EXPERIMENT_LINES]).where(F.col("verdict") == OK).select(*FIELDS, *LINE_ORDER)
     if not table.exists():
-        originals = extracts[EXPERIMENTS].distinct().withColumn("outcome", F.lit("kept"))
+        originals = _without_copies(extracts[EXPERIMENTS]).withColumn("outcome", F.lit("kept"))
         table.replace(with_columns_of(originals, lines))
 
-    stored = table.read().select("experiment_id", *LINE_ORDER, "outcome")
-    newer = newer_than(latest_per_key(lines, table.keys, LINE_ORDER), stored, table.keys, LINE_ORDER)
+    latest = materialize(latest_per_key(lines, table.keys, LINE_ORDER))
+    stored = table.read_keys(latest).select("experiment_id", *LINE_ORDER, "outcome")
+    newer = newer_than(latest, stored, table.keys, LINE_ORDER)
     outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
     table.upsert(newer.withColumn("outcome", outcome))
     return table.read().select(*FIELDS, "outcome", "exported_at")
+
+
+def _without_copies(experiments: DataFrame) -> DataFrame:
+    """Each experiment once. Copies are rare, so the ids alone are shuffled, and whole rows only where they repeat."""
+    repeated = materialize(experiments.groupBy("experiment_id").count().where(F.col("count") > 1).drop("count"))
+    single, copied = (lookup(experiments, repeated, "experiment_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.distinct())

@@ -1,17 +1,21 @@
 """What reaches the scans, and how often the data is shuffled."""
 
 import re
-from datetime import date
+from collections import Counter
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens import reports, retention
+from accountlens import ingest, reports, retention
+from accountlens.functions.dates import days, moment
 from accountlens.operators.running import Running, Span, as_of
+from accountlens.plans.timelines import NOW, Timelines, count_between
+from accountlens.sources import schemas
 from accountlens.sources.extracts import Extracts
-from accountlens.sources.schemas import CUSTOMER_CHANGES
 from accountlens.usage.snapshots import age_snapshots
+from tests.support import AS_AT_SCALE, billing_row, executed_plans, rows_of, session_settings, shuffled_rows, subscriber
 
 
 @pytest.fixture
@@ -24,7 +28,10 @@ def plan_of(capsys):
 
 
 def experiment_scans(plan: str) -> list[str]:
-    return [step for step in plan.split("\n\n") if "cust_gae_experiment.parquet" in step]
+    """The details of each scan of the experiments; a plan that has run repeats them for its initial form."""
+    numbers = tuple(re.findall(r"Scan parquet +(\(\d+\))", plan.partition("== Initial Plan ==")[0]))
+    steps = (step for step in map(str.strip, plan.split("\n\n")) if step.startswith(numbers))
+    return [step for step in steps if "cust_gae_experiment.parquet" in step]
 
 
 def test_the_usage_report_reads_four_experiment_columns_once(spark, sample, plan_of):
@@ -50,7 +57,7 @@ def test_spells_of_ordinary_accounts_take_one_shuffle(spark, sample, plan_of):
 
 
 def test_a_sweep_builds_its_timeline_once(spark, sample, capsys):
-    changes = Extracts(spark, sample)[CUSTOMER_CHANGES]
+    changes = Extracts(spark, sample)[schemas.CUSTOMER_CHANGES]
     sweeps = {
         "so_far": Running(F.sum, F.lit(1), Span.BEFORE),
         "next_change": Running(F.min, F.col("change_id"), Span.ONWARD),
@@ -60,3 +67,75 @@ def test_a_sweep_builds_its_timeline_once(spark, sample, capsys):
     result.explain()
     executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
     assert executed.count("Union") == 1
+
+
+def test_the_whole_churn_report_scans_the_experiments_once(spark, sample):
+    with executed_plans(spark) as plans:
+        reports.churn_report(spark, sample).collect()
+    assert sum(len(experiment_scans(plan)) for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    ("numbers", "projects", "experiments", "moments"),
+    [(8, 2000, 10_000, 2000), (9, 2000, 10_000, 2000), (2000, 1, 10_000, 2000)],
+)
+def test_timelines_shuffle_no_product_of_their_inputs(spark, numbers, projects, experiments, moments):
+    """Every project is listed under every number. The first number has many moments, and the others one."""
+    serial, start = F.col("id"), moment(date(2000, 1, 1))
+    listed = spark.range(numbers * projects).select((serial % numbers).cast("string"), F.floor(serial / numbers))
+    created = spark.range(experiments).select(serial % projects, start + days(1) * serial)
+    asked = spark.range(moments + numbers - 1).select(
+        F.greatest(serial - moments + 1, F.lit(0)).cast("string").alias("account_number"),
+        (start + days(1) * serial).alias("at"),
+        serial,
+    )
+    with session_settings(spark, AS_AT_SCALE), shuffled_rows(spark) as shuffled:
+        timelines = Timelines(listed.toDF("account_number", "project_id"), created.toDF("project_id", "created"))
+        found = rows_of(timelines.around(asked, earlier=count_between(None, NOW)), "id", "earlier")
+    assert found == [(day, day) for day in range(moments + numbers - 1)]
+    assert max(shuffled) <= 3 * (numbers * projects + experiments + moments)
+
+
+def test_no_task_makes_most_of_the_rows_of_a_widely_held_number(spark, extracts_of):
+    holders = [f"A{number}" for number in range(40)]
+    lost_at = {holder: datetime(2025, 1, 1) + timedelta(days=place // 2) for place, holder in enumerate(holders)}
+    web = {"admin_account_id": "N", "project_platforms": "web"}
+    running = {"status": "Running", "created_gae": datetime(2025, 1, 1)}
+    source = extracts_of(
+        {
+            schemas.USERS: [{"user_id": "U7"}],
+            schemas.PLANS: [{"subscription_id": 14}],
+            schemas.ACCOUNTS: [subscriber(holder, account_number="N") for holder in holders],
+            schemas.SUBSCRIPTIONS: [{"account_id": x, "account_code": "C", "subscription_id": "S"} for x in holders],
+            schemas.CUSTOMERS: [billing_row("C", state=2)],
+            schemas.OPPORTUNITIES: [
+                {"account_id": holder, "stage_name": "Cancelled", "close_date": lost_at[holder]} for holder in holders
+            ],
+            schemas.PROJECTS: [web | {"account_id": project} for project in range(10)],
+            schemas.EXPERIMENTS: [running | {"experiment_id": n, "account_id": n % 10} for n in range(50)],
+        }
+    )
+    with session_settings(spark, AS_AT_SCALE):
+        result = reports.cohort_experiments(spark, source)
+        tasks, ages = zip(*rows_of(result.select(F.spark_partition_id(), F.round(F.col("age_in_months") * 31))))
+    assert Counter(ages) == dict.fromkeys(range(20), 50 * 40 * 2)
+    assert max(Counter(tasks).values()) < len(tasks) / 4
+
+
+@pytest.mark.parametrize("name", ["experiment_upsert", "customer_upsert"])
+def test_a_small_feed_does_not_shuffle_the_stored_table(spark, extracts_of, output, name):
+    night = datetime(2025, 7, 1)
+    tables = {
+        schemas.EXPERIMENTS: [{"experiment_id": number, "account_id": 1} for number in range(50_000)],
+        schemas.CUSTOMERS: [billing_row(f"C{number}", state=1) for number in range(50_000)],
+    }
+    feeds = {
+        schemas.EXPERIMENT_LINES: [{"line_id": 1, "exported_at": night, "raw_line": "7\t2" + "\t\\N" * 8}],
+        schemas.CUSTOMER_CHANGES: [billing_row("C7", 2) | {"change_id": 1, "is_deleted": False, "changed_at": night}],
+    }
+    job = getattr(ingest, name)
+    before = job(spark, extracts_of(tables), output=output)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), shuffled_rows(spark) as shuffled:
+        after = job(spark, extracts_of(tables | feeds), output=output)
+    assert after.subtract(before).count() == 1
+    assert max(shuffled) < 10
