@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from accountlens.operators.joins import lookup
 from accountlens.sources.scratch import Scratch
 
-# Shortcuts around a ring would double for ever; no path is this long.
-MAX_SHORTCUT = 2**48
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge, its ``component``: one of the component's nodes, the same for all of them.
@@ -42,24 +39,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` with a path to one of ``sources``, the least ``distance`` and the smallest ``source`` at it.
 
-    ``edges`` are distinct and have a positive ``length``; ``sources`` has each ``node`` once. A node starts with one
-    route along each of its edges, and in each pass learns of the best source known at the far end of every route.
-    A route with a single way onward is then extended by it, and one with none is finished. This is tree contraction
-    (Miller and Reif): chains, however long and branched, are crossed in a logarithmic number of passes.
-    """
-    spark = edges.sparkSession
-    itself = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
-    route = _route(F.col("neighbour"), F.col("node"), F.col("neighbour"), F.col("length").cast("bigint"))
-    arcs = lookup(_both_ways(edges), sources.select("node", itself.alias("best")), "node")
+    ``edges`` are distinct and have a positive ``length``; ``sources`` has each ``node`` once. In each pass only the
+    nodes that improved in the last one make offers along the routes that end at them, and only improvements are
+    written, so the finished parts of the graph cost a scan and no more.
 
-    scratch = Scratch(spark)
-    arcs = scratch.store(arcs.select("node", route.alias("route"), "best", F.lit(True).alias("improved")))
-    while not arcs.where("improved").isEmpty():
-        with scratch:
-            scratch = Scratch(spark)
-            arcs = scratch.store(_relaxed(arcs))
-    reached = arcs.where(F.col("best").isNotNull())
-    return reached.groupBy("node").agg(F.min("best").alias("best")).select("node", "best.*")
+    At first the routes are the edges. Tree contraction (Miller and Reif) adds ever longer shortcuts, until there is
+    nothing left to shorten. Chains, however long and branched, are thus crossed in a logarithmic number of passes.
+    """
+    spark, node, neighbour = edges.sparkSession, F.col("node"), F.col("neighbour")
+    all_routes, all_found, contraction = Scratch(spark), Scratch(spark), Scratch(spark)
+    edge = _route(neighbour, node, neighbour, F.col("length").cast("bigint"), neighbour)
+    growing = routes = all_routes.store(_both_ways(edges).select(node, edge.alias("route")))
+    itself = F.struct(F.lit(0).cast("bigint").alias("distance"), node.alias("source"))
+    frontier = all_found.store(sources.select(node, itself.alias("best")))
+
+    with all_routes, contraction:
+        while not frontier.isEmpty():
+            improved = _improved(frontier, all_routes.everything(routes), all_found.everything(frontier))
+            frontier = all_found.store(improved)
+            if growing is not None:
+                contracted = contraction.store(_contracted(growing))
+                all_routes.store(contracted.where("changed").select(*routes.columns).dropna())
+                growing = None if contracted.where("changed").isEmpty() else contracted.drop("changed").dropna()
+    return all_found.everything(frontier).groupBy(node).agg(F.min("best").alias("best")).select(node, "best.*")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -84,34 +86,34 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(target["id"].alias("component"))
 
 
-def _route(first_step: Column, last_step: Column, end: Column, length: Column) -> Column:
-    """A path, known by the node that follows its start, the node that precedes its end, its end and its length."""
+def _route(first_step: Column, last_step: Column, end: Column, length: Column, lowest: Column) -> Column:
+    """A path: the nodes after its start and before its end, its end, its length and the lowest node that it enters."""
     steps = first_step.alias("first_step"), last_step.alias("last_step")
-    return F.struct(*steps, end.alias("end"), length.alias("length"))
+    return F.struct(*steps, end.alias("end"), length.alias("length"), lowest.alias("lowest"))
 
 
-def _relaxed(arcs: DataFrame) -> DataFrame:
-    """One pass. A finished route is null; its row stays, to keep what it found."""
-    ends = arcs.groupBy(F.col("node").alias("end")).agg(
-        F.min("best").alias("known"),
-        # At most one way leads back, so with more than two there are several onward and they need not be known.
-        F.when(F.count("route") <= 2, F.array_distinct(F.array(F.min("route"), F.max("route")))).alias("ways"),
-    )
-    route, known = F.col("route"), F.col("known")
-    offer = F.struct((known["distance"] + route["length"]).alias("distance"), known["source"].alias("source"))
-    best = F.least("best", F.when(route.isNotNull() & known.isNotNull(), offer))
-
-    ways_onward = F.filter("ways", lambda way: way["first_step"] != route["last_step"])
-    choices, onward = F.array_size("ways_onward"), F.get("ways_onward", 0)
-    extended = _route(route["first_step"], onward["last_step"], onward["end"], route["length"] + onward["length"])
-    next_route = F.when(choices == 0, None).when((choices == 1) & (route["length"] < MAX_SHORTCUT), extended)
+def _improved(frontier: DataFrame, routes: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes for which a route to the ``frontier`` beats all that has been ``found``, with their new ``best``."""
+    reaching = lookup(routes.select("node", "route.end", "route.length"), frontier.toDF("end", "known"), "end", "inner")
+    offer = F.struct((F.col("known.distance") + F.col("length")).alias("distance"), "known.source")
+    offers = reaching.groupBy("node").agg(F.min(offer).alias("best"))
+    held = found.join(offers, "node", "left_semi").groupBy("node").agg(F.min("best").alias("held"))
+    return offers.join(held, "node", "left").where(F.isnull("held") | (F.col("best") < F.col("held"))).drop("held")
+
+
+def _contracted(routes: DataFrame) -> DataFrame:
+    """Extend each route that has a single way onward. One that has none, or would go round a ring, becomes null."""
+    # At most one way leads back, so with more than two there are several onward and they need not be known.
+    ways = F.when(F.count("*") <= 2, F.array_distinct(F.array(F.min("route"), F.max("route"))))
+    ends = routes.groupBy(F.col("node").alias("end")).agg(ways.alias("ways"))
+
+    route, choices, onward = F.col("route"), F.array_size("ways_onward"), F.get("ways_onward", 0)
+    length, lowest = route["length"] + onward["length"], F.least(route["lowest"], onward["lowest"])
+    extended = _route(route["first_step"], onward["last_step"], onward["end"], length, lowest)
+    changed = F.coalesce(choices <= 1, F.lit(False))
+    next_route = F.when(~changed, route).when(route["lowest"] != onward["lowest"], extended)
     return (
-        lookup(arcs.withColumn("end", F.coalesce(route["end"], "node")), ends, "end")
-        .withColumn("ways_onward", ways_onward)
-        .select(
-            "node",
-            next_route.otherwise(route).alias("route"),
-            best.alias("best"),
-            (~best.eqNullSafe(F.col("best"))).alias("improved"),
-        )
+        lookup(routes.withColumn("end", route["end"]), ends, "end")
+        .withColumn("ways_onward", F.filter("ways", lambda way: way["first_step"] != route["last_step"]))
+        .select("node", next_route.alias("route"), changed.alias("changed"))
     )

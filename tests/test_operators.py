@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from accountlens.operators import joins, skew
+from accountlens.operators import graphs, joins, skew
 from accountlens.operators.graphs import connected_components, nearest_sources
 from accountlens.operators.percentiles import exact_percentiles
 from accountlens.operators.running import Running, Span, with_position, with_running
 from accountlens.sources.scratch import Scratch
-from tests.support import rows_of, session_settings
+from tests.support import AS_AT_SCALE, rows_of, session_settings, shuffled_rows
 
 FUNCTIONS = {F.sum: sum, F.min: min, F.max: max}
 SPANS = {
@@ -23,8 +23,6 @@ SPANS = {
     Span.AFTER: lambda other, own: other > own,
     Span.WHOLE: lambda other, own: True,
 }
-# One task per shuffle partition and no broadcasts, as with large inputs.
-AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -101,8 +99,11 @@ def test_exact_percentiles_equal_numpy(spark):
 
 def test_repeated_rows_are_numbered_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 4)
-    repeated = joins.repeat_rows(spark.range(1, 10), F.col("id"))
-    assert rows_of(repeated) == [(copies, copy) for copies in range(1, 10) for copy in range(1, copies + 1)]
+    monkeypatch.setattr(joins, "MAX_COPIES_IN_PLACE", 7)
+    with shuffled_rows(spark) as shuffled:
+        repeated = rows_of(joins.repeat_rows(spark.range(1, 10), F.col("id")))
+    assert repeated == [(copies, copy) for copies in range(1, 10) for copy in range(1, copies + 1)]
+    assert sum(shuffled) == 2 + 3
 
 
 def test_only_hot_keys_are_found(lopsided):
@@ -169,6 +170,23 @@ def test_nearest_sources(spark):
 def test_a_long_branching_chain_is_crossed_in_few_passes(spark):
     dice = random.Random(3)
     tree = [(dice.randrange(max(0, node - 4), node), node, 1) for node in range(1, 2000)]
-    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as passes:
+    with patch.object(graphs, "_improved", side_effect=graphs._improved) as passes:
         assert_nearest(spark, tree, [0])
     assert passes.call_count < 25
+
+
+def test_a_ladder_does_not_make_a_finished_component_be_written_again(spark, monkeypatch):
+    ladder = [(rung, rung + 100, 1) for rung in range(14)] + [(n, n + 1, 1) for n in (*range(13), *range(100, 113))]
+    ring = [(200 + step, 200 + (step + 1) % 3, 1) for step in range(3)]
+    mesh = [(hub, leaf, 1) for hub in (1000, 1001, 1002) for leaf in range(2000, 2500)]
+    sizes, store = [], Scratch.store
+
+    def measuring(scratch, rows):
+        stored = store(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", measuring)
+    assert_nearest(spark, ladder + ring + mesh, [0, 200, 1000])
+    # Each of the last passes writes one rung, and perhaps a node that a shortcut round a corner reaches.
+    assert max(sizes[-9:]) <= 3
