@@ -7,8 +7,8 @@ none of which compares texts that are already known to be in one class:
 1. Each node is compared with one central node of its buckets. This settles groups of near copies in linear time.
 2. Small buckets that still hold several classes give their few remaining pairs.
 3. The nodes of large ones go through a prefix filter (Xiao et al., "Efficient similarity joins for near duplicate
-   detection"), which provably keeps every similar pair but ignores a shared passage. A node first tries the most
-   promising member of each other class, and the remaining members only if the two classes are still apart.
+   detection"), which provably keeps every similar pair but ignores a shared passage. A node first tries one central
+   holder of each shingle in its prefix, and then only those other holders that are still in another class.
 """
 
 from dataclasses import dataclass, replace
@@ -106,11 +106,10 @@ def _linked_labels(nodes: DataFrame, rows: DataFrame, method: OrderMinHash) -> D
     crowded = classes.texts.join(unsettled.where(F.col("members") > SMALL_BUCKET), "node", "left_semi")
     prefixes = materialize(_prefixes(crowded, method))
     few = _bucket_pairs(unsettled.where(F.col("members") <= SMALL_BUCKET), method.similarity)
-    promising = _prefix_pairs(prefixes, classes, all_members=False)
-    second = materialize(few.union(promising).subtract(tried))
+    second = materialize(few.union(_hub_pairs(prefixes, classes.labels)).subtract(tried))
     classes = classes.merged(second)
 
-    rest = materialize(_prefix_pairs(prefixes, classes, all_members=True).subtract(tried.union(second)))
+    rest = materialize(_prefix_pairs(prefixes, classes.labels).subtract(tried.union(second)))
     return classes.labels if rest.isEmpty() else classes.merged(rest).labels
 
 
@@ -142,9 +141,10 @@ def _bucket_pairs(entries: DataFrame, similarity: float) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The shingles that could be the rarest which a node shares with a near copy, and how many are ``left`` from there.
+    """The shingles that could be the rarest which a node shares with a near copy, and that copy's greatest size.
 
-    Shingles are ordered by how many of ``texts`` have them. A text with enough of its own has no such shingle.
+    Shingles are ordered by how many of ``texts`` have them. The fewer are left from one on, the smaller is the node's
+    ``reach`` there. A text with enough shingles of its own has no such shingle at all.
     """
     shingles_of = text_udf(method.shingles, "array<bigint>").asNondeterministic()
     lists = spread(texts).select("node", shingles_of("text").alias("shingles"))
@@ -153,32 +153,39 @@ def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ordered = lookup(shingles, shared, "shingle", "inner").groupBy("node", "size").agg(rarest_first.alias("shared"))
     places = ordered.withColumn("total", F.size("shared")).select("*", F.posexplode("shared").alias("at", "shingle"))
-    prefixes = places.select("node", "size", "shingle", (F.col("total") - F.col("at")).alias("left"))
-    return prefixes.where(F.col("left") >= F.col("size") * method.similarity - SLACK)
+    # Near copies share at least this part of the sum of their sizes.
+    overlap, left = method.similarity / (1 + method.similarity), F.col("total") - F.col("at")
+    reach = F.floor(left / overlap + SLACK) - F.col("size")
+    prefixes = places.where(left >= F.col("size") * method.similarity - SLACK)
+    return prefixes.select("node", "size", "shingle", reach.alias("reach"))
 
 
-def _prefix_pairs(prefixes: DataFrame, classes: _Classes, *, all_members: bool) -> DataFrame:
-    """Pairs from different classes that have enough shingles left, from one that they share, to be near copies.
+def _within_reach(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` of a prefix entry and an ``other`` that are in different classes and could be near copies."""
+    return pairs.where("label <> other.label AND other.size <= reach AND size <= other.reach")
+
+
+def _as_other() -> Column:
+    return F.struct((F.col("reach") / F.col("size")).alias("slack"), "node", "label", "size", "reach")
+
+
+def _hub_pairs(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node with the hubs of its prefix. A shingle's hub is the holder with the least share of rarer ones."""
+    entries = prefixes.join(labels, "node")
+    hubs = entries.groupBy("shingle").agg(F.max(_as_other()).alias("other"))
+    return _within_reach(lookup(entries, hubs, "shingle", "inner")).select(*_ordered_pair("node", "other.node"))
+
+
+def _prefix_pairs(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every pair from different classes that the prefix filter cannot rule out.
 
     A node meets one summary per class and shingle before it meets any member, so a large class is never paired with
-    itself. Without ``all_members``, it is paired only with the member that allows the largest partner.
+    itself. Only entries that reach their own size are summarised, as the smaller of two near copies always does.
     """
-    # Near copies share at least this part of the sum of their sizes, which limits how large a partner can be.
-    overlap = classes.method.similarity / (1 + classes.method.similarity)
-    largest_partner = F.floor(F.col("left") / overlap + SLACK) - F.col("size")
-    entries = prefixes.join(classes.labels, "node").withColumn("reach", largest_partner)
-    larger = entries.select("shingle", F.struct("label", "node", "size", "reach").alias("larger"))
+    entries = prefixes.join(labels, "node")
     smaller = entries.where(F.col("reach") >= F.col("size"))
-
-    def fitting(pairs: DataFrame) -> DataFrame:
-        return pairs.where("label <> larger.label AND larger.size BETWEEN size AND reach AND size <= larger.reach")
-
-    summaries = smaller.groupBy("shingle", "label").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach"), F.max(F.struct("reach", "node")).alias("best")
-    )
-    meetings = fitting(lookup(larger, summaries, "shingle", "inner"))
-    if all_members:
-        pairs = fitting(lookup(smaller, meetings.select("shingle", "label", "larger"), ["shingle", "label"], "inner"))
-        return pairs.select(*_ordered_pair("node", "larger.node"))
-    best = meetings.groupBy(F.col("larger.node").alias("seeker"), "label").agg(F.max("best").alias("best"))
-    return best.select(*_ordered_pair("seeker", "best.node"))
+    summaries = smaller.groupBy("shingle", "label").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
+    larger = entries.select("shingle", _as_other().alias("other"))
+    meetings = _within_reach(lookup(larger, summaries, "shingle", "inner")).where("size <= other.size")
+    pairs = lookup(smaller, meetings.select("shingle", "label", "other"), ["shingle", "label"], "inner")
+    return _within_reach(pairs).where("size <= other.size").select(*_ordered_pair("node", "other.node"))
