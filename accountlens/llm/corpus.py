@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup
 
+SIEVE_WORDS = 1 << 20
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` in the folder ``source``."""
@@ -34,6 +36,19 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     return lookup(rows.withColumn(key_name, key), table.toDF(key_name, name), key_name).drop(key_name)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted`` and a few more, found without a shuffle, to go ahead of a join.
+
+    The keys' hashes are set in a bitmap of at most ``SIEVE_WORDS`` 64-bit words, which is broadcast. With tens of
+    millions of keys it fills up and lets more rows through, but it never holds back a wanted one.
+    """
+    word, bits = spare_name(), spare_name()
+    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    return rows.join(F.broadcast(bitmap), (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of the struct ``record`` as a column, in place of any column of the same name."""
     name = spare_name()

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.llm.corpus import spare_name, text_digest
+from accountlens.llm.corpus import sieve, spare_name, text_digest
 from accountlens.llm.order_minhash import SLACK, OrderMinHash
 from accountlens.llm.texts import text_udf
 from accountlens.operators.graphs import connected_components
@@ -94,8 +94,9 @@ def _linked_labels(nodes: DataFrame, rows: DataFrame, method: OrderMinHash) -> D
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     entries = materialize(lookup(entries, shared, "bucket", "inner"))
     suspects = materialize(nodes.join(entries, "node", "left_semi").select("doc_id", "digest", "node"))
-    texts = lookup(rows, suspects, ["doc_id", "digest"], "inner").select("node", "text").dropDuplicates(["node"])
-    classes = _Classes(suspects.select("node", F.col("node").alias("label")), materialize(texts), method)
+    texts = lookup(sieve(rows, suspects, "doc_id"), suspects, ["doc_id", "digest"], "inner")
+    texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
+    classes = _Classes(suspects.select("node", F.col("node").alias("label")), texts, method)
 
     tried = materialize(_central_pairs(entries, method.similarity))
     classes = classes.merged(tried)
