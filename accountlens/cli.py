@@ -3,14 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+
 from accountlens.catalog import JOBS
 from accountlens.config import CohortRules, TopCodes, load_rules, load_top_codes
 from accountlens.session import build_session
 from accountlens.sources.extracts import ExtractError, Extracts
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def timestamp(text: str) -> datetime:
     """A time in ISO format, or the present time in UTC for ``now``."""
@@ -32,11 +36,11 @@ OPTION_TYPES: dict[object, tuple[Callable[[str], object], str]] = {
 REQUIRED_OPTIONS = {("run_reports", "report_time")}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="accountlens", description="Run an analytics job on a folder of extracts.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -48,9 +52,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that ``arguments`` name, and save its result or print the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, source, folder = (options.pop(key) for key in ("job", "source", "save"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("accountlens").setLevel(logging.INFO)
@@ -59,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         # A job would stop at the first fault that it meets, perhaps after hours. This names them all at once.
         extracts = Extracts(spark, source)
         extracts.check(extracts.present())
-        result = JOBS[name](spark, source, **options)
+        result = jobs[name](spark, source, **options)
     except ExtractError as error:
         raise SystemExit(f"accountlens: {error}") from error
     if folder:

@@ -56,11 +56,10 @@ def write_extracts(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 
 
 def query(source: str, sql: str) -> pa.Table:
-    """The result of ``sql`` in DuckDB, with the extracts in ``source`` as tables."""
+    """The result of ``sql`` in DuckDB, with the Parquet files and folders in ``source`` as tables."""
     with duckdb.connect() as database:
-        for table in COLUMNS:
-            path = Path(source, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(source).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
