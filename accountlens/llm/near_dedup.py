@@ -8,7 +8,8 @@ none of which compares texts that are already known to be in one class:
 2. Small buckets that still hold several classes give their few remaining pairs.
 3. The nodes of large ones go through a prefix filter (Xiao et al., "Efficient similarity joins for near duplicate
    detection"), which provably keeps every similar pair but ignores a shared passage. A node first tries one central
-   holder of each shingle in its prefix, and then only those other holders that are still in another class.
+   holder of each shingle in its prefix, and then only those other holders that are still in another class and that a
+   comparison of small bitmaps cannot rule out.
 """
 
 from dataclasses import dataclass, replace
@@ -17,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.corpus import sieve, spare_name, text_digest
-from accountlens.llm.order_minhash import SLACK, OrderMinHash
+from accountlens.llm.order_minhash import BITMAP_WORDS, SLACK, OrderMinHash
 from accountlens.llm.texts import text_udf
 from accountlens.operators.graphs import connected_components
-from accountlens.operators.joins import lookup, spread
+from accountlens.operators.joins import lookup, spread, union_all
+from accountlens.operators.skew import frequent_keys, salted_join
 from accountlens.sources.scratch import materialize
 
 SMALL_BUCKET = 8
+# A shingle with more holders than this is shared out over several tasks.
+MAX_TASK_HOLDERS = 4096
 PAIR = ["node", "neighbour"]
 
 
@@ -110,7 +114,7 @@ def _linked_labels(nodes: DataFrame, rows: DataFrame, method: OrderMinHash) -> D
     second = materialize(few.union(_hub_pairs(prefixes, classes.labels)).subtract(tried))
     classes = classes.merged(second)
 
-    rest = materialize(_prefix_pairs(prefixes, classes.labels).subtract(tried.union(second)))
+    rest = materialize(_prefix_pairs(prefixes, classes).subtract(tried.union(second)))
     return classes.labels if rest.isEmpty() else classes.merged(rest).labels
 
 
@@ -177,16 +181,32 @@ def _hub_pairs(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     return _within_reach(lookup(entries, hubs, "shingle", "inner")).select(*_ordered_pair("node", "other.node"))
 
 
-def _prefix_pairs(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every pair from different classes that the prefix filter cannot rule out.
+def _prefix_pairs(prefixes: DataFrame, classes: _Classes) -> DataFrame:
+    """Every pair from different classes that neither the prefix filter nor the bitmaps rule out.
 
-    A node meets one summary per class and shingle before it meets any member, so a large class is never paired with
-    itself. Only entries that reach their own size are summarised, as the smaller of two near copies always does.
+    The smaller of two near copies always reaches its own size. Where a class has many such holders of a shingle, other
+    nodes meet a summary of them first, so the class is never paired with itself.
     """
-    entries = prefixes.join(labels, "node")
-    smaller = entries.where(F.col("reach") >= F.col("size"))
-    summaries = smaller.groupBy("shingle", "label").agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
-    larger = entries.select("shingle", _as_other().alias("other"))
-    meetings = _within_reach(lookup(larger, summaries, "shingle", "inner")).where("size <= other.size")
-    pairs = lookup(smaller, meetings.select("shingle", "label", "other"), ["shingle", "label"], "inner")
-    return _within_reach(pairs).where("size <= other.size").select(*_ordered_pair("node", "other.node"))
+    entries, is_smaller = prefixes.join(classes.labels, "node"), F.col("reach") >= F.col("size")
+    is_open = (F.min("label") != F.max("label")) & F.bool_or(is_smaller)
+    contested = entries.groupBy("shingle").agg(is_open.alias("open")).where("open").drop("open")
+    entries = materialize(lookup(entries, contested, "shingle", "left_semi"))
+    bitmap = text_udf(classes.method.bitmaps, "array<bigint>")("text").alias("bitmap")
+    bitmaps = materialize(classes.texts.join(entries, "node", "left_semi").select("node", bitmap))
+    entries = entries.join(bitmaps, "node")
+
+    smaller = entries.where(is_smaller)
+    larger = entries.select("shingle", _as_other().withField("bitmap", F.col("bitmap")).alias("other"))
+    extent = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("holders")
+    summaries = smaller.groupBy("shingle", "label").agg(*extent).where(F.col("holders") > SMALL_BUCKET)
+    summaries = materialize(summaries.withColumn("crowd", F.col("label")))
+    meetings = _within_reach(lookup(larger, summaries, "shingle", "inner")).select("shingle", "other", "crowd")
+
+    cell = F.struct("shingle", "crowd").alias("cell")
+    smaller = lookup(smaller, summaries.select("shingle", "label", "crowd"), ["shingle", "label"]).select("*", cell)
+    visitors = union_all([larger, meetings]).select(cell, "other")
+    pairs = _within_reach(salted_join(smaller, visitors, "cell", frequent_keys(smaller, "cell", MAX_TASK_HOLDERS)))
+    differing = sum(F.expr(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])") for word in range(BITMAP_WORDS))
+    allowed = (F.col("size") + F.col("other.size")) * (1 - classes.method.similarity) / (1 + classes.method.similarity)
+    close = pairs.where((F.col("size") <= F.col("other.size")) & (differing <= allowed + SLACK))
+    return close.select(*_ordered_pair("node", "other.node"))

@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 
 from accountlens.llm.alignment import within_edits
-from accountlens.llm.arrays import GOLDEN, bounds_of, list_array, matrix_array, mix, ranges, struct_array
+from accountlens.llm.arrays import GOLDEN, bounds_of, list_array, matrix_array, mix, ranges, rows_of, struct_array
 from accountlens.llm.texts import Words, run_hashes
 
 # Keeps a product such as 0.8 * 35 from being rounded to the wrong side of a whole number.
 SLACK = 1e-9
 TAKEN = np.iinfo(np.uint64).max
+BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,17 @@ class OrderMinHash:
         shingles, bounds = self._labelled_shingles(words, words.hashes())
         return list_array(bounds, shingles.view(np.int64))
 
+    def bitmaps(self, texts: pa.Array) -> pa.ListArray:
+        """For each text a bitmap in which every labelled shingle has flipped one bit.
+
+        Two bitmaps differ in no more bits than the texts do in shingles (Sandes et al., "Bitmap filter").
+        """
+        words, bits = Words.of(texts), 64 * BITMAP_WORDS
+        shingles, bounds = self._labelled_shingles(words, words.hashes())
+        flipped = np.zeros((len(texts), bits), np.uint8)
+        np.add.at(flipped, (rows_of(np.diff(bounds)), shingles % bits), 1)
+        return matrix_array(np.packbits(flipped & 1, axis=1).view(np.int64))
+
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """For each text its ``size`` in shingles and a hash of each of its ``sketches``, which are void at size 0."""
         words = Words.of(texts)

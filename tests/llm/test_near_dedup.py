@@ -88,6 +88,10 @@ def test_crowded_buckets_lose_no_link_and_cost_few_comparisons(spark, monkeypatc
         chain.append(edited(chain[-1], step, 2))
     texts = [passage + words(n, 5 + n % 60) for n in range(400)] + [edited(original, n, n % 7) for n in range(400)]
     texts += [*chain, *(edited(texts[n], n, 2) for n in range(30, 400, 9))]
+    template = words("template", 150)
+    for number in range(300):
+        blanks = random.Random(number).sample(range(len(template)), 3)
+        texts.append([f"filled{number}" if place in blanks else word for place, word in enumerate(template)])
     rows = list(enumerate(" ".join(text) for text in random.Random(0).sample(texts, len(texts))))
 
     compared, merged = [], near_dedup._Classes.merged
@@ -96,6 +100,7 @@ def test_crowded_buckets_lose_no_link_and_cost_few_comparisons(spark, monkeypatc
         compared.append(pairs.count())
         return merged(classes, pairs)
 
+    monkeypatch.setattr(near_dedup, "MAX_TASK_HOLDERS", 100)
     monkeypatch.setattr(near_dedup._Classes, "merged", counting)
     assert sorted_rows(near_duplicate_classes(documents(spark, rows))) == brute_force_classes(rows)
     assert sum(compared) < 3 * len(rows)
