@@ -60,19 +60,26 @@ class _Classes:
     texts: DataFrame
     method: OrderMinHash
 
-    def merged(self, pairs: DataFrame) -> "_Classes":
-        """The classes after uniting those that one of ``pairs`` proves to be linked."""
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are near copies."""
         for end in PAIR:
             pairs = lookup(pairs, self.texts.toDF(end, f"{end}_text"), end, "inner")
         # Marked so that Spark does not turn the call into a condition of the join before it.
         are_near = text_udf(self.method.verify, "boolean").asNondeterministic()
-        links = materialize(pairs.where(are_near("node_text", "neighbour_text")).select(*PAIR))
-        if links.isEmpty():
+        return materialize(pairs.where(are_near("node_text", "neighbour_text")).select(*PAIR))
+
+    def renamed(self, names: DataFrame) -> "_Classes":
+        """The classes after each label in the first column of ``names`` has become the one in the second."""
+        renamed = lookup(self.labels, names.toDF("label", "united"), "label")
+        return replace(self, labels=materialize(renamed.select("node", F.coalesce("united", "label").alias("label"))))
+
+    def merged(self, pairs: DataFrame) -> "_Classes":
+        """The classes after uniting those that one of ``pairs`` proves to be linked."""
+        if pairs.isEmpty() or (links := self.verified(pairs)).isEmpty():
             return self
         for end in PAIR:
             links = lookup(links, self.labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-        renamed = lookup(self.labels, connected_components(links).toDF("label", "united"), "label")
-        return replace(self, labels=materialize(renamed.select("node", F.coalesce("united", "label").alias("label"))))
+        return self.renamed(connected_components(links))
 
 
 def _members(docs: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -102,8 +109,8 @@ def _linked_labels(nodes: DataFrame, rows: DataFrame, method: OrderMinHash) -> D
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]))
     classes = _Classes(suspects.select("node", F.col("node").alias("label")), texts, method)
 
-    tried = materialize(_central_pairs(entries, method.similarity))
-    classes = classes.merged(tried)
+    central = materialize(_central_pairs(entries, method.similarity))
+    classes, tried = classes.renamed(_roots(classes.verified(central))), central.select(*_ordered_pair(*PAIR))
 
     labelled = entries.join(classes.labels, "node")
     mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
@@ -115,7 +122,7 @@ def _linked_labels(nodes: DataFrame, rows: DataFrame, method: OrderMinHash) -> D
     classes = classes.merged(second)
 
     rest = materialize(_prefix_pairs(prefixes, classes).subtract(tried.union(second)))
-    return classes.labels if rest.isEmpty() else classes.merged(rest).labels
+    return classes.merged(rest).labels
 
 
 def _ordered_pair(one: str, other: str) -> list[Column]:
@@ -133,8 +140,15 @@ def _central_pairs(entries: DataFrame, similarity: float) -> DataFrame:
     heads = members.groupBy("bucket").agg(F.max(F.struct("mates", "node", "size")).alias("head"))
     offers = lookup(entries, heads, "bucket").where(F.col("node") != F.col("head.node"))
     votes = offers.where(_sizes_allow("size", "head.size", similarity)).groupBy("node", "head").count()
-    best = votes.groupBy("node").agg(F.max(F.struct("count", "head"))["head"]["node"].alias("head"))
-    return best.select(*_ordered_pair("node", "head"))
+    return votes.groupBy("node").agg(F.max(F.struct("count", "head"))["head"]["node"].alias("neighbour"))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Follow each node's one link to the end, in doubling steps. A head outranks its members, so there is no cycle."""
+    while not lookup(links, above := links.toDF("neighbour", "above"), "neighbour", "left_semi").isEmpty():
+        followed = lookup(links, above, "neighbour")
+        links = materialize(followed.select("node", F.coalesce("above", "neighbour").alias("neighbour")))
+    return links
 
 
 def _bucket_pairs(entries: DataFrame, similarity: float) -> DataFrame:

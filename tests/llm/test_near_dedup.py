@@ -94,14 +94,14 @@ def test_crowded_buckets_lose_no_link_and_cost_few_comparisons(spark, monkeypatc
         texts.append([f"filled{number}" if place in blanks else word for place, word in enumerate(template)])
     rows = list(enumerate(" ".join(text) for text in random.Random(0).sample(texts, len(texts))))
 
-    compared, merged = [], near_dedup._Classes.merged
+    compared, verified = [], near_dedup._Classes.verified
 
     def counting(classes, pairs):
         compared.append(pairs.count())
-        return merged(classes, pairs)
+        return verified(classes, pairs)
 
     monkeypatch.setattr(near_dedup, "MAX_TASK_HOLDERS", 100)
-    monkeypatch.setattr(near_dedup._Classes, "merged", counting)
+    monkeypatch.setattr(near_dedup._Classes, "verified", counting)
     assert sorted_rows(near_duplicate_classes(documents(spark, rows))) == brute_force_classes(rows)
     assert sum(compared) < 3 * len(rows)
 
