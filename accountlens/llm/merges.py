@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from accountlens.llm.arrays import bounds_of, find
+from accountlens.llm.arrays import GOLDEN, bounds_of
 
 # A single character's symbol is its code point, and a longer piece's is its id plus this.
 FIRST_PIECE = 0x110000
@@ -21,14 +21,43 @@ GONE = -1
 MAX_ROUND_SYMBOLS = 128
 
 
+class KeyTable:
+    """A hash table of sorted ``keys`` with linear probing, for whole arrays at once. It is at most a quarter full."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.bits = (4 * len(keys)).bit_length()
+        self.places = np.full(1 << self.bits, -1, np.int32)
+        homeless, slots = np.arange(len(keys)), self._slots(keys)
+        while len(homeless):
+            free = self.places[slots] < 0
+            self.places[slots[free]] = homeless[free]
+            lost = self.places[slots] != homeless
+            homeless, slots = homeless[lost], (slots[lost] + 1) % len(self.places)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each of ``wanted`` among the keys, or -1."""
+        slots = self._slots(wanted)
+        found = self.places[slots]
+        displaced = np.flatnonzero((found >= 0) & (self.keys[found] != wanted))
+        while len(displaced):
+            slots[displaced] = (slots[displaced] + 1) % len(self.places)
+            found[displaced] = places = self.places[slots[displaced]]
+            displaced = displaced[(places >= 0) & (self.keys[places] != wanted[displaced])]
+        return found
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> 64 - self.bits).view(np.int64)
+
+
 @dataclass(frozen=True)
 class MergeTable:
     """The rank and the result of each pair of symbols that spells a piece; the last entry stands for all others."""
 
-    pairs: np.ndarray
+    pairs: KeyTable
     ranks: np.ndarray
     results: np.ndarray
-    neighbours: np.ndarray
+    neighbours: KeyTable
 
     @classmethod
     def of(cls, pieces: Mapping[str, tuple[int, float]]) -> "MergeTable":
@@ -46,14 +75,14 @@ class MergeTable:
             if left is not None and right is not None
         )
         pairs, ranks, results = np.array(merges, np.int64).reshape(-1, 3).T.copy()
-        neighbours = sorted({ord(left) << 32 | ord(right) for piece in pieces for left, right in pairwise(piece)})
-        return cls(pairs, np.append(ranks, NO_MERGE), np.append(results, GONE), np.array(neighbours, np.int64))
+        neighbours = np.unique([ord(left) << 32 | ord(right) for piece in pieces for left, right in pairwise(piece)])
+        return cls(KeyTable(pairs), np.append(ranks, NO_MERGE), np.append(results, GONE), KeyTable(neighbours))
 
     def merge(self, characters: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
         """Merge every word. Each final symbol stands where its first character stood, and ``GONE`` in between."""
         # No merge can cross two characters that are neighbours in no piece, so words may be cut there as well.
         begins = np.ones(len(characters), bool)
-        begins[1:] = find(self.neighbours, characters[:-1] << 32 | characters[1:]) < 0
+        begins[1:] = self.neighbours.find(characters[:-1] << 32 | characters[1:]) < 0
         begins[word_starts] = True
         starts = np.flatnonzero(begins)
         lengths = np.diff(starts, append=len(characters))
@@ -66,7 +95,7 @@ class MergeTable:
         return merged
 
     def _entries(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return find(self.pairs, left << 32 | right)
+        return self.pairs.find(left << 32 | right)
 
     def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         merged, origins = np.full(len(symbols), GONE), np.arange(len(symbols))
@@ -97,8 +126,8 @@ class MergeTable:
         def offer(left: int, right: int) -> None:
             if left >= 0 and right < size:
                 pair = symbols[left] << 32 | symbols[right]
-                entry = self.pairs.searchsorted(pair)
-                if entry < len(self.pairs) and self.pairs[entry] == pair:
+                entry = self.pairs.keys.searchsorted(pair, "right") - 1
+                if self.pairs.keys[entry] == pair:
                     heapq.heappush(waiting, (int(self.ranks[entry]), left, right, pair, int(self.results[entry])))
 
         for place in range(size):
