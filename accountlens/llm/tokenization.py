@@ -22,7 +22,7 @@ from accountlens.llm.texts import binary_array, text_bytes, text_udf
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Larger chunks than usual, since the share of distinct words falls as they grow.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # Shows whether a model normalises characters, squeezes white space, or lacks the leading space or the byte fallback.
 PROBE = "  Probe \N{LATIN SMALL LIGATURE FI}\t\N{FULLWIDTH LATIN CAPITAL LETTER A}  \U0010fffd\n "
 
