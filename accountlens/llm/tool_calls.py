@@ -34,7 +34,7 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], *, m
     ``tools`` gives the JSON Schema of each tool's arguments. Nothing is dropped. A message with a fault carries
     ``errors``, the row lists them all, and ``valid`` says that there are none. They are the schema's violations and:
 
-    * ``malformed_json`` or ``missing_id``, also for a null or empty text of the two roles;
+    * ``malformed_json`` or ``missing_id``, also for a null or empty text; the text itself becomes the content;
     * ``repeated_id`` on all but the first call, or result, with an id; ids count within their conversation;
     * ``unknown_tool``, ``malformed_arguments``, ``unknown_dependency``, ``unanswered_call`` and ``orphan_result``;
     * ``circular_dependency`` on calls that wait for each other, and on those held back to the same turn by them.
@@ -122,7 +122,7 @@ def _parsed(traffic: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
             "name",
             "linkable",
             "arguments",
-            F.when(body.isNull(), F.col("text").cast("variant")).otherwise(field("content")).alias("content"),
+            F.when(F.isnull("call_id"), F.col("text").cast("variant")).otherwise(field("content")).alias("content"),
             F.when(is_call, F.sort_array(F.array_distinct(F.array_compact(needed)))).alias("depends_on"),
             F.concat(own_faults, F.coalesce(*by_tool, F.array().cast("array<string>"))).alias("errors"),
         )
