@@ -14,20 +14,23 @@ none of which compares texts that are already known to be in one class:
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from accountlens.llm.arrays import slices
 from accountlens.llm.corpus import sieve, spare_name, text_digest
 from accountlens.llm.order_minhash import BITMAP_WORDS, SLACK, OrderMinHash
 from accountlens.llm.texts import text_udf
 from accountlens.operators.graphs import connected_components
 from accountlens.operators.joins import lookup, spread, union_all
-from accountlens.operators.skew import frequent_keys, salted_join
 from accountlens.sources.scratch import materialize
 
 SMALL_BUCKET = 8
-# A shingle with more holders than this is shared out over several tasks.
+# The holders of a shingle are compared in tiles of about this many a side.
 MAX_TASK_HOLDERS = 4096
+COMPARED_AT_ONCE = 1 << 15
 PAIR = ["node", "neighbour"]
 
 
@@ -184,14 +187,11 @@ def _within_reach(pairs: DataFrame) -> DataFrame:
     return pairs.where("label <> other.label AND other.size <= reach AND size <= other.reach")
 
 
-def _as_other() -> Column:
-    return F.struct((F.col("reach") / F.col("size")).alias("slack"), "node", "label", "size", "reach")
-
-
 def _hub_pairs(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     """Each node with the hubs of its prefix. A shingle's hub is the holder with the least share of rarer ones."""
     entries = prefixes.join(labels, "node")
-    hubs = entries.groupBy("shingle").agg(F.max(_as_other()).alias("other"))
+    holder = F.struct(F.col("reach") / F.col("size"), "node", "label", "size", "reach")
+    hubs = entries.groupBy("shingle").agg(F.max(holder).alias("other"))
     return _within_reach(lookup(entries, hubs, "shingle", "inner")).select(*_ordered_pair("node", "other.node"))
 
 
@@ -205,22 +205,49 @@ def _prefix_pairs(prefixes: DataFrame, classes: _Classes) -> DataFrame:
     is_open = (F.min("label") != F.max("label")) & F.bool_or(is_smaller)
     contested = entries.groupBy("shingle").agg(is_open.alias("open")).where("open").drop("open")
     entries = materialize(lookup(entries, contested, "shingle", "left_semi"))
-    bitmap = text_udf(classes.method.bitmaps, "array<bigint>")("text").alias("bitmap")
-    bitmaps = materialize(classes.texts.join(entries, "node", "left_semi").select("node", bitmap))
-    entries = entries.join(bitmaps, "node")
+    if entries.isEmpty():
+        return entries.select(*_ordered_pair("node", "node"))
 
     smaller = entries.where(is_smaller)
-    larger = entries.select("shingle", _as_other().withField("bitmap", F.col("bitmap")).alias("other"))
-    extent = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("holders")
-    summaries = smaller.groupBy("shingle", "label").agg(*extent).where(F.col("holders") > SMALL_BUCKET)
-    summaries = materialize(summaries.withColumn("crowd", F.col("label")))
-    meetings = _within_reach(lookup(larger, summaries, "shingle", "inner")).select("shingle", "other", "crowd")
-
-    cell = F.struct("shingle", "crowd").alias("cell")
-    smaller = lookup(smaller, summaries.select("shingle", "label", "crowd"), ["shingle", "label"]).select("*", cell)
-    visitors = union_all([larger, meetings]).select(cell, "other")
-    pairs = _within_reach(salted_join(smaller, visitors, "cell", frequent_keys(smaller, "cell", MAX_TASK_HOLDERS)))
-    differing = sum(F.expr(f"bit_count(bitmap[{word}] ^ other.bitmap[{word}])") for word in range(BITMAP_WORDS))
-    allowed = (F.col("size") + F.col("other.size")) * (1 - classes.method.similarity) / (1 + classes.method.similarity)
-    close = pairs.where((F.col("size") <= F.col("other.size")) & (differing <= allowed + SLACK))
-    return close.select(*_ordered_pair("node", "other.node"))
+    extent = F.struct("label", F.min("size").alias("size"), F.max("reach").alias("reach"))
+    crowds = smaller.groupBy("shingle", "label").agg(extent.alias("other"), F.count("*").alias("holders"))
+    crowds = crowds.where(F.col("holders") > SMALL_BUCKET).select("shingle", "other", F.col("label").alias("crowd"))
+    crowds = materialize(crowds)
+    hosts = lookup(smaller, crowds.select("shingle", "other.label", "crowd"), ["shingle", "label"])
+    visits = _within_reach(lookup(entries, crowds, "shingle", "inner")).drop("other")
+    sides = union_all([hosts.withColumn("is_host", F.lit(True)), entries, visits]).fillna(False, "is_host")
+
+    similarity, bitmap = classes.method.similarity, text_udf(classes.method.bitmaps, "array<bigint>")("text")
+    bitmaps = materialize(classes.texts.join(entries, "node", "left_semi").select("node", bitmap.alias("bitmap")))
+    tiles = _tiles(sides.withColumn("cell", F.struct("shingle", "crowd")), bitmaps)
+    return tiles.applyInArrow(lambda tile: _close_pairs(tile, similarity), "node bigint, neighbour bigint")
+
+
+def _tiles(sides: DataFrame, bitmaps: DataFrame) -> GroupedData:
+    """Cut each cell's hosts and visitors into strips, and group every strip of one side with each of the other."""
+    is_host = F.col("is_host")
+    counts = (F.ceil(F.count_if(side) / MAX_TASK_HOLDERS) for side in (is_host, ~is_host))
+    grids = sides.groupBy("cell").agg(*counts).toDF("cell", "rows", "columns").where("rows > 0 AND columns > 0")
+    tiled = lookup(sides, grids, "cell", "inner").join(bitmaps, "node")
+    for strips, is_own in (("rows", is_host), ("columns", ~is_host)):
+        home, every = F.array(F.pmod(F.xxhash64("node"), strips)), F.sequence(F.lit(0), F.col(strips) - 1)
+        tiled = tiled.withColumn(strips, F.explode(F.when(is_own, home).otherwise(every)))
+    return tiled.drop("cell").groupBy("shingle", "crowd", "rows", "columns")
+
+
+def _close_pairs(tile: pa.Table, similarity: float) -> pa.Table:
+    """The hosts and visitors of a ``tile`` that are in different classes, within reach, and close by their bitmaps."""
+    node, label, size, reach, is_host = (tile[x].to_numpy() for x in ("node", "label", "size", "reach", "is_host"))
+    words = tile["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+    hosts, visitors = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+    visitor_words, allowance = words[visitors].T.copy(), size * (1 - similarity) / (1 + similarity) + SLACK
+    found = [np.zeros((2, 0), np.int64)]
+    for some in slices(np.full(len(hosts), len(visitors)), COMPARED_AT_ONCE):
+        differing = np.zeros((len(hosts[some]), len(visitors)), np.uint16)
+        for own, others in zip(words[hosts[some]].T, visitor_words):
+            differing += np.bitwise_count(own[:, None] ^ others)
+        rows, columns = np.nonzero(differing <= allowance[hosts[some], None] + allowance[visitors])
+        one, other = hosts[some][rows], visitors[columns]
+        fits = (size[one] <= size[other]) & (size[other] <= reach[one]) & (size[one] <= reach[other])
+        found.append(np.sort([node[one], node[other]], axis=0)[:, fits & (label[one] != label[other])])
+    return pa.table(list(np.hstack(found)), names=PAIR)
