@@ -48,6 +48,7 @@ def text_signals(texts: pa.Array) -> np.ndarray:
         (hashes == np.roll(hashes, -1)) & (remaining > 1),
     )
     per_word = [row_sums(measure, words.bounds) for measure in word_measures]
+    # With the number of the text in the top 16 bits, one sort finds the repeats of all texts in a chunk.
     owners = words.owners().astype(np.uint64) << 48
     for length, runs in run_hashes(hashes, 3):
         ordered = np.sort((owners | runs >> 16)[remaining >= length])
