@@ -15,7 +15,7 @@ from accountlens.llm.line_dedup import dedup_lines
 from accountlens.llm.near_dedup import drop_near_duplicates
 from accountlens.llm.quality import QualityFilter
 from accountlens.llm.tokenization import encode_documents
-from accountlens.sources.scratch import Scratch
+from accountlens.sources.scratch import Scratch, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and kept until the next is."""
     docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        with previous:
-            previous = Scratch(spark)
-            docs = previous.store(stage(spark, docs, sf_dir))
+        current = Scratch(spark)
+        with previous, scratch_scope():
+            docs = current.store(stage(spark, docs, sf_dir))
+        previous = current
     return docs
