@@ -47,20 +47,19 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     nothing left to shorten. Chains, however long and branched, are thus crossed in a logarithmic number of passes.
     """
     spark, node, neighbour = edges.sparkSession, F.col("node"), F.col("neighbour")
-    all_routes, all_found, contraction = Scratch(spark), Scratch(spark), Scratch(spark)
+    all_routes, all_found = Scratch(spark), Scratch(spark)
     edge = _route(neighbour, node, neighbour, F.col("length").cast("bigint"), neighbour)
-    growing = routes = all_routes.store(_both_ways(edges).select(node, edge.alias("route")))
+    routes = all_routes.store(_both_ways(edges).select(node, edge.alias("route"), F.lit(True).alias("changed")))
     itself = F.struct(F.lit(0).cast("bigint").alias("distance"), node.alias("source"))
-    frontier = all_found.store(sources.select(node, itself.alias("best")))
+    frontier, contracting = all_found.store(sources.select(node, itself.alias("best"))), True
 
-    with all_routes, contraction:
+    with all_routes:
         while not frontier.isEmpty():
-            improved = _improved(frontier, all_routes.everything(routes), all_found.everything(frontier))
-            frontier = all_found.store(improved)
-            if growing is not None:
-                contracted = contraction.store(_contracted(growing))
-                all_routes.store(contracted.where("changed").select(*routes.columns).dropna())
-                growing = None if contracted.where("changed").isEmpty() else contracted.drop("changed").dropna()
+            usable = all_routes.everything(routes).where("changed AND route IS NOT NULL")
+            frontier = all_found.store(_improved(frontier, usable, all_found.everything(frontier)))
+            if contracting:
+                routes = all_routes.store(_contracted(routes.where("route IS NOT NULL")))
+                contracting = not routes.where("changed").isEmpty()
     return all_found.everything(frontier).groupBy(node).agg(F.min("best").alias("best")).select(node, "best.*")
 
 
