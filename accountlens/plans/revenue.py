@@ -4,8 +4,6 @@ Entries are folded by an aggregate, so an account with very many of them never m
 has at most one row per calendar month, and plain windows are safe. Months are ``month_number`` values.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +39,12 @@ def paid_months(entries: DataFrame) -> DataFrame:
     return standing_entries(entries).where(F.col("mrr") > 0).select(*ACCOUNT_MONTH, "mrr")
 
 
-def later_mrr(months: Sequence[int]) -> Column:
-    """For a row of ``paid_months``, an array of the account's revenue each of that many ``months`` later."""
-    ahead = Window.partitionBy("account_id").orderBy("month").rangeBetween(min(months), max(months))
-    by_month = F.map_from_entries(F.collect_list(F.struct("month", "mrr")).over(ahead))
-    return F.transform(F.lit(list(months)), lambda gap: or_zero(F.try_element_at(by_month, F.col("month") + gap)))
+def months_ahead(first: int, last: int) -> Column:
+    """For a row of ``paid_months``, a map of the account's revenue in the months from ``first`` to ``last`` later."""
+    ahead = Window.partitionBy("account_id").orderBy("month").rangeBetween(first, last)
+    return F.map_from_entries(F.collect_list(F.struct("month", "mrr")).over(ahead))
+
+
+def mrr_in(by_month: Column | str, month: Column) -> Column:
+    """The revenue of ``month`` in a map from ``months_ahead``."""
+    return or_zero(F.try_element_at(by_month, month))

@@ -11,7 +11,7 @@ from accountlens.functions.numbers import money_total
 from accountlens.operators.joins import lookup
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.experiments import listings, project_counts, started
-from accountlens.plans.revenue import later_mrr, paid_months
+from accountlens.plans.revenue import months_ahead, mrr_in, paid_months
 from accountlens.sources.extracts import Extracts
 from accountlens.sources.schemas import EXPERIMENTS, REVENUE_ENTRIES
 
@@ -28,7 +28,7 @@ def net_revenue_retention(spark: SparkSession, source: str, *, last_month: date
     cohort = F.min("month").over(Window.partitionBy("account_id").orderBy("month"))
     sums = (
         paid_months(Extracts(spark, source)[REVENUE_ENTRIES])
-        .withColumns({"cohort": cohort, "closing": later_mrr([YEAR])[0]})
+        .withColumns({"cohort": cohort, "closing": mrr_in(months_ahead(YEAR, YEAR), F.col("month") + YEAR)})
         .where(F.col("month") + YEAR <= month_number(F.lit(last_month)))
         .groupingSets([["cohort", "month"], ["month"]], "cohort", "month")
         .agg(
@@ -70,9 +70,10 @@ def multivariate_revenue_lift(spark: SparkSession, source: str, *, last_month: d
     groups = {"adopter": adopted == start, "control": adopted.isNull() | (adopted > observed)}
     comparisons = (
         paid_months(extracts[REVENUE_ENTRIES])
-        .withColumn("following", later_mrr(range(1, YEAR + 2)))
+        .withColumn("following", months_ahead(1, YEAR + 1))
         .join(accounts, "account_id")
-        .select("month", "mrr", adopted, F.posexplode("following").alias("months_since", "later"))
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), F.lit(YEAR))))
+        .withColumn("later", mrr_in("following", observed))
         .where(observed <= month_number(F.lit(last_month)))
         .groupBy("month", "months_since")
         .agg(

@@ -5,7 +5,8 @@ WITH months AS (
     UNION
     SELECT account_id, (month + INTERVAL 1 MONTH)::DATE FROM monthly_revenue
 ), steps AS (
-    SELECT months.*, coalesce(before.mrr, 0)::DECIMAL(18, 2) AS previous_mrr, coalesce(own.mrr, 0)::DECIMAL(18, 2) AS mrr,
+    SELECT months.*, coalesce(before.mrr, 0)::DECIMAL(18, 2) AS previous_mrr,
+        coalesce(own.mrr, 0)::DECIMAL(18, 2) AS mrr,
         own.entry_id, min(own.month) FILTER (own.mrr > 0) OVER (PARTITION BY months.account_id) AS first_month
     FROM months
     LEFT JOIN monthly_revenue AS own ON own.account_id = months.account_id AND own.month = months.month
