@@ -3,8 +3,6 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-import pytest
-
 from accountlens import quality, reports, retention
 from accountlens.config import REPORT_TIME
 from accountlens.sources import schemas
