@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.argument_schemas import has_type, violations
+from accountlens.llm.call_order import CALL, LAST, in_dependency_order
 from accountlens.operators.joins import lookup, union_all
 from accountlens.operators.running import with_position
 from accountlens.operators.skew import frequent_keys, split_off
@@ -22,10 +23,8 @@ from accountlens.sources.scratch import materialize
 
 CALL_ROLE = "tool_call"
 RESULT_ROLE = "tool"
-CALL = ["conversation", "call_id"]
 # Messages are sorted by the turn at which they can take place, then by dependencies, then as they were logged.
 ORDER = ("due", "level", "turn", "call_id", "step", "json")
-LAST = 2**63 - 1
 
 
 def format_conversations(messages: DataFrame, tools: Mapping[str, Mapping], *, max_messages: int = 2000) -> DataFrame:
@@ -133,7 +132,9 @@ def _linked(traffic: DataFrame) -> DataFrame:
     """Each call and result with its place in the ``ORDER``, all its ``errors`` and its ``json``."""
     calls, results = (traffic.where(F.col("linkable") & (F.col("role") == role)) for role in (CALL_ROLE, RESULT_ROLE))
     payload = F.struct("role", "arguments", "content", "depends_on", "errors")
-    ordered = _in_dependency_order(calls).select(*CALL, "due", "level", "turn", "name", payload.alias("call"))
+    order_faults = _faults(unknown_dependency=F.col("dangling"), circular_dependency=F.col("level") == LAST)
+    ordered = in_dependency_order(calls).withColumn("errors", F.concat("errors", order_faults))
+    ordered = ordered.select(*CALL, "due", "level", "turn", "name", payload.alias("call"))
     answers = results.select(*CALL, F.col("turn").alias("answered"), payload.alias("result"))
     # Ids are unique on both sides by now, so the hash tables are even however large a conversation is.
     pairs = ordered.join(answers.hint("shuffle_hash"), CALL, "full")
@@ -152,52 +153,6 @@ def _linked(traffic: DataFrame) -> DataFrame:
     return union_all([paired, strays]).select("conversation", *ORDER[:-1], "role", "errors", _json(**plain, **lists))
 
 
-def _in_dependency_order(calls: DataFrame) -> DataFrame:
-    """Add the turn at which each call is ``due`` and its ``level`` among the calls that are due then.
-
-    This is a stable topological order. Passes are spent only on dependencies that the log has the wrong way round,
-    so a long chain of calls that were logged in order costs none.
-    """
-    needs = calls.select(*CALL, F.col("turn").alias("due"), F.explode("depends_on").alias("needed"))
-    turns = calls.select(*CALL, "turn").toDF("conversation", "needed", "needed_due")
-    edges = materialize(lookup(needs, turns, ["conversation", "needed"]))
-    disordered = edges.where(F.col("needed_due") >= F.col("due")).select("conversation").distinct()
-    settled = _postponed(lookup(edges.where(F.col("needed_due").isNotNull()), disordered, "conversation", "left_semi"))
-
-    findings = [
-        settled.select(*CALL, "due"),
-        _levels(settled.where(F.col("needed_due") == F.col("due")).select(*CALL, "needed")),
-        edges.where(F.col("needed_due").isNull()).select(*CALL, F.lit(True).alias("dangling")),
-    ]
-    places = union_all(findings).groupBy(*CALL).agg(*(F.max(x).alias(x) for x in ("due", "level", "dangling")))
-    faults = _faults(unknown_dependency=F.col("dangling"), circular_dependency=F.col("level") == LAST)
-    placed = calls.join(places, CALL, "left")
-    return placed.withColumns({"due": F.coalesce("due", "turn"), "errors": F.concat("errors", faults)})
-
-
-def _postponed(edges: DataFrame) -> DataFrame:
-    """Raise each call's ``due`` to the latest turn of anything that it needs, directly or not."""
-    edges = materialize(edges)
-    while not (late := edges.where(F.col("needed_due") > F.col("due"))).isEmpty():
-        raised = late.groupBy(*CALL).agg(F.max("needed_due"))
-        for end, due in (("call_id", "due"), ("needed", "needed_due")):
-            edges = lookup(edges, raised.toDF("conversation", end, "raised"), ["conversation", end])
-            edges = edges.withColumn(due, F.coalesce("raised", due)).drop("raised")
-        edges = materialize(edges)
-    return edges
-
-
-def _levels(pending: DataFrame) -> DataFrame:
-    """Kahn's algorithm, a layer at a time: a row for each ``level`` at which a call still waits, ``LAST`` for ever."""
-    layers, before, count = [], None, pending.count()
-    while count and count != before:
-        layers.append(pending.select(*CALL, F.lit(len(layers) + 1).alias("level")))
-        waiting = pending.select("conversation", F.col("call_id").alias("needed")).distinct()
-        pending = materialize(lookup(pending, waiting, ["conversation", "needed"], "left_semi"))
-        before, count = count, pending.count()
-    return union_all([pending.select(*CALL, F.lit(LAST).alias("level")), *layers])
-
-
 def _with_parts(entries: DataFrame, long_conversations: DataFrame | None, max_messages: int) -> DataFrame:
     short, long = split_off(entries, long_conversations, "conversation")
     whole = short.withColumn("part", F.lit(0).cast("bigint"))
