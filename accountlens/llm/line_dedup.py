@@ -80,7 +80,9 @@ class LineIndex:
     def insert(self, docs: DataFrame) -> "LineIndex":
         """Add ``docs``. Doing so twice changes nothing, rows with one id are one document, and null ids are skipped."""
         held = self._keys(docs.where(F.col("doc_id").isNotNull())).distinct()
-        added = materialize(held.join(self.references, ["doc_id", *KEY], "left_anti"))
+        # Narrowed first, so that a small batch is broadcast to a scan of the references instead of shuffling them.
+        known = self.references.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        added = materialize(held.join(known, ["doc_id", *KEY], "left_anti"))
         gains = _count(added).toDF(*KEY, "gained", "newcomer")
         before = F.coalesce("documents", F.lit(0))
         changes = gains.join(self.counts.join(gains, KEY, "left_semi"), KEY, "left").select(

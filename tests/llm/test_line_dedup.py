@@ -10,6 +10,7 @@ from accountlens.llm.definitions import LINE_DEDUP_MANIFEST
 from accountlens.llm.jobs import line_dedup_manifest
 from accountlens.llm.line_dedup import LineIndex, dedup_lines, restore_lines
 from tests.llm.support import documents, sorted_rows, sql_rows
+from tests.support import shuffled_rows
 
 FOOTER = "Subscribe to our newsletter for the latest offers"
 
@@ -117,3 +118,17 @@ def test_a_cuckoo_filter_keeps_its_keys_through_deletions_and_rarely_errs():
     assert found(stored[1::2]) == 1 and found(stored[::2]) < 1e-3
     with pytest.raises(cuckoo.FilterFull):
         cuckoo.insert(buckets, absent)
+
+
+def test_a_small_change_does_not_shuffle_the_stored_index(spark, tmp_path):
+    texts = [(n, "\n".join(f"{FOOTER} {n} {line}" for line in range(100))) for n in range(201)]
+    index = LineIndex.empty(spark).insert(documents(spark, texts[:-1])).save(str(tmp_path / "index"))
+    # Lets the change be broadcast, but not the index.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        with shuffled_rows(spark) as written:
+            changed = index.insert(documents(spark, texts[-2:])).delete(documents(spark, texts[:2]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(written) < 1000
+    assert changed.references.count() == changed.counts.count() == 199 * 100
