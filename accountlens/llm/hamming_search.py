@@ -5,11 +5,13 @@ so probing the tables at growing radii finds the codes in the order of their dis
 k-th verified distance lies within what the probes so far are certain to have covered.
 
 The rows are dealt into shards and the queries into blocks. A task indexes one shard for one block, and the shards' best
-k are merged.
+k are merged. One shard's k-th neighbour lies much further out than that of all rows, so while there are many queries
+the radius grows in step across the shards: a query that has k neighbours within it asks no further.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.arrays import bounds_of, list_lengths, ranges, rows_of, slices
 from accountlens.llm.texts import binary_array, text_bytes, text_udf
+from accountlens.operators.joins import lookup, union_all
 from accountlens.sources.scratch import materialize
 
 MAX_SHARD_ROWS = 1 << 19
@@ -58,32 +61,57 @@ def nearest_codes(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, rows = _usable(queries), _usable(rows)
+    # Queries with equal codes are asked once, under the least of their ids.
+    distinct = materialize(queries.groupBy("code").agg(F.min("id").alias("id")))
     (asked, query_width), (stored, row_width) = (
-        side.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(1))).first() for side in (queries, rows)
+        side.agg(F.count("*"), F.coalesce(F.max(F.length("code")), F.lit(1))).first() for side in (distinct, rows)
     )
     width = max(query_width, row_width)
-    # A small search is still cut into enough cells to occupy the cluster.
-    least = math.ceil(math.sqrt(2 * rows.sparkSession.sparkContext.defaultParallelism))
-    shards, blocks = max(least, math.ceil(stored / max_shard_rows)), max(least, math.ceil(asked / max_block_queries))
-
-    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), np.int64)]
-        if block.num_rows and shard.num_rows:
-            index = MultiIndex(_padded(shard["code"], width), shard["id"].to_numpy(), k)
-            codes, ids = _padded(block["code"], width), block["id"].to_numpy()
-            for start in range(0, len(ids), QUERIES_AT_ONCE):
-                asker, neighbour, distance = index.search(codes[start : start + QUERIES_AT_ONCE])
-                found.append([ids[start + asker], neighbour, distance])
-        return pa.table(list(np.hstack(found)), names=["query_id", "neighbour_id", "distance"])
-
-    def dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
-        home, copies = F.pmod(F.hash("id"), F.lit(own_count)), F.sequence(F.lit(0), F.lit(other_count - 1))
-        return side.withColumns({own: home, other: F.explode(copies)}).groupBy("shard", "block")
-
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(rows, "shard", shards, "block", blocks))
-    found = cells.applyInArrow(search_cell, "query_id bigint, neighbour_id bigint, distance bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return found.select("query_id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
+    shards = _Shards(rows, _part_count(rows, stored, max_shard_rows), width, k)
+
+    # One more bit of radius in every segment covers this much more distance.
+    growth = _segment_count(8 * width, stored // shards.count)
+    pending, settled, limit = distinct, [], 2 * growth - 1
+    while asked > max_block_queries and limit < 8 * width:
+        found = materialize(shards.search(pending, _part_count(pending, asked, max_block_queries), limit))
+        complete = found.where(F.col("rank") == k).select("id")
+        settled.append(found.join(complete, "id", "left_semi"))
+        pending = materialize(pending.join(complete, "id", "left_anti"))
+        asked, limit = pending.count(), limit + growth
+    settled.append(shards.search(pending, _part_count(pending, asked, max_block_queries), 8 * width))
+
+    askers = lookup(queries.withColumnRenamed("id", "query_id"), distinct, "code", "inner")
+    return lookup(askers, union_all(settled), "id", "inner").select("query_id", "rank", "neighbour_id", "distance")
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """The ``rows``, with codes of at most ``width`` bytes, dealt into ``count`` shards."""
+
+    rows: DataFrame
+    count: int
+    width: int
+    k: int
+
+    def search(self, queries: DataFrame, blocks: int, limit: int) -> DataFrame:
+        """For each query's ``id``, the nearest ``k`` of the rows that are no further away than ``limit``."""
+        width, k = self.width, self.k
+
+        def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+            found = [np.zeros((3, 0), np.int64)]
+            if block.num_rows and shard.num_rows:
+                index = MultiIndex(_padded(shard["code"], width), shard["id"].to_numpy(), k)
+                codes, ids = _padded(block["code"], width), block["id"].to_numpy()
+                for start in range(0, len(ids), QUERIES_AT_ONCE):
+                    asker, neighbour, distance = index.search(codes[start : start + QUERIES_AT_ONCE], limit)
+                    found.append([ids[start + asker], neighbour, distance])
+            return pa.table(list(np.hstack(found)), names=["id", "neighbour_id", "distance"])
+
+        asking = _dealt(queries, "block", blocks, "shard", self.count)
+        cells = asking.cogroup(_dealt(self.rows, "shard", self.count, "block", blocks))
+        found = cells.applyInArrow(search_cell, "id bigint, neighbour_id bigint, distance bigint")
+        rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 class MultiIndex:
@@ -98,17 +126,16 @@ class MultiIndex:
         kept = order[needed][np.argsort(ids[order[needed]])]
 
         self.k, self.ids, self.words, self.bits = k, ids[kept], words[kept], 8 * codes.shape[1]
-        segments = math.ceil(self.bits / max(MIN_SEGMENT_BITS, len(kept).bit_length()))
-        self.widths = [len(part) for part in np.array_split(np.arange(self.bits), segments)]
+        self.widths = [len(part) for part in np.array_split(np.arange(self.bits), _segment_count(self.bits, len(kept)))]
         self.keys = self._segment_keys(codes[kept])
         self.members = [np.argsort(keys, kind="stable").astype(np.int32) for keys in self.keys]
         self.bounds = [bounds_of(np.bincount(keys, minlength=1 << bits)) for keys, bits in zip(self.keys, self.widths)]
 
-    def search(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each neighbour found: the number of its query, its id and its distance."""
+    def search(self, codes: np.ndarray, limit: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each neighbour found, no further away than ``limit``: the number of its query, its id and distance."""
         words, keys = _words(codes), self._segment_keys(codes)
         segments, active = len(self.widths), np.arange(len(codes))
-        best, kth_distance = np.zeros((3, 0), np.int64), np.full(len(codes), self.bits)
+        best, kth_distance = np.zeros((3, 0), np.int64), np.full(len(codes), self.bits if limit is None else limit)
         # A code that is still unseen after step s differs by more than the radius probed in every segment, and those
         # radii plus one add up to s + 1. So all codes within distance s have been seen.
         for step in count():
@@ -153,6 +180,22 @@ def _usable(side: DataFrame) -> DataFrame:
     return materialize(known.groupBy("id").agg(F.max("code").alias("code"))).where(F.length("code") > 0)
 
 
+def _part_count(side: DataFrame, size: int, max_size: int) -> int:
+    """How many parts to cut a side into. A small search still gets enough cells to occupy the cluster."""
+    return math.ceil(max(size / max_size, math.sqrt(2 * side.sparkSession.sparkContext.defaultParallelism)))
+
+
+def _segment_count(bits: int, rows: int) -> int:
+    """Enough segments that their tables have about as many buckets as there are rows."""
+    return math.ceil(bits / max(MIN_SEGMENT_BITS, rows.bit_length()))
+
+
+def _dealt(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+    """Give each row one of its ``own`` side's parts, and copy it to every part of the ``other``."""
+    home, copies = F.pmod(F.hash("id"), F.lit(own_count)), F.sequence(F.lit(0), F.lit(other_count - 1))
+    return side.withColumns({own: home, other: F.explode(copies)}).groupBy("shard", "block")
+
+
 def _padded(codes: pa.ChunkedArray, width: int) -> np.ndarray:
     data, bounds = text_bytes(codes.combine_chunks())
     matrix = np.zeros((len(codes), width), np.uint8)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from accountlens.llm import hamming_search
 from accountlens.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from accountlens.llm.jobs import embedding_neighbours
 from accountlens.sources.literals import small_table
@@ -61,6 +62,25 @@ def test_many_shards_and_blocks_give_the_same_result(spark):
     assert sorted_rows(found) == brute_force(as_integers(codes[:40]), as_integers(codes), 6)
 
 
+def test_equal_queries_ask_once_and_only_unsettled_ones_ask_further(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    clustered = np.repeat(draw.integers(0, 256, (20, 8), np.uint8), 6, axis=0)
+    clustered[::2, 0] ^= 1
+    codes = np.vstack([clustered, draw.integers(0, 256, (3, 8), np.uint8)])
+    rows = small_table(spark, [(n, code.tobytes()) for n, code in enumerate(codes)], "id bigint, code binary")
+    passes, search = [], hamming_search._Shards.search
+
+    def recording(shards, queries, blocks, limit):
+        passes.append((queries.count(), limit < 64))
+        return search(shards, queries, blocks, limit)
+
+    monkeypatch.setattr(hamming_search._Shards, "search", recording)
+    found = nearest_codes(rows, rows, 6, max_block_queries=10)
+    assert sorted_rows(found) == brute_force(as_integers(codes), as_integers(codes), 6)
+    first, (left, limited) = passes
+    assert first == (2 * 20 + 3, True) and left <= 3 and not limited
+
+
 def test_odd_rows(spark):
     vectors = [
         (1, [1.0, 1.0]),
