@@ -5,9 +5,13 @@ which it may read ``labels`` or ``benchmark``. All but the last return the colum
 texts go in the first stage, but every stage accepts them, and null or repeated ids, as its operator describes.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.cli import main
+from accountlens.functions.hashing import content_digest
 from accountlens.llm.corpus import read_table
 from accountlens.llm.decontamination import decontaminate
 from accountlens.llm.jobs import piece_model, training_labels
@@ -16,6 +20,9 @@ from accountlens.llm.near_dedup import drop_near_duplicates
 from accountlens.llm.quality import QualityFilter
 from accountlens.llm.tokenization import encode_documents
 from accountlens.sources.scratch import Scratch, scratch_scope
+from accountlens.sources.tables import Table
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +66,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and kept until the next is."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    With ``output`` the results are published there, in a folder named after the content of the input tables, and a run
+    that was stopped resumes after its last finished stage. Take a new ``output`` for other code or another tokenizer.
+    Without it, each result lies in the shared scratch folder until the next is written.
+    """
+    return _run_in_scratch(spark, sf_dir) if output is None else _run_published(spark, sf_dir, output)
+
+
+def _run_in_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
         current = Scratch(spark)
@@ -68,3 +84,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = current.store(stage(spark, docs, sf_dir))
         previous = current
     return docs
+
+
+def _run_published(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    digests = " ".join(content_digest(read_table(spark, sf_dir, table))[1] for table in INPUTS)
+    folder = f"{output}/{hashlib.sha256(digests.encode()).hexdigest()[:16]}"
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        result = Table(spark, f"{folder}/{name}")
+        if not result.exists():
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(result.current()[0].path)
+    return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
