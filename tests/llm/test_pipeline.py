@@ -36,6 +36,30 @@ def test_every_stage_takes_effect(spark, corpus):
     assert encoded.where("lossless AND n_tokens = size(ids)").count() == len(expected)
 
 
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, output, monkeypatch):
+    begun = []
+
+    def appending(letter):
+        def stage(spark, docs, folder):
+            begun.append(letter)
+            ending = F.raise_error("stopped") if begun == ["a", "b"] else F.lit(letter)
+            return docs.withColumn("text", F.concat("text", ending))
+
+        return letter, stage
+
+    def run_on(text):
+        table = pa.table({"doc_id": [1], "text": [text], "commit": ["mine"]})
+        source = write_tables(tmp_path, **dict.fromkeys(corpus_pipeline.INPUTS, table))
+        return sorted_rows(corpus_pipeline.run(spark, source, output=output))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending("a"), appending("b")])
+    with pytest.raises(Exception, match="stopped"):
+        run_on("x")
+    assert run_on("x") == run_on("x") == [(1, "xab", "mine")]
+    assert begun == ["a", "b", "b"]
+    assert run_on("y") == [(1, "yab", "mine")]
+
+
 @pytest.mark.parametrize(
     ("place", "kept"), [(0, 68 + 3), (1, 100 + 3), (2, 100 - 3 + 2), (3, 100 - 1 + 3), (4, 100 + 3)]
 )
