@@ -6,6 +6,8 @@ the longest that stays within that turn. They are found by following *routes*. A
 gathered in one task.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +45,31 @@ def in_dependency_order(calls: DataFrame) -> DataFrame:
 def _postponed(edges: DataFrame) -> DataFrame:
     """Raise the due turns at both ends of ``edges`` to the latest turn of anything that is needed, directly or not."""
     routes = edges.select(*CALL, "needed", F.lit(0).alias("length"), F.greatest("due", "needed_due").alias("value"))
-    latest = _followed(routes, as_long_as="rose").groupBy(*CALL).agg(F.max("value"))
+    latest = union_all([routes, *_passes(routes, "rose")]).groupBy(*CALL).agg(F.max("value"))
     for end, due in ((CALL, "due"), (NEEDED_CALL, "needed_due")):
-        edges = lookup(edges, latest.toDF(*end, "latest"), end).withColumn(due, F.coalesce("latest", due))
-        edges = edges.drop("latest")
+        edges = lookup(edges, latest.toDF(*end, "latest"), end)
+        edges = edges.withColumn(due, F.coalesce("latest", due)).drop("latest")
     return edges
 
 
 def _levels(edges: DataFrame) -> DataFrame:
-    """For each of ``edges``, the longest path that begins with it. As in Kahn's algorithm, cycles are what is left."""
+    """The longest path of ``edges`` from each call. As in Kahn's algorithm, a route that never ends meets a cycle."""
     step = F.lit(1).cast("bigint")
-    routes = _followed(edges.select(*CALL, "needed", step.alias("length"), step.alias("value")), as_long_as="ended")
-    return routes.select(*CALL, F.when(F.isnull("needed"), F.col("value")).otherwise(LAST).alias("level"))
+    routes = edges.select(*CALL, "needed", step.alias("length"), step.alias("value"))
+    all_ended = F.count_if(F.isnull("ended")) == F.count("ended")
+    level = F.when(all_ended, F.max("value")).otherwise(LAST)
+    return union_all([routes, *_passes(routes, "ended")]).groupBy(*CALL).agg(level.alias("level"))
 
 
-def _followed(routes: DataFrame, as_long_as: str) -> DataFrame:
-    """Advance each conversation until its routes have ended, or a pass sets the flag ``as_long_as`` on none of them."""
-    finished, goes_on = [], F.bool_or(as_long_as) & (F.count("needed") > 0)
+def _passes(routes: DataFrame, flag: str) -> Iterator[DataFrame]:
+    """The routes on which each pass sets ``flag``. A conversation with none, or with no open route left, is done."""
+    goes_on = F.bool_or(flag) & (F.count("needed") > 0)
     while True:
         routes = materialize(_advanced(routes))
+        yield routes.where(flag)
         moving = routes.groupBy("conversation").agg(goes_on.alias("goes_on")).where("goes_on").drop("goes_on")
         if moving.isEmpty():
-            return union_all([*finished, routes])
-        finished.append(lookup(routes, moving, "conversation", "left_anti"))
+            return
         routes = lookup(routes, moving, "conversation", "left_semi")
 
 
