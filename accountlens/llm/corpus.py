@@ -5,7 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup
+from accountlens.operators.joins import lookup, with_columns_of
+from accountlens.sources.scratch import materialize
 
 SIEVE_WORDS = 1 << 20
 
@@ -31,22 +32,35 @@ def spare_name() -> str:
 
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` to ``rows``: the value for ``key`` in ``table``, whose columns are a key and a value."""
+    """Add the column ``name`` to ``rows``: the value for ``key`` in ``table``, whose columns are a key and a value.
+
+    Rows that the sieve holds back get null without being shuffled.
+    """
     key_name = spare_name()
-    return lookup(rows.withColumn(key_name, key), table.toDF(key_name, name), key_name).drop(key_name)
+    table = materialize(table.toDF(key_name, name))
+    passed, held_back = sift(rows.withColumn(key_name, key), table, key_name)
+    return lookup(passed, table, key_name).union(with_columns_of(held_back, table)).drop(key_name)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in ``wanted`` and a few more, found without a shuffle, to go ahead of a join.
+def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` without a shuffle: those whose ``key`` is in ``wanted`` and a few more, and all the others.
 
     The keys' hashes are set in a bitmap of at most ``SIEVE_WORDS`` 64-bit words, which is broadcast. With tens of
     millions of keys it fills up and lets more rows through, but it never holds back a wanted one.
     """
     word, bits = spare_name(), spare_name()
-    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
-    return rows.join(F.broadcast(bitmap), (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+    # Equal numbers of different widths have different hashes.
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    is_set = (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that ``sift`` lets through, to go ahead of an inner join with ``wanted``."""
+    return sift(rows, wanted, key)[0]
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

@@ -1,22 +1,28 @@
 """Removing lines that many documents repeat, from a corpus to which documents are added and from which they go.
 
 Exact tables record which documents hold each line and how many they are. The lines whose count has reached the limit
-are also kept in sharded cuckoo filters of a few bytes a line. Tasks probe those, so that only lines which probably
-repeat are shuffled to the exact counts. When deletions take a count below the limit, the line leaves its filter too.
+are also kept in sharded cuckoo filters of a few bytes a line. When deletions take a count below the limit, the line
+leaves its filter too.
+
+Tasks probe the filters, so that only lines which probably repeat are checked against the exact counts. The commonest
+lines' entries are broadcast for that, and other lines are shuffled to theirs. A text is shuffled only to lose one of
+those rarer lines.
 """
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm import cuckoo
-from accountlens.llm.arrays import bounds_of, list_array, row_sums, struct_array
+from accountlens.llm.arrays import bounds_of, find, list_array, row_sums, struct_array
 from accountlens.llm.corpus import attach, spare_name, with_fields
 from accountlens.llm.texts import text_udf
 from accountlens.operators.joins import lookup
@@ -37,6 +43,8 @@ CUT = "struct<text string, n_lines bigint, dropped_lines array<struct<position b
 # When the filters are this full on average, they are built anew with enough shards to be half as full.
 MAX_LOAD = 0.85
 MAX_BROADCAST_BYTES = 64 << 20
+# Each takes 24 bytes in the broadcast.
+MAX_COMMON_LINES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -102,18 +110,27 @@ class LineIndex:
         after = _count(lookup(remaining, touched, KEY, "left_semi"))
         return self._with_changes(remaining, before.join(after, KEY, "left").fillna(0, "documents"))
 
-    def dedup(self, docs: DataFrame, *, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    def dedup(
+        self,
+        docs: DataFrame,
+        *,
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+        max_common_lines: int = MAX_COMMON_LINES,
+    ) -> DataFrame:
         """Each row of ``docs`` without the repeated lines of which it is not the keeper.
 
         Adds ``n_lines``, counted before dropping, and ``dropped_lines``, from which ``restore_lines`` rebuilds the
         text; they replace columns of those names. A null or empty text is one line and stays as it is, and so does a
-        row without an id. Shards beyond ``max_broadcast_bytes`` send all their lines to the exact counts.
+        row without an id. At most ``max_broadcast_bytes`` of filters and ``max_common_lines`` exact entries are
+        broadcast. What they leave open is joined to the exact counts, so neither limit changes the result.
         """
         repeated = self.counts.where(F.col("documents") >= self.min_documents)
-        suspects = self._keys(docs, self._probe(max_broadcast_bytes))
+        screen = (self.shards, *self._sent_filters(max_broadcast_bytes), *_common_lines(repeated, max_common_lines))
+        shared = docs.sparkSession.sparkContext.broadcast(screen)
+        suspects = self._keys(docs, lambda keys: _Screen(*shared.value).leaves_open(keys))
         lost = lookup(suspects, repeated, KEY, "inner").where(F.col("doc_id") != F.col("keeper"))
         per_document, keys = lost.groupBy("doc_id").agg(F.collect_set(F.struct(*KEY))), spare_name()
-        cut = _cutter(self.min_chars)(F.col("text").cast("binary"), keys).cast(CUT)
+        cut = _cutter(self.min_chars, shared)(F.col("text").cast("binary"), "doc_id", keys).cast(CUT)
         return with_fields(attach(docs, F.col("doc_id"), per_document, keys), cut).drop(keys)
 
     def _keys(self, docs: DataFrame, passes: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
@@ -122,7 +139,7 @@ class LineIndex:
 
         def line_keys(texts: pa.Array) -> pa.Array:
             found = [{key for _, key in _keyed_lines(text, min_chars) if key} for text in texts.to_pylist()]
-            keys = np.frombuffer(b"".join(map(b"".join, found)), "<i8").reshape(-1, 2)
+            keys = _halves(map(b"".join, found))
             bounds = bounds_of(list(map(len, found)))
             if passes is not None:
                 kept = passes(keys)
@@ -132,9 +149,9 @@ class LineIndex:
         keys_of = text_udf(line_keys, f"array<struct<{KEY_FIELDS}>>")
         return docs.select("doc_id", F.inline(keys_of(F.col("text").cast("binary"))))
 
-    def _probe(self, max_bytes: int) -> Callable[[np.ndarray], np.ndarray]:
-        """A test that every repeated key passes, from as many shards as fit into a broadcast of ``max_bytes``."""
-        shards, sent = self.shards, min(self.shards, max_bytes // cuckoo.FILTER_BYTES)
+    def _sent_filters(self, max_bytes: int) -> tuple[np.ndarray, list[int]]:
+        """The filters of as many shards as fit into ``max_bytes``, and which of those have overflowed."""
+        sent = min(self.shards, max_bytes // cuckoo.FILTER_BYTES)
         filters = np.zeros((sent, cuckoo.BUCKETS, cuckoo.SLOTS_PER_BUCKET), np.uint16)
         overflowed = []
         for shard, buckets in self.filters.where(F.col("shard") < sent).collect():
@@ -142,16 +159,7 @@ class LineIndex:
                 overflowed.append(shard)
             else:
                 filters[shard] = cuckoo.unpack(buckets)
-        shared = self.filters.sparkSession.sparkContext.broadcast(filters)
-
-        def passes(keys: np.ndarray) -> np.ndarray:
-            homes = keys[:, 0] % shards
-            probed = (homes < sent) & ~np.isin(homes, overflowed)
-            result = ~probed
-            result[probed] = cuckoo.may_contain(shared.value, homes[probed], keys[probed, 1])
-            return result
-
-        return passes
+        return filters, overflowed
 
     def _with_changes(self, references: DataFrame, changes: DataFrame) -> "LineIndex":
         """Apply new counts, and let the keys that cross the limit enter or leave their filters."""
@@ -196,6 +204,53 @@ def restore_lines(deduplicated: DataFrame) -> DataFrame:
     return deduplicated.withColumn("text", text.cast("string")).drop("n_lines", "dropped_lines")
 
 
+class _Screen(NamedTuple):
+    """What a task knows of the index: the filters of the first shards, and the commonest keys with their keepers."""
+
+    shards: int
+    filters: np.ndarray
+    overflowed: list[int]
+    common_keys: np.ndarray
+    common_keepers: np.ndarray
+
+    def leaves_open(self, keys: np.ndarray) -> np.ndarray:
+        """Which of ``keys`` pass the filters without being common, so that only the exact counts can tell."""
+        is_open = self._may_repeat(keys)
+        is_open[is_open] = find(self.common_keys, _wholes(keys[is_open])) < 0
+        return is_open
+
+    def keepers(self, digests: list[bytes]) -> dict[bytes, int]:
+        """The keeper of each of ``digests`` that passes the filters and is common."""
+        keys = _halves(digests)
+        passed = np.flatnonzero(self._may_repeat(keys))
+        places = find(self.common_keys, _wholes(keys[passed]))
+        return {digests[at]: int(self.common_keepers[place]) for at, place in zip(passed, places) if place >= 0}
+
+    def _may_repeat(self, keys: np.ndarray) -> np.ndarray:
+        homes = keys[:, 0] % self.shards
+        probed = (homes < len(self.filters)) & ~np.isin(homes, self.overflowed)
+        result = ~probed
+        result[probed] = cuckoo.may_contain(self.filters, homes[probed], keys[probed, 1])
+        return result
+
+
+def _halves(digests: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, len(KEY))
+
+
+def _wholes(keys: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(keys, "<i8").view(f"S{KEY_BYTES}").ravel()
+
+
+def _common_lines(repeated: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys, and their keepers, that have a ``limit``-th of all references. No more than ``limit`` can."""
+    references = repeated.agg(F.coalesce(F.sum("documents"), F.lit(0))).first()[0]
+    common = repeated.where(F.col("documents") * float(limit) >= references).select(*KEY, "keeper").toArrow()
+    keys = _wholes(np.column_stack([common[half].to_numpy() for half in KEY]))
+    order = np.argsort(keys)
+    return keys[order], common["keeper"].to_numpy()[order]
+
+
 def _count(references: DataFrame) -> DataFrame:
     return references.groupBy(*KEY).agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
 
@@ -208,21 +263,25 @@ def _keyed_lines(text: bytes | None, min_chars: int) -> Iterator[tuple[bytes, by
         yield line, hashlib.sha256(bare.lower()).digest()[:KEY_BYTES] if counts else None
 
 
-def _cutter(min_chars: int) -> Callable[..., Column]:
-    """A column function that cuts the lines with the given keys out of a text, all as bytes."""
+def _cutter(min_chars: int, screen: Broadcast) -> Callable[..., Column]:
+    """A column function that cuts from a text's bytes the common lines that others keep, and the rare ones given."""
     line_type = pa.struct({"position": pa.int64(), "line": pa.binary()})
     cut_type = pa.struct({"text": pa.binary(), "n_lines": pa.int64(), "dropped_lines": pa.list_(line_type)})
 
-    def cut(text: bytes | None, keys: list[dict] | None) -> tuple:
-        if not text or not keys:
-            return text, (text or b"").count(b"\n") + 1, []
-        lost = {np.array(list(key.values()), "<i8").tobytes() for key in keys}
-        lines = list(_keyed_lines(text, min_chars))
-        dropped = [(position, line) for position, (line, key) in enumerate(lines) if key in lost]
-        return b"\n".join(line for line, key in lines if key not in lost), len(lines), dropped
+    def cut_all(texts: pa.Array, ids: pa.Array, rare_keys: pa.Array) -> pa.Array:
+        texts = texts.to_pylist()
+        keyed = [list(_keyed_lines(text, min_chars)) for text in texts]
+        keepers = _Screen(*screen.value).keepers([key for lines in keyed for _, key in lines if key])
+
+        def cut(text: bytes | None, lines: list[tuple], doc_id: int | None, rare: list[dict] | None) -> tuple:
+            lost = {key for _, key in lines if keepers.get(key, doc_id) != doc_id}
+            lost.update(np.array(list(key.values()), "<i8").tobytes() for key in rare or ())
+            if not text or not lost or doc_id is None:
+                return text, len(lines), []
+            dropped = [(position, line) for position, (line, key) in enumerate(lines) if key in lost]
+            return b"\n".join(line for line, key in lines if key not in lost), len(lines), dropped
 
-    def cut_all(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return pa.array(list(map(cut, texts.to_pylist(), keys.to_pylist())), cut_type)
+        return pa.array(list(map(cut, texts, keyed, ids.to_pylist(), rare_keys.to_pylist())), cut_type)
 
     return text_udf(cut_all, CUT.replace("string", "binary"))
 

@@ -9,6 +9,7 @@ from accountlens.llm import cuckoo
 from accountlens.llm.definitions import LINE_DEDUP_MANIFEST
 from accountlens.llm.jobs import line_dedup_manifest
 from accountlens.llm.line_dedup import LineIndex, dedup_lines, restore_lines
+from accountlens.sources.scratch import materialize
 from tests.llm.support import documents, sorted_rows, sql_rows
 from tests.support import shuffled_rows
 
@@ -36,7 +37,8 @@ def test_the_job_matches_its_sql(spark, sample):
     assert sorted_rows(line_dedup_manifest(spark, sample)) == expected
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("max_common_lines", [0, 1])
+def test_odd_rows(spark, max_common_lines):
     rows = [
         (1, f"own\n{FOOTER}\n{FOOTER}\n"),
         (2, f" \t{FOOTER.upper()}\r"),
@@ -50,7 +52,7 @@ def test_odd_rows(spark):
         (8, f"\N{NO-BREAK SPACE}{FOOTER}"),
     ]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("keeper", "key_low", "n_lines")})
-    result = dedup_lines(docs)
+    result = LineIndex.empty(spark).insert(docs).dedup(docs, max_common_lines=max_common_lines)
     assert sorted_rows(result.select("doc_id", "text", "n_lines", F.size("dropped_lines"), "keeper")) == [
         (None, FOOTER, 1, 0, "mine"),
         (1, "own\n", 4, 2, "mine"),
@@ -88,7 +90,8 @@ def test_insertions_and_deletions_give_the_result_of_a_fresh_start(spark, output
     first = LineIndex.empty(spark, min_chars=3, min_documents=3).insert(docs.where("doc_id < 50"))
     check(first, rows[:50])
     both = first.insert(docs.where("doc_id >= 40")).save(output)
-    check(both, rows, max_broadcast_bytes=0)
+    check(both, rows, max_broadcast_bytes=0, max_common_lines=0)
+    check(both, rows, max_common_lines=90)
     fewer = LineIndex.load(spark, output).delete(spark.range(30, 200).toDF("doc_id"))
     check(fewer, rows[:30])
     check(fewer.insert(docs.where("doc_id >= 80")), rows[:30] + rows[80:])
@@ -100,7 +103,7 @@ def test_filters_are_sharded_anew_as_they_fill(spark):
     index = LineIndex.empty(spark, min_chars=3, min_documents=2).insert(docs)
     assert index.shards == index.filters.dropna().count() == 3
     for shards_sent in (1, 3):
-        result = index.dedup(docs, max_broadcast_bytes=shards_sent * cuckoo.FILTER_BYTES)
+        result = index.dedup(docs, max_broadcast_bytes=shards_sent * cuckoo.FILTER_BYTES, max_common_lines=0)
         assert sorted_rows(result.select("doc_id", "text")) == [(1, "own"), (2, text)]
 
 
@@ -120,6 +123,20 @@ def test_a_cuckoo_filter_keeps_its_keys_through_deletions_and_rarely_errs():
         cuckoo.insert(buckets, absent)
 
 
+def test_only_texts_that_lose_a_rare_line_are_shuffled(spark):
+    rows = [(n, f"own line {n}\n{FOOTER}" + f"\nrare line {n // 5}" * (n < 20)) for n in range(3000)]
+    docs = materialize(documents(spark, rows))
+    index = LineIndex.empty(spark, min_chars=3).insert(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with shuffled_rows(spark) as written:
+            result = sorted_rows(index.dedup(docs, max_common_lines=2).select("doc_id", "text"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert result == brute_force(rows, rows, 3, 5)
+    assert 0 < max(written) < 100
+
+
 def test_a_small_change_does_not_shuffle_the_stored_index(spark, tmp_path):
     texts = [(n, "\n".join(f"{FOOTER} {n} {line}" for line in range(100))) for n in range(201)]
     index = LineIndex.empty(spark).insert(documents(spark, texts[:-1])).save(str(tmp_path / "index"))

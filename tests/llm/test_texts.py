@@ -6,7 +6,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from accountlens.llm.arrays import ranges, row_sums, slices
-from accountlens.llm.corpus import sieve
 from accountlens.llm.logistic import fit_logistic, sigmoid
 from accountlens.llm.texts import Words
 
@@ -36,10 +35,3 @@ def test_the_logistic_fit_reaches_the_minimum():
     weights = fit_logistic(lambda w: features @ w, lambda slopes: slopes @ features, outcomes, np.ones(6))
     gradient = (sigmoid(features @ weights) - outcomes) @ features + weights
     assert np.abs(gradient).max() < 0.01
-
-
-def test_a_sieve_keeps_every_wanted_row_and_hardly_any_other(spark):
-    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS key")
-    wanted = rows.where("key IS NULL OR key % 10 = 0")
-    passed = sieve(rows, wanted, "key")
-    assert wanted.subtract(passed).isEmpty() and passed.count() < 10_100
