@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from accountlens.llm.arrays import slices
-from accountlens.llm.corpus import sieve, spare_name, text_digest
+from accountlens.llm.corpus import sieve, sift, spare_name, text_digest
 from accountlens.llm.order_minhash import BITMAP_WORDS, SLACK, OrderMinHash
 from accountlens.llm.texts import text_udf
 from accountlens.operators.graphs import connected_components
@@ -48,11 +48,16 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Exactly one unchanged row of each of the ``near_duplicate_classes``: one with the least ``doc_id``."""
-    name = spare_name()
-    firsts = _members(docs, method).select(F.struct("first.doc_id", "first.digest").alias(name)).distinct()
-    identified = docs.withColumn(name, F.struct("doc_id", text_digest().alias("digest")))
-    return identified.dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
+    """Exactly one unchanged row of each of the ``near_duplicate_classes``: one with the least ``doc_id``.
+
+    Rows that the sieve shows to have no copy are not shuffled.
+    """
+    name, copies = spare_name(), materialize(_members(docs, method).where("class_size > 1"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    later = copies.where(~is_first).select(F.struct("doc_id", "digest").alias(name)).distinct()
+    suspects, singles = sift(docs, copies, "doc_id")
+    identified = suspects.withColumn(name, F.struct("doc_id", text_digest().alias("digest")))
+    return singles.union(identified.dropDuplicates([name]).join(later, name, "left_anti").drop(name))
 
 
 @dataclass(frozen=True)
