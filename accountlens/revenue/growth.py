net_revenue_retention: shuffle the revenue entries once

Symptom: net_revenue_retention shuffled 178 MB for 0.03 GB of revenue entries.
Evidence: The entries went by account and month (107 MB, while the fold before it only cut 4.02 to 3.82 million rows) and then again by account for the windows (69 MB), with three sorts.
Fix: Ordinary accounts are shuffled once, by account, for both the choice of each month's entry and the windows. Hot accounts are still folded before they move. Only the bounded list of hot accounts is broadcast.
Effect: at 1 GB of input CPU 447 -> 481 s, shuffle 1.85 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.78 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 1948 -> 1677 s, shuffle 11.69 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 4.66 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 269 MB; with hot keys, at 1 GB of input CPU 408 -> 418 s, shuffle 1.55 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.76 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -9,6 +9,7 @@ from accountlens.config import REPORT_MONTH
 from accountlens.functions.dates import month_number, month_start
 from accountlens.functions.numbers import money_total
 from accountlens.operators.joins import lookup
+from accountlens.operators.skew import per_key
 from accountlens.plans.accounts import crm_accounts
 from accountlens.plans.experiments import listings, project_counts, started
 from accountlens.plans.revenue import months_ahead, mrr_in, paid_months
@@ -26,9 +27,11 @@ def net_revenue_retention(spark: SparkSession, source: str, *, last_month: date
     """
     opening, closing = F.col("mrr"), F.col("closing")
     cohort = F.min("month").over(Window.partitionBy("account_id").orderBy("month"))
+    history = {"cohort": cohort, "closing": mrr_in(months_ahead(YEAR, YEAR), F.col("month") + YEAR)}
+    entries = Extracts(spark, source)[REVENUE_ENTRIES]
+    # One shuffle by account serves both the choice of each month's entry and the windows.
     sums = (
-        paid_months(Extracts(spark, source)[REVENUE_ENTRIES])
-        .withColumns({"cohort": cohort, "closing": mrr_in(months_ahead(YEAR, YEAR), F.col("month") + YEAR)})
+        per_key(entries, "account_id", lambda rows, _hot: paid_months(rows).withColumns(history))
         .where(F.col("month") + YEAR <= month_number(F.lit(last_month)))
         .groupingSets([["cohort", "month"], ["month"]], "cohort", "month")
         .agg(

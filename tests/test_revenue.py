@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from accountlens import revenue
+from accountlens.operators import skew
 from accountlens.revenue.ledger import quarantined_entries, revenue_ledger
 from accountlens.sources.extracts import ExtractError
 from accountlens.sources.schemas import ACCOUNTS, COLUMNS, EXPERIMENTS, PROJECTS, REVENUE_ENTRIES
 from tests.messy import messy_tables
-from tests.support import assert_same, defined, query, rows_of, stopped_after
+from tests.support import assert_same, defined, query, rows_of, shuffled_rows, stopped_after
 
 
 def entry(entry_id: int, account: str | None, month: str, amount: int | None, recorded: str = "2025-06-01") -> dict:
@@ -78,6 +80,37 @@ def test_retention_splits_the_change_of_a_year(spark, extracts_of):
     assert rows_of(revenue.net_revenue_retention(spark, source)) == [(None, *figures), (date(2024, 6, 1), *figures)]
 
 
+@pytest.mark.parametrize("corrections", [0, 5000])
+def test_retention_shuffles_entries_once_and_folds_a_hot_account_first(spark, extracts_of, corrections):
+    booked = [(f"A{account}", month, 10) for account in range(500) for month in ("2024-06", "2025-06")]
+    rows = booked + [("A0", "2024-06", amount) for amount in range(corrections)]
+    source = extracts_of({REVENUE_ENTRIES: [entry(number, *row) for number, row in enumerate(rows)]})
+    with patch.object(skew, "MAX_KEY_ROWS", 1000), shuffled_rows(spark) as shuffled:
+        result = revenue.net_revenue_retention(spark, source).toArrow()
+    assert_same(result, defined(source, "net_revenue_retention"))
+    assert sum(shuffled) < 1.1 * len(booked)
+
+
+@pytest.mark.parametrize("max_key_rows", [2, 100])
+def test_retention_takes_copies_ties_and_nulls_alike_for_hot_and_ordinary_accounts(spark, extracts_of, max_key_rows):
+    entries = [
+        entry(1, "A", "2024-06", 70),
+        entry(2, "A", "2024-06", 100),
+        entry(3, "A", "2024-06", 999, recorded="2024-07-01"),
+        entry(4, "A", "2024-06", None),
+        entry(5, "A", "2024-06", 999) | {"revenue_month": None},
+        entry(6, "A", "2024-05", 999),
+        entry(7, "A", "2024-05", -1),
+        entry(8, "A", "2025-06", 50),
+        entry(9, None, "2024-06", 999),
+        entry(10, "", "2024-06", 100),
+    ]
+    with patch.multiple(skew, MAX_KEY_ROWS=max_key_rows, PROBED_SHARE=1.0):
+        result = revenue.net_revenue_retention(spark, extracts_of({REVENUE_ENTRIES: entries * 2}))
+    figures = (date(2024, 6, 1), 2, 1, 200, 0, 50, 100, 50, 0.25, 0.25)
+    assert rows_of(result) == [(None, *figures), (date(2024, 6, 1), *figures)]
+
+
 def test_a_later_adopter_is_a_control_only_until_it_adopts(spark, extracts_of):
     amounts = {"early": (100, 150, 180), "late": (100, 100, 500), "never": (100, 140, 150)}
     rows = [(name, f"2025-0{4 + step}", x) for name, series in amounts.items() for step, x in enumerate(series)]
