multivariate_adoption_funnel: search only where a try can be found

Symptom: multivariate_adoption_funnel shuffled 16 times as much for 10 times the data (6.4 and 104 MB).
Evidence: Once its joins were too large to broadcast, all 386,412 listings were shuffled for five joins, though only 66,891 belong to a project with a multivariate test. The experiments were scanned four times.
Fix: Join all listings once. The searches for a try and its repeat get only the stored multivariate tests, the listings of their projects, and the numbers with such a test after their entry.
Effect: at 1 GB of input CPU 424 -> 342 s, shuffle 1.10 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 130 -> 118 MB; at 6 GB of input CPU 1113 -> 840 s, shuffle 6.69 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 8.49 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 302 MB; with hot keys, at 1 GB of input CPU 389 -> 370 s, shuffle 0.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.35 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 168 -> 111 MB.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import days, period_start, whole_days
-from accountlens.functions.predicates import FEATURES
-from accountlens.operators.joins import lookup
+from accountlens.functions.predicates import FEATURES, holds
+from accountlens.operators.joins import lookup, union_all
 from accountlens.plans.accounts import crm_accounts, with_owner, with_vertical
 from accountlens.plans.experiments import listings, number_counts, project_counts, started
 from accountlens.plans.timelines import JUST_AFTER, Timelines, earliest_from
@@ -58,23 +58,31 @@ def top_multivariate_accounts(spark: SparkSession, source: str, *, places: int =
 
 
 def multivariate_adoption_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """By quarter of their first plain test, how many account numbers then tried a multivariate test and repeated it."""
+    """By quarter of their first plain test, how many account numbers then tried a multivariate test and repeated it.
+
+    All listings are joined only once. The searches for a try and its repeat then take just the listings of projects
+    with a multivariate test, and the numbers whose last such test came after they entered.
+    """
     extracts = Extracts(spark, source)
-    listed = materialize(listings(extracts))
     plain_tests = project_counts(started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "ab")))
     multivariate_tests = started(extracts[EXPERIMENTS].where(F.col("experiment_type") == "multivariate"))
-    timelines = Timelines(listed, multivariate_tests)
+    test_times = materialize(multivariate_tests.select("project_id", "created"))
+    last_tests = test_times.groupBy("project_id").agg(F.max("created").alias("last_test"))
+    per_project = union_all([plain_tests.select("project_id", "first_created"), last_tests])
+    listed = materialize(lookup(listings(extracts), per_project, "project_id", "inner"))
+    timelines = Timelines(listed.where(F.col("last_test").isNotNull()), test_times)
     next_test = earliest_from("created", JUST_AFTER)
 
-    entries = (
-        lookup(listed, plain_tests, "project_id", "inner")
-        .groupBy("account_number")
-        .agg(F.min("first_created").alias("at"))
-        .dropna()
+    entries = materialize(
+        listed.groupBy("account_number")
+        .agg(F.min("first_created").alias("entered_at"), F.max("last_test").alias("last_test"))
+        .dropna(subset="entered_at")
     )
-    tries = timelines.around(materialize(entries), tried_at=next_test).toDF("account_number", "entered_at", "at")
+    has_tried = holds(F.col("last_test") > F.col("entered_at"))
+    trying = entries.where(has_tried).select("account_number", F.col("entered_at").alias("at"))
+    tries = timelines.around(trying, tried_at=next_test).toDF("account_number", "entered_at", "at")
     return (
-        timelines.around(materialize(tries), repeated_at=next_test)
+        union_all([timelines.around(materialize(tries), repeated_at=next_test), entries.where(~has_tried)])
         .withColumnRenamed("at", "tried_at")
         .groupBy(period_start("entered_at", "quarter").alias("quarter"))
         .agg(
