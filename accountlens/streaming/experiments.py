stream_weekly_experiments: find repeated ids with a join

Symptom: stream_weekly_experiments took 435 CPU seconds a GB to count experiments.
Evidence: The three StreamingDeduplicate stages took 24 of 27 JVM CPU seconds, with a RocksDB lookup and write for every id.
Fix: Keep the counted experiments in a table, anti join each batch to it, and add the new ones' weekly counts to the stored windows. Each batch scans the stored ids, and one of over 500,000 rows shuffles those in its id range, which on a much longer history can cost more than before. Earlier checkpoints cannot be resumed: start in a new output folder.
Effect: at 1 GB of input CPU 711 -> 390 s, shuffle 0.53 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.99 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 73 MB; at 6 GB of input CPU 2120 -> 1048 s, shuffle 2.95 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 5.82 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 117 MB; with hot keys, at 1 GB of input CPU 756 -> 412 s, shuffle 0.53 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.99 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 73 MB.

@@ -1,19 +1,30 @@
 """Counting experiments as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.functions.predicates import is_running, is_started
+from accountlens.operators.joins import shuffle_partitions
+from accountlens.operators.skew import hot_keys, split_off
 from accountlens.plans.cohort_usage import FEATURE_COLUMNS
 from accountlens.plans.experiments import listings, project_counts, started, sum_by_number
 from accountlens.sources.schemas import EXPERIMENTS
 from accountlens.sources.scratch import Scratch, materialize
-from accountlens.sources.tables import KeyedTable
+from accountlens.sources.tables import KeyedTable, Table
 from accountlens.streaming.feeds import BATCHES, Feed
 
 COUNTERS = {"experiments": "number_of_experiments", **FEATURE_COLUMNS}
+WINDOW_COUNTS = ("experiments", "running_experiments")
 # Spark counts windows from 1 January 1970, a Thursday.
 MONDAY_OFFSET = "4 days"
+# Rows without an id are one experiment, but null matches nothing in a join.
+NO_ID = -(2**63)
+# A batch of so many rows is small enough for one task, whatever its ids.
+SMALL_BATCH_ROWS = 100_000
+# So many ids take about 32 MB as a broadcast.
+MAX_BROADCAST_IDS = 500_000
 
 
 def stream_usage_counters(
@@ -40,30 +51,75 @@ def stream_usage_counters(
 def stream_weekly_experiments(
     spark: SparkSession, source: str, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep counts of started experiments by type over four-week windows of creation time, one from every Monday."""
+    """Keep counts of started experiments by type over four-week windows of creation time, one from every Monday.
+
+    The experiments counted so far are kept in a table, as joining a batch to it costs much less than a state store's
+    lookup and write for every id. The new ones are counted per week and added to the stored windows.
+    """
     feed = Feed(spark, source, output, "weekly_experiments")
     windows = KeyedTable(spark, f"{feed.folder}/windows", ["window_start", "experiment_type"])
+    counted = Table(spark, f"{feed.folder}/experiments")
     arrivals = (
         feed.stream(EXPERIMENTS, batches)
         .where(is_started() & F.col("created_gae").isNotNull())
         .select("experiment_id", "created_gae", "experiment_type", is_running().alias("running"))
     )
-    counts = (
-        arrivals.dropDuplicates(["experiment_id"])
-        .groupBy(F.window("created_gae", "28 days", "7 days", MONDAY_OFFSET), "experiment_type")
-        .agg(F.count("*").alias("experiments"), F.count_if("running").alias("running_experiments"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            counted.append(_uncounted(batch, counted, scratch), batch_id)
+            # A replayed batch may find nothing uncounted, so what it added is read from its commit.
+            counts = _window_counts(spark.read.schema(batch.schema).parquet(counted.commits()[-1].path))
+            if windows.exists():
+                counts = _added_to(windows, scratch.store(counts), WINDOW_COUNTS)
+            windows.upsert(counts, batch_id)
+
+    week = F.trunc(F.col("created_gae").cast("date"), "week")
+    keyed = arrivals.withColumns({"experiment_id": F.coalesce("experiment_id", F.lit(NO_ID)), "week": week})
+    feed.run(keyed.drop("created_gae"), count)
+    return windows.read()
+
+
+def _uncounted(batch: DataFrame, counted: Table, scratch: Scratch) -> DataFrame:
+    """One row for each id of ``batch`` that is not in ``counted``.
+
+    While the batch's ids can be broadcast, the stored ones are only scanned. After that, those in its range move too.
+    """
+    key = "experiment_id"
+    size, least, greatest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if size <= SMALL_BATCH_ROWS:
+        return counted.missing(batch, key).dropDuplicates([key])
+
+    ordinary, hot = split_off(batch, hot_keys(batch, key), key)
+    rows = ordinary if hot is None else scratch.store(ordinary.unionByName(hot.distinct()))
+    # These rows compress so well that adaptive execution would give each task too many to sort.
+    tasks = shuffle_partitions(batch)
+    if counted.exists():
+        stored = counted.read().where(F.col(key).between(least, greatest))
+        if size <= MAX_BROADCAST_IDS:
+            stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+        rows = rows.join(stored.repartition(tasks, key), key, "left_anti")
+    return rows.repartition(tasks, key).dropDuplicates([key])
+
+
+def _window_counts(experiments: DataFrame) -> DataFrame:
+    """``WINDOW_COUNTS`` per window and type. Only each week's counts, not its rows, are copied to its four windows."""
+    weekly = experiments.groupBy("week", "experiment_type").agg(
+        F.count("*").alias("experiments"), F.count_if("running").alias("running_experiments")
+    )
+    window = F.window(F.col("week").cast("timestamp_ntz"), "28 days", "7 days", MONDAY_OFFSET)
+    return (
+        weekly.groupBy(window, "experiment_type")
+        .agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "experiment_type",
-            "experiments",
-            "running_experiments",
+            *WINDOW_COUNTS,
         )
     )
-    feed.run(counts, windows.upsert)
-    return windows.read()
 
 
-def _added_to(counters: KeyedTable, added: DataFrame) -> DataFrame:
+def _added_to(counters: KeyedTable, added: DataFrame, counts: Sequence[str] = tuple(COUNTERS.values())) -> DataFrame:
     both = added.unionByName(counters.read_keys(added))
-    return both.groupBy(*counters.keys).agg(*(F.sum(name).alias(name) for name in COUNTERS.values()))
+    return both.groupBy(*added.drop(*counts).columns).agg(*(F.sum(name).alias(name) for name in counts))

@@ -2,15 +2,30 @@
 
 import os
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from accountlens import streaming
+from accountlens.operators import skew
 from accountlens.sources.schemas import CUSTOMER_CHANGES, EXPERIMENTS, OPPORTUNITIES
+from accountlens.sources.scratch import Scratch
+from accountlens.sources.tables import Table
+from accountlens.streaming import experiments
 from tests.messy import messy_tables
-from tests.support import assert_same, defined, executed_plans, rows_of, stopped_after, write_rows
+from tests.support import (
+    assert_same,
+    defined,
+    executed_plans,
+    rows_of,
+    session_settings,
+    shuffled_rows,
+    stopped_after,
+    write_rows,
+)
 
 FEEDS = {
     "stream_account_dates": OPPORTUNITIES,
@@ -76,3 +91,61 @@ def test_a_batch_reads_only_the_months_of_history_within_its_reach(spark, extrac
     assert rows_of(sessions, "experiments") == [(1,), (2,)]
     scans = [step for plan in plans for step in plan.split("\n\n") if re.search("Location.*sessions/commit=", step)]
     assert scans and all(re.search(r"PartitionFilters: .*IN \(-1,2430[34],2430[34]\)", scan) for scan in scans)
+
+
+def test_weekly_counts_need_no_state_store(spark, messy):
+    with executed_plans(spark) as plans:
+        streaming.stream_weekly_experiments(spark, messy, batches=2)
+    assert plans and not any(re.search("StreamingDeduplicate|StateStore", plan) for plan in plans)
+
+
+@pytest.mark.parametrize(("small_rows", "broadcast_ids"), [(0, 0), (0, 100), (100, 100)])
+def test_weekly_counts_take_the_first_arrival_of_each_id(spark, extracts_of, output, small_rows, broadcast_ids):
+    monday, sunday = datetime(2025, 6, 2), datetime(1500, 1, 7, 23, 59, 59, 999_999)
+    columns = ("experiment_id", "created_gae", "experiment_type", "status")
+    first = [(1, monday, "ab", "Running"), (None, monday, "ab", "Paused"), (2, None, "ab", "Running")]
+    unusable = [(3, monday, "ab", "Not started"), (4, monday, "ab", None)]
+    later = [(1, sunday, "multipage", "Paused"), (None, sunday, "ab", "Running"), (3, sunday, None, "Running")]
+    with (
+        patch.multiple(experiments, SMALL_BATCH_ROWS=small_rows, MAX_BROADCAST_IDS=broadcast_ids),
+        patch.multiple(skew, MAX_KEY_ROWS=2, PROBED_SHARE=1.0),
+    ):
+        for rows in (first * 3, unusable, later * 2):
+            source = extracts_of({EXPERIMENTS: [dict(zip(columns, row)) for row in rows]})
+            windows = streaming.stream_weekly_experiments(spark, source, output=output, batches=1)
+    assert rows_of(windows) == [
+        (week - timedelta(weeks=back), week + timedelta(weeks=4 - back), *counts)
+        for week, *counts in ((datetime(1500, 1, 1), None, 1, 1), (monday, "ab", 2, 1))
+        for back in (3, 2, 1, 0)
+    ]
+
+
+@pytest.mark.parametrize("commits", [4, 5])
+def test_weekly_counts_resume_after_either_commit_of_a_large_batch(spark, messy, output, commits):
+    with patch.object(experiments, "SMALL_BATCH_ROWS", 0):
+        with stopped_after(commits):
+            streaming.stream_weekly_experiments(spark, messy, output=output)
+        assert finished_batches(output) == 1
+        windows = streaming.stream_weekly_experiments(spark, messy, output=output)
+    assert_same(windows, defined(messy, "stream_weekly_experiments"))
+
+
+@pytest.mark.parametrize(("repeated_id", "copies"), [(0, 1), (0, 300_000), (49_990, 300_000), (49_990, 600_000)])
+def test_a_batch_shuffles_neither_all_stored_ids_nor_the_copies_of_a_hot_one(spark, output, repeated_id, copies):
+    counted = Table(spark, output)
+    counted.append(spark.range(50_000).toDF("experiment_id"))
+    batch = spark.range(49_995, 50_002).union(spark.range(copies).select(F.lit(repeated_id))).toDF("experiment_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), shuffled_rows(spark) as shuffled:
+        assert rows_of(experiments._uncounted(batch, counted, Scratch(spark))) == [(50_000,), (50_001,)]
+    assert max(shuffled) < 1000
+
+
+@pytest.mark.parametrize("size", [200_000, 600_000])
+def test_a_large_batch_is_shuffled_once_and_over_all_tasks(spark, output, size):
+    counted = Table(spark, output)
+    counted.append(spark.range(1000).toDF("experiment_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_rows(spark) as shuffled:
+        new = experiments._uncounted(spark.range(size).toDF("experiment_id"), counted, Scratch(spark))
+        tasks = dict(rows_of(new.groupBy(F.spark_partition_id()).count()))
+    assert len(tasks) == 8 and sum(tasks.values()) == size - 1000
+    assert sum(shuffled) < 1.05 * size
